@@ -1,7 +1,8 @@
 """Capturing the stock files of the landing area as one bronze table, whatever their number."""
 
 import logging
-from collections.abc import Collection
+from collections.abc import Collection, Mapping
+from functools import reduce
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -10,8 +11,8 @@ from pyspark.sql import functions as F
 from terrace.functions.cells import as_count, inferred_type, present
 from terrace.plans.stock import STOCK_COLUMNS
 from terrace.scratch import materialize
-from terrace.session import run_concurrently
-from terrace.sources.decoding import decode_files
+from terrace.session import map_concurrently, run_concurrently
+from terrace.sources.decoding import decode_files, decode_large_file
 from terrace.sources.lake import Lake
 from terrace.sources.landing import format_column
 
@@ -23,15 +24,26 @@ class Capture(NamedTuple):
     files: DataFrame
 
 
-def capture_stock_files(lake: Lake, files: DataFrame, table: str = "stock_records") -> Capture:
+def capture_stock_files(
+    lake: Lake,
+    files: DataFrame,
+    large_files: Mapping[str, str] | None = None,
+    table: str = "stock_records",
+) -> Capture:
     """Replace `bronze.<table>` with the records of all sound stock files.
 
-    `files` holds `file_name` and `content`, from a table or from `landing.read_folder`. Rejected
-    files never stop the job: they are copied to `quarantine.<table>` with the reason.
+    `files` holds `file_name` and `content`. For a real folder, pass both parts of what
+    `landing.read_folder` returns. Rejected files never stop the job: they are listed in
+    `quarantine.<table>` with the reason, the small ones with a copy of their content.
     """
-    pieces = materialize(decode_files(files))
+    large = map_concurrently(
+        lake.spark, lambda file: decode_large_file(lake.spark, *file), (large_files or {}).items()
+    )
+    pieces = reduce(DataFrame.union, large, materialize(decode_files(files)))
     verdicts = file_verdicts(pieces)
-    rejected = verdicts.where("NOT accepted").select("file_name", "reason").join(files, "file_name")
+    rejected = verdicts.where("NOT accepted").select("file_name", "reason")
+    # The semi join thins the files out before their content can be shuffled.
+    rejected = rejected.join(files.join(rejected, "file_name", "left_semi"), "file_name", "left")
     records, quarantined = run_concurrently(
         lake.spark,
         lambda: lake.store(stock_records(pieces), "bronze", table),

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from terrace.plans import (
     capture,
     customers,
+    exports,
     file_tables,
     inserts,
     medallion,
@@ -124,7 +125,9 @@ def gold_sales_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def gold_top_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The three customer names with the most revenue."""
-    return customers.publish_top_customers(lake_with_sales(spark, data_dir))
+    lake = lake_with_sales(spark, data_dir)
+    top = customers.top_customers(lake.table("silver", "sales"))
+    return lake.publish(top, "gold", "top_clientes").orderBy(F.desc("receita"), "customer_name")
 
 
 # Handing results on
@@ -135,12 +138,15 @@ def customer_revenue_to_database(
 ) -> DataFrame:
     """Revenue per account, as the database holds it after the lake has sent it."""
     lake = lake_with_sales(spark, data_dir)
-    return customers.send_customer_revenue(lake, database or Database.embedded(spark))
+    table = ("gold", "customer_revenue")
+    lake.publish(customers.revenue_by_account(lake.table("silver", "sales")), *table)
+    return exports.send_to_database(lake, *table, database or Database.embedded(spark))
 
 
 def export_sales_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """All sales, as read from their CSV export."""
-    return customers.export_sales(lake_with_sales(spark, data_dir))
+    columns = ["order_id", "order_date", "customer_name", "product_name", "quantity", "unit_price"]
+    return exports.export_csv(lake_with_sales(spark, data_dir), "silver", "sales", columns)
 
 
 # Stock and shipments
@@ -227,7 +233,8 @@ def csv_type_inference(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _records_in_format(spark: SparkSession, data_dir: str, file_format: str) -> DataFrame:
     files = capture.of_formats(read_input(spark, data_dir, "landing_files"), [file_format])
-    return capture.capture_stock_files(Lake.scratch(spark), files, f"stock_{file_format}").records
+    lake = Lake.scratch(spark)
+    return capture.capture_stock_files(lake, files, table=f"stock_{file_format}").records
 
 
 # Publishing, the catalog and SQL

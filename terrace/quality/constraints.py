@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField
 
 from terrace.functions.types import column_named
+from terrace.shop import PRIMARY_KEYS, Shop
+from terrace.sources.lake import Lake
 
 
 class ForeignKey(NamedTuple):
@@ -47,6 +49,26 @@ def missing_values(tables: Mapping[str, DataFrame]) -> DataFrame:
     return reduce(DataFrame.union, reports)
 
 
+def require_sound_bronze(lake: Lake) -> None:
+    """Fail, naming the rules, unless bronze's copy of the source keeps all of the source's."""
+    tables = vars(Shop.from_bronze(lake))
+    foreign_keys = [
+        ForeignKey(table, key, [parent])
+        for table, rows in tables.items()
+        for parent, key in PRIMARY_KEYS.items()
+        if parent != table and key in rows.columns
+    ]
+    column = F.concat_ws(".", "table_name", "column_name")
+    findings = {
+        "repeated keys in": repeated_keys(tables).select("table_name").distinct(),
+        "orphans in": orphan_counts(tables, foreign_keys).where("orphan_rows > 0").select(column),
+        "nulls in": missing_values(tables).where("null_count > 0").select(column),
+    }
+    broken = [f"{rule} {place}" for rule, rows in findings.items() for (place,) in rows.collect()]
+    if broken:
+        raise ValueError("bronze has " + "; ".join(broken))
+
+
 def _orphans(tables: Mapping[str, DataFrame], key: ForeignKey) -> DataFrame:
     """Children and parents meet in one aggregation: no key is hot and no parent multiplies rows."""
     children = tables[key.table].select(key.column, F.lit(True).alias("is_child"))

@@ -19,6 +19,8 @@ from terrace.sources.storage import Storage
 log = logging.getLogger(__name__)
 
 MAIN_LAYERS = ("bronze", "silver", "gold")
+# Folders beside the layers that hold raw files instead of tables.
+FILE_AREAS = ("landing", "exports")
 _NAME = re.compile(r"[a-z0-9][a-z0-9_]*")
 
 
@@ -64,9 +66,10 @@ class Lake:
         return self.spark.read.parquet(self.folder(layer, table))
 
     def find(self, layer: str, table: str) -> DataFrame | None:
-        """A table that this or an earlier run stored, registering it again if need be."""
+        """A table as it is stored now, by this run or another, registering it again if need be."""
         if self.is_registered(layer, table):
             self.storage.recover(self.folder(layer, table))
+            self.spark.catalog.refreshTable(self.table_name(layer, table))
         elif not self.register(layer, table):
             return None
         return self.table(layer, table)
@@ -214,6 +217,12 @@ class Lake:
         found = map_concurrently(self.spark, lambda table: self.register(layer, table), folders)
         return [table for table, registered in zip(folders, found) if registered]
 
+    def register_all(self) -> None:
+        """Register every layer's tables, for a session whose catalog starts out empty."""
+        for layer in filter(_NAME.fullmatch, self.storage.subfolders(self.root)):
+            if layer not in FILE_AREAS:
+                self.register_layer(layer)
+
     def layers(self) -> list[str]:
         """This lake's layers in the catalog, without system schemas and those of other lakes."""
         schemas = self.spark.catalog.listDatabases(f"{self.prefix}*")
@@ -227,8 +236,10 @@ class Lake:
         return sorted(row.tableName for row in listing if not row.isTemporary)
 
     def partition_columns(self, layer: str, table: str) -> list[str]:
-        columns = self.spark.catalog.listColumns(self.table_name(layer, table))
-        return [column.name for column in columns if column.isPartition]
+        # The description lists the partition columns last, under a heading of their own.
+        description = self.spark.sql(f"DESCRIBE {self.table_name(layer, table)}").collect()
+        names = [row.col_name for row in description]
+        return names[names.index("# col_name") + 1 :] if "# col_name" in names else []
 
     def describe(self) -> DataFrame:
         """One row per column of every registered table, with its SQL type."""

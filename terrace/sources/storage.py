@@ -18,6 +18,8 @@ from pyspark import SparkContext
 log = logging.getLogger(__name__)
 
 RUN_MARKER = f"_run-{uuid.uuid4().hex}"
+# Files up to this size are left to one task.
+LARGE_FILE_BYTES = 64 * 2**20
 HIDDEN_PREFIXES = (".", "_")
 _PREVIOUS = ".previous."
 
@@ -54,6 +56,10 @@ class Storage:
         """Whether `folder` holds anything besides markers and unfinished output."""
         return bool(self._matching(folder, "[^._]*"))
 
+    def mean_file_size(self, path: str) -> float:
+        summary = self._files.getContentSummary(self._path(path))
+        return summary.getLength() / max(summary.getFileCount(), 1)
+
     def touch(self, path: str) -> None:
         self._files.createNewFile(self._path(path))
 

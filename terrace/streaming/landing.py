@@ -9,9 +9,12 @@ from terrace.sources.lake import Lake
 from terrace.streaming.batches import UNTIL_CAUGHT_UP, Trigger, checkpointed
 
 STOCK_FILE_SCHEMA = "produto string, estoque_atual string"
+FILES_PER_BATCH = 10_000
 
 
-def stock_file_stream(spark: SparkSession, folder: str, files_per_batch: int = 10_000) -> DataFrame:
+def stock_file_stream(
+    spark: SparkSession, folder: str, files_per_batch: int = FILES_PER_BATCH
+) -> DataFrame:
     """The cells of the CSV files that appear in a folder. A file with another header fails it."""
     return (
         spark.readStream.schema(STOCK_FILE_SCHEMA)

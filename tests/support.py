@@ -4,6 +4,7 @@ import math
 import os
 import re
 import unicodedata
+import uuid
 from collections import Counter
 from pathlib import Path
 
@@ -12,6 +13,8 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
 
+from terrace import Lake
+
 
 def data_dir(scale: str) -> str:
     return str(Path(os.environ["TEST_DATA_DIR"], scale))
@@ -21,6 +24,19 @@ def input_rows(folder: str, table: str) -> list[dict]:
     return pq.read_table(f"{folder}/{table}.parquet").to_pylist()
 
 
+def local(uri: str) -> Path:
+    return Path(uri.removeprefix("file:"))
+
+
+def data_files(folder: str) -> set[Path]:
+    return set(local(folder).rglob("part-*"))
+
+
+def after_restart(lake: Lake) -> Lake:
+    """The same lake as a new session finds it: the files are there, the catalog knows nothing."""
+    return Lake(lake.spark, lake.root, prefix=f"again{uuid.uuid4().hex[:8]}_")
+
+
 def bag(rows: DataFrame) -> Counter:
     """A DataFrame's rows as tuples, each with the number of times it occurs."""
     return Counter(map(tuple, rows.collect()))
