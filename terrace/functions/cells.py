@@ -46,12 +46,17 @@ def as_count(cell: Column) -> Column:
     return F.when(cell.rlike(_CELL_PATTERNS["BIGINT"]), cell.try_cast("bigint"))
 
 
-def inferred_type(value: Column) -> Column:
-    """Aggregate: the name of the narrowest type that fits every non-null value."""
-    fitting = [
-        F.when(F.bool_and(value.rlike(pattern)), name) for name, pattern in _CELL_PATTERNS.items()
-    ]
-    return F.coalesce(*fitting, F.lit("VARCHAR"))
+def inferred_type(value: Column, stated: Column | None = None) -> Column:
+    """Aggregate: the name of the narrowest type that fits every non-null value.
+
+    Where a file states the type of a value, `stated` names it, and that settles the matter.
+    """
+    settled = [] if stated is None else INFERRED_TYPES
+    return F.coalesce(
+        *(F.when(F.bool_or(stated == name), name) for name in settled),
+        *(F.when(F.bool_and(value.rlike(form)), name) for name, form in _CELL_PATTERNS.items()),
+        F.lit("VARCHAR"),
+    )
 
 
 def as_type(value: Column, name: str) -> Column:

@@ -35,9 +35,13 @@ class SchemaMismatch(ValueError):
     """The rows lack a declared column, or hold it in a type that can't become the declared one."""
 
 
+def quoted_name(name: str) -> str:
+    return "`" + name.replace("`", "``") + "`"
+
+
 def column_named(name: str) -> Column:
     """The column with exactly this name, even if it holds dots or backticks."""
-    return F.col("`" + name.replace("`", "``") + "`")
+    return F.col(quoted_name(name))
 
 
 def type_name(data_type: T.DataType) -> str:

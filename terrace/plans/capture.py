@@ -14,7 +14,7 @@ from terrace.scratch import materialize
 from terrace.session import map_concurrently, run_concurrently
 from terrace.sources.decoding import decode_files, decode_large_file
 from terrace.sources.lake import Lake
-from terrace.sources.landing import format_column
+from terrace.sources.landing import FORMATS
 
 log = logging.getLogger(__name__)
 
@@ -29,8 +29,9 @@ def capture_stock_files(
     files: DataFrame,
     large_files: Mapping[str, str] | None = None,
     table: str = "stock_records",
+    formats: Collection[str] = FORMATS,
 ) -> Capture:
-    """Replace `bronze.<table>` with the records of all sound stock files.
+    """Replace `bronze.<table>` with the records of all sound stock files in these formats.
 
     `files` holds `file_name` and `content`. For a real folder, pass both parts of what
     `landing.read_folder` returns. Rejected files never stop the job: they are listed in
@@ -39,94 +40,85 @@ def capture_stock_files(
     large = map_concurrently(
         lake.spark, lambda file: decode_large_file(lake.spark, *file), (large_files or {}).items()
     )
-    pieces = reduce(DataFrame.union, large, materialize(decode_files(files)))
-    verdicts = file_verdicts(pieces)
+    decoded = reduce(DataFrame.union, large, decode_files(files, formats, STOCK_COLUMNS))
+    rows = materialize(_stock_rows(decoded.where(F.col("format").isin(*formats))))
+    verdicts = materialize(_verdicts(rows))
     rejected = verdicts.where("NOT accepted").select("file_name", "reason")
+    records = rows.where("is_record").join(rejected, "file_name", "left_anti")
     # The semi join thins the files out before their content can be shuffled.
-    rejected = rejected.join(files.join(rejected, "file_name", "left_semi"), "file_name", "left")
-    records, quarantined = run_concurrently(
+    set_aside = rejected.join(files.join(rejected, "file_name", "left_semi"), "file_name", "left")
+    records, _, rejections = run_concurrently(
         lake.spark,
-        lambda: lake.store(stock_records(pieces), "bronze", table),
-        lambda: lake.store(rejected, "quarantine", table),
+        lambda: lake.store(records.select("file_name", *STOCK_COLUMNS), "bronze", table),
+        lambda: lake.store(set_aside, "quarantine", table),
+        rejected.count,
     )
-    log.info("%d files were rejected; see quarantine.%s", quarantined.count(), table)
+    log.info("%d files were rejected; see quarantine.%s", rejections, table)
     return Capture(records, verdicts)
 
 
-def of_formats(files: DataFrame, formats: Collection[str]) -> DataFrame:
-    return files.where(format_column(F.col("file_name")).isin(*formats))
+def stock_csv_types(files: DataFrame) -> DataFrame:
+    """`column_types` of the CSV files that the stock capture would accept."""
+    has_columns = [F.array_contains("columns", name) for name in STOCK_COLUMNS]
+    return column_types(decode_files(files, ["csv"]).where(F.least(*has_columns)))
 
 
-def file_verdicts(pieces: DataFrame) -> DataFrame:
-    """One row per file: its format, whether it is accepted, its records, or else the reason."""
-    accepted = F.col("reason").isNull()
+def column_types(decoded: DataFrame) -> DataFrame:
+    """One row per file and column: how many values it has, and the type that fits them all.
+
+    JSON objects needn't agree on their keys, so such a column is known by its name and has the
+    earliest `position` that it takes in any of them. Columns of damaged records are left out.
+    """
+    index = F.col("index")
+    cells = decoded.select("*", F.posexplode("columns").alias("index", "column_name"))
+    cells = cells.withColumn("value", cell_value(F.get("cells", index)))
+    place = F.when(F.col("format") != "json", index)
     return (
-        pieces.groupBy("file_name", "format", _reason_to_reject().alias("reason"))
-        .agg(F.sum(F.size("records")).alias("records"))
-        .select(
-            "file_name",
-            "format",
-            accepted.alias("accepted"),
-            F.when(accepted, F.col("records")).otherwise(0).alias("row_count"),
-            "reason",
+        cells.groupBy("file_name", "column_name", place)
+        .agg(
+            (F.min(index) + 1).alias("position"),
+            F.count("value").alias("value_count"),
+            inferred_type(F.col("value"), F.get("types", index)).alias("inferred_type"),
+            F.count("problem").alias("problems"),
         )
+        .where("problems = 0")
+        .select("file_name", "position", "column_name", "value_count", "inferred_type")
     )
 
 
-def sound_stock_files(pieces: DataFrame) -> DataFrame:
-    return pieces.where(_reason_to_reject().isNull())
+def cell_named(name: Column | str, columns: Column, cells: Column) -> Column:
+    """A record's cell in the first column of that name; null without one."""
+    return F.get(cells, F.array_position(columns, name).cast("int") - 1)
 
 
-def stock_records(pieces: DataFrame) -> DataFrame:
-    """`file_name`, `produto` and `estoque_atual` of every record in the sound stock files."""
-    places = {name: F.array_position("columns", name).cast("int") - 1 for name in STOCK_COLUMNS}
-    records = (
-        sound_stock_files(pieces)
-        .withColumns(places)
-        .select("file_name", "format", *places, F.explode("records").alias("cells"))
-    )
-    return records.select(
-        "file_name",
-        cell_value(F.get("cells", F.col("produto"))).alias("produto"),
-        as_count(F.get("cells", F.col("estoque_atual"))).alias("estoque_atual"),
-    )
-
+def cell_value(cell: Column) -> Column:
+    """Only CSV spells missing values as tokens; JSON and Parquet have true nulls."""
+    return F.when(F.col("format") == "csv", present(cell)).otherwise(cell)
 
-def column_types(pieces: DataFrame) -> DataFrame:
-    """One row per file and column: how many values it has, and the type that fits them all.
 
-    Headers and cells are unnested together, as the first of a file's records and the rest, so the
-    files are decoded once and no join is needed.
-    """
-    header = F.when(F.col("piece") == 0, F.col("columns"))
-    records = pieces.select(
+def _stock_rows(decoded: DataFrame) -> DataFrame:
+    produto, count = (cell_named(name, F.col("columns"), F.col("cells")) for name in STOCK_COLUMNS)
+    return decoded.select(
         "file_name",
         "format",
-        "types",
-        F.posexplode(F.array_prepend("records", header)).alias("record", "cells"),
-    )
-    cells = records.select("*", F.posexplode("cells").alias("index", "cell"))
-    in_header = F.col("record") == 0
-    value = F.when(~in_header, cell_value(F.col("cell")))
-    heading = F.struct(F.col("cell").alias("name"), F.get("types", F.col("index")).alias("type"))
-    # With the heading as a key, the pass over all cells keeps only counters and needs no sort.
-    parts = cells.groupBy("file_name", "index", F.when(in_header, heading).alias("heading")).agg(
-        F.count(value).alias("values"), inferred_type(value).alias("fitting")
-    )
-    fitting = F.max(F.when(F.col("values") > 0, F.col("fitting")))
-    return parts.groupBy("file_name", (F.col("index") + 1).alias("position")).agg(
-        F.max("heading.name").alias("column_name"),
-        F.sum("values").alias("value_count"),
-        F.coalesce(F.max("heading.type"), fitting, F.lit("VARCHAR")).alias("inferred_type"),
+        "problem",
+        F.isnotnull("cells").alias("is_record"),
+        *(F.array_contains("columns", name).alias(f"has_{name}") for name in STOCK_COLUMNS),
+        cell_value(produto).alias("produto"),
+        as_count(count).alias("estoque_atual"),
     )
 
 
-def cell_value(cell: Column) -> Column:
-    """Only CSV spells missing values as tokens; JSON and Parquet have true nulls."""
-    return F.when(F.col("format") == "csv", present(cell)).otherwise(cell)
-
-
-def _reason_to_reject() -> Column:
-    absent = F.array_except(F.lit(list(STOCK_COLUMNS)), "columns")
-    lacking = F.when(F.size(absent) > 0, F.concat(F.lit("no column "), F.array_join(absent, ", ")))
-    return F.coalesce("problem", lacking)
+def _verdicts(rows: DataFrame) -> DataFrame:
+    """One row per file: its format, whether it is accepted, its records, or else the reason."""
+    flags = ["is_record", *(f"has_{name}" for name in STOCK_COLUMNS)]
+    # With the problem as a key, the pass over all records keeps only counters and needs no sort.
+    tallies = rows.groupBy("file_name", "format", "problem")
+    tallies = tallies.agg(*(F.count_if(flag).alias(flag) for flag in flags))
+    lacking = [F.when(F.sum(f"has_{name}") == 0, f"no column {name}") for name in STOCK_COLUMNS]
+    reason = F.coalesce(F.min("problem"), *lacking)
+    return tallies.groupBy("file_name", "format").agg(
+        reason.isNull().alias("accepted"),
+        F.when(reason.isNull(), F.sum("is_record")).otherwise(0).alias("row_count"),
+        reason.alias("reason"),
+    )

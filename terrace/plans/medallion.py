@@ -62,9 +62,9 @@ def publish_sales_by_category(lake: Lake) -> DataFrame:
     return published.orderBy(F.desc("receita"), "product_category")
 
 
-def sales_by_day(sales: DataFrame) -> DataFrame:
+def sales_by_day(sales: DataFrame, *also_by: str) -> DataFrame:
     """Orders and exact revenue per day. Spark first groups by day and order, so no day is hot."""
-    return sales.groupBy("order_date").agg(
+    return sales.groupBy("order_date", *also_by).agg(
         F.count_distinct("order_id").alias("num_pedidos"), revenue().alias("receita")
     )
 

@@ -24,7 +24,6 @@ from terrace.plans import (
 from terrace.session import map_concurrently, run_concurrently
 from terrace.shop import Shop
 from terrace.sources.database import Database
-from terrace.sources.decoding import decode_files
 from terrace.sources.extracts import Extracts, WritableCopy, read_input
 from terrace.sources.lake import Lake
 from terrace.sources.listing import table_footprints
@@ -227,14 +226,14 @@ def capture_any_file(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def csv_type_inference(spark: SparkSession, data_dir: str) -> DataFrame:
     """The inferred type of every column of every sound CSV stock file."""
-    files = capture.of_formats(read_input(spark, data_dir, "landing_files"), ["csv"])
-    return capture.column_types(capture.sound_stock_files(decode_files(files)))
+    return capture.stock_csv_types(read_input(spark, data_dir, "landing_files"))
 
 
 def _records_in_format(spark: SparkSession, data_dir: str, file_format: str) -> DataFrame:
-    files = capture.of_formats(read_input(spark, data_dir, "landing_files"), [file_format])
-    lake = Lake.scratch(spark)
-    return capture.capture_stock_files(lake, files, table=f"stock_{file_format}").records
+    files = read_input(spark, data_dir, "landing_files")
+    return capture.capture_stock_files(
+        Lake.scratch(spark), files, table=f"stock_{file_format}", formats=[file_format]
+    ).records
 
 
 # Publishing, the catalog and SQL

@@ -13,7 +13,14 @@ from pyspark.sql import functions as F
 
 from terrace.operators.ordering import LARGEST_WHOLE_GROUP, OrderedGroups, runs
 from terrace.plans.inserts import insert_lines, insert_orders
-from terrace.plans.medallion import CHANGES, MONTH, build, laid_out_by_month, sales_by_day
+from terrace.plans.medallion import (
+    CHANGES,
+    MONTH,
+    build,
+    laid_out_by_month,
+    publish_sales_by_category,
+    sales_by_day,
+)
 from terrace.plans.messages import SENDING_ORDER, latest_per_order, valid_order_messages
 from terrace.scratch import materialize
 from terrace.session import run_concurrently
@@ -28,7 +35,7 @@ ORDER_STATE = ["customer_id", "order_date", "status"]
 def insert_and_rebuild(
     lake: Lake, source: WritableSource, new_orders: DataFrame, new_lines: DataFrame
 ) -> DataFrame:
-    """Insert into the source, build the lake again, and show each day beside its earlier revenue."""
+    """Insert into the source, build again, and show each day beside its earlier revenue."""
     earlier = lake.require(*DAILY).select("order_date", F.col("receita").alias("receita_before"))
     earlier, _ = run_concurrently(
         lake.spark, lambda: materialize(earlier), lambda: insert_orders(lake, source, new_orders)
@@ -41,7 +48,8 @@ def insert_and_rebuild(
 def upsert_orders(lake: Lake, new_orders: DataFrame) -> DataFrame:
     """Merge order messages into `bronze.orders`; returns it with the `action` taken on each."""
     latest = _record_order_messages(lake, new_orders)
-    before = lake.require("bronze", "orders").select("order_id", F.struct(*ORDER_STATE).alias("old"))
+    before = lake.require("bronze", "orders")
+    before = before.select("order_id", F.struct(*ORDER_STATE).alias("old"))
     action = F.when(F.col("old").isNull(), "inserted").otherwise("updated")
     changed = materialize(
         latest.join(before, "order_id", "left")
@@ -55,17 +63,19 @@ def upsert_orders(lake: Lake, new_orders: DataFrame) -> DataFrame:
 
 
 def merge_changes(lake: Lake, new_orders: DataFrame, new_lines: DataFrame) -> DataFrame:
-    """Merge changed orders and added lines into bronze, `silver.sales` and `gold.sales_by_day`.
+    """Merge changed orders and added lines into `bronze.orders`, `silver.sales` and gold.
 
     Only the orders named in the messages are joined again, and only the days they leave or enter
-    are added up again. Returns the days whose figures changed.
+    are added up again. Added lines have no key yet and wait in `changes.order_items` until the
+    next extraction. Returns the days whose figures changed.
     """
-    _, added_lines = run_concurrently(
+    named = new_orders.select("order_id").union(new_lines.select("order_id"))
+    _, added_lines, touched = run_concurrently(
         lake.spark,
         lambda: upsert_orders(lake, new_orders),
         lambda: _record_line_messages(lake, new_lines),
+        lambda: materialize(named.distinct()),
     )
-    touched = materialize(new_orders.select("order_id").union(new_lines.select("order_id")).distinct())
     shop = Shop.from_bronze(lake)
     lines = shop.order_items.drop("order_item_id").unionByName(added_lines.drop(*SENDING_ORDER))
     fresh = replace(
@@ -79,13 +89,15 @@ def merge_changes(lake: Lake, new_orders: DataFrame, new_lines: DataFrame) -> Da
     days = _days(stale.select("order_date").union(fresh.select("order_date")))
 
     on_those_days = F.col("order_date").isin(days)
-    untouched = _in_months_of(sales, days).where(on_those_days).join(touched, "order_id", "left_anti")
+    untouched = _in_months_of(sales, days).where(on_those_days)
+    untouched = untouched.join(touched, "order_id", "left_anti")
     daily = lake.require(*DAILY)
     recounted = sales_by_day(untouched.unionByName(fresh)).to(daily.schema)
     before = materialize(daily.where(on_those_days))
     # Gold goes first: once silver is merged, a second attempt can't tell which days orders left.
     daily = lake.store(daily.where(~on_those_days).union(recounted), *DAILY)
     _replace_orders(lake, "silver", "sales", touched, fresh, days)
+    publish_sales_by_category(lake)
     return _changed_days(before, daily.where(on_those_days))
 
 

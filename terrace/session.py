@@ -8,12 +8,21 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+# Adaptive execution splits a hot join key over several tasks, but by default only once it is far
+# out of line, and not at all if the step after the join would then need a shuffle of its own.
+HOT_KEY_SETTINGS = {
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64m",
+}
+
 # No result depends on these; they only make the jobs faster and steadier.
 RECOMMENDED_SETTINGS = {
-    # Split a hot join key even where that costs the next aggregation a shuffle of its own.
-    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    **HOT_KEY_SETTINGS,
     # Hash instead of sort when every shuffled partition of one side is measured to be this small.
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
+    # One build or micro-batch generates more classes than the default cache holds.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Keep streaming state off the heap and upload only what a batch changed.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -36,6 +45,14 @@ def build_session(
     return builder.config(map={**RECOMMENDED_SETTINGS, **(settings or {})}).getOrCreate()
 
 
+def splitting_hot_keys(spark: SparkSession) -> SparkSession:
+    """The session, given those `HOT_KEY_SETTINGS` that its owner has left unset."""
+    for name, value in HOT_KEY_SETTINGS.items():
+        if spark.conf.get(name, None) is None:
+            spark.conf.set(name, value)
+    return spark
+
+
 def map_concurrently[T, R](
     spark: SparkSession, step: Callable[[T], R], items: Iterable[T]
 ) -> list[R]:

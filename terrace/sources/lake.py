@@ -1,5 +1,6 @@
-"""The lake: layers of Parquet tables, each a folder `<root>/<layer>/<table>` and a catalog entry."""
+"""The lake: layers of Parquet tables, each a folder `<root>/<layer>/<table>` in the catalog."""
 
+import json
 import logging
 import re
 import uuid
@@ -9,11 +10,10 @@ from urllib.parse import unquote, urlsplit
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from terrace.functions.types import type_name, with_declared_types, with_inferred_types
 from terrace.scratch import scratch_path
-from terrace.session import literal_rows, map_concurrently
+from terrace.session import literal_rows, map_concurrently, splitting_hot_keys
 from terrace.sources.storage import Storage
 
 log = logging.getLogger(__name__)
@@ -21,6 +21,8 @@ log = logging.getLogger(__name__)
 MAIN_LAYERS = ("bronze", "silver", "gold")
 # Folders beside the layers that hold raw files instead of tables.
 FILE_AREAS = ("landing", "exports")
+# The files of a partitioned table don't tell the partition column's type, and may be none at all.
+_LAYOUT_FILE = "_layout.json"
 _NAME = re.compile(r"[a-z0-9][a-z0-9_]*")
 
 
@@ -33,7 +35,7 @@ class Lake:
     """
 
     def __init__(self, spark: SparkSession, root: str, prefix: str = ""):
-        self.spark = spark
+        self.spark = splitting_hot_keys(spark)
         self.storage = Storage(spark.sparkContext, root)
         self.root = self.storage.root
         self.prefix = _checked(prefix) if prefix else ""
@@ -105,9 +107,7 @@ class Lake:
     def create_layer(self, layer: str) -> None:
         schema, folder = self.schema_name(layer), self.folder(layer)
         self.spark.sql(f"CREATE SCHEMA IF NOT EXISTS `{schema}` LOCATION {_quoted(folder)}")
-        location = self.spark.catalog.getDatabase(schema).locationUri
-        if not _same_place(location, folder):
-            raise ValueError(f"the schema {schema} belongs to {location}; give this lake a prefix")
+        self._check_owns_schema(layer)
 
     def publish(
         self, rows: DataFrame, layer: str, table: str, columns: str | None = None
@@ -125,32 +125,18 @@ class Lake:
         leaves the old version readable, and `rows` may come from the very table being replaced.
         """
         self.create_layer(layer)
+        layout = {"columns": rows.schema.toNullable().toDDL(), "partition_by": partition_by}
         with self.storage.staging() as staged:
             rows.write.parquet(staged, mode="append", partitionBy=partition_by)
-            self.storage.mark_partitions(staged)
-            self.install(staged, layer, table, rows.schema, partition_by)
+            if partition_by:
+                self.storage.mark_partitions(staged)
+                self.storage.write_text(f"{staged}/{_LAYOUT_FILE}", json.dumps(layout))
+            self._unregister(layer, table)
+            self.storage.swap_in(staged, self.folder(layer, table))
+        self.declare(layer, table, **layout)
         log.info("published %s.%s", layer, table)
         return self.table(layer, table)
 
-    def install(
-        self,
-        staged: str,
-        layer: str,
-        table: str,
-        schema: StructType,
-        partition_by: str | None = None,
-    ) -> None:
-        """Make a finished folder of Parquet files the new version of a table of an existing layer."""
-        self._unregister(layer, table)
-        self.storage.swap_in(staged, self.folder(layer, table))
-        partitioning = f"PARTITIONED BY (`{partition_by}`)" if partition_by else ""
-        self.spark.sql(
-            f"CREATE TABLE {self.table_name(layer, table)} ({schema.toNullable().toDDL()}) "
-            f"USING parquet {partitioning} LOCATION {_quoted(self.folder(layer, table))}"
-        )
-        if partition_by:
-            self.spark.catalog.recoverPartitions(self.table_name(layer, table))
-
     def create_managed(self, rows: DataFrame, layer: str, table: str) -> DataFrame:
         """Create a new table whose files the catalog owns: `DROP TABLE` deletes them too."""
         self.create_layer(layer)
@@ -196,16 +182,38 @@ class Lake:
     # The catalog
 
     def is_registered(self, layer: str, table: str) -> bool:
-        return self.spark.catalog.tableExists(self.table_name(layer, table))
+        registered = self.spark.catalog.tableExists(self.table_name(layer, table))
+        if registered:
+            self._check_owns_schema(layer)
+        return registered
+
+    def declare(
+        self, layer: str, table: str, columns: str, partition_by: str | None = None
+    ) -> None:
+        """Register a table of an existing layer under known Spark types, opening no file."""
+        name = self.table_name(layer, table)
+        partitioning = f"PARTITIONED BY (`{partition_by}`)" if partition_by else ""
+        self.spark.sql(
+            f"CREATE TABLE IF NOT EXISTS {name} ({columns}) "
+            f"USING parquet {partitioning} LOCATION {_quoted(self.folder(layer, table))}"
+        )
+        if partition_by:
+            self.spark.catalog.recoverPartitions(name)
 
     def register(self, layer: str, table: str) -> bool:
         """Register a table over the files already in its folder; false if there are none."""
         name, folder = self.table_name(layer, table), self.folder(layer, table)
         self.storage.recover(folder)
+        if self.storage.exists(layout := f"{folder}/{_LAYOUT_FILE}"):
+            self.create_layer(layer)
+            self.declare(layer, table, **json.loads(self.storage.read_text(layout)))
+            return True
         if not self.storage.has_content(folder):
             return False
         self.create_layer(layer)
-        self.spark.sql(f"CREATE TABLE IF NOT EXISTS {name} USING parquet LOCATION {_quoted(folder)}")
+        self.spark.sql(
+            f"CREATE TABLE IF NOT EXISTS {name} USING parquet LOCATION {_quoted(folder)}"
+        )
         if self.partition_columns(layer, table):
             self.spark.catalog.recoverPartitions(name)
         return True
@@ -213,6 +221,7 @@ class Lake:
     def register_layer(self, layer: str) -> list[str]:
         """Register every table folder of a layer, as after losing the catalog. No file changes."""
         self.create_layer(layer)
+        self.storage.recover(self.folder(layer))
         folders = list(filter(_NAME.fullmatch, self.storage.subfolders(self.folder(layer))))
         found = map_concurrently(self.spark, lambda table: self.register(layer, table), folders)
         return [table for table, registered in zip(folders, found) if registered]
@@ -255,6 +264,12 @@ class Lake:
             "layer string, table_name string, position int, column_name string, data_type string",
         )
 
+    def _check_owns_schema(self, layer: str) -> None:
+        schema = self.schema_name(layer)
+        location = self.spark.catalog.getDatabase(schema).locationUri
+        if not _same_place(location, self.folder(layer)):
+            raise ValueError(f"the schema {schema} belongs to {location}; give this lake a prefix")
+
     def _unregister(self, layer: str, table: str) -> None:
         """Drop the catalog entry and keep the files, even where the catalog owns them."""
         if not self.is_registered(layer, table):
@@ -269,7 +284,7 @@ class Lake:
 def _checked(name: str) -> str:
     """Names end up in SQL text and in paths, and the catalog keeps them in lower case."""
     if not _NAME.fullmatch(name.lower()):
-        raise ValueError(f"{name!r} is not a usable name: use letters, digits and inner underscores")
+        raise ValueError(f"{name!r} is not a usable name: use letters, digits and inner _")
     return name.lower()
 
 

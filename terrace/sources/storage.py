@@ -10,7 +10,7 @@ import posixpath
 import re
 import uuid
 from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
+from contextlib import closing, contextmanager
 from datetime import UTC, datetime
 
 from pyspark import SparkContext
@@ -63,6 +63,14 @@ class Storage:
     def touch(self, path: str) -> None:
         self._files.createNewFile(self._path(path))
 
+    def write_text(self, path: str, text: str) -> None:
+        with closing(self._files.create(self._path(path), False)) as file:
+            file.write(text.encode())
+
+    def read_text(self, path: str) -> str:
+        with closing(self._files.open(self._path(path))) as file:
+            return file.readAllBytes().decode()
+
     def upload(self, local_path: str, path: str) -> None:
         self._files.copyFromLocalFile(False, False, self._path(str(local_path)), self._path(path))
 
@@ -110,7 +118,7 @@ class Storage:
             self._clear(previous, known_as=path)
 
     def recover(self, folder: str) -> None:
-        """Settle the swaps, of a folder or of its partitions, that a stopped run left halfway."""
+        """Settle the swaps, of a folder or of those inside it, that a stopped run left halfway."""
         self._settle(folder)
         for entry in self._matching(folder, f"{_PREVIOUS}*"):
             self._settle(f"{folder}/{entry.getPath().getName().removeprefix(_PREVIOUS)}")

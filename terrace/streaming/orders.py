@@ -9,8 +9,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 from terrace.functions.dates import day_of
 from terrace.functions.money import line_total
+from terrace.operators.extremes import last_per_key
 from terrace.plans.medallion import sales_by_day
-from terrace.plans.messages import latest_per_order, valid_order_messages
+from terrace.plans.messages import SENDING_ORDER, latest_per_order, valid_order_messages
 from terrace.shop import Shop
 from terrace.sources.lake import Lake
 from terrace.streaming.batches import (
@@ -33,8 +34,11 @@ def keep_sales_current(
     """Append the sales among streamed lines to `silver.sales` and update `gold.sales_by_day`.
 
     `shop` supplies the customers, products and orders. An order counts once, however its lines
-    are spread over batches.
+    are spread over batches. Both tables hold the stream's lines and no others.
     """
+    stored = lake.find("silver", "sales")
+    if stored is not None and BATCH not in stored.columns:
+        raise ValueError("silver.sales was published by a batch job; a stream would replace it")
     sales = BatchLog(lake, "silver", "sales")
     daily = RunningSummary(lake, "sales_by_day", sales_by_day, ["order_id"], ["order_date"])
 
@@ -75,10 +79,9 @@ def keep_line_matches_current(
         log = traffic.write(batch.sortWithinPartitions("sent_at"), batch_id)
         arrived = log.where(F.col(BATCH) == batch_id)
         days = [day for (day,) in arrived.select(F.explode(_days_concerned())).distinct().collect()]
-        on_those_days = F.col(SENT_DAY).isin(days)
-        near_those_days = F.col(SENT_DAY).isin(_with_neighbours(days))
         matches = match_lines(
-            log.where(F.col("is_line") & on_those_days), log.where(~F.col("is_line") & near_those_days)
+            log.where(F.col("is_line") & F.col(SENT_DAY).isin(days)),
+            log.where(~F.col("is_line") & F.col(SENT_DAY).isin(_with_neighbours(days))),
         )
         lake.replace_partitions(matches.hint("rebalance", SENT_DAY), *LINE_MATCHES, SENT_DAY, days)
 
@@ -86,9 +89,10 @@ def keep_line_matches_current(
     return checkpointed(lake, messages, "line_matches", trigger).foreachBatch(apply).start()
 
 
-def status_counts(messages: DataFrame) -> DataFrame:
-    states = latest_per_order(messages.drop("customer_id", BATCH))
-    return states.groupBy("order_date", "status").agg(F.count("*").alias("order_count"))
+def status_counts(messages: DataFrame, *also_by: str) -> DataFrame:
+    """Orders per day and status, each as its latest message has it."""
+    states = last_per_key(messages.drop("customer_id", BATCH), ["order_id", *also_by], SENDING_ORDER)
+    return states.groupBy("order_date", "status", *also_by).agg(F.count("*").alias("order_count"))
 
 
 def match_lines(lines: DataFrame, orders: DataFrame) -> DataFrame:
