@@ -49,7 +49,9 @@ def abc_classes(sales: DataFrame, products: DataFrame) -> DataFrame:
     earners = earned.where("receita > 0")
     total = earners.agg(F.sum("receita").cast(MONEY)).scalar()
     ranked = with_running_totals(
-        earners, [F.desc("receita"), "product_id"], {"position": F.lit(1), "through": F.col("receita")}
+        earners,
+        [F.desc("receita"), "product_id"],
+        {"position": F.lit(1), "through": F.col("receita")},
     ).withColumn("total", total)
     before = (F.col("through") - F.col("receita")).cast(MONEY)
     classes = [F.when(before * 100 < F.col("total") * n, name) for name, n in CLASS_LIMITS.items()]

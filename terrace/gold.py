@@ -68,6 +68,7 @@ REPORTS: dict[str, Callable[[Published], DataFrame]] = {
     "month_end_stock": lambda t: stock.month_end_value(t.feed, t.products),
     "uncovered_sales": lambda t: stock.uncovered_sales(t.feed, t.products, t.sales),
     "reconciliation": lambda t: reconciliation.reconcile(t.lake),
+    "misspelled_statuses": lambda t: reconciliation.misspelled_completions(t.shop),
     "stock_name_audit": lambda t: stock_names.audit_names(t.stock, t.products),
     "stock_name_repairs": lambda t: stock_names.repair_names(t.stock, t.products),
     "account_groups": lambda t: accounts.group_accounts(t.shop.customers),

@@ -21,7 +21,7 @@ PRIOR_ORDERS = {"state": 200, "customer_id": 8}
 
 
 def score_orders(shop: Shop, last_day: date, days: int = SCORED_DAYS) -> DataFrame:
-    """The `risk` of each settled order in the `days` ending on `last_day`, learned from earlier ones.
+    """The `risk` of each settled order in the `days` up to `last_day`, learned from earlier ones.
 
     Features and model see `label`, which is null for scored orders, and never `cancelled`.
     """

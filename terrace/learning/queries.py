@@ -26,7 +26,7 @@ def cancellation_risk(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def product_recommendations(spark: SparkSession, data_dir: str, held_out: int = 90) -> DataFrame:
-    """Five new products per buyer, learned without the last `held_out` days so as to be testable."""
+    """Five new products per buyer, learned without the last `held_out` days, to test them on."""
     shop = Shop.from_extracts(spark, data_dir)
     last_known_day = shop.latest_order_date() - timedelta(days=held_out)
     return recommendations.recommend(shop.sales().where(F.col("order_date") <= last_known_day))

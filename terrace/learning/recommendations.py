@@ -20,7 +20,8 @@ PRIOR_MEMBERS = 3
 
 def recommend(sales: DataFrame, count: int = 5) -> DataFrame:
     """For each buyer, the `count` best products that have sold, but not to them."""
-    bought = materialize(sales.groupBy("customer_id", "product_id").agg(F.count("*").alias("lines")))
+    bought = sales.groupBy("customer_id", "product_id")
+    bought = materialize(bought.agg(F.count("*").alias("lines")))
     # Reading this far down any ranking passes `count` products that are new to the customer.
     depths = bought.groupBy("customer_id").agg((F.count("*") + count).alias("depth"))
     buyers = bought.groupBy("product_id").agg(F.count("*").alias("buyers"))
@@ -55,7 +56,8 @@ def recommend(sales: DataFrame, count: int = 5) -> DataFrame:
 
 def _anchors(bought: DataFrame, popular: DataFrame) -> DataFrame:
     """Each customer's most telling products by TF-IDF, with weights that add up to 1."""
-    telling = bought.join(popular, "product_id").withColumn("tf_idf", -F.col("lines") * F.log("reach"))
+    telling = bought.join(popular, "product_id")
+    telling = telling.withColumn("tf_idf", -F.col("lines") * F.log("reach"))
     weight = F.col("tf_idf") / F.sum("tf_idf").over(Window.partitionBy("customer_id"))
     return _best_per_customer(telling, F.col("tf_idf"), ANCHORS_PER_CUSTOMER).select(
         "customer_id", F.col("product_id").alias("anchor"), weight.alias("weight")
@@ -91,4 +93,5 @@ def _down_to_depth(customers: DataFrame) -> DataFrame:
 
 def _best_per_customer(rows: DataFrame, merit: Column, count: int) -> DataFrame:
     ranking = Window.partitionBy("customer_id").orderBy(merit.desc(), "product_id")
-    return rows.withColumn("position", F.row_number().over(ranking)).where(F.col("position") <= count)
+    ranked = rows.withColumn("position", F.row_number().over(ranking))
+    return ranked.where(F.col("position") <= count)

@@ -15,15 +15,19 @@ def segment_buyers(profiles: DataFrame, segments: int = 6, seed: int = 1) -> Dat
     Orders and revenue enter as logarithms, or a single reseller would get a segment of its own.
     """
     profiles = materialize(profiles.withColumn("receita", F.col("receita").cast("double")))
-    if profiles.isEmpty():
-        return profiles.withColumn("segment", F.lit(0))
     measures = F.array(
         F.col("recency_days").cast("double"),
         F.log1p("num_pedidos"),
         F.log1p(F.greatest("receita", F.lit(0))),
     )
+    # MLlib fails unless it finds as many different starting points as there are segments.
+    kinds = sorted(point for (point,) in profiles.select(measures).distinct().take(segments + 1))
+    if len(kinds) <= segments:
+        place = F.array_position(F.lit(kinds).cast("array<array<double>>"), measures)
+        return profiles.withColumn("segment", place.cast("int") - 1)
     points = profiles.withColumn("measures", array_to_vector(measures))
     scaler = StandardScaler(inputCol="measures", outputCol="features", withMean=True)
     points = scaler.fit(points).transform(points)
-    model = KMeans(k=segments, seed=seed, maxIter=40, tol=1e-2, predictionCol="segment").fit(points)
+    means = KMeans(k=segments, seed=seed, initSteps=segments - 1, maxIter=40, tol=1e-2)
+    model = means.setPredictionCol("segment").fit(points)
     return model.transform(points).select(*profiles.columns, "segment")

@@ -1 +1 @@
-"""The lake's jobs: full builds, file capture, the stock and shipment chains, and applying changes."""
+"""The lake's jobs: full builds, file capture, the stock and shipment chains, and merges."""

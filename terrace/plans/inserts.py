@@ -73,7 +73,7 @@ def insert_lines(lake: Lake, source: WritableSource, deliveries: DataFrame) -> D
 def insert_row(
     source: WritableSource, table: str, values: Mapping[str, object], clock: datetime | None = None
 ) -> int:
-    """Insert one hand-written row and return its generated key. `created_at` defaults to `clock`."""
+    """Insert one hand-written row and return its new key. `created_at` defaults to `clock`."""
     stored, key = source.read(table), PRIMARY_KEYS[table]
     columns = [name.lower() for name in stored.columns]
     if unknown := set(values) - (set(columns) - {key}):

@@ -1,5 +1,6 @@
 """Looking after a lake that is in use."""
 
+import re
 from functools import reduce
 
 from pyspark.sql import DataFrame
@@ -7,9 +8,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
 from terrace.session import literal_rows
-from terrace.sources.lake import Lake
+from terrace.sources.lake import STREAM_LOG, Lake
 
 _SUMMARY = "table_name string, column_count int, row_count bigint, max_key bigint"
+_DROP_TABLE = re.compile(r"\s*drop\s+table\s+(?:if\s+exists\s+)?`?(\w+)`?\.`?(\w+)`?[\s;]*")
 
 
 def restore_catalog(lake: Lake, layer: str) -> DataFrame:
@@ -25,3 +27,31 @@ def restore_catalog(lake: Lake, layer: str) -> DataFrame:
             rows.select(F.lit(table), F.lit(len(rows.columns)), F.count("*"), F.max(key))
         )
     return reduce(DataFrame.union, summaries)
+
+
+def run_script(lake: Lake, *statements: str) -> DataFrame:
+    """Run SQL in a session whose catalog may start out empty, and return the last result.
+
+    Such a session finds its tables by their folders. So `DROP TABLE` takes the folder out of the
+    layer too, or the table would be back next time and its name could not be used again.
+    """
+    lake.register_all()
+    layers = {lake.schema_name(layer): layer for layer in lake.layers()}
+    for number, statement in enumerate(map(lake.expand, statements), start=1):
+        dropped = _DROP_TABLE.fullmatch(statement.lower())
+        if dropped and dropped[1] in layers and lake.is_registered(layers[dropped[1]], dropped[2]):
+            lake.drop_table(layers[dropped[1]], dropped[2])
+        elif number < len(statements):
+            lake.run_sql(statement)
+        else:
+            return lake.sql(statement)
+    return lake.spark.range(0).select()
+
+
+def compact_table(lake: Lake, layer: str, table: str) -> DataFrame:
+    """Rewrite a table as few files of like size, with the same rows and the same partitions."""
+    if lake.storage.exists(f"{lake.folder(layer, table)}/{STREAM_LOG}"):
+        raise ValueError(f"a stream keeps a record of the files of {layer}.{table}")
+    rows = lake.require(layer, table)
+    partitioning = lake.partition_columns(layer, table)
+    return lake.store(rows.hint("rebalance", *partitioning), layer, table, *partitioning)

@@ -18,7 +18,8 @@ def group_accounts(customers: DataFrame) -> DataFrame:
     """
     traits = materialize(_traits(customers))
     # Linking every account to the first with its trait connects them as well as all pairs would.
-    firsts = traits.groupBy("trait").agg(F.min("customer_id").alias("first"), F.count("*").alias("n"))
+    firsts = traits.groupBy("trait")
+    firsts = firsts.agg(F.min("customer_id").alias("first"), F.count("*").alias("n"))
     links = traits.join(firsts.where("n > 1"), "trait")
     grouped = connected_components(links, "customer_id", "first").toDF("customer_id", "group_id")
     sizes = grouped.groupBy("group_id").agg((F.count("*") + 1).alias("group_size"))

@@ -112,3 +112,25 @@ SELECT produto, CASE product_matches WHEN 0 THEN 'unmatched' ELSE 'ambiguous' EN
        product_matches, sheet_rows, units
 FROM listed WHERE product_matches <> 1
 """
+
+SMALL_FILES_SQL = """
+WITH files AS (
+    SELECT string_split(object_key, '/') AS parts, size_bytes FROM lake_objects
+    WHERE len(parts) >= 3 AND parts[1] <> 'landing' AND left(parts[-1], 1) NOT IN ('.', '_')
+), subfolders AS (
+    SELECT parts[:-2] AS parts, count(*) AS n, sum(size_bytes) AS bytes FROM files GROUP BY 1
+)
+SELECT parts[1] || '/' || parts[2] || '/' AS folder, sum(n)::BIGINT AS file_count,
+       sum(bytes)::BIGINT AS total_bytes,
+       sum(least(n, greatest(1, ceil(bytes / 134217728))))::BIGINT AS files_needed
+FROM subfolders GROUP BY 1 HAVING files_needed < file_count
+"""
+
+MISSPELLED_STATUSES_SQL = """
+SELECT status, date_trunc('month', order_date)::DATE AS order_month,
+       count(DISTINCT order_id) AS order_count, count(order_item_id) AS line_count,
+       coalesce(sum(quantity::DECIMAL(20, 0) * unit_price), 0)::DOUBLE AS amount
+FROM shop_orders LEFT JOIN shop_order_items USING (order_id)
+WHERE status <> 'concluido' AND trim(lower(strip_accents(status))) = 'concluido'
+GROUP BY 1, 2
+"""

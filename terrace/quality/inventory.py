@@ -4,17 +4,20 @@ The listing is an object store's inventory, or `listing.stored_objects` of a lak
 row per table with its `folder`, the key prefix of its files.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from terrace.operators.prefixes import PrefixShapes
 from terrace.scratch import materialize
 
+# Files of this size keep a task busy long enough to be worth starting.
+GOOD_FILE_BYTES = 128 * 2**20
+
 
 def sizes_by_layer(objects: DataFrame) -> DataFrame:
     """Files, markers, bytes and tables in each layer, and its share of all bytes."""
     parts = F.split("object_key", "/", 3)
-    marker = F.substring_index("object_key", "/", -1).rlike(r"\A[._]")
+    marker = _is_marker()
     tables = objects.groupBy(
         F.when(F.size(parts) > 1, parts[0]).otherwise("").alias("layer"),
         F.when(F.size(parts) > 2, parts[1]).alias("table_name"),
@@ -35,16 +38,35 @@ def sizes_by_layer(objects: DataFrame) -> DataFrame:
     return layers.withColumn("byte_share", F.try_divide("total_bytes", all_bytes))
 
 
+def small_files(objects: DataFrame, good_bytes: int = GOOD_FILE_BYTES) -> DataFrame:
+    """The tables that compacting would leave with fewer files, and with how many.
+
+    Files can only be merged within their own partition, so each subfolder is worked out apart.
+    """
+    key = F.col("object_key")
+    subfolders = (
+        objects.where(_in_table_folder() & ~_is_marker())
+        .groupBy(_table_folder(), F.regexp_extract(key, r"(?s)\A.*/", 0))
+        .agg(F.count("*").alias("files"), F.sum("size_bytes").alias("bytes"))
+    )
+    needed = F.least("files", F.greatest(F.ceil(F.col("bytes") / good_bytes), F.lit(1)))
+    return (
+        subfolders.groupBy("folder")
+        .agg(
+            F.sum("files").alias("file_count"),
+            F.sum("bytes").alias("total_bytes"),
+            F.sum(needed).alias("files_needed"),
+        )
+        .where("files_needed < file_count")
+    )
+
+
 def orphan_folders(objects: DataFrame, catalog: DataFrame) -> DataFrame:
     """Per table folder outside the landing area, the objects that no catalog entry covers."""
-    key, shapes = F.col("object_key"), PrefixShapes.of(catalog, "folder")
-    in_table_folder = (F.size(F.split(key, "/", 3)) == 3) & ~key.startswith("landing/")
+    shapes = PrefixShapes.of(catalog, "folder")
     stems = (
-        objects.where(in_table_folder)
-        .groupBy(
-            F.concat(F.substring_index(key, "/", 2), F.lit("/")).alias("folder"),
-            shapes.stem(key).alias("stem"),
-        )
+        objects.where(_in_table_folder())
+        .groupBy(_table_folder(), shapes.stem(F.col("object_key")).alias("stem"))
         .agg(
             F.count("*").alias("files"),
             F.sum("size_bytes").alias("bytes"),
@@ -97,3 +119,16 @@ def drop_impact(objects: DataFrame, catalog: DataFrame) -> DataFrame:
         .fillna(0, figures)
         .select("table_id", "schema_name", "table_name", *figures, bytes_left.alias("bytes_left"))
     )
+
+
+def _is_marker() -> Column:
+    return F.substring_index("object_key", "/", -1).rlike(r"\A[._]")
+
+
+def _in_table_folder() -> Column:
+    key = F.col("object_key")
+    return (F.size(F.split(key, "/", 3)) == 3) & ~key.startswith("landing/")
+
+
+def _table_folder() -> Column:
+    return F.concat(F.substring_index("object_key", "/", 2), F.lit("/")).alias("folder")

@@ -4,14 +4,16 @@ from pyspark.sql import DataFrame, SparkSession
 
 from terrace.plans.queries import lake_with_sales
 from terrace.plans.stock import typed_stock
-from terrace.quality import accounts, constraints, inventory, reconciliation, stock_names
+from terrace.quality import accounts, constraints, inventory, profiles, reconciliation, stock_names
 from terrace.quality.constraints import ForeignKey
 from terrace.session import map_concurrently
+from terrace.shop import Shop
 from terrace.sources.extracts import read_input
 from terrace.sources.listing import with_prefix
 
 EXTRACTS = ("shop_customers", "shop_products", "shop_orders", "shop_order_items")
 INCOMING = ("new_orders", "new_order_items")
+DELIVERED = ("stock_sheet", "stock_feed", "shipment_export")
 FOREIGN_KEYS = (
     ForeignKey("shop_orders", "customer_id", ["shop_customers"]),
     ForeignKey("shop_order_items", "order_id", ["shop_orders"]),
@@ -46,6 +48,16 @@ def reconcile_layers(spark: SparkSession, data_dir: str) -> DataFrame:
     return reconciliation.reconcile(lake_with_sales(spark, data_dir))
 
 
+def misspelled_statuses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per month, the orders and money that miss silver because "completed" is spelled otherwise."""
+    return reconciliation.misspelled_completions(Shop.from_extracts(spark, data_dir))
+
+
+def column_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Type, nulls, distinct values and range of every column that enters the lake."""
+    return profiles.profile_columns(_read(spark, data_dir, *EXTRACTS, *INCOMING, *DELIVERED))
+
+
 def list_layer_objects(
     spark: SparkSession, data_dir: str, layer: str = "bronze", prefix: str = "vendas"
 ) -> DataFrame:
@@ -58,14 +70,21 @@ def layer_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
     return inventory.sizes_by_layer(read_input(spark, data_dir, "lake_objects"))
 
 
+def small_file_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The inventory's tables that compacting would leave with fewer files."""
+    return inventory.small_files(read_input(spark, data_dir, "lake_objects"))
+
+
 def orphan_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Folders with files that take up space although no table covers them."""
-    return inventory.orphan_folders(*_read(spark, data_dir, "lake_objects", "lake_catalog").values())
+    objects, catalog = _read(spark, data_dir, "lake_objects", "lake_catalog").values()
+    return inventory.orphan_folders(objects, catalog)
 
 
 def table_drop_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     """What dropping each registered table would free, leave behind, or take from other tables."""
-    return inventory.drop_impact(*_read(spark, data_dir, "lake_objects", "lake_catalog").values())
+    objects, catalog = _read(spark, data_dir, "lake_objects", "lake_catalog").values()
+    return inventory.drop_impact(objects, catalog)
 
 
 def stock_name_audit(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,7 +3,11 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from terrace.functions.dates import month_of
 from terrace.functions.money import revenue
+from terrace.functions.text import fold
+from terrace.scratch import materialize
+from terrace.shop import COMPLETED, Shop
 from terrace.sources.lake import Lake
 
 
@@ -28,3 +32,25 @@ def reconcile(lake: Lake) -> DataFrame:
         .agg(F.count("*").alias("silver_lines"), revenue().cast("double").alias("silver_amount"))
     )
     return bronze.join(silver, "status", "left").fillna(0)
+
+
+def misspelled_completions(shop: Shop) -> DataFrame:
+    """Per month, the orders and money that silver leaves out over the spelling of a status.
+
+    Such a status differs from the completed one only in case, accents or spaces.
+    """
+    others = shop.orders.where(F.col("status") != COMPLETED)
+    # Stored, so that each spelling is folded once and not once per order.
+    spellings = materialize(others.select("status").distinct())
+    orders = others.join(spellings.where(fold("status") == COMPLETED), "status", "left_semi")
+    lines = shop.order_items.join(orders, "order_id", "left_semi").groupBy("order_id")
+    lines = lines.agg(F.count("*").alias("lines"), revenue().alias("amount"))
+    return (
+        orders.join(lines, "order_id", "left")
+        .groupBy("status", month_of("order_date").alias("order_month"))
+        .agg(
+            F.count("*").alias("order_count"),
+            F.zeroifnull(F.sum("lines")).alias("line_count"),
+            F.zeroifnull(F.sum("amount")).cast("double").alias("amount"),
+        )
+    )

@@ -9,7 +9,6 @@ from typing import Self
 from urllib.parse import unquote, urlsplit
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from terrace.functions.types import type_name, with_declared_types, with_inferred_types
 from terrace.scratch import scratch_path
@@ -21,6 +20,8 @@ log = logging.getLogger(__name__)
 MAIN_LAYERS = ("bronze", "silver", "gold")
 # Folders beside the layers that hold raw files instead of tables.
 FILE_AREAS = ("landing", "exports")
+# Where Spark's streaming file sink records the files that belong to a table.
+STREAM_LOG = "_spark_metadata"
 # The files of a partitioned table don't tell the partition column's type, and may be none at all.
 _LAYOUT_FILE = "_layout.json"
 _NAME = re.compile(r"[a-z0-9][a-z0-9_]*")
@@ -83,17 +84,17 @@ class Lake:
             raise LookupError(f"{layer}.{table} has not been published in {self.root}")
         return rows
 
-    def sql(self, statement: str, **parameters) -> DataFrame:
-        """Run Spark SQL over the registered tables.
-
-        `${gold}` stands for this lake's schema of that layer and `${root}` for its root folder.
-        Keyword arguments fill `:name` markers.
-        """
+    def expand(self, statement: str) -> str:
+        """`${gold}` stands for this lake's schema of that layer and `${root}` for its folder."""
 
-        def expand(placeholder: re.Match) -> str:
+        def meaning(placeholder: re.Match) -> str:
             return self.root if placeholder[1] == "root" else self.schema_name(placeholder[1])
 
-        return self.spark.sql(re.sub(r"\$\{(\w+)}", expand, statement), args=parameters or None)
+        return re.sub(r"\$\{(\w+)}", meaning, statement)
+
+    def sql(self, statement: str, **parameters) -> DataFrame:
+        """Run Spark SQL over the registered tables. Keyword arguments fill `:name` markers."""
+        return self.spark.sql(self.expand(statement), args=parameters or None)
 
     def run_sql(self, *statements: str) -> None:
         """Run statements in order, each to its end, and stop at the first that fails."""

@@ -5,7 +5,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from terrace.plans.stock import COUNTS, typed_stock
 from terrace.sources.csv_files import READ_OPTIONS
-from terrace.sources.lake import Lake
+from terrace.sources.lake import STREAM_LOG, Lake
 from terrace.streaming.batches import UNTIL_CAUGHT_UP, Trigger, checkpointed
 
 STOCK_FILE_SCHEMA = "produto string, estoque_atual string"
@@ -28,8 +28,8 @@ def append_stock_files(
 ) -> StreamingQuery:
     """Append each file to `bronze.estoque` exactly once: readers see only committed batches."""
     folder = lake.folder(*COUNTS)
-    if lake.storage.has_content(folder) and not lake.storage.exists(f"{folder}/_spark_metadata"):
-        raise ValueError("bronze.estoque was published by a batch job; a stream would hide its rows")
+    if lake.storage.has_content(folder) and not lake.storage.exists(f"{folder}/{STREAM_LOG}"):
+        raise ValueError("bronze.estoque was published by a batch job; a stream would hide it")
     lake.create_layer(COUNTS[0])
     writer = checkpointed(lake, typed_stock(cells), "stock_files", trigger)
     return writer.toTable(lake.table_name(*COUNTS), format="parquet", path=folder)

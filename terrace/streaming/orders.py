@@ -91,7 +91,8 @@ def keep_line_matches_current(
 
 def status_counts(messages: DataFrame, *also_by: str) -> DataFrame:
     """Orders per day and status, each as its latest message has it."""
-    states = last_per_key(messages.drop("customer_id", BATCH), ["order_id", *also_by], SENDING_ORDER)
+    messages = messages.drop("customer_id", BATCH)
+    states = last_per_key(messages, ["order_id", *also_by], SENDING_ORDER)
     return states.groupBy("order_date", "status", *also_by).agg(F.count("*").alias("order_count"))
 
 

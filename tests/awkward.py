@@ -163,7 +163,8 @@ def _messages(draw: random.Random, shop: dict) -> dict[str, list[tuple]]:
         return _with_nulls(draw, pick(order_ids), pick(customer_ids), _day(draw), pick(_STATUSES))
 
     def line() -> tuple:
-        return _with_nulls(draw, pick(order_ids), pick(product_ids), pick([-1, 0, 3]), pick(_PRICES))
+        keys = pick(order_ids), pick(product_ids)
+        return _with_nulls(draw, *keys, pick([-1, 0, 3]), pick(_PRICES))
 
     return {
         name: _with_repeats(draw, [(key, sent_at(), *content()) for key in _ids(draw, 200)])
@@ -189,7 +190,8 @@ def _shipments(draw: random.Random, shop: dict) -> list[tuple]:
     pick = draw.choice
     rows = []
     for key in range(60):
-        start = _with_nulls(draw, key, pick(_keys(shop["shop_orders"])), pick(["Rota", "rota"]), 2, 9)
+        order_id = pick(_keys(shop["shop_orders"]))
+        start = _with_nulls(draw, key, order_id, pick(["Rota", "rota"]), 2, 9)
         delivered_at = _CLOCK_CHANGE + timedelta(hours=pick([0, 21, 22]))
         end = _with_nulls(draw, pick(_PRICES), True, _CLOCK_CHANGE, date(2024, 3, 10), delivered_at)
         for _ in range(4):

@@ -1,12 +1,16 @@
 import pytest
 from pyspark.sql import SparkSession
 
-from terrace import Database, Lake, build_session
+from terrace import Database, Extracts, Lake, build_session
 from terrace.scratch import CHECKPOINT_SETTING
 from terrace.session import literal_rows
-from tests.awkward import write_awkward_tables
+from tests import corner_shop
+from tests.awkward import write_awkward_tables, write_tables
 from tests.support import data_dir
 
+# Tests run thousands of tiny jobs, which the JVM's optimizing compiler only slows down.
+JAVA_OPTIONS = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory) -> SparkSession:
@@ -14,8 +18,7 @@ def spark(tmp_path_factory) -> SparkSession:
         "local[*]",
         {
             "spark.driver.memory": "4g",
-            # Tests run thousands of tiny jobs, which the JVM's optimizing compiler only slows down.
-            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+            "spark.driver.extraJavaOptions": JAVA_OPTIONS,
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
             "spark.ui.showConsoleProgress": "false",
@@ -39,6 +42,20 @@ def awkward_dir(tmp_path_factory) -> str:
     return str(folder)
 
 
+@pytest.fixture(scope="session")
+def corner_dir(tmp_path_factory) -> str:
+    folder = tmp_path_factory.mktemp("corner_shop")
+    write_tables(folder, corner_shop.TABLES)
+    return str(folder)
+
+
+@pytest.fixture(scope="session")
+def empty_dir(tmp_path_factory) -> str:
+    folder = tmp_path_factory.mktemp("empty")
+    write_tables(folder, {})
+    return str(folder)
+
+
 @pytest.fixture(params=["small_dir", "awkward_dir"])
 def any_dir(request) -> str:
     return request.getfixturevalue(request.param)
@@ -54,6 +71,15 @@ def database(spark) -> Database:
     return Database.embedded(spark)
 
 
+@pytest.fixture
+def shop_database(spark, database, corner_dir) -> Database:
+    """The corner shop in a database that enforces its keys."""
+    for table, columns in corner_shop.DATABASE_TABLES.items():
+        database.execute(f"CREATE TABLE {table} ({columns})")
+        database.append(Extracts(spark, corner_dir).read(table), table)
+    return database
+
+
 @pytest.fixture
 def frame(spark):
     """Build a DataFrame from a schema and rows."""

@@ -6,11 +6,15 @@ import re
 import unicodedata
 import uuid
 from collections import Counter
+from collections.abc import Callable, Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
+from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame
 
 from terrace import Lake
@@ -37,6 +41,38 @@ def after_restart(lake: Lake) -> Lake:
     return Lake(lake.spark, lake.root, prefix=f"again{uuid.uuid4().hex[:8]}_")
 
 
+@contextmanager
+def dying_after_writing(*table: str) -> Iterator[None]:
+    """Expect the enclosed job to lose its power just after it has written this table."""
+
+    def then_die(write):
+        def write_and_die(lake, rows, *place, **options):
+            written = write(lake, rows, *place, **options)
+            if place[:2] == table:
+                raise RuntimeError("power cut")
+            return written
+
+        return write_and_die
+
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match="power cut"):
+        patch.setattr(Lake, "store", then_die(Lake.store))
+        patch.setattr(Lake, "replace_partitions", then_die(Lake.replace_partitions))
+        yield
+
+
+def run_side_by_side(request, run: Callable[..., DataFrame]) -> dict[object, Future[pa.Table]]:
+    """For a fixture: `run` the `query` of every selected test that uses it, several at a time.
+
+    A job on a few rows mostly waits, so one after another they would leave the machine idle.
+    """
+    users = [test for test in request.session.items if request.fixturename in test.fixturenames]
+    with ThreadPoolExecutor(4) as pool:
+        return {
+            query: pool.submit(lambda chosen: run(chosen).toArrow(), query)
+            for query in (test.callspec.params["query"] for test in users)
+        }
+
+
 def bag(rows: DataFrame) -> Counter:
     """A DataFrame's rows as tuples, each with the number of times it occurs."""
     return Counter(map(tuple, rows.collect()))
@@ -50,9 +86,9 @@ def run_duckdb(folder: str, sql: str) -> pa.Table:
         return pa.table(connection.sql(sql))
 
 
-def assert_matches_sql(rows: DataFrame, folder: str, sql: str) -> None:
+def assert_matches_sql(actual: pa.Table, folder: str, sql: str) -> None:
     """The same columns, types and rows, in any order. Only ratios may differ in the last digits."""
-    actual, expected = rows.toArrow(), run_duckdb(folder, sql)
+    expected = run_duckdb(folder, sql)
     assert actual.column_names == expected.column_names
     assert actual.schema.types == expected.schema.types
     assert actual.num_rows == expected.num_rows

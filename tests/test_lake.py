@@ -5,7 +5,7 @@ import pytest
 from pyspark.errors import AnalysisException, PySparkException
 
 from terrace import Lake
-from terrace.plans.upkeep import restore_catalog
+from terrace.plans.upkeep import compact_table, restore_catalog
 from terrace.scratch import materialize
 from terrace.sources import storage
 from terrace.sources.listing import list_layer, table_footprints
@@ -107,7 +107,8 @@ def test_restoring_the_catalog_changes_no_file(spark, lake, frame):
     lake.storage.touch(f"{lake.folder('bronze', 'unfinished')}/_temporary/part-0")
     files = data_files(lake.root)
     for _ in range(2):
-        assert set(bag(restore_catalog(lake, "bronze"))) == {("numbers", 1, 4, 3), ("empty", 2, 0, None)}
+        restored = restore_catalog(lake, "bronze")
+        assert set(bag(restored)) == {("numbers", 1, 4, 3), ("empty", 2, 0, None)}
     assert data_files(lake.root) == files
 
 
@@ -155,3 +156,11 @@ def test_listing_matches_plain_prefixes_and_has_no_limit(lake):
 def test_intermediate_results_go_to_the_shared_checkpoint_folder(spark):
     shared = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     assert all(str(local(shared)) in uri for uri in materialize(spark.range(3)).inputFiles())
+
+
+def test_compacting_keeps_rows_and_partitions(spark, lake):
+    rows = spark.range(40, numPartitions=8).selectExpr("id", "id % 2 AS half")
+    lake.store(rows, "bronze", "t", partition_by="half")
+    compacted = compact_table(after_restart(lake), "bronze", "t")
+    assert (compacted.dtypes, bag(compacted)) == (rows.dtypes, bag(rows))
+    assert sorted(file.parent.name for file in data_files(lake.root)) == ["half=0", "half=1"]

@@ -26,7 +26,8 @@ def test_running_totals_cross_slices(frame, draw, many_partitions):
     rows = frame("value int, key int", *draw.sample(values, len(values)))
     totals = with_running_totals(rows, ["value", "key"], {"n": F.lit(1), "sum": F.col("value")})
     sums = accumulate(value for value, _ in values)
-    assert sorted(totals.collect()) == [(*row, n, s) for n, (row, s) in enumerate(zip(values, sums), 1)]
+    expected = [(*row, n, total) for n, (row, total) in enumerate(zip(values, sums), start=1)]
+    assert sorted(totals.collect()) == expected
 
 
 @pytest.mark.parametrize("largest_whole_group", [10, 1000])
@@ -43,7 +44,8 @@ def test_runs_cross_slices(frame, draw, many_partitions, largest_whole_group):
         start = 0
         for number, (value, run) in enumerate(groupby(values), start=1):
             end = start + len(list(run))
-            expected.add((key, start, value, number, end if end < len(values) else None, end - start))
+            ended_at = end if end < len(values) else None
+            expected.add((key, start, value, number, ended_at, end - start))
             start = end
     shuffled = frame("key string, at int, value string", *draw.sample(rows, len(rows)))
     groups = OrderedGroups.of(shuffled, ["key"], ["at"], largest_whole_group)
@@ -72,10 +74,11 @@ def test_edit_distance_join_misses_no_pair(frame, draw, largest_block_side):
             text = text[:place] + word(draw.randint(0, 1)) + text[place + draw.randint(0, 1) :]
         return text
 
-    names = {word(draw.randint(0, 7)) for _ in range(60)} | {f"panela {word(4)} azul" for _ in range(40)}
+    names = {word(draw.randint(0, 7)) for _ in range(60)}
+    names |= {f"panela {word(4)} azul" for _ in range(40)}
     queries = {mistype(name) for name in sorted(names) * 2} | {""}
     found = edit_distance_join(
-        frame("text string", *zip(queries)), frame("text string", *zip(names)), 2, largest_block_side
+        *(frame("text string", *zip(texts)) for texts in (queries, names)), 2, largest_block_side
     )
     distances = ((q, name, plain_edit_distance(q, name)) for q in queries for name in names)
     assert set(bag(found)) == {pair for pair in distances if pair[2] <= 2}

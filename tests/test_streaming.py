@@ -6,15 +6,13 @@ from decimal import Decimal
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
-from pyspark.errors import StreamingQueryException
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from terrace import Lake
 from terrace.plans.stock import COUNTS, DATABASE_TABLE
 from terrace.shop import Shop
 from terrace.streaming import landing, orders, stock
 from tests.awkward import SCHEMAS, write_tables
-from tests.support import after_restart, bag
+from tests.support import after_restart, bag, dying_after_writing
 
 MONDAY, TUESDAY = date(2024, 7, 1), date(2024, 7, 2)
 PRICE = Decimal("0.10")
@@ -56,30 +54,16 @@ def shop(spark, tmp_path) -> Shop:
 
 
 @pytest.fixture
-def run(lake, monkeypatch):
+def run(lake):
     """Run a job as a new session would, and return the rows of one of its tables.
 
     With `stopping`, it first dies just after writing that table, before the batch is committed.
     """
 
-    def die_after_writing(patch, method: str, table: tuple[str, str]) -> None:
-        write = getattr(Lake, method)
-
-        def write_and_die(self, rows, *place, **options):
-            written = write(self, rows, *place, **options)
-            if place[:2] == table:
-                raise RuntimeError("power cut")
-            return written
-
-        patch.setattr(Lake, method, write_and_die)
-
     def run_job(start, table: tuple[str, str], stopping: bool = False):
         if stopping:
-            with monkeypatch.context() as patch:
-                for method in ("store", "replace_partitions"):
-                    die_after_writing(patch, method, table)
-                with pytest.raises(StreamingQueryException, match="power cut"):
-                    start(after_restart(lake)).awaitTermination()
+            with dying_after_writing(*table):
+                start(after_restart(lake)).awaitTermination()
         start(after_restart(lake)).awaitTermination()
         return sorted(bag(after_restart(lake).require(*table)).elements(), key=repr)
 

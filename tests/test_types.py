@@ -22,7 +22,8 @@ NOON = datetime(2024, 5, 1, 12, 30, 0, 7)
 
 def test_inference_chooses_among_six_types(frame):
     rows = frame(
-        "a tinyint, b float, c decimal(10,2), d boolean, e timestamp_ntz, f date, `g.h` array<int>, "
+        "a tinyint, b float, c decimal(10,2), d boolean, e timestamp_ntz, f date, "
+        "`g.h` array<int>, "
         "i binary",
         (1, float("nan"), Decimal("0.10"), True, NOON, NOON.date(), [1, None], b"\xff"),
         (None,) * 8,
@@ -39,7 +40,8 @@ def test_inference_chooses_among_six_types(frame):
 
 def test_a_zoned_timestamp_is_stored_as_utc(frame, setting):
     setting("spark.sql.session.timeZone", "Asia/Tokyo")
-    assert with_inferred_types(frame("at timestamp", (NOON.replace(tzinfo=UTC),))).first().at == NOON
+    zoned = frame("at timestamp", (NOON.replace(tzinfo=UTC),))
+    assert with_inferred_types(zoned).first().at == NOON
 
 
 def test_published_shipments_keep_their_nulls_and_lose_their_nans(spark, any_dir):
