@@ -1,4 +1,4 @@
-"""Reports on how customers buy."""
+"""Reports on how customers buy. Their `orders` are those of `Shop.order_totals`."""
 
 from collections.abc import Mapping
 from datetime import date
@@ -7,27 +7,27 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from terrace.functions.dates import month_of, months_from
-from terrace.functions.money import MONEY, revenue
+from terrace.functions.money import MONEY
 from terrace.operators.ordering import with_running_totals
 from terrace.scratch import materialize
 
 SCORE_LEVELS = 5
 
 
-def buying_profiles(sales: DataFrame, today: date) -> DataFrame:
+def buying_profiles(orders: DataFrame, today: date) -> DataFrame:
     """Per buyer: days since the last sale, number of orders, and exact revenue."""
-    buyers = sales.groupBy("customer_id").agg(
+    buyers = orders.groupBy("customer_id").agg(
         F.max("order_date").alias("last_sale"),
-        F.count_distinct("order_id").alias("num_pedidos"),
-        revenue().alias("receita"),
+        F.count("*").alias("num_pedidos"),
+        F.sum("amount").alias("receita"),
     )
     recency = F.datediff(F.lit(today), "last_sale").alias("recency_days")
     return buyers.select("customer_id", recency, "num_pedidos", "receita")
 
 
-def rfm_scores(sales: DataFrame, today: date) -> DataFrame:
+def rfm_scores(orders: DataFrame, today: date) -> DataFrame:
     """Score each buyer from 1 to 5 by the share of buyers who do strictly worse on each measure."""
-    profiles = materialize(buying_profiles(sales, today))
+    profiles = materialize(buying_profiles(orders, today))
     merits = {
         "r_score": -F.col("recency_days"),
         "f_score": F.col("num_pedidos"),
@@ -39,11 +39,11 @@ def rfm_scores(sales: DataFrame, today: date) -> DataFrame:
     return profiles.withColumns(scores).withColumn("receita", F.col("receita").cast("double"))
 
 
-def retention(sales: DataFrame, customers: DataFrame) -> DataFrame:
+def retention(orders: DataFrame, customers: DataFrame) -> DataFrame:
     """Of each month's sign-ups, how many buy in each month before or after."""
     members = customers.select("customer_id", month_of("created_at").alias("cohort_month"))
     sizes = members.groupBy("cohort_month").agg(F.count("*").alias("cohort_size"))
-    active = sales.select("customer_id", month_of("order_date").alias("month")).distinct()
+    active = orders.select("customer_id", month_of("order_date").alias("month")).distinct()
     since = months_from(F.col("cohort_month"), F.col("month")).alias("months_since")
     return (
         active.join(members, "customer_id")

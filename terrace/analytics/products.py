@@ -18,21 +18,20 @@ CLASS_LIMITS = {"A": 80, "B": 95}
 def top_per_category(sales: DataFrame, products: DataFrame, count: int = 3) -> DataFrame:
     """The products with the most revenue in each category and month.
 
-    Spark applies the rank limit before the shuffle too, so a category sends only its local
-    leaders. Names can be long and are looked up for the winners alone.
+    Spark applies the rank limit before the shuffle too, so a task sends only its own leaders.
     """
     month = month_of("order_date").alias("order_month")
-    totals = sales.groupBy("product_category", month, "product_id").agg(
+    totals = sales.groupBy(month, "product_id").agg(
         F.sum("quantity").alias("unidades_vendidas"), revenue().alias("receita")
     )
-    ranking = Window.partitionBy("product_category", "order_month")
+    ranking = Window.partitionBy("category", "order_month")
     ranking = ranking.orderBy(F.desc("receita"), "product_id")
     return (
-        totals.withColumn("position", F.row_number().over(ranking))
+        totals.join(products, "product_id")
+        .withColumn("position", F.row_number().over(ranking))
         .where(F.col("position") <= count)
-        .join(products.select("product_id", "name"), "product_id")
         .select(
-            "product_category",
+            F.col("category").alias("product_category"),
             "order_month",
             "position",
             "product_id",
@@ -76,11 +75,12 @@ def bought_together(sales: DataFrame, at_least: int = 3) -> DataFrame:
     orders = members.groupBy("item").count()
     all_orders = members.agg(F.count_distinct("basket")).scalar()
     confidence = F.col("together") / F.col("orders_a")
+    # Outer joins, because Spark underestimates the pairs and must never choose to broadcast them.
     return (
         Baskets.of(members)
         .pair_counts(at_least)
-        .join(orders.toDF("a", "orders_a"), "a")
-        .join(orders.toDF("b", "orders_b"), "b")
+        .join(orders.toDF("a", "orders_a"), "a", "left")
+        .join(orders.toDF("b", "orders_b"), "b", "left")
         .select(
             F.col("a").alias("product_a"),
             F.col("b").alias("product_b"),

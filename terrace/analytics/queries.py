@@ -1,7 +1,7 @@
 """The reports, each run on a folder of input tables.
 
-Sales are joined on the fly here, so each report reads only the columns it needs. Pass
-`lake.table("silver", "sales")` to the same functions to report from a built lake.
+Sales are joined on the fly here, so each report reads only the columns and tables it needs.
+`terrace.gold` publishes the same reports from a built lake.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,7 +14,7 @@ from terrace.sources.extracts import read_input
 
 def sales_by_place_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Orders, buyers and revenue per city, per state and overall."""
-    return sales.by_place(Shop.from_extracts(spark, data_dir).sales())
+    return sales.by_place(Shop.from_extracts(spark, data_dir).order_totals())
 
 
 def category_revenue_trend(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -30,31 +30,31 @@ def cancellation_rates(spark: SparkSession, data_dir: str) -> DataFrame:
 def discounts_against_list(spark: SparkSession, data_dir: str) -> DataFrame:
     """Prices charged against list prices per category and month."""
     shop = Shop.from_extracts(spark, data_dir)
-    return sales.discounts(shop.sales(), shop.products)
+    return sales.discounts(shop.completed_lines(), shop.products)
 
 
 def customer_rfm(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every buyer scored from 1 to 5 on recency, frequency and money."""
     shop = Shop.from_extracts(spark, data_dir)
-    return customers.rfm_scores(shop.sales(), shop.latest_order_date())
+    return customers.rfm_scores(shop.order_totals(), shop.latest_order_date())
 
 
 def cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many of each month's sign-ups buy in each other month."""
     shop = Shop.from_extracts(spark, data_dir)
-    return customers.retention(shop.sales(), shop.customers)
+    return customers.retention(shop.order_totals(), shop.customers)
 
 
 def top_products_per_category(spark: SparkSession, data_dir: str) -> DataFrame:
     """The three products with the most revenue in each category and month."""
     shop = Shop.from_extracts(spark, data_dir)
-    return products.top_per_category(shop.sales(), shop.products)
+    return products.top_per_category(shop.completed_lines(), shop.products)
 
 
 def product_abc_classes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every product classed by its place in cumulative revenue."""
     shop = Shop.from_extracts(spark, data_dir)
-    return products.abc_classes(shop.sales(), shop.products)
+    return products.abc_classes(shop.completed_lines(), shop.products)
 
 
 def products_bought_together(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -76,7 +76,8 @@ def stock_days_of_cover(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many days each product's stock lasts at its recent rate of sale."""
     shop = Shop.from_extracts(spark, data_dir)
     counts = typed_stock(read_input(spark, data_dir, "stock_sheet"))
-    return stock.days_of_cover(counts, shop.products, shop.sales(), shop.latest_order_date())
+    today = shop.latest_order_date()
+    return stock.days_of_cover(counts, shop.products, shop.completed_lines(), today)
 
 
 def stock_month_end_value(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -88,7 +89,7 @@ def stock_month_end_value(spark: SparkSession, data_dir: str) -> DataFrame:
 def sales_while_out_of_stock(spark: SparkSession, data_dir: str) -> DataFrame:
     """Products sold on days when their last known stock was used up."""
     shop, feed = Shop.from_extracts(spark, data_dir), read_input(spark, data_dir, "stock_feed")
-    return stock.uncovered_sales(feed, shop.products, shop.sales())
+    return stock.uncovered_sales(feed, shop.products, shop.completed_lines())
 
 
 def approx_distinct_buyers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -98,7 +99,7 @@ def approx_distinct_buyers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_order_value_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The estimated median and high percentiles of order value per month."""
-    return sketches.order_value_quantiles(Shop.from_extracts(spark, data_dir).sales())
+    return sketches.order_value_quantiles(Shop.from_extracts(spark, data_dir).order_totals())
 
 
 def approx_best_sellers(spark: SparkSession, data_dir: str) -> DataFrame:

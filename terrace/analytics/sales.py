@@ -8,16 +8,16 @@ from terrace.functions.money import revenue
 from terrace.shop import CANCELLED, Shop
 
 
-def by_place(sales: DataFrame) -> DataFrame:
-    """Orders, buyers and revenue per city, per state and overall.
+def by_place(orders: DataFrame) -> DataFrame:
+    """Orders, buyers and revenue per city, per state and overall, from `Shop.order_totals`.
 
     An order has one buyer and a buyer one place. So after counting per buyer the figures simply
     add up, and only the cities are repeated for the three levels.
     """
-    buyers = sales.groupBy("customer_id", "customer_state", "customer_city").agg(
-        F.count_distinct("order_id").alias("num_pedidos"),
+    buyers = orders.groupBy("customer_id", "customer_state", "customer_city").agg(
+        F.count("*").alias("num_pedidos"),
         F.lit(1).alias("buyers"),
-        revenue().alias("receita"),
+        F.sum("amount").alias("receita"),
     )
     totals = [F.sum(name).alias(name) for name in ("num_pedidos", "buyers", "receita")]
     cities = buyers.groupBy("customer_state", "customer_city").agg(*totals)
@@ -94,9 +94,10 @@ def cancellations(shop: Shop) -> DataFrame:
 def discounts(sales: DataFrame, products: DataFrame) -> DataFrame:
     """Prices charged against today's list prices, per category and month."""
     charged, listed = F.col("unit_price"), F.col("price")
+    month = month_of("order_date").alias("order_month")
     return (
-        sales.join(products.select("product_id", "price"), "product_id")
-        .groupBy("product_category", month_of("order_date").alias("order_month"))
+        sales.join(products, "product_id")
+        .groupBy(F.col("category").alias("product_category"), month)
         .agg(
             F.count("*").alias("line_count"),
             F.count_if(charged < listed).alias("below_list"),

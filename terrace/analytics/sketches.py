@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from terrace.functions.dates import month_of
-from terrace.functions.money import revenue
 
 # 2^14 registers give a standard error of 0.8%.
 DISTINCT_SKETCH_BITS = 14
@@ -29,12 +28,11 @@ def distinct_buyers(sales: DataFrame) -> DataFrame:
     )
 
 
-def order_value_quantiles(sales: DataFrame) -> DataFrame:
-    """The median and high percentiles of order value per month; each is some order's value."""
-    orders = sales.groupBy("order_id", month_of("order_date").alias("order_month"))
-    orders = orders.agg(revenue().cast("double").alias("value"))
-    quantiles = F.percentile_approx("value", list(QUANTILES.values()), QUANTILE_ACCURACY)
-    return orders.groupBy("order_month").agg(
+def order_value_quantiles(orders: DataFrame) -> DataFrame:
+    """The median and high percentiles of `Shop.order_totals` per month; each is some order's."""
+    value = F.col("amount").cast("double")
+    quantiles = F.percentile_approx(value, list(QUANTILES.values()), QUANTILE_ACCURACY)
+    return orders.groupBy(month_of("order_date").alias("order_month")).agg(
         F.count("*").alias("num_pedidos"),
         *(quantiles[index].alias(name) for index, name in enumerate(QUANTILES)),
     )

@@ -8,6 +8,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame
 
 from terrace.analytics import customers, products, sales, sketches, stock
+from terrace.functions.money import revenue
 from terrace.learning import cancellations, categories, forecast, recommendations, segments
 from terrace.plans.customers import revenue_by_account, top_customers
 from terrace.plans.stock import COUNTS
@@ -34,6 +35,12 @@ class Published:
     def sales(self) -> DataFrame:
         return self.lake.require("silver", "sales")
 
+    @cached_property
+    def orders(self) -> DataFrame:
+        """`Shop.order_totals` as silver has them, merged changes included."""
+        buyer = ["customer_id", "customer_city", "customer_state"]
+        return self.sales.groupBy("order_id", "order_date", *buyer).agg(revenue().alias("amount"))
+
     @cached_property
     def products(self) -> DataFrame:
         return self.lake.require("bronze", "products")
@@ -50,19 +57,19 @@ class Published:
 REPORTS: dict[str, Callable[[Published], DataFrame]] = {
     "top_clientes": lambda t: top_customers(t.sales),
     "customer_revenue": lambda t: revenue_by_account(t.sales),
-    "sales_by_place": lambda t: sales.by_place(t.sales),
+    "sales_by_place": lambda t: sales.by_place(t.orders),
     "category_trend": lambda t: sales.category_trend(t.sales),
     "cancellations": lambda t: sales.cancellations(t.shop),
     "discounts": lambda t: sales.discounts(t.sales, t.products),
-    "rfm_scores": lambda t: customers.rfm_scores(t.sales, t.today),
-    "retention": lambda t: customers.retention(t.sales, t.shop.customers),
+    "rfm_scores": lambda t: customers.rfm_scores(t.orders, t.today),
+    "retention": lambda t: customers.retention(t.orders, t.shop.customers),
     "top_products": lambda t: products.top_per_category(t.sales, t.products),
     "abc_classes": lambda t: products.abc_classes(t.sales, t.products),
     "bought_together": lambda t: products.bought_together(t.sales),
     "frequent_sets": lambda t: products.frequent_sets(t.sales),
     "centrality": lambda t: products.centrality(t.sales),
     "distinct_buyers": lambda t: sketches.distinct_buyers(t.sales),
-    "order_value_quantiles": lambda t: sketches.order_value_quantiles(t.sales),
+    "order_value_quantiles": lambda t: sketches.order_value_quantiles(t.orders),
     "best_sellers": lambda t: sketches.best_sellers(t.sales, t.products),
     "days_of_cover": lambda t: stock.days_of_cover(t.stock, t.products, t.sales, t.today),
     "month_end_stock": lambda t: stock.month_end_value(t.feed, t.products),
@@ -75,7 +82,7 @@ REPORTS: dict[str, Callable[[Published], DataFrame]] = {
     "order_forecast": lambda t: forecast.forecast_orders(t.sales, t.today),
     "cancellation_risk": lambda t: cancellations.score_orders(t.shop, t.today),
     "recommendations": lambda t: recommendations.recommend(t.sales),
-    "segments": lambda t: segments.segment_buyers(customers.buying_profiles(t.sales, t.today)),
+    "segments": lambda t: segments.segment_buyers(customers.buying_profiles(t.orders, t.today)),
     "stock_categories": lambda t: categories.assign_categories(
         stock_names.unmatched_names(t.stock, t.products), t.products
     ),

@@ -35,7 +35,7 @@ def product_recommendations(spark: SparkSession, data_dir: str, held_out: int =
 def customer_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every buyer in one of six segments by recency, frequency and money."""
     shop = Shop.from_extracts(spark, data_dir)
-    return segments.segment_buyers(buying_profiles(shop.sales(), shop.latest_order_date()))
+    return segments.segment_buyers(buying_profiles(shop.order_totals(), shop.latest_order_date()))
 
 
 def stock_category_from_name(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -88,7 +88,8 @@ def _down_to_depth(customers: DataFrame) -> DataFrame:
     step = 1024
     starts = customers.withColumn("start", F.explode(F.sequence(F.lit(1), "depth", F.lit(step))))
     ranks = F.sequence("start", F.least(F.col("start") + step - 1, "depth"))
-    return starts.withColumn("rank", F.explode(ranks)).drop("start", "depth")
+    # Size estimates ignore that each row becomes many, and would invite a broadcast.
+    return starts.withColumn("rank", F.explode(ranks)).drop("start", "depth").hint("merge")
 
 
 def _best_per_customer(rows: DataFrame, merit: Column, count: int) -> DataFrame:

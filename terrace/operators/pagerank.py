@@ -4,10 +4,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from terrace.operators.baskets import Baskets
-from terrace.scratch import materialize
+from terrace.scratch import cached, materialize
 
-# Steps planned as one query share a single shuffle of the edges; then the lineage is cut.
-STEPS_PER_QUERY = 5
+# This many steps are planned as one query; then the lineage is cut.
+STEPS_PER_QUERY = 10
 
 
 def basket_pagerank(baskets: Baskets, steps: int, damping: float) -> DataFrame:
@@ -17,30 +17,29 @@ def basket_pagerank(baskets: Baskets, steps: int, damping: float) -> DataFrame:
     not expanded into edges: each passes on the total of its items' shares, less an item's own.
     """
     pairs = materialize(baskets.paired_counts())
-    edges = pairs.select(F.explode(F.array(F.array("a", "b"), F.array("b", "a"))), "together")
-    edges = edges.select(F.col("col")[0].alias("item"), F.col("col")[1].alias("to"), "together")
+    edges = pairs.select(F.stack(F.lit(2), "a", "b", "b", "a").alias("item", "to"), "together")
     items = materialize(
         _total_weights(edges, baskets.masked).join(baskets.neighbour_counts(pairs), "item")
     )
     uniform = 1 / max(items.count(), 1)
     weights = items.select("item", "weight")
-    edges = edges.join(weights, "item")
-    edges = materialize(
-        edges.select("item", "to", (F.col("together") / F.col("weight")).alias("share"))
-    )
     masked = None if baskets.masked is None else materialize(baskets.masked.join(weights, "item"))
+    share = (F.col("together") / F.col("weight")).alias("share")
+    edges = edges.join(weights, "item").select("item", "to", share)
 
     scores = items.select("item", F.lit(uniform).alias("score"))
-    for step in range(1, steps + 1):
-        inflow = edges.join(scores, "item").select(
-            F.col("to").alias("item"), (F.col("score") * F.col("share")).alias("inflow")
-        )
-        if masked is not None:
-            inflow = inflow.union(_inflow_through_baskets(masked, scores))
-        score = (1 - damping) * uniform + damping * F.sum("inflow")
-        scores = inflow.groupBy("item").agg(score.alias("score"))
-        if step < steps and (masked is not None or step % STEPS_PER_QUERY == 0):
-            scores = materialize(scores)
+    # Edges are shuffled and sorted once for all steps. An item has at most one per other item.
+    with cached(edges.repartition("item").sortWithinPartitions("item")) as edges:
+        for step in range(1, steps + 1):
+            inflow = edges.join(scores.hint("merge"), "item").select(
+                F.col("to").alias("item"), (F.col("score") * F.col("share")).alias("inflow")
+            )
+            if masked is not None:
+                inflow = inflow.union(_inflow_through_baskets(masked, scores))
+            score = (1 - damping) * uniform + damping * F.sum("inflow")
+            scores = inflow.groupBy("item").agg(score.alias("score"))
+            if step == steps or step % STEPS_PER_QUERY == 0 or masked is not None:
+                scores = materialize(scores)
     return items.join(scores, "item").select("item", "neighbours", "score")
 
 

@@ -87,8 +87,13 @@ def column_types(decoded: DataFrame) -> DataFrame:
 
 
 def cell_named(name: Column | str, columns: Column, cells: Column) -> Column:
-    """A record's cell in the first column of that name; null without one."""
-    return F.get(cells, F.array_position(columns, name).cast("int") - 1)
+    """A record's cell of that name, or null. Of several, the first counts, but in JSON the last."""
+
+    def first(names: Column, values: Column) -> Column:
+        return F.get(values, F.array_position(names, name).cast("int") - 1)
+
+    last = first(F.reverse(columns), F.reverse(cells))
+    return F.when(F.col("format") == "json", last).otherwise(first(columns, cells))
 
 
 def cell_value(cell: Column) -> Column:

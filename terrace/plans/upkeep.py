@@ -9,6 +9,7 @@ from pyspark.sql.types import IntegralType
 
 from terrace.session import literal_rows
 from terrace.sources.lake import STREAM_LOG, Lake
+from terrace.streaming.batches import BATCH, BatchLog
 
 _SUMMARY = "table_name string, column_count int, row_count bigint, max_key bigint"
 _DROP_TABLE = re.compile(r"\s*drop\s+table\s+(?:if\s+exists\s+)?`?(\w+)`?\.`?(\w+)`?[\s;]*")
@@ -49,9 +50,11 @@ def run_script(lake: Lake, *statements: str) -> DataFrame:
 
 
 def compact_table(lake: Lake, layer: str, table: str) -> DataFrame:
-    """Rewrite a table as few files of like size, with the same rows and the same partitions."""
+    """Rewrite a table as few files of like size. Partitions stay, but for a stream's batches."""
     if lake.storage.exists(f"{lake.folder(layer, table)}/{STREAM_LOG}"):
         raise ValueError(f"a stream keeps a record of the files of {layer}.{table}")
     rows = lake.require(layer, table)
     partitioning = lake.partition_columns(layer, table)
+    if partitioning == [BATCH]:
+        return BatchLog(lake, layer, table).compact()
     return lake.store(rows.hint("rebalance", *partitioning), layer, table, *partitioning)

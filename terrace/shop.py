@@ -7,7 +7,7 @@ from typing import Self
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from terrace.functions.money import line_total
+from terrace.functions.money import line_total, revenue
 from terrace.functions.types import with_declared_types
 from terrace.session import map_concurrently
 from terrace.sources.extracts import Extracts, Source
@@ -73,23 +73,40 @@ class Shop:
             F.col("name").alias("product_name"),
             F.col("category").alias("product_category"),
         )
-        customers = self.customers.select(
-            "customer_id",
-            *(F.col(name).alias(f"customer_{name}") for name in ("name", "city", "state")),
-        )
+        orders = self._completed_orders()
         lines = self.order_items.join(products, "product_id")
-        orders = self.orders.where(F.col("status") == COMPLETED).join(customers, "customer_id")
         return lines.join(orders, "order_id").select(
-            "order_id",
-            "order_date",
-            "status",
-            *customers.columns,
+            *orders.columns,
             *products.columns,
             "quantity",
             "unit_price",
             line_total("quantity", "unit_price").alias("item_total"),
         )
 
+    def completed_lines(self) -> DataFrame:
+        """The sales without their product's columns, and so with any lines of unknown products.
+
+        For reports that add up per product first and only then look the products up.
+        """
+        return self.order_items.join(self._completed_orders(), "order_id")
+
+    def order_totals(self) -> DataFrame:
+        """The orders that have sales, each with its customer and its exact `amount`.
+
+        Lines are added up before they meet their order, so no order is large by then.
+        """
+        lines = self.order_items.join(self.products, "product_id", "left_semi")
+        amounts = lines.groupBy("order_id").agg(revenue().alias("amount"))
+        return self._completed_orders().join(amounts, "order_id")
+
     def latest_order_date(self) -> date:
         """The day that reports treat as today. As a plain value, filters on it reach the scans."""
         return self.orders.agg(F.max("order_date")).first()[0] or date.today()
+
+    def _completed_orders(self) -> DataFrame:
+        customers = self.customers.select(
+            "customer_id",
+            *(F.col(name).alias(f"customer_{name}") for name in ("name", "city", "state")),
+        )
+        orders = self.orders.where(F.col("status") == COMPLETED).join(customers, "customer_id")
+        return orders.select("order_id", "order_date", "status", *customers.columns)

@@ -276,10 +276,17 @@ class Lake:
         if not self.is_registered(layer, table):
             return
         name = self.table_name(layer, table)
-        if self.spark.catalog.getTable(name).tableType == "MANAGED":
-            nowhere = f"{self.root}/_staging/{uuid.uuid4().hex}"
-            self.spark.sql(f"ALTER TABLE {name} SET LOCATION {_quoted(nowhere)}")
-        self.spark.sql(f"DROP TABLE {name}")
+        if self.spark.catalog.getTable(name).tableType != "MANAGED":
+            self.spark.sql(f"DROP TABLE {name}")
+            return
+        partitions = []
+        if self.partition_columns(layer, table):
+            partitions = self.spark.sql(f"SHOW PARTITIONS {name}").collect()
+        # The catalog deletes whatever such an entry points at, so it is pointed at an empty folder.
+        with self.storage.staging() as empty:
+            for clause in ("", *(_partition_clause(partition) for (partition,) in partitions)):
+                self.spark.sql(f"ALTER TABLE {name} {clause} SET LOCATION {_quoted(empty)}")
+            self.spark.sql(f"DROP TABLE {name}")
 
 
 def _checked(name: str) -> str:
@@ -293,9 +300,10 @@ def _quoted(text: str) -> str:
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
-def _partition_clause(folder_name: str) -> str:
-    column, _, value = folder_name.partition("=")
-    return f"PARTITION (`{column}` = {_quoted(unquote(value))})"
+def _partition_clause(partition_path: str) -> str:
+    levels = (level.split("=", 1) for level in partition_path.split("/"))
+    values = (f"`{column}` = {_quoted(unquote(value))}" for column, value in levels)
+    return f"PARTITION ({', '.join(values)})"
 
 
 def _same_place(location_uri: str, folder: str) -> bool:

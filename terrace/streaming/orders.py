@@ -22,6 +22,7 @@ from terrace.streaming.batches import (
     RunningSummary,
     Trigger,
     checkpointed,
+    for_each_batch,
 )
 
 LINE_MATCHES = ("silver", "order_line_matches")
@@ -45,7 +46,7 @@ def keep_sales_current(
     def apply(batch: DataFrame, batch_id: int) -> None:
         daily.update(sales.write(replace(shop, order_items=batch).sales(), batch_id), batch_id)
 
-    return checkpointed(lake, lines, "sales", trigger).foreachBatch(apply).start()
+    return for_each_batch(checkpointed(lake, lines, "sales", trigger), apply)
 
 
 def keep_status_counts_current(
@@ -61,7 +62,7 @@ def keep_status_counts_current(
         latest = latest_per_order(valid_order_messages(batch, customers))
         counts.update(states.write(latest, batch_id), batch_id)
 
-    return checkpointed(lake, messages, "order_statuses", trigger).foreachBatch(apply).start()
+    return for_each_batch(checkpointed(lake, messages, "order_statuses", trigger), apply)
 
 
 def keep_line_matches_current(
@@ -86,7 +87,7 @@ def keep_line_matches_current(
         lake.replace_partitions(matches.hint("rebalance", SENT_DAY), *LINE_MATCHES, SENT_DAY, days)
 
     messages = _as_one_stream(orders, lines)
-    return checkpointed(lake, messages, "line_matches", trigger).foreachBatch(apply).start()
+    return for_each_batch(checkpointed(lake, messages, "line_matches", trigger), apply)
 
 
 def status_counts(messages: DataFrame, *also_by: str) -> DataFrame:

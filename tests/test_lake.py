@@ -6,7 +6,7 @@ from pyspark.errors import AnalysisException, PySparkException
 
 from terrace import Lake
 from terrace.plans.upkeep import compact_table, restore_catalog
-from terrace.scratch import materialize
+from terrace.scratch import materialize, short_lived_scratch
 from terrace.sources import storage
 from terrace.sources.listing import list_layer, table_footprints
 from tests.support import after_restart, bag, data_files, local
@@ -59,6 +59,16 @@ def test_dropping_with_and_without_files(spark, lake, create):
     assert lake.table("bronze", "t_too").count() == 2
 
 
+def test_the_catalog_gets_no_chance_to_delete_partitions_that_it_owns(lake):
+    lake.create_layer("gold")
+    lake.sql(
+        "CREATE TABLE ${gold}.t USING parquet PARTITIONED BY (a, b) AS "
+        "SELECT * FROM VALUES (1, 'x/y', 2), (3, NULL, 4) AS t (n, a, b)"
+    )
+    lake.drop_table("gold", "t", with_files=False)
+    assert bag(lake.read_files("gold", "t")) == {(1, "x/y", 2): 1, (3, None, 4): 1}
+
+
 def test_files_of_an_earlier_run_are_retired_and_never_deleted(spark, lake, later_run):
     for table in ("replaced", "dropped"):
         lake.store(spark.range(3), "bronze", table)
@@ -158,6 +168,14 @@ def test_intermediate_results_go_to_the_shared_checkpoint_folder(spark):
     assert all(str(local(shared)) in uri for uri in materialize(spark.range(3)).inputFiles())
 
 
+def test_short_lived_results_are_given_back_and_others_stay(spark):
+    kept = materialize(spark.range(3))
+    with short_lived_scratch(spark):
+        files = materialize(kept).inputFiles()
+    assert files and not any(local(file).exists() for file in files)
+    assert materialize(kept).count() == 3
+
+
 def test_compacting_keeps_rows_and_partitions(spark, lake):
     rows = spark.range(40, numPartitions=8).selectExpr("id", "id % 2 AS half")
     lake.store(rows, "bronze", "t", partition_by="half")

@@ -9,8 +9,10 @@ import pytest
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from terrace.plans.stock import COUNTS, DATABASE_TABLE
+from terrace.plans.upkeep import compact_table
 from terrace.shop import Shop
 from terrace.streaming import landing, orders, stock
+from terrace.streaming.batches import BatchLog
 from tests.awkward import SCHEMAS, write_tables
 from tests.support import after_restart, bag, dying_after_writing
 
@@ -105,6 +107,14 @@ def test_an_order_spread_over_batches_counts_once(lake, shop, feed, run):
     assert lake.require("silver", "sales").count() == 3
 
 
+def test_a_compacted_log_still_lets_its_latest_batch_be_run_again(lake, frame):
+    log = BatchLog(lake, "state", "numbers")
+    for batch_id in range(4):
+        log.write(frame("n int", (batch_id,)), batch_id)
+    compact_table(lake, "state", "numbers")
+    assert set(bag(log.write(frame("n int", (9,)), 3))) == {(0, 2), (1, 2), (2, 2), (9, 3)}
+
+
 def test_a_revised_order_leaves_its_group_and_a_late_message_changes_nothing(shop, feed, run):
     sent, counts = feed("new_orders"), ("gold", "order_status_counts")
 
