@@ -9,6 +9,7 @@ from terrace.operators.baskets import Baskets
 from terrace.operators.itemsets import frequent_itemsets
 from terrace.operators.ordering import with_running_totals
 from terrace.operators.pagerank import basket_pagerank
+from terrace.operators.skew import splittable
 from terrace.scratch import materialize
 
 # A product is in a class if those before it hold less than this percentage of the revenue.
@@ -72,7 +73,7 @@ def abc_classes(sales: DataFrame, products: DataFrame) -> DataFrame:
 def bought_together(sales: DataFrame, at_least: int = 3) -> DataFrame:
     """Pairs of products that share at least that many orders, with confidence and lift."""
     members = _basket_members(sales)
-    orders = members.groupBy("item").count()
+    orders = splittable(members.groupBy("item").count(), "item")
     all_orders = members.agg(F.count_distinct("basket")).scalar()
     confidence = F.col("together") / F.col("orders_a")
     # Outer joins, because Spark underestimates the pairs and must never choose to broadcast them.

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from terrace.functions.dates import day_of, month_of
 from terrace.operators.extremes import last_per_key
+from terrace.operators.skew import splittable
 from terrace.plans.stock_feed import PRECEDENCE, SHELF, complete_counts, value_by_category
 
 
@@ -20,7 +21,7 @@ def days_of_cover(
     sold = recent.groupBy("product_id").agg(F.sum("quantity").alias("units_sold"))
     cover = F.col("units_in_stock").cast("double") * days / F.col("units_sold")
     return (
-        products.join(held, "name")
+        products.join(splittable(held, "name"), "name")
         .join(sold, "product_id", "left")
         .select(
             "product_id",
@@ -66,7 +67,7 @@ def uncovered_sales(feed: DataFrame, products: DataFrame, sales: DataFrame) -> D
         .where("out != was_out")
     )
     spans = (
-        turns.withColumn("until", F.lead("period").over(timeline))
+        splittable(turns.withColumn("until", F.lead("period").over(timeline)), "produto")
         .where("out")
         .join(products, F.col("produto") == F.col("name"))
         .select("product_id", F.col("period").alias("since"), "until")

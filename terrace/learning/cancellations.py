@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from terrace.functions.dates import day_of
 from terrace.functions.money import revenue
+from terrace.operators.skew import splittable
 from terrace.scratch import materialize
 from terrace.shop import CANCELLED, COMPLETED, Shop
 
@@ -26,13 +27,15 @@ def score_orders(shop: Shop, last_day: date, days: int = SCORED_DAYS) -> DataFra
     Features and model see `label`, which is null for scored orders, and never `cancelled`.
     """
     orders = materialize(_settled_orders(shop, last_day - timedelta(days=days)))
-    (overall,) = orders.agg(F.avg("label")).first()
+    states = materialize(_outcomes(orders, "state"))
+    (overall,) = states.agg(F.try_divide(F.sum("_bad"), F.sum("_all"))).first()
     if overall in (None, 0, 1):
         risk = F.lit(0.5 if overall is None else overall)
         return orders.where("label IS NULL").select("order_id", "cancelled", risk.alias("risk"))
 
-    rated = _with_rate(orders, orders, "state", F.lit(overall))
-    rated = _with_rate(rated, orders, "customer_id", F.col("state_rate"))
+    customers = splittable(_outcomes(orders, "customer_id"), "customer_id")
+    rated = _with_rate(orders, states, "state", F.lit(overall))
+    rated = _with_rate(rated, customers, "customer_id", F.col("state_rate"))
     examples = materialize(rated.select("order_id", "cancelled", "label", _features()))
     training = examples.dropna().withColumn("features", array_to_vector(F.col("features")))
     model = LogisticRegression(maxIter=30, regParam=1e-4, tol=1e-4).fit(training)
@@ -63,9 +66,12 @@ def _settled_orders(shop: Shop, last_known_day: date) -> DataFrame:
     )
 
 
-def _with_rate(rows: DataFrame, orders: DataFrame, group: str, wider_rate: Column) -> DataFrame:
+def _outcomes(orders: DataFrame, group: str) -> DataFrame:
+    return orders.groupBy(group).agg(F.sum("label").alias("_bad"), F.count("label").alias("_all"))
+
+
+def _with_rate(rows: DataFrame, past: DataFrame, group: str, wider_rate: Column) -> DataFrame:
     """Add the group's past cancellation rate. A training order's own outcome is left out of it."""
-    past = orders.groupBy(group).agg(F.sum("label").alias("_bad"), F.count("label").alias("_all"))
     bad = F.zeroifnull("_bad") - F.zeroifnull("label")
     known = F.col("_all") - F.col("label").isNotNull().cast("int")
     rate = (bad + PRIOR_ORDERS[group] * wider_rate) / (known + PRIOR_ORDERS[group])

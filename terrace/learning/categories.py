@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from terrace.functions.text import fold
 from terrace.operators.extremes import last_per_key
+from terrace.operators.skew import splittable
 from terrace.scratch import materialize
 
 # A word gets no vote for a category that has less than this share of its products.
@@ -34,7 +35,7 @@ def assign_categories(names: DataFrame, products: DataFrame) -> DataFrame:
     """Add `categoria` to rows of distinct `produto`; without a known word it is the commonest."""
     tallies = (
         _with_words(names, "produto")
-        .join(learn_word_votes(products), "word")
+        .join(splittable(learn_word_votes(products), "word"), "word")
         .groupBy("produto", "categoria")
         .agg(F.sum("vote").alias("votes"))
     )

@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from terrace.operators.ordering import OrderedGroups, with_running_totals
+from terrace.operators.skew import splittable
 from terrace.scratch import materialize
 from terrace.session import run_concurrently
 
@@ -75,7 +76,7 @@ def _circle_rankings(anchors: DataFrame, bought: DataFrame, popular: DataFrame)
         .groupBy("anchor", "product_id")
         .count()
         .where("count > 1")
-        .join(sizes, "anchor")
+        .join(splittable(sizes, "anchor"), "anchor")
         .join(popular, "product_id")
         .select("anchor", "product_id", "reach", liking.alias("liking"), (-liking).alias("order"))
     )

@@ -14,6 +14,7 @@ from typing import Self
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from terrace.operators.skew import splittable
 from terrace.scratch import materialize
 from terrace.session import literal_rows
 
@@ -97,7 +98,7 @@ class Baskets:
         )
         return (
             _degrees(unshared)
-            .unionByName(masks.join(reach, "mask").drop("mask"))
+            .unionByName(masks.join(splittable(reach, "mask"), "mask").drop("mask"))
             .groupBy("item")
             .agg(F.sum("neighbours").alias("neighbours"))
         )
@@ -128,7 +129,7 @@ class Baskets:
         return pairs_within(tiles).union(across)
 
     def _masks(self) -> DataFrame:
-        return self.masked.groupBy("item").agg(F.bit_or("bit").alias("mask"))
+        return splittable(self.masked.groupBy("item").agg(F.bit_or("bit").alias("mask")), "item")
 
     def _overlapping_masks(self, masks: DataFrame, at_least: int) -> DataFrame:
         """`mask_a` and `mask_b`, either way and equal too, that share at least that many bits.

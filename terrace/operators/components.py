@@ -8,6 +8,7 @@ Both steps are a minimum per node and a join, so no node's neighbours are gather
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from terrace.operators.skew import splittable
 from terrace.scratch import materialize
 
 
@@ -24,7 +25,7 @@ def connected_components(edges: DataFrame, left: str, right: str) -> DataFrame:
 
 
 def _lowest_parents(links: DataFrame) -> DataFrame:
-    return links.groupBy("node").agg(F.min("parent").alias("lowest"))
+    return splittable(links.groupBy("node").agg(F.min("parent").alias("lowest")), "node")
 
 
 def _large_star(links: DataFrame) -> DataFrame:

@@ -13,6 +13,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from terrace.operators.skew import splittable
 from terrace.scratch import materialize
 from terrace.session import map_concurrently
 
@@ -40,7 +41,8 @@ def edit_distance_join(
         crowded = blocks.where("crowded")
         settled = queries.join(blocks.where("NOT crowded"), "block", "left_semi")
         # Size estimates ignore that each text became many rows, and would invite a broadcast.
-        candidates.append(settled.hint("merge").join(names, "block").select("query", "name"))
+        settled = splittable(settled, "block").hint("merge")
+        candidates.append(settled.join(names, "block").select("query", "name"))
         if crowded.isEmpty():
             break
         remaining = [side.join(crowded, "block", "left_semi") for side in (queries, names)]

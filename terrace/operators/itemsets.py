@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from terrace.operators.baskets import Baskets, each_with_later_items, pairs_within, sorted_items
+from terrace.operators.skew import splittable
 from terrace.scratch import materialize
 
 
@@ -22,7 +23,7 @@ def frequent_itemsets(members: DataFrame, at_least: int) -> DataFrame:
     (mean basket size) / s of those, however much data there is.
     """
     frequent = members.groupBy("item").count().where(F.col("count") >= at_least)
-    members = materialize(members.join(frequent, "item", "left_semi"))
+    members = materialize(members.join(splittable(frequent, "item"), "item", "left_semi"))
     empty = F.array().cast(f"array<{dict(members.dtypes)['item']}>")
     # A level's sets are `prefix` + [a, b]; a projected basket lists what may follow its `prefix`.
     level = materialize(Baskets.of(members).pair_counts(at_least).withColumn("prefix", empty))
@@ -60,7 +61,7 @@ def _project(projected: DataFrame, extensions: DataFrame) -> DataFrame:
     return (
         each_with_later_items(projected.where(F.size("items") >= 3), "prefix", "baskets")
         .where(F.size("later") >= 2)
-        .join(extensions, ["prefix", "a"])
+        .join(splittable(extensions, "a"), ["prefix", "a"])
         .select(
             F.array_append("prefix", F.col("a")).alias("prefix"),
             F.array_intersect("frequent", "later").alias("items"),

@@ -8,9 +8,13 @@ from terrace.scratch import cached, materialize
 
 # This many steps are planned as one query; then the lineage is cut.
 STEPS_PER_QUERY = 10
+# The edges of an item with more neighbours than this are dealt out in several bundles.
+EDGES_PER_BUNDLE = 50_000
 
 
-def basket_pagerank(baskets: Baskets, steps: int, damping: float) -> DataFrame:
+def basket_pagerank(
+    baskets: Baskets, steps: int, damping: float, edges_per_bundle: int = EDGES_PER_BUNDLE
+) -> DataFrame:
     """`item`, `neighbours` and `score` for every item that has a neighbour.
 
     Two items are linked with the number of baskets they share as weight. The largest baskets are
@@ -21,33 +25,46 @@ def basket_pagerank(baskets: Baskets, steps: int, damping: float) -> DataFrame:
     items = materialize(
         _total_weights(edges, baskets.masked).join(baskets.neighbour_counts(pairs), "item")
     )
+    masked = baskets.masked
+    if masked is not None:
+        masked = materialize(masked.join(items.drop("neighbours"), "item"))
+    bundles = F.ceil(F.col("neighbours") / edges_per_bundle)
+    edges = edges.join(items, "item").select(
+        "item",
+        F.pmod(F.xxhash64("to"), bundles).alias("bundle"),
+        "to",
+        (F.col("together") / F.col("weight")).alias("share"),
+    )
+
     uniform = 1 / max(items.count(), 1)
-    weights = items.select("item", "weight")
-    masked = None if baskets.masked is None else materialize(baskets.masked.join(weights, "item"))
-    share = (F.col("together") / F.col("weight")).alias("share")
-    edges = edges.join(weights, "item").select("item", "to", share)
-
-    scores = items.select("item", F.lit(uniform).alias("score"))
-    # Edges are shuffled and sorted once for all steps. An item has at most one per other item.
-    with cached(edges.repartition("item").sortWithinPartitions("item")) as edges:
+    score = (1 - damping) * uniform + damping * F.sum("inflow")
+    nodes, key = items.drop("weight"), ["item", "bundle"]
+    scores = nodes.withColumn("score", F.lit(uniform))
+    # The edges are shuffled and sorted once for all steps; after that only scores move.
+    with cached(edges.repartition(*key).sortWithinPartitions(*key)) as edges:
         for step in range(1, steps + 1):
-            inflow = edges.join(scores.hint("merge"), "item").select(
+            dealt = scores.withColumn("bundle", F.explode(F.sequence(F.lit(0), bundles - 1)))
+            inflow = edges.join(dealt.hint("merge"), key).select(
                 F.col("to").alias("item"), (F.col("score") * F.col("share")).alias("inflow")
             )
             if masked is not None:
                 inflow = inflow.union(_inflow_through_baskets(masked, scores))
-            score = (1 - damping) * uniform + damping * F.sum("inflow")
-            scores = inflow.groupBy("item").agg(score.alias("score"))
+            scores = (
+                inflow.unionByName(nodes, allowMissingColumns=True)
+                .groupBy("item")
+                .agg(F.max("neighbours").alias("neighbours"), score.alias("score"))
+            )
             if step == steps or step % STEPS_PER_QUERY == 0 or masked is not None:
                 scores = materialize(scores)
-    return items.join(scores, "item").select("item", "neighbours", "score")
+    return scores
 
 
 def _total_weights(edges: DataFrame, masked: DataFrame | None) -> DataFrame:
     weights = edges.select("item", "together")
     if masked is not None:
-        others = masked.groupBy("basket").agg((F.count("*") - 1).alias("together"))
-        weights = weights.union(masked.join(others, "basket").select("item", "together"))
+        one_row_per_bit = masked.groupBy("basket").agg((F.count("*") - 1).alias("together"))
+        others = masked.join(F.broadcast(one_row_per_bit), "basket")
+        weights = weights.union(others.select("item", "together"))
     return weights.groupBy("item").agg(F.sum("together").alias("weight"))
 
 

@@ -113,7 +113,8 @@ def status_history(
 ) -> DataFrame:
     """The statuses that each order with a message went through, starting from its stored one."""
     sent = materialize(messages.select("order_id", "status", *SENDING_ORDER).distinct())
-    stored = orders.select("order_id", "status").join(sent, "order_id", "left_semi")
+    named = sent.select("order_id").distinct()
+    stored = orders.select("order_id", "status").join(named, "order_id")
     # The stored status has no sending time, and null sorts first.
     entries = sent.unionByName(stored, allowMissingColumns=True)
     ordered = OrderedGroups.of(entries, ["order_id"], SENDING_ORDER, largest_whole_group)

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from terrace.functions.text import fold
 from terrace.operators.components import connected_components
+from terrace.operators.skew import splittable
 from terrace.scratch import materialize
 
 _PROFILE = ("name", "city", "state")
@@ -20,11 +21,11 @@ def group_accounts(customers: DataFrame) -> DataFrame:
     # Linking every account to the first with its trait connects them as well as all pairs would.
     firsts = traits.groupBy("trait")
     firsts = firsts.agg(F.min("customer_id").alias("first"), F.count("*").alias("n"))
-    links = traits.join(firsts.where("n > 1"), "trait")
+    links = traits.join(splittable(firsts.where("n > 1"), "trait"), "trait")
     grouped = connected_components(links, "customer_id", "first").toDF("customer_id", "group_id")
     sizes = grouped.groupBy("group_id").agg((F.count("*") + 1).alias("group_size"))
     lowest = sizes.withColumn("customer_id", F.col("group_id"))
-    members = grouped.join(sizes, "group_id").unionByName(lowest)
+    members = grouped.join(splittable(sizes, "group_id"), "group_id").unionByName(lowest)
     return customers.join(members, "customer_id", "left").select(
         "customer_id",
         F.coalesce("group_id", "customer_id").alias("group_id"),

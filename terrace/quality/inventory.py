@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from terrace.operators.prefixes import PrefixShapes
+from terrace.operators.skew import splittable
 from terrace.scratch import materialize
 
 # Files of this size keep a task busy long enough to be worth starting.
@@ -99,7 +100,7 @@ def drop_impact(objects: DataFrame, catalog: DataFrame) -> DataFrame:
     # A stem lies in no more folders than it has characters, which bounds the list.
     covered = (
         stems.withColumn("folder", F.explode(shapes.candidates(F.col("stem"))))
-        .join(entries, "folder")
+        .join(splittable(entries, "folder"), "folder")
         .groupBy(stems.columns)
         .agg(F.collect_list("folder").alias("folders"), (F.sum("entries") > 1).alias("shared"))
     )

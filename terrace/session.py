@@ -16,18 +16,22 @@ HOT_KEY_SETTINGS = {
     "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64m",
 }
 
-# No result depends on these; they only make the jobs faster and steadier.
+# No result depends on the following; they only make the jobs faster and steadier.
 RECOMMENDED_SETTINGS = {
     **HOT_KEY_SETTINGS,
     # Hash instead of sort when every shuffled partition of one side is measured to be this small.
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
-    # One build or micro-batch generates more classes than the default cache holds.
-    "spark.sql.codegen.cache.maxEntries": "2000",
     # Keep streaming state off the heap and upload only what a batch changed.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+STARTUP_SETTINGS = {
+    # Compile generated code once: a micro-batch needs more classes than the default cache holds,
+    # and isolation would give each streaming query a cache of its own.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
 }
@@ -38,19 +42,17 @@ CONCURRENT_JOBS = 8
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
-    """Start or join a session. Leave `master` out to take the one `spark-submit` was given."""
+    """Start or join a session. `spark-submit` may give the master and overrule recommendations."""
     builder = SparkSession.builder.appName("terrace")
     if master:
         builder = builder.master(master)
-    return builder.config(map={**RECOMMENDED_SETTINGS, **(settings or {})}).getOrCreate()
+    spark = builder.config(map={**STARTUP_SETTINGS, **(settings or {})}).getOrCreate()
+    return _with_defaults(spark, RECOMMENDED_SETTINGS)
 
 
 def splitting_hot_keys(spark: SparkSession) -> SparkSession:
     """The session, given those `HOT_KEY_SETTINGS` that its owner has left unset."""
-    for name, value in HOT_KEY_SETTINGS.items():
-        if spark.conf.get(name, None) is None:
-            spark.conf.set(name, value)
-    return spark
+    return _with_defaults(spark, HOT_KEY_SETTINGS)
 
 
 def map_concurrently[T, R](
@@ -75,3 +77,10 @@ def literal_rows(
         schema = StructType.fromDDL(schema)
     columns = {name: [row[index] for row in rows] for index, name in enumerate(schema.names)}
     return spark.createDataFrame(pa.table(columns), schema)
+
+
+def _with_defaults(spark: SparkSession, defaults: Mapping[str, str]) -> SparkSession:
+    for name, value in defaults.items():
+        if spark.conf.get(name, None) is None:
+            spark.conf.set(name, value)
+    return spark

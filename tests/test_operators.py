@@ -119,7 +119,8 @@ def test_pagerank_is_the_same_however_baskets_are_handled(members, baskets, layo
             + 0.85 * sum(scores[b] * weight / weights[b].total() for b, weight in others.items())
             for item, others in weights.items()
         }
-    found = basket_pagerank(Baskets.of(members, *LAYOUTS[layout]), steps=3, damping=0.85).collect()
+    laid_out = Baskets.of(members, *LAYOUTS[layout])
+    found = basket_pagerank(laid_out, steps=3, damping=0.85, edges_per_bundle=20).collect()
     assert {row.item: row.neighbours for row in found} == {a: len(b) for a, b in weights.items()}
     assert {row.item: row.score for row in found} == pytest.approx(scores, rel=1e-12)
 

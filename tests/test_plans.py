@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from terrace.analytics import queries as reports
+from terrace.operators.skew import splittable
 from terrace.plans.medallion import sales_by_day
 from terrace.quality import queries as checks
 from terrace.session import HOT_KEY_SETTINGS, splitting_hot_keys
@@ -65,8 +66,9 @@ def test_text_files_are_decoded_without_python(spark, small_dir, plan_of):
     assert not re.search("Python|Arrow", plan_of(decoded))
 
 
-def test_an_order_with_a_third_of_all_lines_is_split_between_tasks(spark, setting, plan_of):
-    # The limits are scaled down with the data.
+@pytest.fixture
+def lopsided_shop(spark, setting) -> Shop:
+    """One order has a third of all lines, and Spark's limits are scaled down with the data."""
     setting("spark.sql.autoBroadcastJoinThreshold", "-1")
     setting("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "20k")
     setting("spark.sql.adaptive.advisoryPartitionSizeInBytes", "20k")
@@ -74,7 +76,19 @@ def test_an_order_with_a_third_of_all_lines_is_split_between_tasks(spark, settin
     shop = Shop.from_extracts(spark, data_dir("sf0.01"))
     hot = F.when(F.col("order_item_id") % 3 == 0, shop.sales().first().order_id)
     lines = shop.order_items.withColumn("order_id", hot.otherwise(F.col("order_id")))
-    daily = sales_by_day(replace(shop, order_items=lines).sales())
+    return replace(shop, order_items=lines)
+
+
+def test_a_hot_key_is_split_in_a_join_with_its_own_totals(lopsided_shop, plan_of):
+    totals = lopsided_shop.order_items.groupBy("order_id").count()
+    for side, is_split in ((totals, False), (splittable(totals, "order_id"), True)):
+        joined = lopsided_shop.order_items.join(side, "order_id")
+        joined.collect()
+        assert ("skew=true" in plan_of(joined)) == is_split
+
+
+def test_a_hot_order_is_split_on_its_way_to_the_daily_table(lopsided_shop, plan_of):
+    daily = sales_by_day(lopsided_shop.sales())
     daily.collect()
     assert re.search(r"Join\(skew=true\) \[order_id", plan_of(daily))
 
