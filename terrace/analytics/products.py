@@ -45,7 +45,9 @@ def top_per_category(sales: DataFrame, products: DataFrame, count: int = 3) -> D
 
 def abc_classes(sales: DataFrame, products: DataFrame) -> DataFrame:
     """Class products A, B or C by cumulative revenue, and N if they earn nothing."""
-    earned = materialize(sales.groupBy("product_id").agg(revenue().alias("receita")))
+    sold = sales.groupBy("product_id").agg(revenue().alias("receita"))
+    earned = products.select("product_id").join(sold, "product_id", "left")
+    earned = materialize(earned.withColumn("receita", F.zeroifnull("receita")))
     earners = earned.where("receita > 0")
     total = earners.agg(F.sum("receita").cast(MONEY)).scalar()
     ranked = with_running_totals(
@@ -62,12 +64,7 @@ def abc_classes(sales: DataFrame, products: DataFrame) -> DataFrame:
         (F.col("through").cast("double") / F.col("total")).alias("cumulative_share"),
         F.coalesce(*classes, F.lit("C")).alias("abc_class"),
     ).unionByName(earned.where("receita <= 0"), allowMissingColumns=True)
-    return (
-        products.select("product_id")
-        .join(classed, "product_id", "left")
-        .withColumn("receita", F.col("receita").cast("double"))
-        .fillna({"receita": 0.0, "abc_class": "N"})
-    )
+    return classed.withColumn("receita", F.col("receita").cast("double")).fillna({"abc_class": "N"})
 
 
 def bought_together(sales: DataFrame, at_least: int = 3) -> DataFrame:

@@ -90,7 +90,7 @@ def _by_segment(texts: DataFrame, places: list[tuple[int, int, int]], edits: int
         texts.withColumn("place", F.explode(F.lit([list(place) for place in places])))
         .where((name_length >= 0) & (start >= 0) & (end <= F.length("rest")))
         .select(
-            texts.columns[0],
+            *texts.drop("block", "rest").columns,
             F.xxhash64("block", name_length, segment, content).alias("block"),
             F.concat(F.left("rest", start), F.substr("rest", end + 1)).alias("rest"),
         )

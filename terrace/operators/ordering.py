@@ -137,7 +137,7 @@ class OrderedGroups:
         slices = group.orderBy(_SLICE)
         carried = {
             position: F.sum("_rows").over(slices) - F.col("_rows"),
-            size: F.sum("_rows").over(group),
+            size: F.sum("_rows").over(group) - F.col("_rows"),
             **{name: F.lag(name).over(slices) for name in previous},
             **{name: F.lead(name).over(slices) for name in following},
         }

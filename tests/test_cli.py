@@ -45,6 +45,8 @@ def test_build_check_merge_and_hand_on(terrace, lake, database, corner_dir, caps
         assert terrace(command, "gold", "top_clientes") == 0
     assert bag(database.read("top_clientes")) == {("Ana", 90.9): 1, ("Rui", 20.0): 1}
     capsys.readouterr()
+    assert terrace("source-sql", 'SELECT SUM("receita") AS total FROM top_clientes') == 0
+    assert "110.9" in capsys.readouterr().out
     for command in (["describe"], ["sizes"], ["files", "gold"]):
         assert terrace(*command) == 0
         shown = capsys.readouterr().out
@@ -76,9 +78,25 @@ def test_a_stock_file_reaches_the_database_and_is_undone(terrace, lake, database
     assert not database.has_table(stock.DATABASE_TABLE)
 
 
+def test_files_from_other_systems(terrace, lake, awkward_dir):
+    def given(name: str) -> str:
+        return f"{awkward_dir}/{name}.parquet"
+
+    assert terrace("upload", given("shipment_export")) == 0
+    assert terrace("shipments", "shipment_export.parquet") == 0
+    assert lake.require("bronze", "shipments").count() == 240
+    assert terrace("capture-stock") == 0
+    assert lake.require("quarantine", "stock_records").first().reason == "no column produto"
+    assert terrace("stock-counts", given("stock_feed")) == 0
+    assert terrace("audit", "small-files", given("lake_objects")) == 0
+    catalog = f"--catalog={given('lake_catalog')}"
+    assert terrace("audit", "drop-impact", given("lake_objects"), catalog) == 0
+
+
 def test_following_a_folder(terrace, lake, corner_dir, tmp_path):
     shutil.copy(f"{corner_dir}/shop_order_items.parquet", tmp_path)
     assert terrace("extract") == terrace("stream", "sales", str(tmp_path)) == 0
+    assert terrace("stream", "line-matches", str(tmp_path)) == 1
     assert stored(lake, "gold", "sales_by_day") == corner_shop.DAYS
 
 

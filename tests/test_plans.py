@@ -76,7 +76,8 @@ def lopsided_shop(spark, setting) -> Shop:
     shop = Shop.from_extracts(spark, data_dir("sf0.01"))
     hot = F.when(F.col("order_item_id") % 3 == 0, shop.sales().first().order_id)
     lines = shop.order_items.withColumn("order_id", hot.otherwise(F.col("order_id")))
-    return replace(shop, order_items=lines)
+    # A partition is split between the tasks that wrote it, and one small file would be one task.
+    return replace(shop, order_items=lines.repartition(8))
 
 
 def test_a_hot_key_is_split_in_a_join_with_its_own_totals(lopsided_shop, plan_of):
