@@ -72,7 +72,14 @@ def built_lake(spark: SparkSession, data_dir: str, by_month: bool = False) -> La
 
 
 def lake_with_sales(spark: SparkSession, data_dir: str) -> Lake:
-    """A scratch lake built as far as `silver.sales`."""
+    """A scratch lake with `silver.sales` alone, for the jobs that start from there."""
+    lake = Lake.scratch(spark)
+    lake.store(Shop.from_extracts(spark, data_dir).sales(), "silver", "sales")
+    return lake
+
+
+def lake_up_to_silver(spark: SparkSession, data_dir: str) -> Lake:
+    """A scratch lake with bronze, and `silver.sales` built from it."""
     lake = Lake.scratch(spark)
     medallion.extract_all(lake, Extracts(spark, data_dir))
     medallion.publish_sales(lake)
@@ -109,7 +116,7 @@ def bronze_order_items(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def silver_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """`silver.sales`, the lines of completed orders with their order, customer and product."""
-    return lake_with_sales(spark, data_dir).table("silver", "sales")
+    return lake_up_to_silver(spark, data_dir).table("silver", "sales")
 
 
 def gold_sales_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -145,7 +152,8 @@ def customer_revenue_to_database(
 def export_sales_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """All sales, as read from their CSV export."""
     columns = ["order_id", "order_date", "customer_name", "product_name", "quantity", "unit_price"]
-    return exports.export_csv(lake_with_sales(spark, data_dir), "silver", "sales", columns)
+    sales = Shop.from_extracts(spark, data_dir).sales().select(columns)
+    return exports.export_csv(Lake.scratch(spark), sales, "sales")
 
 
 # Stock and shipments

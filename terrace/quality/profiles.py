@@ -7,11 +7,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField
 
+from terrace.analytics.sketches import DISTINCT_SKETCH_BITS
 from terrace.functions.types import column_named, type_name, with_inferred_types
 
-# 2^14 registers give a standard error of 0.8%.
-DISTINCT_SKETCH_BITS = 14
-
 
 def profile_columns(tables: Mapping[str, DataFrame]) -> DataFrame:
     """One row per column: its lake type, nulls, estimated distinct values, and range.

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from terrace.plans.queries import lake_with_sales
+from terrace.plans.queries import lake_up_to_silver
 from terrace.plans.stock import typed_stock
 from terrace.quality import accounts, constraints, inventory, profiles, reconciliation, stock_names
 from terrace.quality.constraints import ForeignKey
@@ -45,7 +45,7 @@ def check_required_columns(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def reconcile_layers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per order status, what bronze holds and how much of it reaches silver."""
-    return reconciliation.reconcile(lake_with_sales(spark, data_dir))
+    return reconciliation.reconcile(lake_up_to_silver(spark, data_dir))
 
 
 def misspelled_statuses(spark: SparkSession, data_dir: str) -> DataFrame:

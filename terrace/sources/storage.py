@@ -20,6 +20,8 @@ log = logging.getLogger(__name__)
 RUN_MARKER = f"_run-{uuid.uuid4().hex}"
 # Files up to this size are left to one task.
 LARGE_FILE_BYTES = 64 * 2**20
+# No file beyond this size is ever loaded as one value.
+LARGEST_WHOLE_FILE_BYTES = 512 * 2**20
 HIDDEN_PREFIXES = (".", "_")
 _PREVIOUS = ".previous."
 
