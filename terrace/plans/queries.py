@@ -26,6 +26,7 @@ from terrace.shop import Shop
 from terrace.sources.database import Database
 from terrace.sources.extracts import Extracts, WritableCopy, read_input
 from terrace.sources.lake import Lake
+from terrace.sources.landing import read_file_table
 from terrace.sources.listing import table_footprints
 
 SHIPMENT_COLUMNS = (
@@ -207,7 +208,7 @@ def shipment_cycle(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def landing_to_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each landing file, whether it was accepted and how many records it gave."""
-    files = read_input(spark, data_dir, "landing_files")
+    files = _landing_files(spark, data_dir)
     return capture.capture_stock_files(Lake.scratch(spark), files).files.drop("reason")
 
 
@@ -228,17 +229,21 @@ def capture_parquet(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def capture_any_file(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each landing file, the bronze table it became or why it became none."""
-    files = read_input(spark, data_dir, "landing_files")
+    files = _landing_files(spark, data_dir)
     return file_tables.publish_each_file(Lake.scratch(spark), files)
 
 
 def csv_type_inference(spark: SparkSession, data_dir: str) -> DataFrame:
     """The inferred type of every column of every sound CSV stock file."""
-    return capture.stock_csv_types(read_input(spark, data_dir, "landing_files"))
+    return capture.stock_csv_types(_landing_files(spark, data_dir))
+
+
+def _landing_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_file_table(spark, f"{data_dir}/landing_files.parquet")
 
 
 def _records_in_format(spark: SparkSession, data_dir: str, file_format: str) -> DataFrame:
-    files = read_input(spark, data_dir, "landing_files")
+    files = _landing_files(spark, data_dir)
     return capture.capture_stock_files(
         Lake.scratch(spark), files, table=f"stock_{file_format}", formats=[file_format]
     ).records

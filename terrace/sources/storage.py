@@ -58,6 +58,9 @@ class Storage:
         """Whether `folder` holds anything besides markers and unfinished output."""
         return bool(self._matching(folder, "[^._]*"))
 
+    def total_size(self, path: str) -> int:
+        return self._files.getContentSummary(self._path(path)).getLength()
+
     def mean_file_size(self, path: str) -> float:
         summary = self._files.getContentSummary(self._path(path))
         return summary.getLength() / max(summary.getFileCount(), 1)
