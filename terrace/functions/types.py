@@ -142,6 +142,8 @@ def _convert(
     drops_time = isinstance(source, _TIMESTAMPS) and not name.lower().endswith("_date")
     if drops_digits or drops_time:
         return converted, converted.try_cast(source) == value
+    if isinstance(source, T.StringType) and isinstance(target, T.DecimalType):
+        return converted, converted.cast("double") == value.try_cast("double")
     return converted, converted.isNotNull()
 
 

@@ -4,12 +4,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from terrace.operators.baskets import Baskets
-from terrace.scratch import cached, materialize
+from terrace.operators.skew import splittable
+from terrace.scratch import materialize
 
-# This many steps are planned as one query; then the lineage is cut.
-STEPS_PER_QUERY = 10
-# The edges of an item with more neighbours than this are dealt out in several bundles.
-EDGES_PER_BUNDLE = 50_000
+# Steps planned as one query share a single shuffle of the edges; then the lineage is cut.
+STEPS_PER_QUERY = 5
+# An item's edges are joined in lists of about this many at most, so a best seller has many lists.
+EDGES_PER_BUNDLE = 2_000
 
 
 def basket_pagerank(
@@ -28,35 +29,26 @@ def basket_pagerank(
     masked = baskets.masked
     if masked is not None:
         masked = materialize(masked.join(items.drop("neighbours"), "item"))
-    bundles = F.ceil(F.col("neighbours") / edges_per_bundle)
-    edges = edges.join(items, "item").select(
-        "item",
-        F.pmod(F.xxhash64("to"), bundles).alias("bundle"),
-        "to",
-        (F.col("together") / F.col("weight")).alias("share"),
-    )
+    bundle = F.pmod(F.xxhash64("to"), F.ceil(F.col("neighbours") / edges_per_bundle))
+    edge = F.struct("to", (F.col("together") / F.col("weight")).alias("share"))
+    bundles = edges.join(items, "item").groupBy("item", bundle)
+    bundles = materialize(bundles.agg(F.collect_list(edge).alias("edges")).select("item", "edges"))
 
     uniform = 1 / max(items.count(), 1)
     score = (1 - damping) * uniform + damping * F.sum("inflow")
-    nodes, key = items.drop("weight"), ["item", "bundle"]
-    scores = nodes.withColumn("score", F.lit(uniform))
-    # The edges are shuffled and sorted once for all steps; after that only scores move.
-    with cached(edges.repartition(*key).sortWithinPartitions(*key)) as edges:
-        for step in range(1, steps + 1):
-            dealt = scores.withColumn("bundle", F.explode(F.sequence(F.lit(0), bundles - 1)))
-            inflow = edges.join(dealt.hint("merge"), key).select(
-                F.col("to").alias("item"), (F.col("score") * F.col("share")).alias("inflow")
-            )
-            if masked is not None:
-                inflow = inflow.union(_inflow_through_baskets(masked, scores))
-            scores = (
-                inflow.unionByName(nodes, allowMissingColumns=True)
-                .groupBy("item")
-                .agg(F.max("neighbours").alias("neighbours"), score.alias("score"))
-            )
-            if step == steps or step % STEPS_PER_QUERY == 0 or masked is not None:
-                scores = materialize(scores)
-    return scores
+    scores = items.select("item", F.lit(uniform).alias("score"))
+    for step in range(1, steps + 1):
+        inflow = (
+            bundles.join(splittable(scores, "item"), "item")
+            .select("score", F.inline("edges"))
+            .select(F.col("to").alias("item"), (F.col("score") * F.col("share")).alias("inflow"))
+        )
+        if masked is not None:
+            inflow = inflow.union(_inflow_through_baskets(masked, scores))
+        scores = inflow.groupBy("item").agg(score.alias("score"))
+        if step < steps and (masked is not None or step % STEPS_PER_QUERY == 0):
+            scores = materialize(scores)
+    return items.join(scores, "item").select("item", "neighbours", "score")
 
 
 def _total_weights(edges: DataFrame, masked: DataFrame | None) -> DataFrame:

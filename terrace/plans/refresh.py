@@ -66,8 +66,8 @@ def merge_changes(lake: Lake, new_orders: DataFrame, new_lines: DataFrame) -> Da
     """Merge changed orders and added lines into `bronze.orders`, `silver.sales` and gold.
 
     Only the orders named in the messages are joined again, and only the days they leave or enter
-    are added up again. Added lines have no key yet and wait in `changes.order_items` until the
-    next extraction. Returns the days whose figures changed.
+    are added up again; the categories take one scan of three columns. Added lines have no key yet
+    and wait in `changes.order_items` until the next extraction. Returns the days that changed.
     """
     named = new_orders.select("order_id").union(new_lines.select("order_id"))
     _, added_lines, touched = run_concurrently(

@@ -105,6 +105,8 @@ def test_failures_are_reported_and_exit_non_zero(terrace, lake, corner_dir, capl
     assert "silver.sales has not been published" in caplog.text
     assert terrace("audit", "orphans", f"{corner_dir}/lake_objects.parquet") == 1
     assert terrace("extract") == 0
+    assert terrace("send", "bronze", "orders") == 1
+    assert "would replace one of the shop's source tables" in caplog.text
     orders = lake.require("bronze", "orders").where("order_id > 1")
     lake.store(orders.union(orders), "bronze", "orders")
     assert terrace("check") == 1
