@@ -1,7 +1,9 @@
 """Working space in the cluster's shared checkpoint folder."""
 
 import tempfile
+import threading
 import uuid
+from collections import Counter
 from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
@@ -13,8 +15,11 @@ from pyspark.sql import DataFrame, SparkSession
 from terrace.sources.storage import Storage
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 _short_lived_folder: ContextVar[str | None] = ContextVar("short_lived_folder", default=None)
+_running_writes: Counter[SparkSession] = Counter()
+_running_writes_lock = threading.Lock()
 
 
 def scratch_path(spark: SparkSession, label: str) -> str:
@@ -39,14 +44,35 @@ def materialize(rows: DataFrame) -> DataFrame:
     """Compute `rows` once into a scratch table and continue from there.
 
     This cuts the lineage in a way that survives the loss of any executor, and gives later joins
-    the true size of the rows instead of an estimate.
+    the true size of the rows instead of an estimate. The shuffles that led to the rows can't be
+    needed again, so the executors' disks are freed of them at once.
     """
     spark = rows.sparkSession
     path = scratch_path(spark, "rows")
-    rows.write.parquet(path)
+    with _freeing_shuffles(spark):
+        rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 
+@contextmanager
+def _freeing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Turn Spark's clean-up on while any thread is in here, unless the session's owner chose."""
+    with _running_writes_lock:
+        ours = spark in _running_writes or spark.conf.get(SHUFFLE_CLEANUP_SETTING, None) is None
+        if ours:
+            _running_writes[spark] += 1
+            spark.conf.set(SHUFFLE_CLEANUP_SETTING, "true")
+    try:
+        yield
+    finally:
+        if ours:
+            with _running_writes_lock:
+                _running_writes[spark] -= 1
+                if not _running_writes[spark]:
+                    del _running_writes[spark]
+                    spark.conf.unset(SHUFFLE_CLEANUP_SETTING)
+
+
 def _shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     folder = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()

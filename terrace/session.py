@@ -55,6 +55,11 @@ def splitting_hot_keys(spark: SparkSession) -> SparkSession:
     return _with_defaults(spark, HOT_KEY_SETTINGS)
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """Over how many tasks the session spreads a shuffle."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def map_concurrently[T, R](
     spark: SparkSession, step: Callable[[T], R], items: Iterable[T]
 ) -> list[R]:

@@ -79,6 +79,12 @@ class Storage:
     def upload(self, local_path: str, path: str) -> None:
         self._files.copyFromLocalFile(False, False, self._path(str(local_path)), self._path(path))
 
+    def name_parts(self, folder: str, extension: str) -> None:
+        """Give the files that Spark has just written to `folder` another extension."""
+        for entry in self._matching(folder, "part-*"):
+            name = entry.getPath().getName()
+            self._move(f"{folder}/{name}", f"{folder}/{name.partition('.')[0]}{extension}")
+
     def make_temporary_folder(self, label: str) -> str:
         """Make a new folder below the root that goes away when the application ends."""
         folder = f"{self.root}/{label}-{uuid.uuid4().hex}"
