@@ -118,7 +118,9 @@ def fit_quality(
         return np.column_stack([features(batch), batch["target"].to_numpy()])
 
     sums = gram_matrix(examples, with_target, features.width + 1)
-    inverse = np.linalg.inv(sums[:-1, :-1] + ridge * np.eye(features.width))
+    # Not `inv`: OpenBLAS's threaded LU can deadlock in a process that has forked, as PySpark's has.
+    spectrum, basis = np.linalg.eigh(sums[:-1, :-1])
+    inverse = basis / (spectrum.clip(min=0) + ridge) @ basis.T
     weights = inverse @ sums[:-1, -1]
 
     def leave_one_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
