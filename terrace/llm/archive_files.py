@@ -31,7 +31,8 @@ def parse_archives(
 ) -> DataFrame:
     """`archive` (a file's path) and the `columns` of each row that `parse` finds in that file.
 
-    Files named `*.gz` are unpacked as they are read; a damaged gzip stream fails the job.
+    Files named `*.gz` are unpacked as they are read; a damaged gzip stream fails the job. `parse`
+    doesn't see a file's closing line feed, which in an archive only follows the last record.
     """
     columns = f"archive string, {columns}"
     schema = arrow_schema(columns)
@@ -47,7 +48,7 @@ def parse_archives(
     lines = spark.read.text(path, lineSep="\n", recursiveFileLookup=True).select(
         F.col("_metadata.file_path").alias("archive"),
         F.col("_metadata.file_block_start").alias("split"),
-        F.concat(F.col("value").cast("binary"), F.lit(b"\n")).alias("line"),
+        F.concat(F.lit(b"\n"), F.col("value").cast("binary")).alias("line"),
     )
     # Spark reads a packed file in one go, but may split a plain one, which is put together again.
     is_packed = F.col("archive").endswith(".gz")
@@ -97,10 +98,10 @@ def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, memoryview
 
 
 class _Stream(io.RawIOBase):
-    """Blocks of bytes as one file."""
+    """Blocks of lines, each led by a line feed, as the file that they come from."""
 
     def __init__(self, blocks: Iterator[memoryview]):
-        self._blocks, self._block, self._position = blocks, b"", 0
+        self._blocks, self._block, self._position = blocks, next(blocks)[1:], 0
 
     def readable(self) -> bool:
         return True
