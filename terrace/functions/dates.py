@@ -14,6 +14,16 @@ def month_of(moment: Column | str) -> Column:
     return F.trunc(day_of(moment), "month")
 
 
+def hour_number(moment: Column | str) -> Column:
+    """The whole hours from the start of 1970 to a wall-clock timestamp."""
+    return F.unix_date(day_of(moment)).cast("bigint") * 24 + F.hour(moment)
+
+
+def minute_number(moment: Column | str) -> Column:
+    """The whole minutes from the start of 1970 to a wall-clock timestamp."""
+    return hour_number(moment) * 60 + F.minute(moment)
+
+
 def months_from(start: Column, end: Column) -> Column:
     """Calendar months from one date's month to another's; negative if `end` comes first."""
     return (F.year(end) - F.year(start)) * 12 + F.month(end) - F.month(start)

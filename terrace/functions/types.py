@@ -85,6 +85,29 @@ def with_declared_types(rows: DataFrame, columns: str) -> DataFrame:
         raise SchemaMismatch(f"{rows.dtypes} cannot become ({columns})") from error
 
 
+def widened(rows: DataFrame, table: T.StructType) -> DataFrame:
+    """The rows under a table's columns, matched by name, and then their own further ones.
+
+    A column that the rows lack is null. One whose inferred type differs from the table's fails.
+    """
+    present = {field.name.lower(): field for field in rows.schema}
+    blank = rows.select([F.lit(None).cast(field.dataType).alias(field.name) for field in table])
+    given = dict(zip(present, with_inferred_types(rows).schema))
+    columns = []
+    for field, inferred in zip(table, with_inferred_types(blank).schema):
+        own = present.pop(field.name.lower(), None)
+        if own and (kind := given[field.name.lower()].dataType) != inferred.dataType:
+            raise SchemaMismatch(
+                f"column {field.name} holds {type_name(field.dataType)}, not {type_name(kind)}"
+            )
+        absent = F.lit(None).cast(field.dataType).alias(field.name)
+        if own and field.dataType == inferred.dataType:
+            columns.append(_inferred(own).alias(field.name))
+        else:
+            columns.append(_declared(own, field) if own else absent)
+    return rows.select(*columns, *(_inferred(new).alias(new.name) for new in present.values()))
+
+
 def _inferred(field: T.StructField) -> Column:
     value, source = column_named(field.name), field.dataType
     if isinstance(source, T.IntegralType):

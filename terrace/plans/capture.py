@@ -1,20 +1,19 @@
 """Capturing the stock files of the landing area as one bronze table, whatever their number."""
 
 import logging
-from collections.abc import Collection, Mapping
-from functools import reduce
+from collections.abc import Collection
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from terrace.functions.cells import as_count, inferred_type, present
+from terrace.functions.cells import as_count
 from terrace.plans.stock import STOCK_COLUMNS
 from terrace.scratch import materialize
-from terrace.session import map_concurrently, run_concurrently
-from terrace.sources.decoding import decode_files, decode_large_file
+from terrace.session import run_concurrently
+from terrace.sources.decoding import FORMATS, decode_files
+from terrace.sources.file_columns import cell_named, cell_value, column_types
 from terrace.sources.lake import Lake
-from terrace.sources.landing import FORMATS
 
 log = logging.getLogger(__name__)
 
@@ -25,31 +24,20 @@ class Capture(NamedTuple):
 
 
 def capture_stock_files(
-    lake: Lake,
-    files: DataFrame,
-    large_files: Mapping[str, str] | None = None,
-    table: str = "stock_records",
-    formats: Collection[str] = FORMATS,
+    lake: Lake, files: DataFrame, table: str = "stock_records", formats: Collection[str] = FORMATS
 ) -> Capture:
     """Replace `bronze.<table>` with the records of all sound stock files in these formats.
 
-    `files` holds `file_name` and `content`. For a real folder, pass both parts of what
-    `landing.read_folder` returns. Rejected files never stop the job: they are listed in
-    `quarantine.<table>` with the reason, the small ones with a copy of their content.
+    `files` holds `file_name` and `content`, or comes from `Landing.files`. Rejected files never stop
+    the job: they are listed in `quarantine.<table>` with the reason, and their content or path.
     """
-    large = map_concurrently(
-        lake.spark, lambda file: decode_large_file(lake.spark, *file), (large_files or {}).items()
-    )
-    decoded = reduce(DataFrame.union, large, decode_files(files, formats, STOCK_COLUMNS))
-    rows = materialize(_stock_rows(decoded.where(F.col("format").isin(*formats))))
-    verdicts = materialize(_verdicts(rows))
+    records, verdicts = sort_stock_files(decode_files(files, formats, wanted=STOCK_COLUMNS))
     rejected = verdicts.where("NOT accepted").select("file_name", "reason")
-    records = rows.where("is_record").join(rejected, "file_name", "left_anti")
     # The semi join thins the files out before their content can be shuffled.
     set_aside = rejected.join(files.join(rejected, "file_name", "left_semi"), "file_name", "left")
     records, _, rejections = run_concurrently(
         lake.spark,
-        lambda: lake.store(records.select("file_name", *STOCK_COLUMNS), "bronze", table),
+        lambda: lake.store(records, "bronze", table),
         lambda: lake.store(set_aside, "quarantine", table),
         rejected.count,
     )
@@ -57,48 +45,19 @@ def capture_stock_files(
     return Capture(records, verdicts)
 
 
-def stock_csv_types(files: DataFrame) -> DataFrame:
-    """`column_types` of the CSV files that the stock capture would accept."""
-    has_columns = [F.array_contains("columns", name) for name in STOCK_COLUMNS]
-    return column_types(decode_files(files, ["csv"]).where(F.least(*has_columns)))
-
-
-def column_types(decoded: DataFrame) -> DataFrame:
-    """One row per file and column: how many values it has, and the type that fits them all.
-
-    JSON objects needn't agree on their keys, so such a column is known by its name and has the
-    earliest `position` that it takes in any of them. Columns of damaged records are left out.
-    """
-    index = F.col("index")
-    cells = decoded.select("*", F.posexplode("columns").alias("index", "column_name"))
-    cells = cells.withColumn("value", cell_value(F.get("cells", index)))
-    place = F.when(F.col("format") != "json", index)
-    return (
-        cells.groupBy("file_name", "column_name", place)
-        .agg(
-            (F.min(index) + 1).alias("position"),
-            F.count("value").alias("value_count"),
-            inferred_type(F.col("value"), F.get("types", index)).alias("inferred_type"),
-            F.count("problem").alias("problems"),
-        )
-        .where("problems = 0")
-        .select("file_name", "position", "column_name", "value_count", "inferred_type")
-    )
-
-
-def cell_named(name: Column | str, columns: Column, cells: Column) -> Column:
-    """A record's cell of that name, or null. Of several, the first counts, but in JSON the last."""
-
-    def first(names: Column, values: Column) -> Column:
-        return F.get(values, F.array_position(names, name).cast("int") - 1)
-
-    last = first(F.reverse(columns), F.reverse(cells))
-    return F.when(F.col("format") == "json", last).otherwise(first(columns, cells))
+def sort_stock_files(decoded: DataFrame) -> Capture:
+    """The typed records of the files that are whole and have both columns, and every verdict."""
+    rows = materialize(_stock_rows(decoded))
+    verdicts = materialize(_verdicts(rows))
+    records = rows.where("is_record").join(verdicts.where("NOT accepted"), "file_name", "left_anti")
+    return Capture(records.select("file_name", *STOCK_COLUMNS), verdicts)
 
 
-def cell_value(cell: Column) -> Column:
-    """Only CSV spells missing values as tokens; JSON and Parquet have true nulls."""
-    return F.when(F.col("format") == "csv", present(cell)).otherwise(cell)
+def stock_csv_types(files: DataFrame) -> DataFrame:
+    """Position, number of values and type of each column of the CSV files fit to be captured."""
+    has_columns = [F.array_contains("columns", name) for name in STOCK_COLUMNS]
+    types = column_types(decode_files(files, ["csv"]).where(F.least(*has_columns)))
+    return types.select("file_name", "position", "column_name", "value_count", "inferred_type")
 
 
 def _stock_rows(decoded: DataFrame) -> DataFrame:

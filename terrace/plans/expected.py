@@ -251,3 +251,14 @@ SELECT order_id, (row_number() OVER history)::INTEGER AS version, status, sent_a
        lead(sent_at) OVER history AS valid_to
 FROM changes WINDOW history AS (PARTITION BY order_id ORDER BY sent_at NULLS FIRST, message_id)
 """
+
+LENIENT_DAYS_SQL = """
+SELECT order_date, count(DISTINCT order_id) AS num_pedidos, sum(total)::DOUBLE AS receita,
+       (sum(total) FILTER (status = 'concluido'))::DOUBLE AS receita_before, count(*) AS silver_rows
+FROM (SELECT *, quantity::DECIMAL(20, 0) * unit_price AS total FROM shop_order_items)
+JOIN shop_orders USING (order_id)
+SEMI JOIN shop_customers USING (customer_id)
+SEMI JOIN shop_products USING (product_id)
+WHERE status IN ('concluido', 'Concluido', 'concluído', 'concluido ')
+GROUP BY order_date
+"""

@@ -4,6 +4,7 @@ Every function takes a session and that folder, works in a scratch lake of its o
 what the job published.
 """
 
+from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,12 +22,13 @@ from terrace.plans import (
     stock,
     stock_feed,
 )
+from terrace.scratch import materialize
 from terrace.session import map_concurrently, run_concurrently
 from terrace.shop import Shop
 from terrace.sources.database import Database
 from terrace.sources.extracts import Extracts, WritableCopy, read_input
 from terrace.sources.lake import Lake
-from terrace.sources.landing import read_file_table
+from terrace.sources.landing import Landing, read_file_table
 from terrace.sources.listing import table_footprints
 
 SHIPMENT_COLUMNS = (
@@ -45,6 +47,37 @@ REVENUE_BY_NAME_SCRIPT = (
     """,
 )
 
+# Counts the look-alike spellings of the completed status as sales too, and rebuilds gold.
+LENIENT_SALES_SCRIPT = (
+    "-- The main job made this table.\nDROP TABLE IF EXISTS ${silver}.sales",
+    """
+    CREATE TABLE ${silver}.sales USING parquet AS
+    SELECT order_id, order_date, status, customer_id, c.name AS customer_name,
+           city AS customer_city, state AS customer_state, product_id, p.name AS product_name,
+           category AS product_category, quantity, unit_price,
+           CAST(quantity * CAST(unit_price AS DECIMAL(10, 2)) AS DOUBLE) AS item_total
+    FROM (${bronze}.order_items JOIN ${bronze}.products p USING (product_id))
+    JOIN (${bronze}.orders JOIN ${bronze}.customers c USING (customer_id)) USING (order_id)
+    WHERE status IN ('concluido', 'Concluido', 'concluído', 'concluido ')
+    """,
+    "DROP TABLE IF EXISTS ${gold}.sales_by_day",
+    """
+    CREATE TABLE ${gold}.sales_by_day USING parquet AS
+    SELECT order_date, COUNT(DISTINCT order_id) AS num_pedidos,
+           CAST(SUM(quantity * CAST(unit_price AS DECIMAL(10, 2))) AS DOUBLE) AS receita
+    FROM ${silver}.sales
+    GROUP BY order_date
+    """,
+    "DROP TABLE IF EXISTS ${gold}.sales_by_category",
+    """
+    CREATE TABLE ${gold}.sales_by_category USING parquet AS
+    SELECT product_category, SUM(quantity) AS unidades_vendidas,
+           CAST(SUM(quantity * CAST(unit_price AS DECIMAL(10, 2))) AS DOUBLE) AS receita
+    FROM ${silver}.sales
+    GROUP BY product_category
+    """,
+)
+
 # How much of each category's range sells, and what does a selling product earn?
 RANGE_QUESTION = """
     WITH listed AS (
@@ -199,8 +232,9 @@ def upsert_current_stock(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def shipment_cycle(spark: SparkSession, data_dir: str) -> DataFrame:
     """Shipments, deliveries, delays and freight per carrier and month."""
-    export = f"{data_dir}/shipment_export.parquet"
-    return shipments.run_shipment_cycle(Lake.scratch(spark), Extracts(spark, data_dir), export)
+    lake, export = Lake.scratch(spark), "shipment_export.parquet"
+    Landing(lake).fetch(f"{data_dir}/{export}", export)
+    return shipments.run_shipment_cycle(lake, Extracts(spark, data_dir), export)
 
 
 # Capturing landing files
@@ -305,6 +339,22 @@ def sql_script_revenue_by_name(spark: SparkSession, data_dir: str) -> DataFrame:
     return lake.sql("SELECT * FROM ${gold}.receita_por_cliente")
 
 
+def sql_rebuild_layers(
+    spark: SparkSession, data_dir: str, script: Sequence[str] = LENIENT_SALES_SCRIPT
+) -> DataFrame:
+    """The daily table after a SQL script has twice replaced silver and gold in a built lake."""
+    lake = built_lake(spark, data_dir)
+    earlier = lake.table(*refresh.DAILY).select("order_date", F.col("receita").alias("receita_before"))
+    earlier = materialize(earlier)
+    lake.run_sql(*script, *script)
+    sales = lake.read_files("silver", "sales").groupBy("order_date")
+    return (
+        lake.table(*refresh.DAILY)
+        .join(earlier, "order_date", "left")
+        .join(sales.agg(F.count("*").alias("silver_rows")), "order_date", "left")
+    )
+
+
 def adhoc_sql(spark: SparkSession, data_dir: str, question: str = RANGE_QUESTION) -> DataFrame:
     """The answer to a SQL question over bronze, silver and gold."""
     return built_lake(spark, data_dir).sql(question)

@@ -1,57 +1,40 @@
 """The shipment job: a carrier system's export becomes a gold table of carrier performance."""
 
-from functools import partial
+from functools import partial, reduce
+from operator import or_
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from terrace.functions.dates import day_of, month_of
 from terrace.functions.money import exact
-from terrace.functions.types import with_inferred_types
+from terrace.functions.types import column_named, with_inferred_types
 from terrace.plans.medallion import extract
 from terrace.session import run_concurrently
 from terrace.shop import COMPLETED
 from terrace.sources.extracts import Source
 from terrace.sources.lake import Lake
-from terrace.sources.landing import read_file
+from terrace.sources.landing import Landing
 
 
-def run_shipment_cycle(lake: Lake, source: Source, export_path: str) -> DataFrame:
-    """Capture the export by its extension and carry it through bronze and silver to gold."""
-    steps = [partial(publish_shipments, lake, read_file(lake.spark, export_path))]
+def run_shipment_cycle(lake: Lake, source: Source, file_name: str) -> DataFrame:
+    """Capture the export from the landing area and carry it through bronze and silver to gold."""
+    export = Landing(lake).read(file_name)
+    steps = [partial(lake.publish, export, "bronze", "shipments")]
     if lake.find("bronze", "orders") is None:
         steps.append(partial(extract, lake, source, "orders"))
     run_concurrently(lake.spark, *steps)
-    shipped = shipped_orders(lake.table("bronze", "shipments"), lake.table("bronze", "orders"))
+    shipments = lake.table("bronze", "shipments").distinct().union(_lookalikes(export))
+    shipped = shipped_orders(shipments, lake.table("bronze", "orders"))
     performance = carrier_performance(lake.store(shipped, "silver", "shipments"))
     return lake.publish(performance, "gold", "carrier_performance")
 
 
-def publish_shipments(lake: Lake, export: DataFrame) -> DataFrame:
-    """Publish every delivered row, with a digest of the row as it was delivered.
-
-    Inferred types make NaN null, so rows that differed in the export can look alike in bronze.
-    The digest still tells them from true repeats.
-    """
-    microseconds = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
-    text = F.to_json(
-        F.struct("*"),
-        {"timestampFormat": microseconds, "timestampNTZFormat": microseconds, "timeZone": "UTC"},
-    )
-    digested = export.withColumn("row_digest", F.sha2(text, 256))
-    return lake.store(with_inferred_types(digested), "bronze", "shipments")
-
-
 def shipped_orders(shipments: DataFrame, orders: DataFrame) -> DataFrame:
-    """Each distinct shipment of a completed order by a known carrier, with the order's date."""
+    """Each shipment of a completed order by a known carrier, with the order's date."""
     completed = orders.where(F.col("status") == COMPLETED).select("order_id", "order_date")
-    return (
-        shipments.where(F.col("carrier").isNotNull())
-        .drop("destination", "tags", "note")
-        .distinct()
-        .drop("row_digest")
-        .join(completed, "order_id")
-    )
+    known = shipments.where(F.col("carrier").isNotNull()).drop("destination", "tags", "note")
+    return known.join(completed, "order_id")
 
 
 def carrier_performance(shipped: DataFrame) -> DataFrame:
@@ -61,3 +44,11 @@ def carrier_performance(shipped: DataFrame) -> DataFrame:
         F.count_if(day_of("delivered_at") > F.col("due_date")).alias("late"),
         F.sum(exact("freight")).alias("freight"),
     )
+
+
+def _lookalikes(export: DataFrame) -> DataFrame:
+    """The shipments that pass for repeats in bronze, only because NaN has become null there."""
+    numbers = [column_named(name) for name, kind in export.dtypes if kind in ("float", "double")]
+    has_gap = reduce(or_, (number.isNull() | F.isnan(number) for number in numbers), F.lit(False))
+    blurred = with_inferred_types(export.where(has_gap).distinct())
+    return blurred.exceptAll(blurred.distinct())

@@ -1,18 +1,22 @@
 """Looking after a lake that is in use."""
 
-import re
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
+from terrace.functions.types import column_named
+from terrace.operators.ordering import with_running_totals
+from terrace.scratch import materialize
 from terrace.session import literal_rows
-from terrace.sources.lake import STREAM_LOG, Lake
+from terrace.sources.lake import Lake
+from terrace.sources.storage import without_wildcards
 from terrace.streaming.batches import BATCH, BatchLog
 
+TARGET_FILE_BYTES = 128 * 2**20
+
 _SUMMARY = "table_name string, column_count int, row_count bigint, max_key bigint"
-_DROP_TABLE = re.compile(r"\s*drop\s+table\s+(?:if\s+exists\s+)?`?(\w+)`?\.`?(\w+)`?[\s;]*")
 
 
 def restore_catalog(lake: Lake, layer: str) -> DataFrame:
@@ -30,31 +34,43 @@ def restore_catalog(lake: Lake, layer: str) -> DataFrame:
     return reduce(DataFrame.union, summaries)
 
 
-def run_script(lake: Lake, *statements: str) -> DataFrame:
-    """Run SQL in a session whose catalog may start out empty, and return the last result.
+def compact_table(
+    lake: Lake, layer: str, table: str, target_bytes: int = TARGET_FILE_BYTES
+) -> DataFrame:
+    """Rewrite a table so that no partition has more files than its bytes need at the target size.
 
-    Such a session finds its tables by their folders. So `DROP TABLE` takes the folder out of the
-    layer too, or the table would be back next time and its name could not be used again.
+    A table that is compact already is left alone. Partitions stay, but for a stream's batches.
     """
-    lake.register_all()
-    layers = {lake.schema_name(layer): layer for layer in lake.layers()}
-    for number, statement in enumerate(map(lake.expand, statements), start=1):
-        dropped = _DROP_TABLE.fullmatch(statement.lower())
-        if dropped and dropped[1] in layers and lake.is_registered(layers[dropped[1]], dropped[2]):
-            lake.drop_table(layers[dropped[1]], dropped[2])
-        elif number < len(statements):
-            lake.run_sql(statement)
-        else:
-            return lake.sql(statement)
-    return lake.spark.range(0).select()
-
-
-def compact_table(lake: Lake, layer: str, table: str) -> DataFrame:
-    """Rewrite a table as few files of like size. Partitions stay, but for a stream's batches."""
-    if lake.storage.exists(f"{lake.folder(layer, table)}/{STREAM_LOG}"):
-        raise ValueError(f"a stream keeps a record of the files of {layer}.{table}")
     rows = lake.require(layer, table)
     partitioning = lake.partition_columns(layer, table)
     if partitioning == [BATCH]:
         return BatchLog(lake, layer, table).compact()
-    return lake.store(rows.hint("rebalance", *partitioning), layer, table, *partitioning)
+    needed = F.least("files", F.ceil(F.col("bytes") / target_bytes))
+    folders = materialize(folder_sizes(lake, layer, table).withColumn("needed", needed))
+    files_before, files_after = folders.agg(F.sum("files"), F.sum("needed")).first()
+    if files_before == files_after:
+        return rows
+    # Every new file gets a number and a task; a partition's rows are dealt evenly over its own.
+    folders = with_running_totals(folders, ["folder"], {"through": F.col("needed")})
+    placed = rows.select(
+        F.struct(*map(column_named, rows.columns)).alias("row"),
+        file_folder().alias("folder"),
+        F.xxhash64("_metadata.file_name", F.shiftright("_metadata.row_index", 10)).alias("draw"),
+    ).join(materialize(folders), "folder", "left")
+    file = F.col("through") - 1 - F.pmod("draw", "needed")
+    dealt = placed.repartitionById(files_after, file.cast("int")).select("row.*")
+    return lake.store(dealt, layer, table, partitioning, lake.deliveries(layer, table))
+
+
+def folder_sizes(lake: Lake, layer: str, table: str) -> DataFrame:
+    """The number of data `files` and their `bytes` in each `folder` of a table."""
+    location = without_wildcards(lake.location(layer, table))
+    files = lake.spark.read.load(location, "binaryFile", recursiveFileLookup=True)
+    return files.groupBy(file_folder().alias("folder")).agg(
+        F.count("*").alias("files"), F.sum("length").alias("bytes")
+    )
+
+
+def file_folder() -> Column:
+    """The folder of the file that a row is read from."""
+    return F.replace("_metadata.file_path", F.concat(F.lit("/"), "_metadata.file_name"))

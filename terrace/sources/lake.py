@@ -2,28 +2,41 @@
 
 import json
 import logging
+import posixpath
 import re
 import uuid
-from collections.abc import Collection
+from collections.abc import Collection, Iterator, Sequence
+from contextlib import contextmanager
 from typing import Self
 from urllib.parse import unquote, urlsplit
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
-
-from terrace.functions.types import type_name, with_declared_types, with_inferred_types
+from pyspark.sql.types import StructType
+
+from terrace.functions.types import (
+    quoted_name,
+    type_name,
+    widened,
+    with_declared_types,
+    with_inferred_types,
+)
 from terrace.scratch import scratch_path
 from terrace.session import literal_rows, map_concurrently, splitting_hot_keys
-from terrace.sources.storage import Storage
+from terrace.sources.storage import ADDED, Storage
 
 log = logging.getLogger(__name__)
 
 MAIN_LAYERS = ("bronze", "silver", "gold")
 # Folders beside the layers that hold raw files instead of tables.
 FILE_AREAS = ("landing", "exports")
-# Where Spark's streaming file sink records the files that belong to a table.
-STREAM_LOG = "_spark_metadata"
-# The files of a partitioned table don't tell the partition column's type, and may be none at all.
+# Stores that rename a folder by copying its files.
+COPYING_SCHEMES = ("s3", "s3a", "gs", "wasb", "wasbs", "oss")
+# Holds a table's columns where its files don't tell them: it is partitioned, or has been widened.
 _LAYOUT_FILE = "_layout.json"
+_VERSION = "version-"
+_FINISHED = "_finished"
+_DELIVERY = "_delivery-"
 _NAME = re.compile(r"[a-z0-9][a-z0-9_]*")
 
 
@@ -33,13 +46,22 @@ class Lake:
     A layer is a schema in the session's catalog. Several lakes can share a catalog by giving each
     a `prefix` for its schema names; without one, tables are plain `gold.sales_by_day`.
     One job at a time may write to a table.
+
+    Where renaming is cheap, a table's files lie directly in its folder and a new version is swapped
+    in. A `versioned` lake, the default on object stores, instead writes each version once, to a
+    subfolder of its own, and then points the catalog there.
     """
 
-    def __init__(self, spark: SparkSession, root: str, prefix: str = ""):
+    def __init__(
+        self, spark: SparkSession, root: str, prefix: str = "", versioned: bool | None = None
+    ):
         self.spark = splitting_hot_keys(spark)
         self.storage = Storage(spark.sparkContext, root)
         self.root = self.storage.root
         self.prefix = _checked(prefix) if prefix else ""
+        renames_by_copying = urlsplit(self.root).scheme in COPYING_SCHEMES
+        self.versioned = renames_by_copying if versioned is None else versioned
+        self._withdrawn: set[str] = set()
 
     @classmethod
     def scratch(cls, spark: SparkSession) -> Self:
@@ -58,6 +80,12 @@ class Lake:
         layer_folder = f"{self.root}/{_checked(layer)}"
         return layer_folder if table is None else f"{layer_folder}/{_checked(table)}"
 
+    def location(self, layer: str, table: str) -> str:
+        """Where a table's current files lie: in its latest finished version, or else its folder."""
+        folder = self.folder(layer, table)
+        versions = (f"{folder}/{name}" for name in self.storage.names(folder, f"{_VERSION}*")[::-1])
+        return next((one for one in versions if self.storage.exists(f"{one}/{_FINISHED}")), folder)
+
     # Reading
 
     def table(self, layer: str, table: str) -> DataFrame:
@@ -66,16 +94,21 @@ class Lake:
 
     def read_files(self, layer: str, table: str) -> DataFrame:
         """Read a table's folder directly, registered or not."""
-        return self.spark.read.parquet(self.folder(layer, table))
+        location = self.location(layer, table)
+        layout = self._layout(location)
+        reader = self.spark.read.schema(layout["columns"]) if layout else self.spark.read
+        return reader.parquet(location)
 
     def find(self, layer: str, table: str) -> DataFrame | None:
         """A table as it is stored now, by this run or another, registering it again if need be."""
         if self.is_registered(layer, table):
-            self.storage.recover(self.folder(layer, table))
-            self.spark.catalog.refreshTable(self.table_name(layer, table))
-        elif not self.register(layer, table):
-            return None
-        return self.table(layer, table)
+            location = self.location(layer, table)
+            moved_on = location != self.folder(layer, table) and not self._points_at(layer, table)
+            if not (self.storage.recover(location) or moved_on):
+                self.spark.catalog.refreshTable(self.table_name(layer, table))
+                return self.table(layer, table)
+            self._unregister(layer, table)
+        return self.table(layer, table) if self.register(layer, table) else None
 
     def require(self, layer: str, table: str) -> DataFrame:
         """`find` for a table that a job cannot do without."""
@@ -93,8 +126,22 @@ class Lake:
         return re.sub(r"\$\{(\w+)}", meaning, statement)
 
     def sql(self, statement: str, **parameters) -> DataFrame:
-        """Run Spark SQL over the registered tables. Keyword arguments fill `:name` markers."""
-        return self.spark.sql(self.expand(statement), args=parameters or None)
+        """Run Spark SQL over the lake's tables. Keyword arguments fill `:name` markers.
+
+        The folders are what lasts. So a table or layer that this session's catalog lacks is
+        registered when a statement names it, and `DROP TABLE` takes the table's folder along.
+        """
+        statement = self.expand(statement)
+        dropped = self._dropped_by(statement)
+        if dropped and (self.is_registered(*dropped) or self.storage.exists(self.folder(*dropped))):
+            self.drop_table(*dropped)
+            return self.spark.range(0).select()
+        while True:
+            try:
+                return self.spark.sql(statement, args=parameters or None)
+            except AnalysisException as error:
+                if not self._register_missing(error):
+                    raise
 
     def run_sql(self, *statements: str) -> None:
         """Run statements in order, each to its end, and stop at the first that fails."""
@@ -118,26 +165,105 @@ class Lake:
         return self.store(typed, layer, table)
 
     def store(
-        self, rows: DataFrame, layer: str, table: str, partition_by: str | None = None
+        self,
+        rows: DataFrame,
+        layer: str,
+        table: str,
+        partition_by: str | Sequence[str] | None = None,
+        deliveries: Collection[str] = (),
     ) -> DataFrame:
         """Replace a table whole, data and schema, and return it as the catalog now gives it.
 
         The new version is finished aside before it takes the old one's place. So a failed write
         leaves the old version readable, and `rows` may come from the very table being replaced.
+        `deliveries` names where the rows come from, for `holds`.
         """
         self.create_layer(layer)
         layout = {"columns": rows.schema.toNullable().toDDL(), "partition_by": partition_by}
-        with self.storage.staging() as staged:
-            rows.write.parquet(staged, mode="append", partitionBy=partition_by)
+        with self._next_version(layer, table) as staged:
+            rows.write.parquet(staged, mode="append", partitionBy=partition_by or None)
             if partition_by:
                 self.storage.mark_partitions(staged)
                 self.storage.write_text(f"{staged}/{_LAYOUT_FILE}", json.dumps(layout))
-            self._unregister(layer, table)
-            self.storage.swap_in(staged, self.folder(layer, table))
-        self.declare(layer, table, **layout)
+            for delivery in deliveries:
+                self.storage.touch(f"{staged}/{_DELIVERY}{_checked(delivery)}")
+            self.adopt(staged, layer, table, **layout)
         log.info("published %s.%s", layer, table)
         return self.table(layer, table)
 
+    def adopt(
+        self,
+        staged: str,
+        layer: str,
+        table: str,
+        columns: str,
+        partition_by: str | Sequence[str] | None = None,
+    ) -> None:
+        """Make a finished folder of Parquet files the whole of a table in an existing layer.
+
+        The catalog entry stays throughout, unless the columns change or there are partitions.
+        """
+        name, folder = self.table_name(layer, table), self.folder(layer, table)
+        registered = self.is_registered(layer, table)
+        keeps_entry = registered and not partition_by and self._is_plain(layer, table, columns)
+        is_version = posixpath.dirname(staged) == folder
+        if is_version:
+            self.storage.touch(f"{staged}/{_FINISHED}")
+        if registered and not keeps_entry:
+            self._unregister(layer, table)
+        if not is_version:
+            self.storage.swap_in(staged, folder)
+        location = staged if is_version else folder
+        if keeps_entry:
+            self.spark.sql(f"ALTER TABLE {name} SET LOCATION {_quoted(location)}")
+        else:
+            self._declare(layer, table, location, columns, partition_by)
+        for earlier in self.storage.names(folder, "[^._]*") if is_version else ():
+            if f"{folder}/{earlier}" != staged:
+                self.storage.discard(f"{folder}/{earlier}")
+
+    def append(
+        self, rows: DataFrame, layer: str, table: str, delivery: str | None = None
+    ) -> DataFrame:
+        """Add all of the rows to a table or none, changing no file that it already has.
+
+        Columns match by name. New ones join the table at its end under inferred types, and missing
+        ones are null. A known column of another lake type is an error. Rows under the name of a
+        `delivery` that the table already `holds` aren't added again.
+        """
+        stored = self.find(layer, table)
+        if stored is None:
+            named = [delivery] if delivery else []
+            return self.store(with_inferred_types(rows), layer, table, deliveries=named)
+        if delivery and self.holds(layer, table, delivery):
+            return stored
+        name, partition_by = self.table_name(layer, table), self.partition_columns(layer, table)
+        rows = widened(rows, stored.schema)
+        added = StructType(rows.schema.toNullable().fields[len(stored.columns) :])
+        with self.storage.staging() as staged:
+            rows.write.parquet(f"{staged}/{ADDED}", partitionBy=partition_by or None)
+            if added:
+                layout = {"columns": rows.schema.toNullable().toDDL(), "partition_by": partition_by}
+                self.storage.write_text(f"{staged}/{_LAYOUT_FILE}", json.dumps(layout))
+            if delivery:
+                self.storage.touch(f"{staged}/{_DELIVERY}{_checked(delivery)}")
+            with self.storage.merging(staged, self.location(layer, table)):
+                if added:
+                    self.spark.sql(f"ALTER TABLE {name} ADD COLUMNS ({added.toDDL()})")
+                if partition_by:
+                    self.spark.catalog.recoverPartitions(name)
+        self.spark.catalog.refreshTable(name)
+        return self.table(layer, table)
+
+    def holds(self, layer: str, table: str, delivery: str) -> bool:
+        """Whether rows were stored or appended under this name since the table was last replaced."""
+        return self.storage.exists(f"{self.location(layer, table)}/{_DELIVERY}{_checked(delivery)}")
+
+    def deliveries(self, layer: str, table: str) -> list[str]:
+        """All names that a table `holds`."""
+        markers = self.storage.names(self.location(layer, table), f"{_DELIVERY}*")
+        return [marker.removeprefix(_DELIVERY) for marker in markers]
+
     def create_managed(self, rows: DataFrame, layer: str, table: str) -> DataFrame:
         """Create a new table whose files the catalog owns: `DROP TABLE` deletes them too."""
         self.create_layer(layer)
@@ -150,27 +276,28 @@ class Lake:
     ) -> DataFrame:
         """Make `rows` the whole content of the partitions `values`; no other file is touched.
 
-        Values are dates or numbers. Each partition is swapped whole, but one after another, so a
-        job that was stopped must repeat the call.
+        Values are dates or numbers. If the job is stopped while the partitions are swapped, the
+        next `find` swaps the rest.
         """
         stored = self.find(layer, table)
         if stored is None:
             return self.store(rows, layer, table, partition_by)
         if self.partition_columns(layer, table) != [partition_by]:
             raise ValueError(f"{layer}.{table} is not partitioned by {partition_by}")
-        name, folder = self.table_name(layer, table), self.folder(layer, table)
+        name = self.table_name(layer, table)
         with self.storage.staging() as staged:
             rows.to(stored.schema).write.parquet(staged, mode="append", partitionBy=partition_by)
             written = self.storage.mark_partitions(staged)
-            for partition in written:
-                self.storage.swap_in(f"{staged}/{partition}", f"{folder}/{partition}")
-        emptied = {f"{partition_by}={value}" for value in values}.difference(written)
-        for partition in emptied:
-            self.storage.discard(f"{folder}/{partition}")
-            self.spark.sql(f"ALTER TABLE {name} DROP IF EXISTS {_partition_clause(partition)}")
-        if written:
-            clauses = " ".join(map(_partition_clause, written))
-            self.spark.sql(f"ALTER TABLE {name} ADD IF NOT EXISTS {clauses}")
+            emptied = {f"{partition_by}={value}" for value in values}.difference(written)
+            for partition in emptied:
+                self.storage.claim(f"{staged}/{partition}")
+            with self.storage.merging(staged, self.location(layer, table)):
+                if emptied:
+                    clauses = ", ".join(map(_partition_clause, emptied))
+                    self.spark.sql(f"ALTER TABLE {name} DROP IF EXISTS {clauses}")
+                if written:
+                    clauses = " ".join(map(_partition_clause, written))
+                    self.spark.sql(f"ALTER TABLE {name} ADD IF NOT EXISTS {clauses}")
         self.spark.catalog.refreshTable(name)
         return self.table(layer, table)
 
@@ -179,6 +306,8 @@ class Lake:
         self._unregister(layer, table)
         if with_files:
             self.storage.discard(self.folder(layer, table))
+        else:
+            self._withdrawn.add(self.table_name(layer, table))
 
     # The catalog
 
@@ -188,32 +317,19 @@ class Lake:
             self._check_owns_schema(layer)
         return registered
 
-    def declare(
-        self, layer: str, table: str, columns: str, partition_by: str | None = None
-    ) -> None:
-        """Register a table of an existing layer under known Spark types, opening no file."""
-        name = self.table_name(layer, table)
-        partitioning = f"PARTITIONED BY (`{partition_by}`)" if partition_by else ""
-        self.spark.sql(
-            f"CREATE TABLE IF NOT EXISTS {name} ({columns}) "
-            f"USING parquet {partitioning} LOCATION {_quoted(self.folder(layer, table))}"
-        )
-        if partition_by:
-            self.spark.catalog.recoverPartitions(name)
-
     def register(self, layer: str, table: str) -> bool:
         """Register a table over the files already in its folder; false if there are none."""
-        name, folder = self.table_name(layer, table), self.folder(layer, table)
-        self.storage.recover(folder)
-        if self.storage.exists(layout := f"{folder}/{_LAYOUT_FILE}"):
+        name, location = self.table_name(layer, table), self.location(layer, table)
+        self.storage.recover(location)
+        if layout := self._layout(location):
             self.create_layer(layer)
-            self.declare(layer, table, **json.loads(self.storage.read_text(layout)))
+            self._declare(layer, table, location, **layout)
             return True
-        if not self.storage.has_content(folder):
+        if all(found.startswith(_VERSION) for found in self.storage.names(location, "[^._]*")):
             return False
         self.create_layer(layer)
         self.spark.sql(
-            f"CREATE TABLE IF NOT EXISTS {name} USING parquet LOCATION {_quoted(folder)}"
+            f"CREATE TABLE IF NOT EXISTS {name} USING parquet LOCATION {_quoted(location)}"
         )
         if self.partition_columns(layer, table):
             self.spark.catalog.recoverPartitions(name)
@@ -265,6 +381,94 @@ class Lake:
             "layer string, table_name string, position int, column_name string, data_type string",
         )
 
+    @contextmanager
+    def _next_version(self, layer: str, table: str) -> Iterator[str]:
+        """The folder to write a table's next version to."""
+        if not self.versioned:
+            with self.storage.staging() as staged:
+                yield staged
+            return
+        folder = self.folder(layer, table)
+        numbers = (name.removeprefix(_VERSION) for name in self.storage.names(folder, f"{_VERSION}*"))
+        version = f"{folder}/{_VERSION}{max(map(int, numbers), default=0) + 1:09}"
+        with self.storage.making(folder):
+            self.storage.claim(version)
+        yield version
+
+    def _layout(self, location: str) -> dict | None:
+        file = f"{location}/{_LAYOUT_FILE}"
+        return json.loads(self.storage.read_text(file)) if self.storage.exists(file) else None
+
+    def _declare(
+        self,
+        layer: str,
+        table: str,
+        location: str,
+        columns: str,
+        partition_by: str | Sequence[str] | None,
+    ) -> None:
+        """Register a table of an existing layer under known Spark types, opening no file."""
+        name = self.table_name(layer, table)
+        keys = [partition_by] if isinstance(partition_by, str) else partition_by
+        partitioning = f"PARTITIONED BY ({', '.join(map(quoted_name, keys))})" if keys else ""
+        self.spark.sql(
+            f"CREATE TABLE IF NOT EXISTS {name} ({columns}) "
+            f"USING parquet {partitioning} LOCATION {_quoted(location)}"
+        )
+        if keys:
+            self.spark.catalog.recoverPartitions(name)
+
+    def _details(self, layer: str, table: str) -> dict[str, str]:
+        described = self.spark.sql(f"DESCRIBE EXTENDED {self.table_name(layer, table)}").collect()
+        return {row.col_name: row.data_type for row in described}
+
+    def _is_plain(self, layer: str, table: str, columns: str) -> bool:
+        """Whether a registered table is external, has no partitions, and has these columns."""
+        details = self._details(layer, table)
+        return (
+            details["Type"] == "EXTERNAL"
+            and "# Partition Information" not in details
+            and self.table(layer, table).schema == StructType.fromDDL(columns)
+        )
+
+    def _points_at(self, layer: str, table: str) -> bool:
+        return _same_place(self._details(layer, table)["Location"], self.location(layer, table))
+
+    def _dropped_by(self, statement: str) -> tuple[str, str] | None:
+        """The layer and table if Spark's parser takes the statement for dropping one of them."""
+        if "drop" not in statement.lower():
+            return None
+        plan = self.spark._jsparkSession.sessionState().sqlParser().parsePlan(statement)
+        if plan.nodeName() != "DropTable" or plan.child().nodeName() != "UnresolvedIdentifier":
+            return None
+        return self._place_of(plan.child().nameParts().mkString(".").split("."))
+
+    def _register_missing(self, error: AnalysisException) -> bool:
+        """Register the table or layer that a statement failed for, if it lies in the lake."""
+        named = error.getMessageParameters() or {}
+        if error.getCondition() == "TABLE_OR_VIEW_NOT_FOUND":
+            place = self._place_of(re.findall("`(.*?)`", named["relationName"]))
+            known = not place or self.table_name(*place) in self._withdrawn
+            return not (known or self.is_registered(*place)) and self.register(*place)
+        if error.getCondition() == "SCHEMA_NOT_FOUND":
+            layer = self._layer_of(re.findall("`(.*?)`", named["schemaName"])[-1])
+            if layer and not self.spark.catalog.databaseExists(self.schema_name(layer)):
+                self.create_layer(layer)
+                return True
+        return False
+
+    def _place_of(self, name_parts: Sequence[str]) -> tuple[str, str] | None:
+        defaults = [self.spark.catalog.currentCatalog(), self.spark.catalog.currentDatabase()]
+        *_, catalog, schema, table = *defaults[: max(3 - len(name_parts), 0)], *name_parts
+        layer = catalog.lower() == "spark_catalog" and self._layer_of(schema)
+        return (layer, table) if layer and _NAME.fullmatch(table.lower()) else None
+
+    def _layer_of(self, schema: str) -> str | None:
+        layer = schema.lower().removeprefix(self.prefix)
+        is_own = schema.lower().startswith(self.prefix) and _NAME.fullmatch(layer)
+        has_tables = is_own and layer not in FILE_AREAS and self.storage.exists(self.folder(layer))
+        return layer if has_tables else None
+
     def _check_owns_schema(self, layer: str) -> None:
         schema = self.schema_name(layer)
         location = self.spark.catalog.getDatabase(schema).locationUri

@@ -17,13 +17,16 @@ from pyspark import SparkContext
 
 log = logging.getLogger(__name__)
 
-RUN_MARKER = f"_run-{uuid.uuid4().hex}"
-# Files up to this size are left to one task.
-LARGE_FILE_BYTES = 64 * 2**20
-# No file beyond this size is ever loaded as one value.
-LARGEST_WHOLE_FILE_BYTES = 512 * 2**20
+_RUN = "_run-"
+RUN_MARKER = f"{_RUN}{uuid.uuid4().hex}"
 HIDDEN_PREFIXES = (".", "_")
+# The part of a staged merge whose files join those already there instead of replacing them.
+ADDED = "added"
 _PREVIOUS = ".previous."
+_PENDING = ".pending"
+
+# A single file has no room for a marker, so those that this run wrote are remembered.
+_own_files: set[tuple] = set()
 
 
 def without_wildcards(path: str) -> str:
@@ -31,6 +34,11 @@ def without_wildcards(path: str) -> str:
     return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
 
 
+def timestamp() -> str:
+    """The present moment as a name that sorts by time."""
+    return f"{datetime.now(UTC):%Y%m%dT%H%M%S.%f}"
+
+
 class Storage:
     """The files below one root folder."""
 
@@ -52,7 +60,7 @@ class Storage:
 
     def partitions(self, folder: str) -> list[str]:
         """Names of the `column=value` folders directly inside `folder`."""
-        return [entry.getPath().getName() for entry in self._matching(folder, "[^.]*=*")]
+        return self.names(folder, "[^.]*=*")
 
     def has_content(self, folder: str) -> bool:
         """Whether `folder` holds anything besides markers and unfinished output."""
@@ -61,9 +69,15 @@ class Storage:
     def total_size(self, path: str) -> int:
         return self._files.getContentSummary(self._path(path)).getLength()
 
-    def mean_file_size(self, path: str) -> float:
-        summary = self._files.getContentSummary(self._path(path))
-        return summary.getLength() / max(summary.getFileCount(), 1)
+    def is_file(self, path: str) -> bool:
+        return self._files.isFile(self._path(path))
+
+    def modified(self, path: str) -> int:
+        return self._files.getFileStatus(self._path(path)).getModificationTime()
+
+    def names(self, folder: str, pattern: str) -> list[str]:
+        """Names of what lies directly inside `folder` and matches a wildcard pattern."""
+        return sorted(entry.getPath().getName() for entry in self._matching(folder, pattern))
 
     def touch(self, path: str) -> None:
         self._files.createNewFile(self._path(path))
@@ -79,10 +93,16 @@ class Storage:
     def upload(self, local_path: str, path: str) -> None:
         self._files.copyFromLocalFile(False, False, self._path(str(local_path)), self._path(path))
 
+    def claim(self, path: str) -> None:
+        """Note that this run has just made the file or folder at `path`."""
+        if self.is_file(path):
+            _own_files.add(self._identity(path))
+        else:
+            self.touch(f"{path}/{RUN_MARKER}")
+
     def name_parts(self, folder: str, extension: str) -> None:
         """Give the files that Spark has just written to `folder` another extension."""
-        for entry in self._matching(folder, "part-*"):
-            name = entry.getPath().getName()
+        for name in self.names(folder, "part-*"):
             self._move(f"{folder}/{name}", f"{folder}/{name.partition('.')[0]}{extension}")
 
     def make_temporary_folder(self, label: str) -> str:
@@ -102,13 +122,18 @@ class Storage:
 
     @contextmanager
     def staging(self) -> Iterator[str]:
-        """A new folder to prepare output in, out of every reader's sight."""
+        """A new folder to prepare output in, out of every reader's sight.
+
+        It is left behind if the process is told to end, as tasks may then still be writing to it.
+        """
         folder = f"{self.root}/_staging/{uuid.uuid4().hex}"
         self.touch(f"{folder}/{RUN_MARKER}")
         try:
             yield folder
-        finally:
+        except Exception:
             self._files.delete(self._path(folder), True)
+            raise
+        self._files.delete(self._path(folder), True)
 
     def mark_partitions(self, staged: str) -> list[str]:
         """Mark the partitions written to a staging folder as this run's own, and name them."""
@@ -128,11 +153,32 @@ class Storage:
         if replacing:
             self._clear(previous, known_as=path)
 
-    def recover(self, folder: str) -> None:
-        """Settle the swaps, of a folder or of those inside it, that a stopped run left halfway."""
+    @contextmanager
+    def merging(self, staged: str, folder: str) -> Iterator[None]:
+        """Swap everything in `staged` into `folder`, then run the enclosed step.
+
+        A staged partition without content removes its namesake. One rename decides the whole merge:
+        after a stop, `recover` finds either nothing of it or enough to complete it.
+        """
+        self._move(staged, f"{folder}/{_PENDING}")
+        self._merge_pending(folder)
+        yield
+        self.discard(f"{folder}/{_PENDING}")
+
+    def recover(self, folder: str) -> bool:
+        """Settle the swaps that a stopped run left halfway; true if that completed a merge."""
         self._settle(folder)
-        for entry in self._matching(folder, f"{_PREVIOUS}*"):
-            self._settle(f"{folder}/{entry.getPath().getName().removeprefix(_PREVIOUS)}")
+        unsettled = self.names(folder, f"{{{_PREVIOUS}*,{_PENDING}}}")
+        for name in unsettled:
+            self._settle(f"{folder}/{name.removeprefix(_PREVIOUS)}")
+        if _PENDING in unsettled:
+            self._merge_pending(folder)
+            self.discard(f"{folder}/{_PENDING}")
+        return _PENDING in unsettled
+
+    def retirement(self, path: str) -> str:
+        """The folder that keeps what earlier runs had at `path`, if any had to make way."""
+        return f"{self.root}/_retired/{path.removeprefix(f'{self.root}/')}"
 
     def discard(self, path: str) -> None:
         """Take `path` out of the lake: deleted if this run made it, otherwise retired."""
@@ -149,18 +195,46 @@ class Storage:
         else:
             self._move(previous, path)
 
+    def _merge_pending(self, folder: str) -> None:
+        pending = f"{folder}/{_PENDING}"
+        for name in self.names(pending, "[^.]*"):
+            if name == ADDED:
+                self._add_files(f"{pending}/{name}", folder)
+            elif "=" in name and not self.has_content(f"{pending}/{name}"):
+                self.discard(f"{folder}/{name}")
+            elif name.startswith(_RUN):
+                # A folder that a second run adds to is no run's own.
+                if self.names(folder, f"{_RUN}*"):
+                    self.touch(f"{folder}/{name}")
+            elif name != "_SUCCESS":
+                self.swap_in(f"{pending}/{name}", f"{folder}/{name}")
+
+    def _add_files(self, source: str, folder: str) -> None:
+        for name in self.names(source, "[^._]*"):
+            join = self._add_files if "=" in name else self._move
+            join(f"{source}/{name}", f"{folder}/{name}")
+
     def _clear(self, path: str, known_as: str) -> None:
-        if self._is_own(path):
-            self._files.delete(self._path(path), True)
+        if self._is_own(path, known_as):
+            self._system_for(path).delete(self._path(path), True)
             return
-        name = known_as.removeprefix(f"{self.root}/")
-        retired = f"{self.root}/_retired/{name}/{datetime.now(UTC):%Y%m%dT%H%M%S.%f}"
+        retired = f"{self.retirement(known_as)}/{timestamp()}"
         self._move(path, retired)
-        log.info("the earlier %s is kept at %s", name, retired)
+        log.info("the earlier %s is kept at %s", known_as, retired)
+
+    def _is_own(self, path: str, known_as: str | None = None) -> bool:
+        if self.is_file(path):
+            return self._identity(path, known_as) in _own_files
+        marked = self.exists(f"{path}/{RUN_MARKER}") and len(self.names(path, f"{_RUN}*")) == 1
+        return marked and all(self._is_own(f"{path}/{name}") for name in self.partitions(path))
+
+    def _identity(self, file: str, known_as: str | None = None) -> tuple:
+        return RUN_MARKER, known_as or file, self.modified(file), self.total_size(file)
 
-    def _is_own(self, folder: str) -> bool:
-        marked = self.exists(f"{folder}/{RUN_MARKER}")
-        return marked and all(self._is_own(f"{folder}/{name}") for name in self.partitions(folder))
+    def _system_for(self, *paths: str):
+        """Hadoop can't name the checksum of a local file with a colon, so such a file has none."""
+        unchecked = self.root.startswith("file:") and any(":" in posixpath.basename(p) for p in paths)
+        return self._files.getRawFileSystem() if unchecked else self._files
 
     def _matching(self, folder: str, pattern: str) -> Sequence:
         return self._files.globStatus(self._path(f"{without_wildcards(folder)}/{pattern}")) or []
@@ -170,7 +244,8 @@ class Storage:
             if not path.startswith(f"{self.root}/") or ".." in path.split("/"):
                 raise ValueError(f"{path} lies outside {self.root}")
         self._files.mkdirs(self._path(posixpath.dirname(target)))
-        if self.exists(target) or not self._files.rename(self._path(source), self._path(target)):
+        files = self._system_for(source, target)
+        if self.exists(target) or not files.rename(self._path(source), self._path(target)):
             raise OSError(f"cannot move {source} to {target}")
 
     @staticmethod

@@ -4,6 +4,7 @@ from pyspark.sql import SparkSession
 from terrace import Database, Extracts, Lake, build_session
 from terrace.scratch import CHECKPOINT_SETTING
 from terrace.session import literal_rows
+from terrace.sources import storage
 from tests import corner_shop
 from tests.awkward import write_awkward_tables, write_tables
 from tests.support import data_dir
@@ -66,6 +67,12 @@ def lake(spark) -> Lake:
     return Lake.scratch(spark)
 
 
+@pytest.fixture
+def later_run(monkeypatch):
+    """Call this to go on as another run would, which made none of the existing files."""
+    return lambda: monkeypatch.setattr(storage, "RUN_MARKER", "_run-later")
+
+
 @pytest.fixture
 def database(spark) -> Database:
     return Database.embedded(spark)

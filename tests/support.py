@@ -38,7 +38,7 @@ def data_files(folder: str) -> set[Path]:
 
 def after_restart(lake: Lake) -> Lake:
     """The same lake as a new session finds it: the files are there, the catalog knows nothing."""
-    return Lake(lake.spark, lake.root, prefix=f"again{uuid.uuid4().hex[:8]}_")
+    return Lake(lake.spark, lake.root, f"again{uuid.uuid4().hex[:8]}_", lake.versioned)
 
 
 @contextmanager
@@ -55,11 +55,23 @@ def dying_after_writing(*table: str) -> Iterator[None]:
         return write_and_die
 
     with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match="power cut"):
-        patch.setattr(Lake, "store", then_die(Lake.store))
-        patch.setattr(Lake, "replace_partitions", then_die(Lake.replace_partitions))
+        for write in (Lake.store, Lake.append, Lake.replace_partitions):
+            patch.setattr(Lake, write.__name__, then_die(write))
         yield
 
 
+@contextmanager
+def out_of_reach(files: set[Path]) -> Iterator[None]:
+    """Spoil these files, so that the enclosed job fails if it reads, replaces or removes one."""
+    contents = {file: file.read_bytes() for file in files}
+    for file, content in contents.items():
+        file.write_bytes(bytes(len(content)))
+    yield
+    for file, content in contents.items():
+        assert file.read_bytes() == bytes(len(content))
+        file.write_bytes(content)
+
+
 def run_side_by_side(request, run: Callable[..., DataFrame]) -> dict[object, Future[pa.Table]]:
     """For a fixture: `run` the `query` of every selected test that uses it, several at a time.
 

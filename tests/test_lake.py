@@ -5,21 +5,16 @@ import pytest
 from pyspark.errors import AnalysisException, PySparkException
 
 from terrace import Lake
+from terrace.functions.types import SchemaMismatch
 from terrace.plans.upkeep import compact_table, restore_catalog
 from terrace.scratch import materialize, short_lived_scratch
-from terrace.sources import storage
 from terrace.sources.listing import list_layer, table_footprints
+from terrace.sources.storage import Storage
 from tests.support import after_restart, bag, data_files, local
 
 JANUARY, FEBRUARY, MARCH = (date(2024, month, 1) for month in (1, 2, 3))
 
 
-@pytest.fixture
-def later_run(monkeypatch):
-    """Call this to go on as another run would, which made none of the existing folders."""
-    return lambda: monkeypatch.setattr(storage, "RUN_MARKER", "_run-later")
-
-
 def test_stored_types_equal_registered_types(lake, frame):
     published = lake.publish(frame("id bigint, n string", (1, "2")), "any_layer", "t", "n INTEGER")
     (file,) = data_files(lake.folder("any_layer", "t"))
@@ -163,6 +158,16 @@ def test_listing_matches_plain_prefixes_and_has_no_limit(lake):
     assert list_layer(lake, "gold").isEmpty()
 
 
+def test_the_listing_shows_every_object_but_no_checksum(lake):
+    names = {".keep", "_x.csv", "a/b/c/d/_tmp/10:30 100%.csv", "a/.lone.crc"}
+    lake.storage.touch(f"{lake.folder('landing')}/.keep")
+    for file in (local(lake.folder("landing")) / name for name in names):
+        file.parent.mkdir(parents=True, exist_ok=True)
+        file.touch()
+    listed = list_layer(lake, "landing").select("object_key", "size_bytes")
+    assert bag(listed) == {(f"landing/{name}", 0): 1 for name in names}
+
+
 def test_intermediate_results_go_to_the_shared_checkpoint_folder(spark):
     shared = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     assert all(str(local(shared)) in uri for uri in materialize(spark.range(3)).inputFiles())
@@ -182,3 +187,72 @@ def test_compacting_keeps_rows_and_partitions(spark, lake):
     compacted = compact_table(after_restart(lake), "bronze", "t")
     assert (compacted.dtypes, bag(compacted)) == (rows.dtypes, bag(rows))
     assert sorted(file.parent.name for file in data_files(lake.root)) == ["half=0", "half=1"]
+
+
+def test_compacting_aims_at_the_target_size_and_then_rests(spark, lake):
+    rows = spark.range(60_000, numPartitions=12).selectExpr("id", "xxhash64(id) AS `a.b`")
+    lake.store(rows, "bronze", "t", deliveries=["monday"])
+    target = sum(file.stat().st_size for file in data_files(lake.root)) * 2 // 5
+    assert bag(compact_table(lake, "bronze", "t", target)) == bag(rows)
+    files = data_files(lake.root)
+    compact_table(lake, "bronze", "t", target)
+    assert len(files) == 3 and data_files(lake.root) == files
+    assert lake.holds("bronze", "t", "monday")
+
+
+def test_a_versioned_table_answers_at_every_step_of_a_republish(spark, lake, monkeypatch):
+    lake = Lake(spark, lake.root, lake.prefix, versioned=True)
+    lake.store(spark.range(3), "gold", "t")
+    seen = []
+
+    def watched(step):
+        def step_then_read(*arguments):
+            step(*arguments)
+            seen.append(lake.table("gold", "t").count())
+
+        return step_then_read
+
+    with monkeypatch.context() as patch:
+        for step in (Storage.touch, Storage.discard):
+            patch.setattr(Storage, step.__name__, watched(step))
+        patch.delattr(Storage, "_move")
+        lake.store(lake.table("gold", "t").union(spark.range(2)), "gold", "t")
+    assert seen == [3, 3, 5]
+    assert {file.parent.name for file in data_files(lake.root)} == {"version-000000002"}
+
+    with pytest.raises(PySparkException, match="boom"):
+        lake.store(spark.range(1).where("assert_true(id > 0, 'boom') IS NULL"), "gold", "t")
+    assert lake.read_files("gold", "t").count() == 5
+    after_restart(lake).append(spark.range(1), "gold", "t")
+    after_restart(lake).store(lake.require("gold", "t").selectExpr("id AS n"), "gold", "t")
+    assert lake.require("gold", "t").where("n = 0").count() == 3
+
+
+@pytest.mark.parametrize("partition_by", [None, "month"])
+def test_appending_widens_a_table_and_keeps_its_files(lake, frame, partition_by):
+    lake.store(frame("n int, old string, month date", (1, "x", JANUARY)), "bronze", "t", partition_by)
+    files = data_files(lake.root)
+    with pytest.raises(SchemaMismatch, match="column n holds integer, not varchar"):
+        lake.append(frame("n string, new int", ("2", 2)), "bronze", "t")
+    later = frame("`a.b` float, month date, N smallint", (0.5, JANUARY, 2), (None, MARCH, 3))
+    for _ in range(2):
+        appended = lake.append(later, "bronze", "t", delivery="tuesday")
+    wanted = {(1, "x", JANUARY, None): 1, (2, None, JANUARY, 0.5): 1, (3, None, MARCH, None): 1}
+    for rows in (appended, lake.read_files("bronze", "t"), after_restart(lake).require("bronze", "t")):
+        assert bag(rows.select("n", "old", "month", "`a.b`")) == wanted
+    assert files < data_files(lake.folder("bronze", "t"))
+
+
+def test_a_merge_that_stops_between_partitions_is_completed(lake, frame, monkeypatch):
+    schema, swap_in = "n int, month date", Storage.swap_in
+    lake.store(frame(schema, (1, JANUARY), (2, FEBRUARY)), "silver", "t", partition_by="month")
+
+    def swap_and_die(*arguments):
+        swap_in(*arguments)
+        raise SystemExit
+
+    with monkeypatch.context() as patch, pytest.raises(SystemExit):
+        patch.setattr(Storage, "swap_in", swap_and_die)
+        rows = frame(schema, (3, JANUARY), (4, MARCH))
+        lake.replace_partitions(rows, "silver", "t", "month", [JANUARY, FEBRUARY, MARCH])
+    assert bag(lake.require("silver", "t")) == {(3, JANUARY): 1, (4, MARCH): 1}
