@@ -60,20 +60,21 @@ class Shop:
     def from_bronze(cls, lake: Lake) -> Self:
         return cls(*(lake.require("bronze", table) for table in BRONZE_COLUMNS))
 
-    def sales(self) -> DataFrame:
+    def sales(self, completed: DataFrame | None = None) -> DataFrame:
         """The lines of completed orders, with their order, customer and product.
 
         Lines meet products, and orders meet customers, while the rows are still narrow. Every
         join then reads two fresh shuffles, which lets adaptive execution split a best seller or a
         reseller over several tasks, and the lines of an order come out together, which shrinks
         the shuffles that follow. All four tables grow, so none is forced to be broadcast.
+        `completed` stands in for `completed_orders` where those are at hand already.
         """
         products = self.products.select(
             "product_id",
             F.col("name").alias("product_name"),
             F.col("category").alias("product_category"),
         )
-        orders = self._completed_orders()
+        orders = self.completed_orders() if completed is None else completed
         lines = self.order_items.join(products, "product_id")
         return lines.join(orders, "order_id").select(
             *orders.columns,
@@ -88,7 +89,7 @@ class Shop:
 
         For reports that add up per product first and only then look the products up.
         """
-        return self.order_items.join(self._completed_orders(), "order_id")
+        return self.order_items.join(self.completed_orders(), "order_id")
 
     def order_totals(self) -> DataFrame:
         """The orders that have sales, each with its customer and its exact `amount`.
@@ -97,13 +98,14 @@ class Shop:
         """
         lines = self.order_items.join(self.products, "product_id", "left_semi")
         amounts = lines.groupBy("order_id").agg(revenue().alias("amount"))
-        return self._completed_orders().join(amounts, "order_id")
+        return self.completed_orders().join(amounts, "order_id")
 
     def latest_order_date(self) -> date:
         """The day that reports treat as today. As a plain value, filters on it reach the scans."""
         return self.orders.agg(F.max("order_date")).first()[0] or date.today()
 
-    def _completed_orders(self) -> DataFrame:
+    def completed_orders(self) -> DataFrame:
+        """The completed orders of known customers, with their customer's name and place."""
         customers = self.customers.select(
             "customer_id",
             *(F.col(name).alias(f"customer_{name}") for name in ("name", "city", "state")),

@@ -1,8 +1,8 @@
 """Structured Streaming jobs that keep tables current as files, orders and counts arrive.
 
 No job drops a row for being late, so none can use a watermark to forget. What must be remembered
-without end is therefore kept in Parquet logs, of which a batch reads only the keys it touches;
-Spark's state store holds only state that stays bounded.
+without end is kept in Parquet tables that are partitioned by ranges of a key. A batch reads and
+rewrites only the ranges that its rows fall in, so its cost doesn't grow with the history.
 
 Each job takes streaming DataFrames from any source and returns the started query. By default it
 works off what is there and stops; pass a `trigger` to keep it running. Started again, it resumes

@@ -1,35 +1,53 @@
 """Capturing stock files continuously as they land."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from terrace.plans.stock import COUNTS, typed_stock
-from terrace.sources.csv_files import READ_OPTIONS
-from terrace.sources.lake import STREAM_LOG, Lake
-from terrace.streaming.batches import UNTIL_CAUGHT_UP, Trigger, checkpointed
+from terrace.plans.capture import sort_stock_files
+from terrace.plans.stock import COUNTS, STOCK_COLUMNS
+from terrace.session import run_concurrently
+from terrace.sources.decoding import decode_as
+from terrace.sources.lake import Lake
+from terrace.streaming.batches import UNTIL_CAUGHT_UP, Trigger, checkpointed, for_each_batch
 
-STOCK_FILE_SCHEMA = "produto string, estoque_atual string"
+REJECTED = ("quarantine", "estoque")
 FILES_PER_BATCH = 10_000
 
+_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
+
 
 def stock_file_stream(
     spark: SparkSession, folder: str, files_per_batch: int = FILES_PER_BATCH
 ) -> DataFrame:
-    """The cells of the CSV files that appear in a folder. A file with another header fails it."""
-    return (
-        spark.readStream.schema(STOCK_FILE_SCHEMA)
-        .options(**READ_OPTIONS, enforceSchema=False, maxFilesPerTrigger=files_per_batch)
-        .csv(folder, recursiveFileLookup=True)
-    )
+    """The files that appear in a folder. Names starting with `_` or `.` count as still on the way."""
+    reader = spark.readStream.schema(_FILE_SCHEMA).option("maxFilesPerTrigger", files_per_batch)
+    files = reader.load(folder, "binaryFile", recursiveFileLookup=True)
+    return files.select(F.col("path").alias("file_name"), "path", F.col("length").alias("size_bytes"))
 
 
 def append_stock_files(
-    lake: Lake, cells: DataFrame, trigger: Trigger = UNTIL_CAUGHT_UP
+    lake: Lake, files: DataFrame, trigger: Trigger = UNTIL_CAUGHT_UP
 ) -> StreamingQuery:
-    """Append each file to `bronze.estoque` exactly once: readers see only committed batches."""
-    folder = lake.folder(*COUNTS)
-    if lake.storage.has_content(folder) and not lake.storage.exists(f"{folder}/{STREAM_LOG}"):
-        raise ValueError("bronze.estoque was published by a batch job; a stream would hide it")
-    lake.create_layer(COUNTS[0])
-    writer = checkpointed(lake, typed_stock(cells), "stock_files", trigger)
-    return writer.toTable(lake.table_name(*COUNTS), format="parquet", path=folder)
+    """Append each CSV file to `bronze.estoque` exactly once, under the declared `STOCK_COLUMNS`.
+
+    Each file is read by its own header. One that is damaged or lacks a column adds no row and holds
+    nothing up: it is listed in `quarantine.estoque` with the reason.
+    """
+    if lake.find(*COUNTS) is not None and not lake.holds(*COUNTS, _delivery(0)):
+        raise ValueError("bronze.estoque was published by a batch job; a stream would add to it")
+
+    def apply(batch: DataFrame, batch_id: int) -> None:
+        records, verdicts = sort_stock_files(decode_as(batch, "csv", STOCK_COLUMNS))
+        rejected = verdicts.where("NOT accepted").select("file_name", "reason")
+        run_concurrently(
+            lake.spark,
+            lambda: lake.append(records.select(*STOCK_COLUMNS), *COUNTS, _delivery(batch_id)),
+            lambda: lake.append(rejected, *REJECTED, _delivery(batch_id)),
+        )
+
+    return for_each_batch(checkpointed(lake, files, "stock_files", trigger), apply)
+
+
+def _delivery(batch_id: int) -> str:
+    return f"stream_batch_{batch_id}"

@@ -1,19 +1,23 @@
 """Streams of orders and order lines."""
 
+import hashlib
+import uuid
 from dataclasses import replace
-from datetime import date, timedelta
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from terrace.functions.dates import day_of
-from terrace.functions.money import line_total
-from terrace.operators.extremes import last_per_key
-from terrace.plans.medallion import sales_by_day
-from terrace.plans.messages import SENDING_ORDER, latest_per_order, valid_order_messages
+from terrace.functions.dates import hour_number
+from terrace.functions.money import line_total, revenue
+from terrace.operators.key_ranges import RangedTable
+from terrace.operators.skew import splittable
+from terrace.plans.messages import latest_per_order, valid_order_messages
+from terrace.scratch import materialize
 from terrace.shop import Shop
 from terrace.sources.lake import Lake
+from terrace.sources.storage import Storage
 from terrace.streaming.batches import (
     BATCH,
     STATE,
@@ -26,7 +30,7 @@ from terrace.streaming.batches import (
 )
 
 LINE_MATCHES = ("silver", "order_line_matches")
-SENT_DAY = "sent_day"
+SENT_HOUR = "sent_hour"
 
 
 def keep_sales_current(
@@ -34,17 +38,33 @@ def keep_sales_current(
 ) -> StreamingQuery:
     """Append the sales among streamed lines to `silver.sales` and update `gold.sales_by_day`.
 
-    `shop` supplies the customers, products and orders. An order counts once, however its lines
-    are spread over batches. Both tables hold the stream's lines and no others.
+    `shop` supplies the customers, products and orders. Its completed orders are stored by ranges of
+    their id, again only when their files have changed. An order counts once, however its lines are
+    spread over batches. Both tables hold the stream's lines and no others.
     """
     stored = lake.find("silver", "sales")
     if stored is not None and BATCH not in stored.columns:
         raise ValueError("silver.sales was published by a batch job; a stream would replace it")
+    completed = RangedTable(lake, STATE, "completed_orders", F.col("order_id"))
+    completed.load(shop.completed_orders(), _version(lake, shop.orders, shop.customers))
+    counted = RangedTable(lake, STATE, "counted_orders", F.col("order_id"))
     sales = BatchLog(lake, "silver", "sales")
-    daily = RunningSummary(lake, "sales_by_day", sales_by_day, ["order_id"], ["order_date"])
+    daily = RunningSummary(lake, "sales_by_day", ["order_date"])
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        daily.update(sales.write(replace(shop, order_items=batch).sales(), batch_id), batch_id)
+        orders = completed.read(completed.ranges_of(batch), like=shop.completed_orders())
+        sold = sales.write(replace(shop, order_items=batch).sales(orders), batch_id)
+        sold = sold.where(F.col(BATCH) == batch_id)
+        ranges = counted.ranges_of(sold)
+        known = counted.read(ranges, like=sold.select("order_id"))
+        amounts = sold.groupBy("order_id", "order_date").agg(revenue().alias("amount"))
+        change = (
+            amounts.join(known.withColumn("is_known", F.lit(True)), "order_id", "left")
+            .groupBy("order_date")
+            .agg(F.count_if(F.isnull("is_known")), F.sum("amount"))
+        )
+        daily.update(batch_id, change.toDF("order_date", "num_pedidos", "receita"))
+        counted.replace(ranges, known.union(sold.select("order_id")).distinct())
 
     return for_each_batch(checkpointed(lake, lines, "sales", trigger), apply)
 
@@ -53,14 +73,16 @@ def keep_status_counts_current(
     lake: Lake, messages: DataFrame, customers: DataFrame, trigger: Trigger = UNTIL_CAUGHT_UP
 ) -> StreamingQuery:
     """Keep `gold.order_status_counts`: orders per day and status by their latest valid message."""
-    states = BatchLog(lake, STATE, "order_states")
-    counts = RunningSummary(
-        lake, "order_status_counts", status_counts, ["order_id"], ["order_date", "status"]
-    )
+    states = RangedTable(lake, STATE, "order_states", F.col("order_id"))
+    counts = RunningSummary(lake, "order_status_counts", ["order_date", "status"], "order_count")
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        latest = latest_per_order(valid_order_messages(batch, customers))
-        counts.update(states.write(latest, batch_id), batch_id)
+        valid = valid_order_messages(batch, customers)
+        ranges = states.ranges_of(batch.dropna())
+        before = states.read(ranges, like=valid)
+        after = materialize(latest_per_order(before.union(valid)))
+        counts.update(batch_id, status_counts(after), status_counts(before))
+        states.replace(ranges, after)
 
     return for_each_batch(checkpointed(lake, messages, "order_statuses", trigger), apply)
 
@@ -71,30 +93,33 @@ def keep_line_matches_current(
     """Keep `silver.order_line_matches`: each line with the order messages sent within an hour.
 
     A stream-to-stream outer join would hold unmatched lines back until a watermark passed, and
-    then lose later matches. Here a line is reported at once and its day is matched again whenever
-    a message that could concern it arrives.
+    then lose later matches. Here a line is reported at once, and matched again whenever a message
+    of its order arrives from its own or a neighbouring hour.
     """
-    traffic = BatchLog(lake, STATE, "order_traffic")
-
-    def apply(batch: DataFrame, batch_id: int) -> None:
-        log = traffic.write(batch.sortWithinPartitions("sent_at"), batch_id)
-        arrived = log.where(F.col(BATCH) == batch_id)
-        days = [day for (day,) in arrived.select(F.explode(_days_concerned())).distinct().collect()]
-        matches = match_lines(
-            log.where(F.col("is_line") & F.col(SENT_DAY).isin(days)),
-            log.where(~F.col("is_line") & F.col(SENT_DAY).isin(_with_neighbours(days))),
+    hour, slot = F.col(SENT_HOUR), ["order_id", SENT_HOUR]
+    traffic = RangedTable(lake, STATE, "order_traffic", hour)
+    matches = RangedTable(lake, *LINE_MATCHES, hour)
+
+    def apply(batch: DataFrame, _batch_id: int) -> None:
+        ranges = traffic.ranges_of(batch)
+        traffic.replace(ranges, traffic.read(ranges, like=batch).union(batch).distinct())
+        nearby = traffic.read(traffic.ranges_of(batch, hour - 2, hour + 2), like=batch)
+        touched = batch.select("order_id", F.explode(F.sequence(hour - 1, hour + 1)).alias(SENT_HOUR))
+        touched = splittable(touched.distinct(), "order_id")
+        fresh = match_lines(
+            nearby.where("is_line").join(touched, slot, "left_semi"), nearby.where("NOT is_line")
         )
-        lake.replace_partitions(matches.hint("rebalance", SENT_DAY), *LINE_MATCHES, SENT_DAY, days)
+        ranges = matches.ranges_of(batch, hour - 1, hour + 1)
+        kept = matches.read(ranges, like=fresh).join(touched, slot, "left_anti")
+        matches.replace(ranges, fresh.unionByName(kept))
 
     messages = _as_one_stream(orders, lines)
     return for_each_batch(checkpointed(lake, messages, "line_matches", trigger), apply)
 
 
-def status_counts(messages: DataFrame, *also_by: str) -> DataFrame:
-    """Orders per day and status, each as its latest message has it."""
-    messages = messages.drop("customer_id", BATCH)
-    states = last_per_key(messages, ["order_id", *also_by], SENDING_ORDER)
-    return states.groupBy("order_date", "status", *also_by).agg(F.count("*").alias("order_count"))
+def status_counts(states: DataFrame) -> DataFrame:
+    """Orders per day and status, given one row per order."""
+    return states.groupBy("order_date", "status").agg(F.count("*").alias("order_count"))
 
 
 def match_lines(lines: DataFrame, orders: DataFrame) -> DataFrame:
@@ -103,11 +128,10 @@ def match_lines(lines: DataFrame, orders: DataFrame) -> DataFrame:
     The hour is part of the join key, so a line of a much revised order meets only the messages of
     three hours and not all of them.
     """
-    hour = F.unix_date(SENT_DAY) * 24 + F.hour("sent_at")
+    hour = F.col(SENT_HOUR)
     lines = lines.select(
-        F.col("message_id").alias("line_message_id"), "order_id", "item_total", "sent_at", SENT_DAY
-    ).distinct()
-    orders = orders.select("message_id", "order_id", "status", "sent_at", SENT_DAY).distinct()
+        F.col("message_id").alias("line_message_id"), "order_id", "item_total", "sent_at", hour
+    )
     orders = orders.select(
         F.col("message_id").alias("order_message_id"),
         F.col("order_id").alias("announced_id"),
@@ -121,12 +145,12 @@ def match_lines(lines: DataFrame, orders: DataFrame) -> DataFrame:
         & F.col("announced_at").between(_hours_later(-1), _hours_later(1))
     )
     return lines.join(orders, matching, "left").select(
-        "line_message_id", "order_id", "item_total", "order_message_id", "status", SENT_DAY
+        "line_message_id", "order_id", "item_total", "order_message_id", "status", hour
     )
 
 
 def _as_one_stream(orders: DataFrame, lines: DataFrame) -> DataFrame:
-    shared = ["message_id", "sent_at", "order_id", day_of("sent_at").alias(SENT_DAY)]
+    shared = ["message_id", "sent_at", "order_id", hour_number("sent_at").alias(SENT_HOUR)]
     total = line_total("quantity", "unit_price").alias("item_total")
     orders = orders.dropna().select(*shared, F.lit(False).alias("is_line"), "status")
     lines = lines.dropna().select(*shared, F.lit(True).alias("is_line"), total)
@@ -137,11 +161,11 @@ def _hours_later(hours: int) -> Column:
     return F.timestamp_add("HOUR", F.lit(hours), "sent_at")
 
 
-def _days_concerned() -> Column:
-    """A line concerns its own day; an order message those of all lines it could match."""
-    reached = F.array(day_of(_hours_later(-1)), day_of(_hours_later(1)))
-    return F.when(F.col("is_line"), F.array(SENT_DAY)).otherwise(reached)
-
-
-def _with_neighbours(days: list[date]) -> list[date]:
-    return sorted({day + timedelta(days=shift) for day in days for shift in (-1, 0, 1)})
+def _version(lake: Lake, *tables: DataFrame) -> str:
+    """A name that changes whenever a file of these tables does, and always if one has no files."""
+    files = [sorted(map(unquote, table.inputFiles())) for table in tables]
+    if not all(files):
+        return uuid.uuid4().hex
+    stores = ((Storage(lake.spark.sparkContext, paths[0]), paths) for paths in files)
+    dated = [(path, storage.modified(path)) for storage, paths in stores for path in paths]
+    return hashlib.sha256(repr(dated).encode()).hexdigest()

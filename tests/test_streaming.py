@@ -8,13 +8,14 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql.pandas.types import from_arrow_schema
 
+from terrace.operators.key_ranges import KEY_RANGE, RANGE_SETTING
 from terrace.plans.stock import COUNTS, DATABASE_TABLE
 from terrace.plans.upkeep import compact_table
 from terrace.shop import Shop
 from terrace.streaming import landing, orders, stock
-from terrace.streaming.batches import BatchLog
+from terrace.streaming.batches import STATE, BatchLog
 from tests.awkward import SCHEMAS, write_tables
-from tests.support import after_restart, bag, dying_after_writing
+from tests.support import after_restart, bag, data_files, dying_after_writing, local, out_of_reach
 
 MONDAY, TUESDAY = date(2024, 7, 1), date(2024, 7, 2)
 PRICE = Decimal("0.10")
@@ -67,7 +68,8 @@ def run(lake):
             with dying_after_writing(*table):
                 start(after_restart(lake)).awaitTermination()
         start(after_restart(lake)).awaitTermination()
-        return sorted(bag(after_restart(lake).require(*table)).elements(), key=repr)
+        rows = after_restart(lake).require(*table).drop(KEY_RANGE, orders.SENT_HOUR)
+        return sorted(bag(rows).elements(), key=repr)
 
     return run_job
 
@@ -83,6 +85,23 @@ def test_each_stock_file_is_appended_once(spark, tmp_path, run):
     assert run(start, COUNTS) == [(' a,"\n\\', 7)] * 2 + [(None, None)] * 2
 
 
+def test_damaged_stock_files_are_set_aside_and_hold_nothing_up(spark, lake, tmp_path, run):
+    def start(lake):
+        return landing.append_stock_files(lake, landing.stock_file_stream(spark, str(tmp_path)))
+
+    # Damaged on purpose.
+    (tmp_path / "unclosed.csv").write_text('produto,estoque_atual\na,1\n"b,2\nc,3\n')
+    (tmp_path / "other.csv").write_text("sku,price\n1,2\n")
+    (tmp_path / "swapped 10:30 100%.csv").write_text("estoque_atual,produto\n4,d\n")
+    assert run(start, COUNTS, stopping=True) == [("d", 4)]
+    (tmp_path / "later.csv").write_text("produto,estoque_atual\ne,5\n")
+    assert run(start, COUNTS, stopping=True) == [("d", 4), ("e", 5)]
+    assert sorted(row.reason for row in lake.require(*landing.REJECTED).collect()) == [
+        "no column produto",
+        "unreadable as csv: a quote is not closed",
+    ]
+
+
 def test_streams_leave_the_tables_of_batch_jobs_alone(spark, lake, shop, feed, tmp_path):
     lake.store(spark.range(1), *COUNTS)
     lake.store(shop.sales(), "silver", "sales")
@@ -138,9 +157,9 @@ def test_a_late_order_message_finds_its_lines_across_midnight(feed, run):
     assert run(start, orders.LINE_MATCHES) == []
     line = (1, at(23.5), 7, 1, 3, PRICE)
     lines.deliver(line, (2, at(23.5), 7, None, 3, PRICE))
-    assert run(start, orders.LINE_MATCHES) == [(1, 7, 0.3, None, None, MONDAY)]
+    assert run(start, orders.LINE_MATCHES) == [(1, 7, 0.3, None, None)]
     sent.deliver(*[(2, at(24.5), 7, 1, MONDAY, "just in time")] * 2)
-    matched = [(1, 7, 0.3, 2, "just in time", MONDAY)]
+    matched = [(1, 7, 0.3, 2, "just in time")]
     assert run(start, orders.LINE_MATCHES, stopping=True) == matched
     lines.deliver(line)
     assert run(start, orders.LINE_MATCHES) == matched
@@ -186,3 +205,107 @@ def test_late_counts_split_join_and_remove_spells(feed, run):
     assert spells_after({1: 0, 3: -1, 4: 9, 5: 0}, 10) == [(at(1), 2, at(4)), (at(5), 1, None)]
     assert spells_after({2: 9, 4: 0}, 11, True) == [(at(1), 1, at(2)), (at(3), 3, None)]
     assert spells_after({1: 9, 6: 9}, 12) == [(at(3), 3, at(6))]
+
+
+HISTORY = range(1, 3_001)
+
+
+@pytest.fixture
+def old_ranges(lake, setting):
+    """The files of all ranges of these tables but the first and the last, in a long history."""
+    setting(RANGE_SETTING, "4000")
+
+    def files(*tables: tuple[str, str]) -> set:
+        chosen = set()
+        for table in tables:
+            folders = local(lake.folder(*table)).glob(f"{KEY_RANGE}=*")
+            _, *middle, _ = sorted(folders, key=lambda folder: int(folder.name.partition("=")[2]))
+            assert middle
+            chosen.update(*(data_files(str(folder)) for folder in middle))
+        return chosen
+
+    return files
+
+
+def test_a_late_line_touches_no_other_old_orders(spark, tmp_path, feed, run, old_ranges):
+    tables = {
+        "shop_customers": [(1, "", "", "", "", at(0))],
+        "shop_products": [(1, "pão", "A", PRICE)],
+        "shop_orders": [(key, 1, MONDAY, "concluido") for key in HISTORY],
+    }
+    write_tables(tmp_path, tables)
+    shop, lines = Shop.from_extracts(spark, str(tmp_path)), feed("shop_order_items")
+
+    def start(lake):
+        return orders.keep_sales_current(lake, shop, lines.stream)
+
+    lines.deliver(*((key, key, 1, 1, PRICE) for key in HISTORY[:-1]))
+    run(start, ("gold", "sales_by_day"))
+    lines.deliver((0, HISTORY[0], 1, 1, PRICE), (0, HISTORY[-1], 1, 1, PRICE))
+    old = old_ranges((STATE, "completed_orders"), (STATE, "counted_orders"))
+    with out_of_reach(old):
+        assert run(start, ("gold", "sales_by_day")) == [(MONDAY, 3_000, 300.1)]
+
+
+def test_a_late_message_touches_no_other_old_orders(shop, feed, run, old_ranges):
+    sent, counts = feed("new_orders"), ("gold", "order_status_counts")
+
+    def start(lake):
+        return orders.keep_status_counts_current(lake, sent.stream, shop.customers)
+
+    sent.deliver(*((0, at(0), key, 1, MONDAY, "pendente") for key in HISTORY))
+    run(start, counts)
+    sent.deliver(*((0, at(1), key, 1, MONDAY, "concluido") for key in (HISTORY[0], 9_999)))
+    with out_of_reach(old_ranges((STATE, "order_states"))):
+        assert run(start, counts) == [(MONDAY, "concluido", 2), (MONDAY, "pendente", 2_999)]
+
+
+def test_a_late_message_touches_no_other_old_hours(lake, feed, run, old_ranges):
+    sent, lines = feed("new_orders"), feed("new_order_items")
+
+    def start(lake):
+        return orders.keep_line_matches_current(lake, sent.stream, lines.stream)
+
+    lines.deliver(*((hour, at(hour), 7, 1, 1, PRICE) for hour in HISTORY))
+    run(start, orders.LINE_MATCHES)
+    sent.deliver(*((hour, at(hour), 7, 1, MONDAY, "new") for hour in (2, 3_001)))
+    with out_of_reach(old_ranges((STATE, "order_traffic"), orders.LINE_MATCHES)):
+        start(lake).awaitTermination()
+    matches = run(start, orders.LINE_MATCHES)
+    assert len(matches) == len(HISTORY)
+    assert {line for line, *_, status in matches if status} == {1, 2, 3, 3_000}
+
+
+def test_a_recount_rewrites_only_its_own_range_of_shelves(lake, shop, database, feed, run, old_ranges):
+    counts, value = feed("stock_feed"), ("gold", DATABASE_TABLE)
+
+    def start(lake):
+        return stock.keep_stock_value_current(lake, counts.stream, shop.products, database)
+
+    counts.deliver(*(("sal", 1, f"D{depot}", at(0), at(0)) for depot in HISTORY))
+    run(start, value)
+    first = lake.require(STATE, "shelves").orderBy(KEY_RANGE).first()
+    counts.deliver(("sal", 11, first.depot, at(1), at(9)))
+    with out_of_reach(old_ranges((STATE, "shelves"))):
+        assert run(start, value) == [("A", 3_010, 301.0)]
+
+
+def test_a_late_count_in_a_long_spell_reads_nothing_before_it(lake, feed, run, old_ranges):
+    counts = feed("stock_feed")
+
+    def start(lake):
+        return stock.keep_stockout_spells_current(lake, counts.stream)
+
+    counts.deliver(*(("sal", hour % 2 * (hour < 2_000), "D", at(hour), at(hour)) for hour in HISTORY))
+    before = run(start, stock.SPELLS)
+    counts.deliver(("sal", 5, "D", at(2_995.5), at(3_002)), ("sal", 0, "D", at(3_001), at(3_002)))
+    with out_of_reach(old_ranges((STATE, "shelf_counts"), stock.SPELLS)):
+        with dying_after_writing(*stock.SPELLS):
+            start(lake).awaitTermination()
+        start(lake).awaitTermination()
+    after = run(start, stock.SPELLS)
+    assert {spell[2:] for spell in {*before} - {*after}} == {(at(2_000), 1_001, None)}
+    assert {spell[2:] for spell in {*after} - {*before}} == {
+        (at(2_000), 996, at(2_995.5)),
+        (at(2_996), 6, None),
+    }
