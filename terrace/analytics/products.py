@@ -9,8 +9,8 @@ from terrace.operators.baskets import Baskets
 from terrace.operators.itemsets import frequent_itemsets
 from terrace.operators.ordering import with_running_totals
 from terrace.operators.pagerank import basket_pagerank
-from terrace.operators.skew import splittable
 from terrace.scratch import materialize
+from terrace.session import run_concurrently
 
 # A product is in a class if those before it hold less than this percentage of the revenue.
 CLASS_LIMITS = {"A": 80, "B": 95}
@@ -70,12 +70,12 @@ def abc_classes(sales: DataFrame, products: DataFrame) -> DataFrame:
 def bought_together(sales: DataFrame, at_least: int = 3) -> DataFrame:
     """Pairs of products that share at least that many orders, with confidence and lift."""
     members = _basket_members(sales)
-    orders = splittable(members.groupBy("item").count(), "item")
+    orders = materialize(members.groupBy("item").count().where(F.col("count") >= at_least))
     all_orders = members.agg(F.count_distinct("basket")).scalar()
     confidence = F.col("together") / F.col("orders_a")
     # Outer joins, because Spark underestimates the pairs and must never choose to broadcast them.
     return (
-        Baskets.of(members)
+        Baskets.of(members.join(orders, "item", "left_semi"))
         .pair_counts(at_least)
         .join(orders.toDF("a", "orders_a"), "a", "left")
         .join(orders.toDF("b", "orders_b"), "b", "left")
@@ -105,8 +105,15 @@ def frequent_sets(sales: DataFrame, at_least: int = 10, one_in: int = 10_000) ->
 
 def centrality(sales: DataFrame, steps: int = 10, damping: float = 0.85) -> DataFrame:
     """PageRank of each product in the network of joint purchases."""
-    ranks = basket_pagerank(Baskets.of(_basket_members(sales)), steps, damping)
-    return ranks.withColumnRenamed("item", "product_id")
+    members = _basket_members(sales)
+
+    def count_neighbours() -> DataFrame:
+        return materialize(Baskets.of(members).neighbour_counts())
+
+    neighbours, scores = run_concurrently(
+        sales.sparkSession, count_neighbours, lambda: basket_pagerank(members, steps, damping)
+    )
+    return neighbours.join(scores, "item").withColumnRenamed("item", "product_id")
 
 
 def _basket_members(sales: DataFrame) -> DataFrame:

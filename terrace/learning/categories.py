@@ -13,12 +13,11 @@ from terrace.operators.extremes import last_per_key
 from terrace.operators.skew import splittable
 from terrace.scratch import materialize
 
-# A word gets no vote for a category that has less than this share of its products.
 LEAST_SHARE = 0.05
 
 
-def learn_word_votes(products: DataFrame) -> DataFrame:
-    """`word`, `categoria` and `vote`."""
+def learn_word_votes(products: DataFrame, least_share: float = LEAST_SHARE) -> DataFrame:
+    """`word`, `categoria` and `vote`, where the category has `least_share` of the word's products."""
     counts = _with_words(products, "name").groupBy("word", F.col("category").alias("categoria"))
     counts = materialize(counts.count())
     totals = counts.groupBy("word").agg(F.sum("count").alias("total"))
@@ -26,16 +25,18 @@ def learn_word_votes(products: DataFrame) -> DataFrame:
     share = F.col("count") / (F.col("total") + 1)
     return (
         counts.join(totals, "word")
-        .where(share >= LEAST_SHARE)
+        .where(share >= least_share)
         .select("word", "categoria", (share * share).cast("decimal(8,7)").alias("vote"))
     )
 
 
-def assign_categories(names: DataFrame, products: DataFrame) -> DataFrame:
+def assign_categories(
+    names: DataFrame, products: DataFrame, least_share: float = LEAST_SHARE
+) -> DataFrame:
     """Add `categoria` to rows of distinct `produto`; without a known word it is the commonest."""
     tallies = (
         _with_words(names, "produto")
-        .join(splittable(learn_word_votes(products), "word"), "word")
+        .join(splittable(learn_word_votes(products, least_share), "word"), "word")
         .groupBy("produto", "categoria")
         .agg(F.sum("vote").alias("votes"))
     )

@@ -8,16 +8,21 @@ from pyspark.sql import functions as F
 from terrace.scratch import materialize
 
 HORIZON_DAYS = 28
-LEVEL_DAYS = 28
-RHYTHM_DAYS = 182
 # A day with more than this many times its weekday's usual orders was a campaign.
 CAMPAIGN_FACTOR = 1.6
 
 
-def forecast_orders(sales: DataFrame, last_day: date, horizon: int = HORIZON_DAYS) -> DataFrame:
+def forecast_orders(
+    sales: DataFrame,
+    last_day: date,
+    horizon: int = HORIZON_DAYS,
+    rhythm_days: int = 182,
+    level_days: int = 28,
+) -> DataFrame:
     """Forecast the `horizon` days ending on `last_day` from earlier sales, beside what happened.
 
-    The weekly rhythm is shared by all categories, which keeps it steady for the small ones.
+    The weekly rhythm is learned from the last `rhythm_days` and the level from the last
+    `level_days`. The rhythm is shared by all categories, which keeps it steady for the small ones.
     Campaign days and closed days say nothing about the weeks ahead and are left out of the level.
     """
     first_day = last_day - timedelta(days=horizon - 1)
@@ -29,10 +34,10 @@ def forecast_orders(sales: DataFrame, last_day: date, horizon: int = HORIZON_DAY
     history = daily.where(F.col("order_date") < first_day)
     age, weekday = F.datediff(F.lit(first_day), "order_date"), F.weekday("order_date")
 
-    shop_days = history.where(age <= RHYTHM_DAYS).groupBy("order_date", weekday.alias("weekday"))
+    shop_days = history.where(age <= rhythm_days).groupBy("order_date", weekday.alias("weekday"))
     shop_days = shop_days.agg(F.sum("actual_orders").alias("orders"))
     rhythm = shop_days.groupBy("weekday").agg(F.median("orders").alias("usual"))
-    recent = shop_days.where(age <= LEVEL_DAYS).join(rhythm, "weekday")
+    recent = shop_days.where(age <= level_days).join(rhythm, "weekday")
     recent = recent.withColumn("ratio", F.col("orders") / F.col("usual"))
     typical_ratio = recent.agg(F.median("ratio")).scalar()
     ordinary = materialize(recent.where(F.col("ratio") <= CAMPAIGN_FACTOR * typical_ratio))

@@ -14,12 +14,13 @@ from terrace.operators.skew import splittable
 from terrace.scratch import materialize
 from terrace.session import run_concurrently
 
-ANCHORS_PER_CUSTOMER = 3
+# Every customer looks at the top of the general ranking, so this much of it is broadcast.
+RANKING_HEAD = 4096
 # A circle's liking for a product is blended with everyone's as if from this many members.
 PRIOR_MEMBERS = 3
 
 
-def recommend(sales: DataFrame, count: int = 5) -> DataFrame:
+def recommend(sales: DataFrame, count: int = 5, anchors_per_customer: int = 3) -> DataFrame:
     """For each buyer, the `count` best products that have sold, but not to them."""
     bought = sales.groupBy("customer_id", "product_id")
     bought = materialize(bought.agg(F.count("*").alias("lines")))
@@ -33,10 +34,11 @@ def recommend(sales: DataFrame, count: int = 5) -> DataFrame:
     )
     reach = F.col("buyers") / (depths.count() + 1)
     popular = materialize(popular.select("product_id", "rank", reach.alias("reach")))
-    anchors = materialize(_anchors(bought, popular).join(depths, "customer_id"))
+    anchors = _anchors(bought, popular, anchors_per_customer)
+    anchors = materialize(anchors.join(depths, "customer_id"))
 
     # A product scores its general popularity, plus whatever the customer's circles like it more.
-    general = _down_to_depth(depths).join(popular, "rank").withColumn("lift", F.lit(0.0))
+    general = _most_popular(depths, popular).withColumn("lift", F.lit(0.0))
     liked = (
         _down_to_depth(anchors)
         .join(_circle_rankings(anchors, bought, popular), ["anchor", "rank"])
@@ -55,12 +57,20 @@ def recommend(sales: DataFrame, count: int = 5) -> DataFrame:
     )
 
 
-def _anchors(bought: DataFrame, popular: DataFrame) -> DataFrame:
+def _most_popular(depths: DataFrame, popular: DataFrame) -> DataFrame:
+    """Each customer with the ranking down to their depth. Only the few deep readers are shuffled."""
+    ranks, in_head = _down_to_depth(depths), F.col("rank") <= RANKING_HEAD
+    head = ranks.where(in_head).join(F.broadcast(popular.where(in_head)), "rank")
+    deep = _down_to_depth(depths.where(F.col("depth") > RANKING_HEAD))
+    return head.union(deep.where(~in_head).join(popular, "rank"))
+
+
+def _anchors(bought: DataFrame, popular: DataFrame, count: int) -> DataFrame:
     """Each customer's most telling products by TF-IDF, with weights that add up to 1."""
     telling = bought.join(popular, "product_id")
     telling = telling.withColumn("tf_idf", -F.col("lines") * F.log("reach"))
     weight = F.col("tf_idf") / F.sum("tf_idf").over(Window.partitionBy("customer_id"))
-    return _best_per_customer(telling, F.col("tf_idf"), ANCHORS_PER_CUSTOMER).select(
+    return _best_per_customer(telling, F.col("tf_idf"), count).select(
         "customer_id", F.col("product_id").alias("anchor"), weight.alias("weight")
     )
 

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from terrace.operators.skew import splittable
 from terrace.scratch import materialize
-from terrace.session import literal_rows
+from terrace.session import literal_rows, shuffle_partitions
 
 LARGEST_SMALL_BASKET = 256
 MASK_BITS = 63
@@ -56,7 +56,7 @@ class Baskets:
     def pair_counts(self, at_least: int) -> DataFrame:
         """Items `a` < `b` that share at least that many baskets, and how many: `together`."""
         if self.masked is None:
-            return self.paired_counts().where(F.col("together") >= at_least)
+            return self._paired_counts().where(F.col("together") >= at_least)
         masks = self._masks()
         enough = self._overlapping_masks(masks, at_least)
         masked_only = (
@@ -67,7 +67,7 @@ class Baskets:
             .select("a", "b", F.lit(0).alias("together"))
         )
         candidates = (
-            self.paired_counts()
+            self._paired_counts()
             .unionByName(masked_only)
             .groupBy("a", "b")
             .agg(F.sum("together").alias("together"))
@@ -79,16 +79,13 @@ class Baskets:
             .where(F.col("together") >= at_least)
         )
 
-    def paired_counts(self) -> DataFrame:
-        """`a` < `b` and `together`, over all baskets but the masked ones."""
-        return self._pairs().groupBy("a", "b").agg(F.count("*").alias("together"))
-
-    def neighbour_counts(self, paired_counts: DataFrame) -> DataFrame:
+    def neighbour_counts(self) -> DataFrame:
         """`item` and `neighbours`, the number of other items that it shares any basket with."""
+        pairs = self._pairs().distinct()
         if self.masked is None:
-            return _degrees(paired_counts)
+            return _degrees(pairs)
         masks = self._masks()
-        unshared = _with_masks(paired_counts, masks).where(_shared_bits() == 0)
+        unshared = _with_masks(pairs, masks).where(_shared_bits() == 0)
         sizes = masks.groupBy(F.col("mask").alias("mask_b")).count()
         reach = (
             self._overlapping_masks(masks, at_least=1)
@@ -103,6 +100,10 @@ class Baskets:
             .agg(F.sum("neighbours").alias("neighbours"))
         )
 
+    def _paired_counts(self) -> DataFrame:
+        """`a` < `b` and `together`, over all baskets but the masked ones."""
+        return self._pairs().groupBy("a", "b").agg(F.count("*").alias("together"))
+
     def _pairs(self) -> DataFrame:
         if self.tiled is None:
             return pairs_within(self.paired.groupBy("basket").agg(sorted_items()))
@@ -152,12 +153,30 @@ def sorted_items() -> Column:
 
 
 def each_with_later_items(lists: DataFrame, *kept: str) -> DataFrame:
-    """One row per element `a` of `items`, with the elements after it as `later`."""
-    return lists.select(*kept, "items", F.posexplode("items").alias("index", "a")).select(
+    """One row per element `a` of `items`, or of its first `leads`, with those after it as `later`."""
+    leading = F.slice("items", 1, F.col("leads")) if "leads" in lists.columns else "items"
+    return lists.select(*kept, "items", F.posexplode(leading).alias("index", "a")).select(
         *kept, "a", F.slice("items", F.col("index") + 2, F.size("items")).alias("later")
     )
 
 
+def spread_by_leading_items(lists: DataFrame, small: int = LARGEST_SMALL_BASKET) -> DataFrame:
+    """Prepare stored lists for `each_with_later_items`, so that no row costs more than a small one.
+
+    A long list is dealt out over the cluster as its tails, each leading with only a few items.
+    """
+    size = F.size("items")
+    leads = F.ceil(small * small / size).cast("int")
+    tails = (
+        lists.where(size > small)
+        .withColumn("leads", leads)
+        .withColumn("first", F.explode(F.sequence(F.lit(1), size, "leads")))
+        .withColumn("items", F.slice("items", F.col("first"), size))
+        .repartition(shuffle_partitions(lists.sparkSession), "first", F.col("items")[0])
+    )
+    return lists.where(size <= small).withColumn("leads", size).union(tails.drop("first"))
+
+
 def pairs_within(lists: DataFrame, *kept: str) -> DataFrame:
     return each_with_later_items(lists, *kept).select(*kept, "a", F.explode("later").alias("b"))
 

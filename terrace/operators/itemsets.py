@@ -10,33 +10,44 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from terrace.operators.baskets import Baskets, each_with_later_items, pairs_within, sorted_items
+from terrace.operators.baskets import (
+    LARGEST_SMALL_BASKET,
+    Baskets,
+    each_with_later_items,
+    pairs_within,
+    sorted_items,
+    spread_by_leading_items,
+)
 from terrace.operators.skew import splittable
 from terrace.scratch import materialize
 
 
-def frequent_itemsets(members: DataFrame, at_least: int) -> DataFrame:
+def frequent_itemsets(
+    members: DataFrame, at_least: int, small: int = LARGEST_SMALL_BASKET
+) -> DataFrame:
     """Ascending arrays `items` of two or more that lie in at least that many baskets: `together`.
 
     `members` holds distinct `basket` and `item` rows and should be stored. A basket is gathered
     with its frequent items only. When `at_least` is a share s of the baskets, there are at most
-    (mean basket size) / s of those, however much data there is.
+    (mean basket size) / s of those, however much data there is. Lists of more than `small` items
+    are spread over tasks before they are expanded.
     """
     frequent = members.groupBy("item").count().where(F.col("count") >= at_least)
     members = materialize(members.join(splittable(frequent, "item"), "item", "left_semi"))
     empty = F.array().cast(f"array<{dict(members.dtypes)['item']}>")
     # A level's sets are `prefix` + [a, b]; a projected basket lists what may follow its `prefix`.
-    level = materialize(Baskets.of(members).pair_counts(at_least).withColumn("prefix", empty))
-    projected = (
+    level = materialize(Baskets.of(members, small).pair_counts(at_least).withColumn("prefix", empty))
+    projected = materialize(
         members.groupBy("basket")
         .agg(sorted_items())
+        .where(F.size("items") >= 3)
         .select(empty.alias("prefix"), "items", F.lit(1).alias("baskets"))
     )
     levels = [level]
     while not (extensions := _extensions(level)).isEmpty():
-        projected = materialize(_project(projected, extensions))
+        projected = materialize(_project(spread_by_leading_items(projected, small), extensions))
         level = materialize(
-            pairs_within(projected, "prefix", "baskets")
+            pairs_within(spread_by_leading_items(projected, small), "prefix", "baskets")
             .groupBy("prefix", "a", "b")
             .agg(F.sum("baskets").alias("together"))
             .where(F.col("together") >= at_least)

@@ -3,66 +3,40 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from terrace.operators.baskets import Baskets
 from terrace.operators.skew import splittable
 from terrace.scratch import materialize
 
-# Steps planned as one query share a single shuffle of the edges; then the lineage is cut.
-STEPS_PER_QUERY = 5
-# An item's edges are joined in lists of about this many at most, so a best seller has many lists.
-EDGES_PER_BUNDLE = 2_000
+# Steps planned as one query share the shuffles of the memberships; then the lineage is cut.
+STEPS_PER_QUERY = 2
 
+_HUB = ["hub", "is_own"]
 
-def basket_pagerank(
-    baskets: Baskets, steps: int, damping: float, edges_per_bundle: int = EDGES_PER_BUNDLE
-) -> DataFrame:
-    """`item`, `neighbours` and `score` for every item that has a neighbour.
 
-    Two items are linked with the number of baskets they share as weight. The largest baskets are
-    not expanded into edges: each passes on the total of its items' shares, less an item's own.
+def basket_pagerank(members: DataFrame, steps: int, damping: float) -> DataFrame:
+    """`item` and `score` for every item that shares a basket, given distinct `basket` and `item`.
+
+    Two items are linked with the number of baskets they share as weight, but no pair is formed.
+    Each item pays its share into its baskets and draws each basket's total. What it paid in itself
+    comes off again through a hub of its own. So a step costs as much as there are memberships.
     """
-    pairs = materialize(baskets.paired_counts())
-    edges = pairs.select(F.stack(F.lit(2), "a", "b", "b", "a").alias("item", "to"), "together")
-    items = materialize(
-        _total_weights(edges, baskets.masked).join(baskets.neighbour_counts(pairs), "item")
+    others = members.groupBy("basket").agg((F.count("*") - 1).alias("others")).where("others > 0")
+    linked = materialize(members.join(splittable(others, "basket"), "basket"))
+    items = linked.groupBy("item").agg(F.sum("others").alias("weight"), F.count("*").alias("baskets"))
+    items = materialize(items)
+    shared = linked.join(items, "item").select(
+        "item", "weight", F.col("basket").alias("hub"), F.lit(False).alias("is_own"), F.lit(1)
     )
-    masked = baskets.masked
-    if masked is not None:
-        masked = materialize(masked.join(items.drop("neighbours"), "item"))
-    bundle = F.pmod(F.xxhash64("to"), F.ceil(F.col("neighbours") / edges_per_bundle))
-    edge = F.struct("to", (F.col("together") / F.col("weight")).alias("share"))
-    bundles = edges.join(items, "item").groupBy("item", bundle)
-    bundles = materialize(bundles.agg(F.collect_list(edge).alias("edges")).select("item", "edges"))
+    own = items.select("item", "weight", "item", F.lit(True), -F.col("baskets"))
+    links = materialize(shared.union(own).toDF("item", "weight", *_HUB, "draws"))
 
     uniform = 1 / max(items.count(), 1)
-    score = (1 - damping) * uniform + damping * F.sum("inflow")
+    score = (1 - damping) * uniform + damping * F.sum(F.col("draws") * F.col("total"))
     scores = items.select("item", F.lit(uniform).alias("score"))
     for step in range(1, steps + 1):
-        inflow = (
-            bundles.join(splittable(scores, "item"), "item")
-            .select("score", F.inline("edges"))
-            .select(F.col("to").alias("item"), (F.col("score") * F.col("share")).alias("inflow"))
-        )
-        if masked is not None:
-            inflow = inflow.union(_inflow_through_baskets(masked, scores))
-        scores = inflow.groupBy("item").agg(score.alias("score"))
-        if step < steps and (masked is not None or step % STEPS_PER_QUERY == 0):
+        paid = links.join(splittable(scores, "item"), "item")
+        totals = paid.groupBy(*_HUB).agg(F.sum(F.col("score") / F.col("weight")).alias("total"))
+        drawn = links.join(splittable(totals, "hub"), _HUB)
+        scores = drawn.groupBy("item").agg(score.alias("score"))
+        if step % STEPS_PER_QUERY == 0:
             scores = materialize(scores)
-    return items.join(scores, "item").select("item", "neighbours", "score")
-
-
-def _total_weights(edges: DataFrame, masked: DataFrame | None) -> DataFrame:
-    weights = edges.select("item", "together")
-    if masked is not None:
-        one_row_per_bit = masked.groupBy("basket").agg((F.count("*") - 1).alias("together"))
-        others = masked.join(F.broadcast(one_row_per_bit), "basket")
-        weights = weights.union(others.select("item", "together"))
-    return weights.groupBy("item").agg(F.sum("together").alias("weight"))
-
-
-def _inflow_through_baskets(masked: DataFrame, scores: DataFrame) -> DataFrame:
-    shares = masked.join(scores, "item").withColumn("own", F.col("score") / F.col("weight"))
-    one_row_per_bit = shares.groupBy("basket").agg(F.sum("own").alias("total"))
-    return shares.join(F.broadcast(one_row_per_bit), "basket").select(
-        "item", (F.col("total") - F.col("own")).alias("inflow")
-    )
+    return scores

@@ -1,16 +1,18 @@
 """Bringing the lake up to date, by a full rebuild or by merging only what changed.
 
 Merges rewrite just the months they touch in a lake built `by_month`, and whole tables otherwise.
-They replace rows rather than add to figures, so running one again, also after a stop, is safe.
+Running one again, also after a stop, is safe.
 """
 
 from collections.abc import Collection
 from dataclasses import replace
 from datetime import date
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from terrace.functions.money import MONEY
 from terrace.operators.ordering import LARGEST_WHOLE_GROUP, OrderedGroups, runs
 from terrace.plans.inserts import insert_lines, insert_orders
 from terrace.plans.medallion import (
@@ -19,6 +21,7 @@ from terrace.plans.medallion import (
     build,
     laid_out_by_month,
     publish_sales_by_category,
+    sales_by_category,
     sales_by_day,
 )
 from terrace.plans.messages import SENDING_ORDER, latest_per_order, valid_order_messages
@@ -29,6 +32,9 @@ from terrace.sources.extracts import WritableSource
 from terrace.sources.lake import Lake
 
 DAILY = ("gold", "sales_by_day")
+CATEGORIES = ("gold", "sales_by_category")
+# The days on which silver may lag behind bronze; the table exists only while it does.
+DAYS_TO_MERGE = (CHANGES, "days_to_merge")
 ORDER_STATE = ["customer_id", "order_date", "status"]
 
 
@@ -46,58 +52,61 @@ def insert_and_rebuild(
 
 
 def upsert_orders(lake: Lake, new_orders: DataFrame) -> DataFrame:
-    """Merge order messages into `bronze.orders`; returns it with the `action` taken on each."""
-    latest = _record_order_messages(lake, new_orders)
-    before = lake.require("bronze", "orders")
-    before = before.select("order_id", F.struct(*ORDER_STATE).alias("old"))
-    action = F.when(F.col("old").isNull(), "inserted").otherwise("updated")
-    changed = materialize(
-        latest.join(before, "order_id", "left")
-        .where(~F.col("old").eqNullSafe(F.struct(*ORDER_STATE)))
-        .withColumn("action", action)
-    )
-    days = _days(changed.select(F.explode(F.array("order_date", "old.order_date"))))
-    orders = _replace_orders(lake, "bronze", "orders", changed, changed, days)
-    actions = changed.select("order_id", "action")
-    return orders.drop(MONTH).join(actions, "order_id", "left").fillna({"action": "kept"})
+    """Merge order messages into `bronze.orders`; returns it with the `action` taken on each.
+
+    In a lake with silver, the days that orders leave are noted for the next `merge_changes`.
+    """
+    has_silver = lake.storage.exists(lake.folder("silver", "sales"))
+    actions = _merge_orders(lake, new_orders, note_days=has_silver).select("order_id", "action")
+    orders = lake.table("bronze", "orders").drop(MONTH)
+    return orders.join(actions, "order_id", "left").fillna({"action": "kept"})
 
 
 def merge_changes(lake: Lake, new_orders: DataFrame, new_lines: DataFrame) -> DataFrame:
     """Merge changed orders and added lines into `bronze.orders`, `silver.sales` and gold.
 
-    Only the orders named in the messages are joined again, and only the days they leave or enter
-    are added up again; the categories take one scan of three columns. Added lines have no key yet
-    and wait in `changes.order_items` until the next extraction. Returns the days that changed.
+    Only the orders named in the messages are joined again, only the months that they leave or
+    enter are read in silver, and the categories change by the difference. Added lines have no key
+    yet and wait in `changes.order_items` until the next extraction. Returns the days that changed.
     """
-    named = new_orders.select("order_id").union(new_lines.select("order_id"))
-    _, added_lines, touched = run_concurrently(
+    touched = materialize(new_orders.select("order_id").union(new_lines.select("order_id")).distinct())
+    # The days are noted before any table changes: afterwards nothing tells which ones orders left.
+    unfinished = lake.find(*DAYS_TO_MERGE)
+    dated = lake.require("bronze", "orders").join(touched, "order_id", "left_semi")
+    dates = [rows.select("order_date") for rows in (dated, new_orders, unfinished) if rows]
+    days = _days(lake.store(reduce(DataFrame.union, dates).distinct(), *DAYS_TO_MERGE))
+    _, added_lines = run_concurrently(
         lake.spark,
-        lambda: upsert_orders(lake, new_orders),
+        lambda: _merge_orders(lake, new_orders),
         lambda: _record_line_messages(lake, new_lines),
-        lambda: materialize(named.distinct()),
     )
     shop = Shop.from_bronze(lake)
     lines = shop.order_items.drop("order_item_id").unionByName(added_lines.drop(*SENDING_ORDER))
     fresh = replace(
         shop,
-        orders=shop.orders.join(touched, "order_id", "left_semi"),
+        orders=_in_months_of(shop.orders, days).join(touched, "order_id", "left_semi"),
         order_items=lines.join(touched, "order_id", "left_semi"),
     ).sales()
     fresh = materialize(fresh)
-    sales = lake.require("silver", "sales")
-    stale = sales.join(touched, "order_id", "left_semi")
-    days = _days(stale.select("order_date").union(fresh.select("order_date")))
 
     on_those_days = F.col("order_date").isin(days)
-    untouched = _in_months_of(sales, days).where(on_those_days)
-    untouched = untouched.join(touched, "order_id", "left_anti")
+    stored = _in_months_of(lake.require("silver", "sales"), days).where(on_those_days)
+    stale, untouched = (stored.join(touched, "order_id", how) for how in ("left_semi", "left_anti"))
     daily = lake.require(*DAILY)
     recounted = sales_by_day(untouched.unionByName(fresh)).to(daily.schema)
     before = materialize(daily.where(on_those_days))
-    # Gold goes first: once silver is merged, a second attempt can't tell which days orders left.
-    daily = lake.store(daily.where(~on_those_days).union(recounted), *DAILY)
+    daily, categories = run_concurrently(
+        lake.spark,
+        lambda: lake.store(daily.where(~on_those_days).union(recounted), *DAILY),
+        lambda: materialize(_adjusted_categories(lake.require(*CATEGORIES), stale, fresh)),
+    )
     _replace_orders(lake, "silver", "sales", touched, fresh, days)
-    publish_sales_by_category(lake)
+    # After a stop the difference may be in already, and sums of 0 don't tell if any sale is left.
+    if unfinished or not categories.where("unidades_vendidas = 0 AND receita = 0").isEmpty():
+        publish_sales_by_category(lake)
+    else:
+        lake.publish(categories, *CATEGORIES)
+    lake.drop_table(*DAYS_TO_MERGE)
     return _changed_days(before, daily.where(on_those_days))
 
 
@@ -127,6 +136,33 @@ def status_history(
     )
 
 
+def _merge_orders(lake: Lake, new_orders: DataFrame, note_days: bool = False) -> DataFrame:
+    """Merge order messages into `bronze.orders`; returns the orders that changed, and how."""
+    latest = _record_order_messages(lake, new_orders)
+    before = lake.require("bronze", "orders")
+    before = before.select("order_id", F.struct(*ORDER_STATE).alias("old"))
+    action = F.when(F.col("old").isNull(), "inserted").otherwise("updated")
+    changed = materialize(
+        latest.join(before, "order_id", "left")
+        .where(~F.col("old").eqNullSafe(F.struct(*ORDER_STATE)))
+        .withColumn("action", action)
+    )
+    days = _days(changed.select(F.explode(F.array("order_date", "old.order_date"))))
+    if note_days:
+        lake.append(literal_rows(lake.spark, [*zip(days)], "order_date date"), *DAYS_TO_MERGE)
+    _replace_orders(lake, "bronze", "orders", changed, changed, days)
+    return changed
+
+
+def _adjusted_categories(published: DataFrame, stale: DataFrame, fresh: DataFrame) -> DataFrame:
+    """The totals per category with the `stale` sales taken out and the `fresh` ones added."""
+    measures = ["unidades_vendidas", "receita"]
+    taken_out = sales_by_category(stale).withColumns({name: -F.col(name) for name in measures})
+    parts = published.withColumn("receita", F.col("receita").cast(MONEY))
+    parts = parts.union(taken_out).union(sales_by_category(fresh))
+    return parts.groupBy("product_category").agg(*(F.sum(name).alias(name) for name in measures))
+
+
 def _record_order_messages(lake: Lake, deliveries: DataFrame) -> DataFrame:
     """The latest message of each order in this load, where an earlier load may hold the latest."""
     valid = valid_order_messages(deliveries, lake.require("bronze", "customers"))

@@ -4,14 +4,15 @@ from datetime import datetime
 
 import pytest
 
-from terrace import Extracts, WritableCopy
-from terrace.plans import medallion, queries, refresh
+from terrace import Extracts, Lake, Landing, WritableCopy
+from terrace.plans import medallion, queries, refresh, stock
 from terrace.plans.inserts import INSERTED_LINES, insert_row
+from terrace.quality.drift import compare_gold, source_drift
 from terrace.sources.extracts import read_input
 from terrace.sources.listing import table_footprints
 from tests import corner_shop
 from tests.corner_shop import APRIL, MARCH
-from tests.support import after_restart, bag, data_files, dying_after_writing
+from tests.support import after_restart, bag, data_files, dying_after_writing, local, out_of_reach
 
 
 @pytest.fixture
@@ -38,6 +39,60 @@ def test_a_stopped_build_is_simply_started_again(lake, source):
         assert gold(lake, "sales_by_category") == corner_shop.CATEGORIES
 
 
+def test_plain_sql_replaces_a_built_table_in_any_session(lake, source, later_run):
+    medallion.build(lake, source)
+    pair = (
+        "-- the main job made it\n/* so */ drop table if exists `${gold}`.sales_by_day;",
+        "CREATE TABLE ${gold}.sales_by_day AS SELECT DISTINCT order_date FROM ${silver}.sales",
+    )
+    for session in (lake, lake, after_restart(lake)):
+        session.run_sql(*pair)
+        assert gold(session) == [day[:1] for day in corner_shop.DAYS]
+        later_run()
+    medallion.build(session, source)
+    assert gold(session) == corner_shop.DAYS
+
+
+@pytest.mark.parametrize("is_later", [False, True])
+def test_a_teardown_deletes_its_own_files_and_owns_up_to_others(
+    lake, source, database, tmp_path, later_run, is_later
+):
+    (tmp_path / "estoque.csv").write_text("produto,estoque_atual\nCaneca,4\n")
+    Landing(lake).upload(str(tmp_path / "estoque.csv"))
+    stock.run_stock_cycle(lake, source, database)
+    if is_later:
+        later_run()
+    remains = {name: left for name, _, left in stock.tear_down_stock(lake, database).collect()}
+    assert remains.pop("bronze.products") and not remains.pop("database.estoque_por_categoria")
+    assert set(remains.values()) == {is_later}
+    assert any(local(lake.root).rglob("*estoque*")) == is_later
+
+
+def test_drift_shows_what_changed_in_the_source(lake, shop_database):
+    medallion.extract(lake, shop_database, "products")
+    assert source_drift(lake, shop_database, "products").isEmpty()
+    shop_database.execute(
+        "UPDATE products SET name = name || ' ', price = price + 0.01 WHERE product_id = 1",
+        "INSERT INTO products VALUES (9, 'Novo', 'Casa', 1)",
+    )
+    assert set(bag(source_drift(lake, shop_database, "products"))) == {
+        (1, "changed", "name,price"),
+        (9, "source_only", None),
+    }
+
+
+def test_comparing_lakes_reports_rows_that_differ_or_that_one_lacks(spark, corner_dir):
+    lake, control = queries.built_lake(spark, corner_dir), Lake.scratch(spark)
+    days = lake.table("gold", "sales_by_day")
+    control.store(days.withColumn("order_date", days.order_date - 1000), "gold", "sales_by_day")
+    categories = lake.table("gold", "sales_by_category")
+    control.store(categories, "gold", "sales_by_category")
+    assert bag(compare_gold(lake, control).select("table_name", "equals_control")) == {
+        ("sales_by_day", False): 2 * len(corner_shop.DAYS),
+        ("sales_by_category", True): len(corner_shop.CATEGORIES),
+    }
+
+
 def test_catalog_and_folders_after_a_build(spark, corner_dir):
     lake = queries.built_lake(spark, corner_dir)
     columns = bag(lake.describe())
@@ -83,6 +138,18 @@ def test_a_merge_can_be_stopped_and_repeated(lake, source, messages, by_month):
     assert bool(january) == by_month and january <= data_files(lake.root)
 
 
+@pytest.mark.parametrize("orders_first", [False, True])
+def test_a_merge_equals_a_rebuild_and_reads_no_other_month(lake, source, messages, orders_first):
+    medallion.build(lake, source, by_month=True)
+    january = data_files(f"{lake.folder('silver', 'sales')}/order_month=2024-01-01")
+    if orders_first:
+        refresh.upsert_orders(lake, messages[0])
+    with out_of_reach(set() if orders_first else january):
+        refresh.merge_changes(lake, *messages)
+    assert gold(lake) == corner_shop.DAYS_AFTER_MERGE
+    assert gold(lake, "sales_by_category") == sorted(medallion.publish_sales_by_category(lake).collect())
+
+
 def test_an_older_message_in_a_later_load_does_not_undo_a_newer(lake, source, messages, frame):
     medallion.extract_all(lake, source)
     refresh.upsert_orders(lake, messages[0])

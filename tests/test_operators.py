@@ -7,7 +7,7 @@ from itertools import accumulate, combinations, groupby, permutations
 import pytest
 from pyspark.sql import functions as F
 
-from terrace.operators.baskets import Baskets
+from terrace.operators.baskets import Baskets, pairs_within, spread_by_leading_items
 from terrace.operators.components import connected_components
 from terrace.operators.edit_distance import edit_distance_join
 from terrace.operators.itemsets import frequent_itemsets
@@ -119,17 +119,31 @@ def test_pagerank_is_the_same_however_baskets_are_handled(members, baskets, layo
             + 0.85 * sum(scores[b] * weight / weights[b].total() for b, weight in others.items())
             for item, others in weights.items()
         }
-    laid_out = Baskets.of(members, *LAYOUTS[layout])
-    found = basket_pagerank(laid_out, steps=3, damping=0.85, edges_per_bundle=20).collect()
-    assert {row.item: row.neighbours for row in found} == {a: len(b) for a, b in weights.items()}
+    neighbours = Baskets.of(members, *LAYOUTS[layout]).neighbour_counts()
+    assert dict(neighbours.collect()) == {a: len(b) for a, b in weights.items()}
+    found = basket_pagerank(members, steps=3, damping=0.85).collect()
     assert {row.item: row.score for row in found} == pytest.approx(scores, rel=1e-12)
 
 
-def test_frequent_itemsets(frame, draw):
+def test_pagerank_forms_no_pairs_of_a_huge_basket(spark):
+    members = spark.range(100_000).selectExpr("0L AS basket", "id AS item")
+    scores = basket_pagerank(members, steps=1, damping=0.85).selectExpr("min(score)", "max(score)")
+    assert scores.first() == pytest.approx((1e-5, 1e-5))
+
+
+def test_a_long_list_is_expanded_by_many_tasks(spark):
+    lists = spark.range(1).selectExpr("sequence(1, 2000) AS items")
+    pairs = pairs_within(spread_by_leading_items(lists)).selectExpr("spark_partition_id() AS task")
+    by_task = [count for _, count in pairs.groupBy("task").count().collect()]
+    assert sum(by_task) == 2000 * 1999 / 2 and max(by_task) < sum(by_task) / 3
+
+
+@pytest.mark.parametrize("small", [256, 3])
+def test_frequent_itemsets(frame, draw, small):
     baskets = [sorted(draw.sample(range(11), draw.randint(1, 8))) for _ in range(80)]
     sets = Counter(s for basket in baskets for n in range(2, 9) for s in combinations(basket, n))
     rows = [(number, item) for number, basket in enumerate(baskets) for item in basket]
-    found = frequent_itemsets(frame("basket bigint, item bigint", *rows), at_least=6).collect()
+    found = frequent_itemsets(frame("basket bigint, item bigint", *rows), 6, small).collect()
     assert max(len(items) for items, _ in found) >= 4
     assert sorted((tuple(items), n) for items, n in found) == sorted(
         (items, n) for items, n in sets.items() if n >= 6
