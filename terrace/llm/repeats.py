@@ -42,6 +42,7 @@ _OWNER = ["rank", "text_hash"]
 _SPAN = [*_OWNER, "first", "stop"]
 _SUFFIX = "rank bigint, text_hash bigint, head bigint, first int, position int, stop int"
 _HEADS_PER_WINDOW = 4
+_LEFT, _RIGHT = -1, 1
 _LOW_HALF = np.uint64(2**32 - 1)
 
 
@@ -56,8 +57,8 @@ def remove_repeats(docs: DataFrame, min_words: int = 50, largest_run: int = 2_00
     as one that comes last. Null, empty and short texts are unchanged; a whole copy becomes empty.
     Columns named like the results are replaced.
 
-    One task extends at most `largest_run` suffixes with the same head. Longer runs are spread by
-    window, with the same result.
+    One task extends at most `largest_run` suffixes with the same head. Longer runs are spread
+    over many, with the same result.
     """
     if min_words < 1:
         raise ValueError("a passage has at least one word")
@@ -86,12 +87,10 @@ def _repeated_spans(texts: DataFrame, min_words: int, largest_run: int) -> DataF
     seeds = matches.where(~F.col("settled"))
     crowded = materialize(seeds.groupBy("head").count().where(F.col("count") > largest_run))
     contexts = materialize(_with_words(seeds, texts))
-    return (
-        matches.where("settled")
-        .select(*_SPAN)
-        .unionByName(_extend_runs(contexts.join(crowded, "head", "left_anti"), min_words))
-        .unionByName(_extend_by_window(contexts.join(crowded, "head", "left_semi"), min_words))
-    )
+    spans = _extend_runs(contexts.join(crowded, "head", "left_anti"), min_words)
+    if not crowded.isEmpty():
+        spans = spans.union(_extend_crowds(contexts.join(crowded, "head", "left_semi"), min_words))
+    return matches.where("settled").select(*_SPAN).union(spans)
 
 
 def _sparse_suffixes(texts: DataFrame, min_words: int) -> DataFrame:
@@ -201,18 +200,12 @@ def _extend_matches(seeds: pa.RecordBatch, min_words: int) -> pa.RecordBatch:
     Two seeds agree on `n` words to one side if all neighbours between them do, when sorted by that
     side. A match counts if the two sides add up to a window, however that is split between them.
     """
-    rank, first, position, stop = (
-        seeds[name].to_numpy() for name in ("rank", "first", "position", "stop")
-    )
-    words, bounds = ragged(seeds["words"])
-    left_reach, right_reach = position - first, stop - position
-    origin = bounds[:-1] + left_reach
-    leftward = _SortedSide(words, origin - 1, -1, left_reach, min_words)
-    rightward = _SortedSide(words, origin, 1, right_reach, min_words)
+    rank, position = seeds["rank"].to_numpy(), seeds["position"].to_numpy()
+    leftward, rightward = (_SortedSide(seeds, step, min_words) for step in (_LEFT, _RIGHT))
     left, right = np.zeros_like(position), np.zeros_like(position)
     for before in range(min_words):
         after = min_words - before
-        able = np.flatnonzero((left_reach >= before) & (right_reach >= after))
+        able = np.flatnonzero((leftward.reach >= before) & (rightward.reach >= after))
         classes = leftward.classes(before)[able] * (len(rank) + 1) + rightward.classes(after)[able]
         _, earliest, which = np.unique(classes, return_index=True, return_inverse=True)
         repeated = able[rank[able] > rank[able[earliest]][which]]
@@ -225,12 +218,13 @@ def _extend_matches(seeds: pa.RecordBatch, min_words: int) -> pa.RecordBatch:
 class _SortedSide:
     """Seeds sorted by their words in one direction, with the prefix that neighbours share."""
 
-    def __init__(
-        self, words: np.ndarray, origin: np.ndarray, step: int, reach: np.ndarray, width: int
-    ):
+    def __init__(self, seeds: pa.RecordBatch, step: int, width: int):
+        words, bounds = ragged(seeds["words"])
+        head = bounds[:-1] + seeds["position"].to_numpy() - seeds["first"].to_numpy()
+        self.reach = bounds[1:] - head if step == _RIGHT else head - bounds[:-1]
         distance = np.arange(width + 1)
-        sides = words.take(origin[:, None] + step * distance, mode="clip")
-        sides[distance >= reach[:, None]] = 0
+        sides = words.take(head[:, None] + min(step, 0) + step * distance, mode="clip")
+        sides[distance >= self.reach[:, None]] = 0
         order = np.argsort(sides.view(f"S{sides.itemsize * len(distance)}").ravel())
         differs = sides[order] != sides[np.roll(order, 1)]
         differs[:, -1] = True
@@ -241,18 +235,67 @@ class _SortedSide:
         """Equal numbers for seeds that agree on this many words."""
         return np.cumsum(self._shared < words)[self._place]
 
+    def longest_matches(self) -> np.ndarray:
+        """On how many words each seed agrees with the closest other one."""
+        closest = np.maximum(self._shared, np.roll(self._shared, -1))
+        return np.minimum(closest[self._place], self.reach)
+
 
-def _extend_by_window(contexts: DataFrame, min_words: int) -> DataFrame:
-    """`_extend_runs` for crowded heads: each way to extend a head to a window is its own key."""
+def _extend_crowds(contexts: DataFrame, min_words: int) -> DataFrame:
+    """`_extend_runs` for heads that too many seeds have for one task.
+
+    Trimmed to what they share with any other, the seeds in a common line vanish, and those at the
+    edge of a common passage become equal. Only the first of those is compared window by window.
+    """
+    for step in (_RIGHT, _LEFT):
+        contexts = materialize(_trimmed(contexts, step, min_words))
+    contexts = materialize(_with_earliest(contexts.withColumn("digest", F.xxhash64("words"))))
     digests = F.transform(
         F.sequence(F.lit(1), F.size("words") - min_words + 1),
         lambda start: F.xxhash64(F.slice("words", start, min_words)),
     )
-    windows = contexts.select(*_OWNER, "head", "first", F.posexplode(digests).alias("nth", "window"))
-    earliest = windows.groupBy("head", "window").agg(F.min("rank").alias("earliest"))
-    later = windows.join(splittable(earliest, "window"), ["head", "window"]).where("rank > earliest")
+    windows = contexts.where("rank = earliest").select(
+        *_OWNER, "head", "first", F.posexplode(digests).alias("nth", "digest")
+    )
     first = F.col("first") + F.col("nth")
-    return later.select(*_OWNER, first.alias("first"), (first + min_words).alias("stop"))
+    windows = _with_earliest(windows.withColumns({"first": first, "stop": first + min_words}))
+    whole, partly = (rows.where("rank > earliest").select(*_SPAN) for rows in (contexts, windows))
+    return whole.union(partly)
+
+
+def _trimmed(contexts: DataFrame, step: int, min_words: int) -> DataFrame:
+    """Cut one side of each context back to its longest match; drop those left without a window."""
+
+    def trim(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for seeds in filter(len, batches):
+            side = _SortedSide(seeds, step, min_words)
+            spare = np.int32(side.reach - side.longest_matches())
+            # The closest neighbours of the outer rows may be in another batch.
+            spare[[0, -1]] = 0
+            before, after = spare * (step == _LEFT), spare * (step == _RIGHT)
+            words, bounds = ragged(seeds["words"])
+            sizes = np.diff(bounds) - spare
+            trimmed = {
+                "first": seeds["first"].to_numpy() + before,
+                "stop": seeds["stop"].to_numpy() - after,
+                "words": list_column(words[ranges(bounds[:-1] + before, sizes)], bounds_of(sizes)),
+            }
+            columns = dict(zip(seeds.schema.names, seeds.columns)) | trimmed
+            yield pa.record_batch(columns).filter(sizes >= min_words)
+
+    left_reach = F.col("position") - F.col("first")
+    leftward = F.reverse(F.slice("words", 1, left_reach))
+    side = F.slice("words", left_reach + 1, min_words) if step == _RIGHT else leftward
+    order = ["head", "side", *_OWNER, "position"]
+    sided = contexts.withColumn("side", side)
+    in_order = sided.repartitionByRange(*order).sortWithinPartitions(*order)
+    return in_order.drop("side").mapInArrow(trim, contexts.schema)
+
+
+def _with_earliest(runs: DataFrame) -> DataFrame:
+    """Add the lowest rank that has the same `head` and `digest`."""
+    earliest = runs.groupBy("head", "digest").agg(F.min("rank").alias("earliest"))
+    return runs.join(splittable(earliest, "digest"), ["head", "digest"])
 
 
 def _cut(text: Column, spans: Column) -> Column:
