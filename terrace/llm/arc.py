@@ -25,7 +25,7 @@ from terrace.llm.warc import (
 
 # The header line of each version. Old crawlers left spaces in URLs and seconds out of dates.
 _SHARED_FIELDS = r"(?P<url>\S.*?) (?P<ip_address>\S+) (?P<date>\d{12}|\d{14}) (?P<content_type>\S+)"
-_FURTHER_FIELDS = r"(?P<result>\S+) (?P<checksum>\S+) (?P<location>.+) (?P<offset>\d+) (?P<file>\S+)"
+_FURTHER_FIELDS = r"(?P<code>\S+) (?P<checksum>\S+) (?P<location>.+) (?P<offset>\d+) (?P<file>\S+)"
 _LENGTH = r"(?P<length>\d{1,9})\r?\n"
 HEADER_LINES = {
     1: re.compile(f"{_SHARED_FIELDS} {_LENGTH}", re.ASCII),

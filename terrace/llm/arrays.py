@@ -1,6 +1,7 @@
 """NumPy helpers for the ragged arrays that tasks get from Arrow.
 
-A ragged array is a flat array of values and its `bounds`: row `i` is `values[bounds[i]:bounds[i+1]]`.
+A ragged array is a flat array of values and its `bounds`: row `i` runs from `bounds[i]` to before
+`bounds[i + 1]`.
 """
 
 from collections.abc import Iterable, Iterator
@@ -83,7 +84,8 @@ def raw_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 def binary_column(values: np.ndarray, bounds: np.ndarray) -> pa.Array:
     """Each row's values as one binary value, not copied."""
     offsets = pa.array(bounds * values.itemsize, pa.int32()).buffers()[1]
-    return pa.Array.from_buffers(pa.binary(), len(bounds) - 1, [None, offsets, pa.py_buffer(values)])
+    buffers = [None, offsets, pa.py_buffer(values)]
+    return pa.Array.from_buffers(pa.binary(), len(bounds) - 1, buffers)
 
 
 def chunks(batches: Iterable[pa.RecordBatch], size: int = 2**20) -> Iterator[pa.RecordBatch]:

@@ -2,8 +2,8 @@
 
 URL_VERDICTS_SQL = """
 WITH rules(host, path, verdict) AS (
-    VALUES ('org', '/', 'allow'), ('example.org', '/es/', 'block'), ('example.org', '/en/1', 'block'),
-           ('com', '/fr/', 'allow'), ('com', '/de/', 'block')
+    VALUES ('org', '/', 'allow'), ('example.org', '/es/', 'block'),
+           ('example.org', '/en/1', 'block'), ('com', '/fr/', 'allow'), ('com', '/de/', 'block')
 ), places AS (
     SELECT row_number() OVER () AS nth, page_id,
            translate(regexp_extract(coalesce(url, ''), '://([^/?#]*)', 1),

@@ -38,7 +38,7 @@ def merkle_tree(text: Column) -> Column:
 
 
 def likeness(tree: Column, other: Column) -> Column:
-    """From 0 to 1: the share of two trees' distinct paragraphs that both have, weighed by length."""
+    """From 0 to 1: the share of two trees' distinct paragraphs that both have, by length."""
 
     def leaves(of: Column) -> Column:
         paragraphs = F.flatten(of["sections"]["paragraphs"])
@@ -138,5 +138,5 @@ def _total(numbers: Column) -> Column:
 
 
 def _let(value: Column, body: Callable[[Column], Column]) -> Column:
-    """`body(value)` with `value` computed once; inside a lambda, Spark would redo it per element."""
+    """`body(value)` with `value` computed once; in a lambda, Spark would redo it per element."""
     return F.transform(F.array(value), body)[0]

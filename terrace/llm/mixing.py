@@ -60,7 +60,7 @@ def mix_sources(
     `budget` is in tokens and defaults to those of all documents; `tokens` counts a document's and
     defaults to its words. `weight` is that of the row's `source`. `epoch` counts from 0. `position`
     runs from 0 to 1 through each source's reading, so sorting by it interleaves the sources at
-    their weights. A source stops before the first document that would exceed its part of the budget.
+    their weights. A source stops before the first document that its part of the budget can't hold.
 
     A null source is a source like any other. Null texts and null or negative counts are 0 tokens:
     such documents go with their block, and sources or tables without any token give no rows.
@@ -84,9 +84,8 @@ def mix_sources(
         budget = sum(size * count for size, count in sources_by_size.items())
     exponent = choose_exponent(sources_by_size, budget, target_entropy, max_epochs) if sizes else 1
     weight = F.pow("size", float(exponent)) / (_normaliser(sources_by_size, exponent) or 1)
-    quotas = sources.select(
-        "source", "size", weight.alias("weight"), F.round(weight * budget).cast("bigint").alias("quota")
-    )
+    quota = F.round(weight * budget).cast("bigint")
+    quotas = sources.select("source", "size", weight.alias("weight"), quota.alias("quota"))
 
     # With this many blocks, neither a block nor a source's list of blocks is large.
     blocks = math.isqrt(max((most for _, _, most in sizes), default=0)) + 1

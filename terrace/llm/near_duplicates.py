@@ -127,12 +127,13 @@ def _probes(texts: DataFrame, width: int, threshold: Fraction) -> DataFrame:
             )
 
     return texts.mapInArrow(
-        probe, "doc_id bigint, digest binary, n_shingles bigint, probes array<bigint>, may_lack bigint"
+        probe,
+        "doc_id bigint, digest binary, n_shingles bigint, probes array<bigint>, may_lack bigint",
     )
 
 
 def _screened_texts(rows: DataFrame) -> DataFrame:
-    """One `node` per distinct text with words, its `copies`, and whether it `may_link` to another."""
+    """One `node` per distinct text with words, its `copies`, and if it `may_link` to another."""
     owner = F.xxhash64("digest").alias("owner")
     unshared = (
         rows.select(owner, F.explode("probes").alias("token"))

@@ -22,9 +22,9 @@ _LANES_PER_PARTITION = 8
 def pack(pieces: DataFrame, capacity: int = 2048) -> DataFrame:
     """Every row with a `sequence_id` (from 0) and its `offset` there (gapless from 0).
 
-    `pieces` has `doc_id`, `piece` and a `length` from 1 to `capacity`, as from `tokenize`; any other
-    length is an error. Rows with null or repeated ids are placed like all others, and pieces of
-    equal length in no particular order. Columns named like the results are replaced.
+    `pieces` has `doc_id`, `piece` and a `length` from 1 to `capacity`, as from `tokenize`; any
+    other length is an error. Rows with null or repeated ids are placed like all others, and pieces
+    of equal length in no particular order. Columns named like the results are replaced.
     """
     draw = F.xxhash64("doc_id", "piece")
     rows = materialize(boxed(pieces, length=F.col("length").cast("bigint"), draw=draw))

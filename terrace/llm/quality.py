@@ -44,7 +44,7 @@ _SCORE_WITHOUT_LABELS = 0.5
 
 
 def text_statistics(docs: DataFrame) -> DataFrame:
-    """`doc_id` and the `STATISTICS` of every row's whole text; all are 0 for a null or empty one."""
+    """`doc_id` and the `STATISTICS` of every row's whole text; all 0 for a null or empty one."""
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in chunks(batches):
@@ -91,7 +91,8 @@ class QualityModel:
 
         def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
-                scores = np.interp(self.features(batch) @ self.weights, self.knots, self.probabilities)
+                raw = self.features(batch) @ self.weights
+                scores = np.interp(raw, self.knots, self.probabilities)
                 yield pa.record_batch({"doc_id": batch["doc_id"], "score": scores.clip(0, 1)})
 
         return statistics.mapInArrow(apply, "doc_id bigint, score double")
@@ -168,7 +169,8 @@ def _draw_features(
         F.array(*(F.zeroifnull(F.stddev_pop(name)) for name in STATISTICS)),
     ).first()
     drawn = np.random.default_rng(seed).normal(0, 1 / bandwidth, (len(STATISTICS), frequencies))
-    return FourierFeatures(np.array(means), np.where(np.isclose(deviations, 0), 1, deviations), drawn)
+    deviations = np.where(np.isclose(deviations, 0), 1, deviations)
+    return FourierFeatures(np.array(means), deviations, drawn)
 
 
 def _character_class(character: str) -> int:

@@ -74,7 +74,7 @@ def link_sets(sets: DataFrame, threshold: Fraction, group_tokens: int = GROUP_TO
 
 
 def _describe_members(sets: DataFrame, threshold: Fraction) -> DataFrame:
-    """Each set that may have a link: the `tokens` that others have too, its `entries` and `label`."""
+    """Each set that may have a link: the `tokens` that others have too, `entries` and `label`."""
     postings = sets.select("node", F.explode("tokens").alias("token"))
     shared = postings.groupBy("token").count().where("count > 1")
     rarest_first = (

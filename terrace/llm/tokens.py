@@ -67,7 +67,8 @@ def tokenize(
             )
 
     texts = docs.select(F.col("doc_id").cast("bigint"), whole_text().alias("text"))
-    return texts.mapInArrow(cut, "doc_id bigint, piece int, start bigint, length bigint, ids binary")
+    columns = "doc_id bigint, piece int, start bigint, length bigint, ids binary"
+    return texts.mapInArrow(cut, columns)
 
 
 class _TextEncoder:
@@ -112,7 +113,8 @@ class _WordEncoder:
         is_cut[text_bounds] = True
         cuts = np.flatnonzero(is_cut)
         known = len(self._words)
-        encoded = pc.dictionary_encode(pa.concat_arrays([self._words, binary_column(content, cuts)]))
+        known_first = pa.concat_arrays([self._words, binary_column(content, cuts)])
+        encoded = pc.dictionary_encode(known_first)
         self._words, word = encoded.dictionary, encoded.indices.to_numpy()[known:]
         self._learn(self._words[known:])
         sizes = np.diff(self._bounds)[word]
@@ -123,7 +125,8 @@ class _WordEncoder:
         content, bounds = raw_bytes(words)
         # What opened a text may lack the space that keeps it apart from the word before it.
         second = content.take(bounds[:-1] + 1, mode="clip")
-        stands_apart = (content[bounds[:-1]] == 0x20) & self._opens_word[second] & (np.diff(bounds) > 1)
+        stands_apart = (content[bounds[:-1]] == 0x20) & self._opens_word[second]
+        stands_apart[np.diff(bounds) == 1] = False
         stands_apart[::_WORDS_PER_CALL] = False
         calls = binary_column(content, np.append(bounds[:-1][~stands_apart], bounds[-1]))
         ids, _ = self._plain.encode(calls.cast(pa.string()))

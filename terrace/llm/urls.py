@@ -68,7 +68,7 @@ def _hashed_rules(rules: DataFrame) -> DataFrame:
 
 
 def _expressions(places: DataFrame, rules: DataFrame) -> DataFrame:
-    """Each host and path with the digests of its expressions, in just the shapes that rules have."""
+    """Each host and path with the digests of its expressions, in the shapes that rules have."""
     shapes = rules.agg(F.collect_set("labels"), F.collect_set("path_chars")).first()
     label_counts, path_lengths = (F.lit(sorted(sizes)).cast("array<int>") for sizes in shapes)
     host, path = F.col("host"), F.col("path")

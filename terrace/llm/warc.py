@@ -79,10 +79,10 @@ def with_revisits(
         "refers_to_date": F.col("original.date"),
         "payload": F.lit(b""),
     }
-    return unboxed(
-        rows.join(materialize(originals), "key", "left"),
-        **{name: F.when(revisits, new).otherwise(F.col("row")[name]) for name, new in changed.items()},
-    )
+    fields = {
+        name: F.when(revisits, new).otherwise(F.col("row")[name]) for name, new in changed.items()
+    }
+    return unboxed(rows.join(materialize(originals), "key", "left"), **fields)
 
 
 def write_warc(records: DataFrame, folder: str, level: int = 4) -> None:

@@ -15,8 +15,8 @@ _BYTE_MASKS = np.array([2 ** (8 * size) - 1 for size in range(9)], np.uint64)
 class Words:
     """The words of texts without nulls, numbered through the whole batch.
 
-    Text `i` has the words `bounds[i]:bounds[i + 1]` and the bytes `byte_bounds[i]:byte_bounds[i + 1]`
-    of `content`. Word `j` is `content[starts[j]:stops[j]]` and has the 64-bit hash `hashes[j]`.
+    `bounds` divides the words between the texts, and `byte_bounds` the bytes of `content`. Word
+    `j` is `content[starts[j]:stops[j]]` and has the 64-bit hash `hashes[j]`.
     """
 
     def __init__(self, texts: pa.Array):

@@ -17,7 +17,7 @@ from tests.support import bag
 
 HTTP = b"HTTP/1.0 200 OK\r\nContent-Type: image/gif\r\n\r\n"
 # Bytes of all kinds, and a line that only the declared length tells from a header.
-BODY = random.Random(1).randbytes(3_000) + b"\nhttp://no.example/ 0 19990101000000 text/html 5\n\r\n"
+BODY = random.Random(1).randbytes(3_000) + b"\nhttp://x.example/ 0 19990101000000 text/html 5\n\r\n"
 
 
 def arc_record(version: int, url: str, date: str, kind: str, block: bytes) -> bytes:
@@ -97,7 +97,7 @@ def test_odd_and_large_records_survive_a_round_trip(spark, frame, tmp_path):
         ("<urn:x:2>", None, large),
         ("<urn:x:3>", None, None),
     ).withColumns({"record_type": F.lit("response"), "payload_digest": F.sha1("payload")})
-    absent = {name: F.lit(None).cast("string") for name in RECORD_COLUMNS if name not in given.columns}
+    absent = dict.fromkeys({*RECORD_COLUMNS} - {*given.columns}, F.lit(None).cast("string"))
     records = with_clutter(given.withColumns(absent), "key", "original")
     write_warc(with_revisits(records), str(tmp_path / "warc"), level=1)
     found = read_warc(spark, str(tmp_path / "warc")).where("record_type != 'warcinfo'")

@@ -42,7 +42,8 @@ def test_likeness_is_the_weight_of_shared_paragraphs(frame):
 def test_differing_branches_lead_to_the_edited_paragraphs(documents):
     paragraphs = [f"parágrafo {number}" for number in range(200)]
     old = "\n".join(paragraphs)
-    new = "\n".join([*paragraphs[:20], "inserted", *paragraphs[20:150], "changed", *paragraphs[151:]])
+    paragraphs[150] = "changed"
+    new = "\n".join([*paragraphs[:20], "inserted", *paragraphs[20:]])
     before = documents((1, old), (1, old), (2, old), (3, "gone"), (None, "nameless"))
     after = documents((1, new), (2, old))
     assert bag(locate_edits(fingerprint(before), fingerprint(after))) == {

@@ -34,11 +34,13 @@ def test_held_out_texts_are_recognised_and_rejected_at_the_calibrated_rate(frame
 def test_odd_and_foreign_texts(documents, languages):
     rng = random.Random(3)
     late_majority = f"{prose(rng, 2_000, 'north')} {prose(rng, 40_000, 'south') * 12}"
-    rows = [(1, None), (1, None), (None, ""), (2, "12 + 3!"), (3, "καλημέρα κόσμε"), (4, late_majority)]
+    rows = [(1, None), (1, None), (None, ""), (2, "12 + 3!")]
+    rows += [(3, "καλημέρα κόσμε"), (4, late_majority)]
     docs = with_clutter(documents(*rows), "fit", "score", "lang")
     found = identify_languages(docs, languages).orderBy("doc_id").collect()
     *letterless, foreign, long = found
-    assert [(row.lang_pred, row.score, row.rejected) for row in letterless] == [("und", 0, True)] * 4
+    verdicts = [(row.lang_pred, row.score, row.rejected) for row in letterless]
+    assert verdicts == [("und", 0, True)] * 4
     assert foreign.rejected and foreign.lang_pred in SYLLABLES
     assert (long.lang_pred, long.fit) == ("south", "clutter")
 

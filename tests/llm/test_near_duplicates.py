@@ -48,7 +48,9 @@ def families(rng: random.Random) -> list[str]:
     return [" ".join(text) for text in rng.sample(texts, len(texts))]
 
 
-@pytest.mark.parametrize(("width", "threshold", "group_tokens"), [(3, "0.9", 2**18), (5, "0.8", 2_000)])
+@pytest.mark.parametrize(
+    ("width", "threshold", "group_tokens"), [(3, "0.9", 2**18), (5, "0.8", 2_000)]
+)
 def test_every_link_is_found(documents, width, threshold, group_tokens):
     rows = list(enumerate(families(random.Random(width))))
     found = similarity_classes(documents(*rows), width, float(threshold), group_tokens)

@@ -44,7 +44,8 @@ def stage_by_stage(spark, docs) -> list[list]:
     results = []
     for _, stage in corpus_pipeline.STAGES:
         assert docs.dtypes == spark.createDataFrame([], DOCUMENTS).dtypes
-        docs = materialize(stage(spark, with_clutter(docs, "rejected", "epoch", "length"), "unused"))
+        cluttered = with_clutter(docs, "rejected", "epoch", "length")
+        docs = materialize(stage(spark, cluttered, "unused"))
         results.append(docs.collect())
     return results
 
@@ -62,8 +63,9 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, frame):
         105: f"{clean[2]} {own_words}",
         106: f"{clean[3]} {clean[4]}",
     }
+    sources = {number: "web" for number in clean if number % 10 != 4}
     rows = [
-        (number, text, "south" if number in clean else None, "web" if number % 5 < 4 else None, None)
+        (number, text, "south" if number in clean else None, sources.get(number), None)
         for number, text in [*clean.items(), *planted.items(), (5, clean[5]), (None, clean[6])]
     ]
     known, single, cut, mixed, packed = stage_by_stage(spark, frame(DOCUMENTS, *rows))
