@@ -17,7 +17,7 @@ LEAST_SHARE = 0.05
 
 
 def learn_word_votes(products: DataFrame, least_share: float = LEAST_SHARE) -> DataFrame:
-    """`word`, `categoria` and `vote`, where the category has `least_share` of the word's products."""
+    """`word`, `categoria` and `vote`, for categories with `least_share` of a word's products."""
     counts = _with_words(products, "name").groupBy("word", F.col("category").alias("categoria"))
     counts = materialize(counts.count())
     totals = counts.groupBy("word").agg(F.sum("count").alias("total"))

@@ -58,7 +58,7 @@ def recommend(sales: DataFrame, count: int = 5, anchors_per_customer: int = 3) -
 
 
 def _most_popular(depths: DataFrame, popular: DataFrame) -> DataFrame:
-    """Each customer with the ranking down to their depth. Only the few deep readers are shuffled."""
+    """Each customer with the ranking down to their depth. Only deep readers are shuffled."""
     ranks, in_head = _down_to_depth(depths), F.col("rank") <= RANKING_HEAD
     head = ranks.where(in_head).join(F.broadcast(popular.where(in_head)), "rank")
     deep = _down_to_depth(depths.where(F.col("depth") > RANKING_HEAD))

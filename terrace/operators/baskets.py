@@ -153,7 +153,7 @@ def sorted_items() -> Column:
 
 
 def each_with_later_items(lists: DataFrame, *kept: str) -> DataFrame:
-    """One row per element `a` of `items`, or of its first `leads`, with those after it as `later`."""
+    """One row per element `a` of `items`, or of its first `leads`, with those `later` than it."""
     leading = F.slice("items", 1, F.col("leads")) if "leads" in lists.columns else "items"
     return lists.select(*kept, "items", F.posexplode(leading).alias("index", "a")).select(
         *kept, "a", F.slice("items", F.col("index") + 2, F.size("items")).alias("later")

@@ -36,7 +36,8 @@ def frequent_itemsets(
     members = materialize(members.join(splittable(frequent, "item"), "item", "left_semi"))
     empty = F.array().cast(f"array<{dict(members.dtypes)['item']}>")
     # A level's sets are `prefix` + [a, b]; a projected basket lists what may follow its `prefix`.
-    level = materialize(Baskets.of(members, small).pair_counts(at_least).withColumn("prefix", empty))
+    pairs = Baskets.of(members, small).pair_counts(at_least)
+    level = materialize(pairs.withColumn("prefix", empty))
     projected = materialize(
         members.groupBy("basket")
         .agg(sorted_items())

@@ -21,8 +21,9 @@ def basket_pagerank(members: DataFrame, steps: int, damping: float) -> DataFrame
     """
     others = members.groupBy("basket").agg((F.count("*") - 1).alias("others")).where("others > 0")
     linked = materialize(members.join(splittable(others, "basket"), "basket"))
-    items = linked.groupBy("item").agg(F.sum("others").alias("weight"), F.count("*").alias("baskets"))
-    items = materialize(items)
+    items = materialize(
+        linked.groupBy("item").agg(F.sum("others").alias("weight"), F.count("*").alias("baskets"))
+    )
     shared = linked.join(items, "item").select(
         "item", "weight", F.col("basket").alias("hub"), F.lit(False).alias("is_own"), F.lit(1)
     )

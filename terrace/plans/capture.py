@@ -28,8 +28,8 @@ def capture_stock_files(
 ) -> Capture:
     """Replace `bronze.<table>` with the records of all sound stock files in these formats.
 
-    `files` holds `file_name` and `content`, or comes from `Landing.files`. Rejected files never stop
-    the job: they are listed in `quarantine.<table>` with the reason, and their content or path.
+    `files` holds `file_name` and `content`, or comes from `Landing.files`. Rejected files never
+    stop the job: `quarantine.<table>` lists them with the reason, and their content or path.
     """
     records, verdicts = sort_stock_files(decode_files(files, formats, wanted=STOCK_COLUMNS))
     rejected = verdicts.where("NOT accepted").select("file_name", "reason")

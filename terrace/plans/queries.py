@@ -344,7 +344,7 @@ def sql_rebuild_layers(
 ) -> DataFrame:
     """The daily table after a SQL script has twice replaced silver and gold in a built lake."""
     lake = built_lake(spark, data_dir)
-    earlier = lake.table(*refresh.DAILY).select("order_date", F.col("receita").alias("receita_before"))
+    earlier = lake.table(*refresh.DAILY).selectExpr("order_date", "receita AS receita_before")
     earlier = materialize(earlier)
     lake.run_sql(*script, *script)
     sales = lake.read_files("silver", "sales").groupBy("order_date")

@@ -26,7 +26,7 @@ from terrace.plans.medallion import (
 )
 from terrace.plans.messages import SENDING_ORDER, latest_per_order, valid_order_messages
 from terrace.scratch import materialize
-from terrace.session import run_concurrently
+from terrace.session import literal_rows, run_concurrently
 from terrace.shop import Shop
 from terrace.sources.extracts import WritableSource
 from terrace.sources.lake import Lake
@@ -69,7 +69,8 @@ def merge_changes(lake: Lake, new_orders: DataFrame, new_lines: DataFrame) -> Da
     enter are read in silver, and the categories change by the difference. Added lines have no key
     yet and wait in `changes.order_items` until the next extraction. Returns the days that changed.
     """
-    touched = materialize(new_orders.select("order_id").union(new_lines.select("order_id")).distinct())
+    named = new_orders.select("order_id").union(new_lines.select("order_id"))
+    touched = materialize(named.distinct())
     # The days are noted before any table changes: afterwards nothing tells which ones orders left.
     unfinished = lake.find(*DAYS_TO_MERGE)
     dated = lake.require("bronze", "orders").join(touched, "order_id", "left_semi")

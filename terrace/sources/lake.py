@@ -256,7 +256,7 @@ class Lake:
         return self.table(layer, table)
 
     def holds(self, layer: str, table: str, delivery: str) -> bool:
-        """Whether rows were stored or appended under this name since the table was last replaced."""
+        """Whether rows were stored or appended under this name since the table was replaced."""
         return self.storage.exists(f"{self.location(layer, table)}/{_DELIVERY}{_checked(delivery)}")
 
     def deliveries(self, layer: str, table: str) -> list[str]:
@@ -389,8 +389,9 @@ class Lake:
                 yield staged
             return
         folder = self.folder(layer, table)
-        numbers = (name.removeprefix(_VERSION) for name in self.storage.names(folder, f"{_VERSION}*"))
-        version = f"{folder}/{_VERSION}{max(map(int, numbers), default=0) + 1:09}"
+        names = self.storage.names(folder, f"{_VERSION}*")
+        latest = max((int(name.removeprefix(_VERSION)) for name in names), default=0)
+        version = f"{folder}/{_VERSION}{latest + 1:09}"
         with self.storage.making(folder):
             self.storage.claim(version)
         yield version

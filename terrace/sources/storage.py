@@ -233,7 +233,8 @@ class Storage:
 
     def _system_for(self, *paths: str):
         """Hadoop can't name the checksum of a local file with a colon, so such a file has none."""
-        unchecked = self.root.startswith("file:") and any(":" in posixpath.basename(p) for p in paths)
+        has_colon = any(":" in posixpath.basename(path) for path in paths)
+        unchecked = has_colon and self.root.startswith("file:")
         return self._files.getRawFileSystem() if unchecked else self._files
 
     def _matching(self, folder: str, pattern: str) -> Sequence:

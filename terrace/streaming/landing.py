@@ -1,7 +1,6 @@
 """Capturing stock files continuously as they land."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from terrace.plans.capture import sort_stock_files
@@ -20,10 +19,10 @@ _FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content
 def stock_file_stream(
     spark: SparkSession, folder: str, files_per_batch: int = FILES_PER_BATCH
 ) -> DataFrame:
-    """The files that appear in a folder. Names starting with `_` or `.` count as still on the way."""
+    """The files that appear in a folder. A name starting with `_` or `.` is still on its way."""
     reader = spark.readStream.schema(_FILE_SCHEMA).option("maxFilesPerTrigger", files_per_batch)
     files = reader.load(folder, "binaryFile", recursiveFileLookup=True)
-    return files.select(F.col("path").alias("file_name"), "path", F.col("length").alias("size_bytes"))
+    return files.selectExpr("path AS file_name", "path", "length AS size_bytes")
 
 
 def append_stock_files(

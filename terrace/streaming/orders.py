@@ -104,7 +104,7 @@ def keep_line_matches_current(
         ranges = traffic.ranges_of(batch)
         traffic.replace(ranges, traffic.read(ranges, like=batch).union(batch).distinct())
         nearby = traffic.read(traffic.ranges_of(batch, hour - 2, hour + 2), like=batch)
-        touched = batch.select("order_id", F.explode(F.sequence(hour - 1, hour + 1)).alias(SENT_HOUR))
+        touched = batch.select("order_id", F.explode(F.sequence(hour - 1, hour + 1))).toDF(*slot)
         touched = splittable(touched.distinct(), "order_id")
         fresh = match_lines(
             nearby.where("is_line").join(touched, slot, "left_semi"), nearby.where("NOT is_line")

@@ -230,7 +230,8 @@ def test_a_versioned_table_answers_at_every_step_of_a_republish(spark, lake, mon
 
 @pytest.mark.parametrize("partition_by", [None, "month"])
 def test_appending_widens_a_table_and_keeps_its_files(lake, frame, partition_by):
-    lake.store(frame("n int, old string, month date", (1, "x", JANUARY)), "bronze", "t", partition_by)
+    first = frame("n int, old string, month date", (1, "x", JANUARY))
+    lake.store(first, "bronze", "t", partition_by)
     files = data_files(lake.root)
     with pytest.raises(SchemaMismatch, match="column n holds integer, not varchar"):
         lake.append(frame("n string, new int", ("2", 2)), "bronze", "t")
@@ -238,7 +239,8 @@ def test_appending_widens_a_table_and_keeps_its_files(lake, frame, partition_by)
     for _ in range(2):
         appended = lake.append(later, "bronze", "t", delivery="tuesday")
     wanted = {(1, "x", JANUARY, None): 1, (2, None, JANUARY, 0.5): 1, (3, None, MARCH, None): 1}
-    for rows in (appended, lake.read_files("bronze", "t"), after_restart(lake).require("bronze", "t")):
+    restored = after_restart(lake).require("bronze", "t")
+    for rows in (appended, lake.read_files("bronze", "t"), restored):
         assert bag(rows.select("n", "old", "month", "`a.b`")) == wanted
     assert files < data_files(lake.folder("bronze", "t"))
 

@@ -147,7 +147,8 @@ def test_a_merge_equals_a_rebuild_and_reads_no_other_month(lake, source, message
     with out_of_reach(set() if orders_first else january):
         refresh.merge_changes(lake, *messages)
     assert gold(lake) == corner_shop.DAYS_AFTER_MERGE
-    assert gold(lake, "sales_by_category") == sorted(medallion.publish_sales_by_category(lake).collect())
+    merged = gold(lake, "sales_by_category")
+    assert merged == sorted(medallion.publish_sales_by_category(lake).collect())
 
 
 def test_an_older_message_in_a_later_load_does_not_undo_a_newer(lake, source, messages, frame):

@@ -276,7 +276,7 @@ def test_a_late_message_touches_no_other_old_hours(lake, feed, run, old_ranges):
     assert {line for line, *_, status in matches if status} == {1, 2, 3, 3_000}
 
 
-def test_a_recount_rewrites_only_its_own_range_of_shelves(lake, shop, database, feed, run, old_ranges):
+def test_a_recount_touches_no_other_range_of_shelves(lake, shop, database, feed, run, old_ranges):
     counts, value = feed("stock_feed"), ("gold", DATABASE_TABLE)
 
     def start(lake):
@@ -296,7 +296,8 @@ def test_a_late_count_in_a_long_spell_reads_nothing_before_it(lake, feed, run, o
     def start(lake):
         return stock.keep_stockout_spells_current(lake, counts.stream)
 
-    counts.deliver(*(("sal", hour % 2 * (hour < 2_000), "D", at(hour), at(hour)) for hour in HISTORY))
+    levels = {hour: hour % 2 if hour < 2_000 else 0 for hour in HISTORY}
+    counts.deliver(*(("sal", level, "D", at(hour), at(hour)) for hour, level in levels.items()))
     before = run(start, stock.SPELLS)
     counts.deliver(("sal", 5, "D", at(2_995.5), at(3_002)), ("sal", 0, "D", at(3_001), at(3_002)))
     with out_of_reach(old_ranges((STATE, "shelf_counts"), stock.SPELLS)):
