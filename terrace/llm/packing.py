@@ -10,24 +10,35 @@ from collections import Counter
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import BinaryType, NumericType, StringType
 
+from terrace.functions.types import column_named
 from terrace.llm.documents import boxed, unboxed
 from terrace.llm.patterns import Layout, plan_layouts
+from terrace.operators.key_ranges import long_array
 from terrace.scratch import materialize
 from terrace.session import literal_rows, shuffle_partitions
 
 _LANES_PER_PARTITION = 8
+_HASHED_TYPES = (NumericType, StringType, BinaryType)
 
 
 def pack(pieces: DataFrame, capacity: int = 2048) -> DataFrame:
     """Every row with a `sequence_id` (from 0) and its `offset` there (gapless from 0).
 
-    `pieces` has `doc_id`, `piece` and a `length` from 1 to `capacity`, as from `tokenize`; any
-    other length is an error. Rows with null or repeated ids are placed like all others, and pieces
-    of equal length in no particular order. Columns named like the results are replaced.
+    `pieces` has a `length` from 1 to `capacity`, as from `tokenize`; any other length is an error.
+    Repeated rows and those with nulls elsewhere are placed like all others. Which piece of a length
+    goes where depends on the rows' values alone. Columns named like the results are replaced.
     """
-    draw = F.xxhash64("doc_id", "piece")
-    rows = materialize(boxed(pieces, length=F.col("length").cast("bigint"), draw=draw))
+    plain = [field.name for field in pieces.schema if isinstance(field.dataType, _HASHED_TYPES)]
+    rows = boxed(
+        pieces,
+        length=F.col("length").cast("bigint"),
+        draw=F.xxhash64(*map(column_named, plain)),
+        # Stored, so that a task that runs again breaks ties as it did before.
+        serial=F.monotonically_increasing_id(),
+    )
+    rows = materialize(rows)
     histogram = _histogram(rows, capacity)
     slots = _slots(pieces.sparkSession, plan_layouts(histogram))
     # The plan is small: it has a bounded number of layouts for each length up to the capacity.
@@ -73,15 +84,15 @@ def _numbered(rows: DataFrame, histogram: np.ndarray) -> DataFrame:
     """Add each row's `number`, from 0 within its length. A frequent length runs in many lanes."""
     lanes_in_all = _LANES_PER_PARTITION * shuffle_partitions(rows.sparkSession)
     lanes = histogram // max(1, math.ceil(histogram.sum() / lanes_in_all)) + 1
-    lanes_by_length = F.expr(f"array({', '.join(map(str, lanes))})[int(length)]")
-    rows = rows.withColumn("lane", F.pmod("draw", lanes_by_length))
+    own_lanes = long_array(lanes.tolist())[F.col("length").cast("int")]
+    rows = rows.withColumn("lane", F.pmod("draw", own_lanes))
     so_far = F.sum("count").over(Window.partitionBy("length").orderBy("lane"))
     sizes = rows.groupBy("length", "lane").count()
     starts = sizes.select("length", "lane", (so_far - F.col("count")).alias("lane_start"))
-    in_lane = F.row_number().over(Window.partitionBy("length", "lane").orderBy("draw")) - 1
+    lane = Window.partitionBy("length", "lane").orderBy("draw", "serial")
     # There are no more lanes than `lanes_in_all` and one per length.
     return (
-        rows.withColumn("in_lane", in_lane)
+        rows.withColumn("in_lane", F.row_number().over(lane) - 1)
         .join(F.broadcast(starts), ["length", "lane"])
         .withColumn("number", F.col("lane_start") + F.col("in_lane"))
     )
