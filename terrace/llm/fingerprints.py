@@ -5,6 +5,7 @@ Equal roots mean equal texts. Where roots differ, only the branches that differ
 A paragraph is the text between two line feeds. A section ends with a blank paragraph, or with one
 whose digest happens to start with a low digit (one in eight). Since content picks the cuts, text
 without blank lines gets sections too, and an insertion doesn't shift those that follow it.
+Each paragraph also notes its sentences, so that a changed one can still count as partly alike.
 """
 
 from collections.abc import Callable
@@ -12,8 +13,10 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-_DIGEST_CHARS = 64
 _SECTION_ENDS_BELOW = "2"
+_BETWEEN_SENTENCES = " (?<=[.!?] )"
+# A sentence is noted as one number: a hash, and in these low bits its length.
+_LENGTH_MASK = 2**24 - 1
 
 
 def merkle_tree(text: Column) -> Column:
@@ -23,10 +26,15 @@ def merkle_tree(text: Column) -> Column:
     points with one line feed after every paragraph. A null text has the tree of the empty one.
     """
 
+    def note(sentence: Column) -> Column:
+        length = F.least(F.length(sentence) + 1, F.lit(_LENGTH_MASK))
+        return F.xxhash64(sentence).bitwiseAND(~_LENGTH_MASK).bitwiseOR(length)
+
     def leaf(paragraph: Column) -> Column:
         return F.struct(
             _digest("paragraph", paragraph).alias("digest"),
             (F.length(paragraph) + 1).cast("bigint").alias("n_chars"),
+            F.transform(F.split(paragraph, _BETWEEN_SENTENCES), note).alias("sentences"),
         )
 
     def tree(sections: Column) -> Column:
@@ -38,18 +46,16 @@ def merkle_tree(text: Column) -> Column:
 
 
 def likeness(tree: Column, other: Column) -> Column:
-    """From 0 to 1: the share of two trees' distinct paragraphs that both have, by length."""
+    """From 0 to 1: the share of two trees' distinct sentences that both have, by length."""
 
-    def leaves(of: Column) -> Column:
-        paragraphs = F.flatten(of["sections"]["paragraphs"])
-        return F.transform(paragraphs, lambda leaf: F.concat(leaf["digest"], leaf["n_chars"]))
+    def sentences(of: Column) -> Column:
+        return F.flatten(F.flatten(of["sections"]["paragraphs"])["sentences"])
 
-    def weight(labels: Column) -> Column:
-        sizes = F.transform(labels, lambda label: F.substr(label, F.lit(_DIGEST_CHARS + 1)))
-        return _total(sizes.cast("array<bigint>"))
+    def weight(notes: Column) -> Column:
+        return _total(F.transform(notes, lambda note: note.bitwiseAND(_LENGTH_MASK)))
 
-    both = F.array_intersect(leaves(tree), leaves(other))
-    either = F.array_union(leaves(tree), leaves(other))
+    both = F.array_intersect(sentences(tree), sentences(other))
+    either = F.array_union(sentences(tree), sentences(other))
     return F.when(tree["root"] == other["root"], 1.0).otherwise(weight(both) / weight(either))
 
 

@@ -32,8 +32,9 @@ def test_roots_are_equal_exactly_for_equal_texts(documents):
     assert len({plain_root(text) for text in texts}) == len(texts) - 2
 
 
-def test_likeness_is_the_weight_of_shared_paragraphs(frame):
+def test_likeness_is_the_weight_of_shared_sentences(frame):
     pairs = [("", None, 1), ("abc\nd", "abc\nxyzxy", 4 / 12), ("a", "b", 0), ("a\na\nb", "a", 0.5)]
+    pairs.append(("One. Two! Six", "Two!\nOne.", 10 / 14))
     rows = frame("one string, other string, wanted double", *pairs)
     found = rows.select(likeness(merkle_tree(F.col("one")), merkle_tree(F.col("other"))), "wanted")
     assert all(got == pytest.approx(wanted) for got, wanted in found.collect())
