@@ -22,22 +22,31 @@ _LAST_DRAW = 2**63 - 1
 
 
 def choose_exponent(
-    sources_by_size: Mapping[int, int], budget: int, target_entropy: float, max_epochs: float
+    sources_by_size: Mapping[int, int],
+    budget: int,
+    target_entropy: float | None,
+    max_epochs: float,
 ) -> float:
     """The highest exponent that meets the entropy target, or else the lowest within the limit.
 
     `sources_by_size` tells how many sources have each positive number of tokens. The target is a
-    share of the entropy that equal weights would have. No source may be read more than
-    `max_epochs` times; a budget that rules this out is an error.
+    share of the entropy that equal weights would have; by default it lies three quarters of the way
+    there from the natural mix. No source may be read more than `max_epochs` times; a budget that
+    rules this out is an error.
     """
     if budget > max_epochs * _normaliser(sources_by_size, 1):
         raise ValueError(f"{budget} tokens are more than {max_epochs} epochs of all sources")
-    wanted = target_entropy * math.log(sum(sources_by_size.values()))
 
-    def too_uneven(exponent: float) -> bool:
+    def entropy(exponent: float) -> float:
         total = _normaliser(sources_by_size, exponent)
         weights = ((size**exponent / total, count) for size, count in sources_by_size.items())
-        return -math.fsum(count * weight * math.log(weight) for weight, count in weights) < wanted
+        return -math.fsum(count * weight * math.log(weight) for weight, count in weights)
+
+    even, natural = entropy(0), entropy(1)
+    wanted = (natural + 3 * even) / 4 if target_entropy is None else target_entropy * even
+
+    def too_uneven(exponent: float) -> bool:
+        return entropy(exponent) < wanted
 
     def within_limit(exponent: float) -> bool:
         # Flattening stretches the smallest source most.
@@ -50,7 +59,7 @@ def choose_exponent(
 def mix_sources(
     docs: DataFrame,
     budget: int | None = None,
-    target_entropy: float = 0.98,
+    target_entropy: float | None = None,
     max_epochs: float = 4.0,
     tokens: Column | None = None,
     seed: int = 0,

@@ -27,6 +27,10 @@ def test_the_repetition_limit_comes_before_the_target():
     assert smallest * 100_000 / 2_000 == pytest.approx(3)
 
 
+def test_by_default_any_unevenness_is_tempered():
+    assert choose_exponent({100: 3, 110: 2}, 520, None, 4) == pytest.approx(0.5, abs=0.01)
+
+
 def test_an_even_corpus_keeps_its_natural_mix():
     assert choose_exponent({100: 3, 101: 2}, 502, target_entropy=0.98, max_epochs=4) == 1
 

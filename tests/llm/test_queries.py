@@ -75,7 +75,7 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, frame):
     assert {row.doc_id: row.text for row in cut} == clean | {105: own_words}
     assert {row.n_chars for row in cut} == {None, len(own_words)}
     reads = Counter(row.doc_id for row in mixed)
-    assert reads[4] >= 3 and len(reads) < len(cut)
+    assert max(reads.values()) > 1 and len(reads) < len(cut)
     tokenizer = Tokenizer.from_file(tokenizer_file(queries.TOKENIZER))
     tokens = sum(len(tokenizer.encode(row.text).ids) + 1 for row in mixed)
     assert sum(len(row.ids) for row in packed) == 2 * tokens
