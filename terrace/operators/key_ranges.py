@@ -75,6 +75,9 @@ class RangedTable:
             self.lake.store(whole, self.layer, self.table, KEY_RANGE, [version])
         self._split(self._bounds())
 
+    def clear(self) -> None:
+        self.lake.drop_table(self.layer, self.table)
+
     def _bounds(self) -> list[int]:
         self.lake.find(self.layer, self.table)
         names = self.lake.storage.partitions(self.lake.location(self.layer, self.table))

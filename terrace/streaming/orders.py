@@ -27,6 +27,7 @@ from terrace.streaming.batches import (
     Trigger,
     checkpointed,
     for_each_batch,
+    forget_unless_resuming,
 )
 
 LINE_MATCHES = ("silver", "order_line_matches")
@@ -50,6 +51,7 @@ def keep_sales_current(
     counted = RangedTable(lake, STATE, "counted_orders", F.col("order_id"))
     sales = BatchLog(lake, "silver", "sales")
     daily = RunningSummary(lake, "sales_by_day", ["order_date"])
+    forget_unless_resuming(lake, "sales", counted, daily)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         orders = completed.read(completed.ranges_of(batch), like=shop.completed_orders())
@@ -75,6 +77,7 @@ def keep_status_counts_current(
     """Keep `gold.order_status_counts`: orders per day and status by their latest valid message."""
     states = RangedTable(lake, STATE, "order_states", F.col("order_id"))
     counts = RunningSummary(lake, "order_status_counts", ["order_date", "status"], "order_count")
+    forget_unless_resuming(lake, "order_statuses", states, counts)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         valid = valid_order_messages(batch, customers)
@@ -99,6 +102,7 @@ def keep_line_matches_current(
     hour, slot = F.col(SENT_HOUR), ["order_id", SENT_HOUR]
     traffic = RangedTable(lake, STATE, "order_traffic", hour)
     matches = RangedTable(lake, *LINE_MATCHES, hour)
+    forget_unless_resuming(lake, "line_matches", traffic, matches)
 
     def apply(batch: DataFrame, _batch_id: int) -> None:
         ranges = traffic.ranges_of(batch)
