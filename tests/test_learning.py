@@ -97,7 +97,11 @@ def checked_offers(spark, folder: str) -> dict[int, list[int]]:
     return offers
 
 
-def test_customers_who_own_nearly_everything_get_what_is_left(spark, awkward_dir):
+@pytest.mark.parametrize("ranking_head", [4096, 6])
+def test_customers_who_own_nearly_everything_get_what_is_left(
+    spark, awkward_dir, monkeypatch, ranking_head
+):
+    monkeypatch.setattr("terrace.learning.recommendations.RANKING_HEAD", ranking_head)
     assert checked_offers(spark, awkward_dir)
 
 

@@ -131,6 +131,12 @@ def test_pagerank_forms_no_pairs_of_a_huge_basket(spark):
     assert scores.first() == pytest.approx((1e-5, 1e-5))
 
 
+def test_pagerank_around_an_item_that_is_in_every_basket(spark):
+    members = spark.range(1, 50_000).selectExpr("id AS basket", "explode(array(0, id)) AS item")
+    hub = basket_pagerank(members, steps=1, damping=0.85).where("item = 0").first()
+    assert hub.score == pytest.approx((0.15 + 0.85 * 49_999) / 50_000)
+
+
 def test_a_long_list_is_expanded_by_many_tasks(spark):
     lists = spark.range(1).selectExpr("sequence(1, 2000) AS items")
     pairs = pairs_within(spread_by_leading_items(lists)).selectExpr("spark_partition_id() AS task")
