@@ -30,6 +30,8 @@ _QUERY = ["query_id", "variant"]
 _HEAD_ENERGY = 0.85
 # Bounds are widened by this share of the lengths' product, far more than rounding can cost.
 _SLACK = 1e-9
+# Blocks are summed up in at most this many bands, whose longest vectors are collected.
+_BANDS = 256
 _STEP_ROWS = 1024
 _SCORED_AT_ONCE = 16_384
 
@@ -59,28 +61,28 @@ def top_k(
     queries = _usable(queries, integers).withColumnRenamed("vec_id", "query_id").distinct()
     queries = materialize(queries.withColumn("variant", F.xxhash64("embedding")))
     vectors = _in_blocks_by_length(materialize(_usable(vectors, integers)), block_rows)
-    blocks = vectors.groupBy("block").agg(F.max("norm"), F.max(F.size("embedding")))
-    blocks = sorted(blocks.collect()) or [(0, 0.0, 0)]
-    scan = _plan_scan(vectors, max(1, *(width for _, _, width in blocks)), k)
+    extent = vectors.agg(F.min("block"), F.max("block"), F.max(F.size("embedding"))).first()
+    first, last, width = (figure or 0 for figure in extent)
+    scan = _plan_scan(vectors, max(width, 1), k)
     batches = max(1, math.ceil(queries.count() / block_rows))
     queries = queries.withColumn("batch", F.pmod(F.hash("query_id"), F.lit(batches)))
-    vectors = vectors.withColumn("batch", F.explode(F.sequence(F.lit(0), F.lit(batches - 1))))
 
     def search(asked: DataFrame, among: DataFrame) -> DataFrame:
         score = "bigint" if integers else "double"
+        among = among.withColumn("batch", F.explode(F.sequence(F.lit(0), F.lit(batches - 1))))
         tiles = asked.groupBy("batch", "block").cogroup(among.groupBy("batch", "block"))
         return tiles.applyInArrow(
             lambda left, right: scan.search(left, right),
             f"query_id bigint, variant bigint, vec_id bigint, score {score}",
         )
 
-    (first, _, _), *others = blocks
     opening = queries.withColumns({"block": F.lit(first), "floor": F.lit(-math.inf)})
     found = search(opening, vectors.where(F.col("block") == first))
-    if others:
+    if last > first:
         found = materialize(found)
-        onward = _to_reachable_blocks(queries, found, others, k)
-        found = found.unionByName(search(onward, vectors.where(F.col("block") != first)))
+        others = vectors.where(F.col("block") > first)
+        onward = _to_reachable_blocks(_with_floors(queries, found, k), others, last)
+        found = found.unionByName(search(onward, others))
     rank = F.row_number().over(Window.partitionBy(*_QUERY).orderBy(F.desc("score"), "vec_id"))
     ranked = found.select("query_id", rank.alias("rank"), "vec_id", "score")
     return ranked.where(F.col("rank") <= k)
@@ -104,21 +106,24 @@ def _in_blocks_by_length(vectors: DataFrame, block_rows: int) -> DataFrame:
     return materialize(ordered.withColumn("block", F.spark_partition_id()))
 
 
-def _to_reachable_blocks(
-    queries: DataFrame, found: DataFrame, blocks: list[tuple], k: int
-) -> DataFrame:
-    """Each query with its k-th score so far as `floor`, once per block that could reach it."""
+def _with_floors(queries: DataFrame, found: DataFrame, k: int) -> DataFrame:
+    """Add each query's k-th score so far, below which nothing can enter its result."""
     floors = found.groupBy(*_QUERY).agg(F.when(F.count("*") >= k, F.min("score")).alias("floor"))
-    longest = ", ".join(f"struct({block} AS block, {norm!r}D AS norm)" for block, norm, _ in blocks)
+    floor = F.coalesce(F.col("floor").cast("double"), F.lit(-math.inf))
+    return queries.join(floors, _QUERY, "left").withColumn("floor", floor)
+
+
+def _to_reachable_blocks(queries: DataFrame, vectors: DataFrame, last_block: int) -> DataFrame:
+    """Each query once per `block` whose band has a vector long enough to reach its floor."""
+    band = F.floor(F.col("block") / (last_block // _BANDS + 1))
+    bands = vectors.groupBy(band).agg(F.min("block"), F.max("block"), F.max("norm")).collect()
+    listed = (f"({low} AS low, {high} AS high, {norm!r}D AS norm)" for _, low, high, norm in bands)
     reachable = F.filter(
-        F.expr(f"array({longest})"),
-        lambda block: block["norm"] * F.col("norm") * (1 + _SLACK) >= F.col("floor"),
-    )
-    return (
-        queries.join(floors, _QUERY, "left")
-        .withColumn("floor", F.coalesce(F.col("floor").cast("double"), F.lit(-math.inf)))
-        .withColumn("block", F.explode(reachable["block"]))
+        F.expr(f"array({', '.join(listed)})"),
+        lambda one: one["norm"] * F.col("norm") * (1 + _SLACK) >= F.col("floor"),
     )
+    banded = queries.withColumn("band", F.explode(reachable))
+    return banded.withColumn("block", F.explode(F.sequence("band.low", "band.high"))).drop("band")
 
 
 def _matrix(vectors: pa.Array, width: int) -> np.ndarray:

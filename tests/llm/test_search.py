@@ -32,7 +32,8 @@ def skewed_vectors(count: int) -> np.ndarray:
     return spread.round().astype(np.int64)
 
 
-def test_many_blocks_give_the_brute_force_answer_with_ties(frame):
+def test_many_blocks_give_the_brute_force_answer_with_ties(frame, monkeypatch):
+    monkeypatch.setattr(search, "_BANDS", 4)
     matrix = skewed_vectors(900)
     matrix[::3], matrix[7] = matrix[1] * 40, 0
     vectors = list(enumerate(matrix.tolist()))
