@@ -4,7 +4,7 @@ import tempfile
 import threading
 import uuid
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 from functools import cache
@@ -47,8 +47,18 @@ def materialize(rows: DataFrame) -> DataFrame:
     the true size of the rows instead of an estimate. The shuffles that led to the rows can't be
     needed again, so the executors' disks are freed of them at once.
     """
-    spark = rows.sparkSession
+    return _stored(rows, scratch_path(rows.sparkSession, "rows"))
+
+
+def materialize_outcome(spark: SparkSession, steps: Callable[[], DataFrame]) -> DataFrame:
+    """`materialize` what some steps return, and give back the working space that they took."""
     path = scratch_path(spark, "rows")
+    with short_lived_scratch(spark):
+        return _stored(steps(), path)
+
+
+def _stored(rows: DataFrame, path: str) -> DataFrame:
+    spark = rows.sparkSession
     with _freeing_shuffles(spark):
         rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)

@@ -16,9 +16,13 @@ HOT_KEY_SETTINGS = {
     "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64m",
 }
 
+# By default a batch for Python may take 64 MB, which both sides then hold several times over.
+BATCH_SETTINGS = {"spark.sql.execution.arrow.maxBytesPerBatch": "4m"}
+
 # No result depends on the following; they only make the jobs faster and steadier.
 RECOMMENDED_SETTINGS = {
     **HOT_KEY_SETTINGS,
+    **BATCH_SETTINGS,
     # Hash instead of sort when every shuffled partition of one side is measured to be this small.
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     # Keep streaming state off the heap and upload only what a batch changed.
@@ -50,9 +54,9 @@ def build_session(
     return _with_defaults(spark, RECOMMENDED_SETTINGS)
 
 
-def splitting_hot_keys(spark: SparkSession) -> SparkSession:
-    """The session, given those `HOT_KEY_SETTINGS` that its owner has left unset."""
-    return _with_defaults(spark, HOT_KEY_SETTINGS)
+def bounding_tasks(spark: SparkSession) -> SparkSession:
+    """The session, given those `HOT_KEY_SETTINGS` and `BATCH_SETTINGS` that it leaves unset."""
+    return _with_defaults(spark, HOT_KEY_SETTINGS | BATCH_SETTINGS)
 
 
 def shuffle_partitions(spark: SparkSession) -> int:

@@ -7,7 +7,7 @@ from typing import Protocol, Self
 from pyspark.sql import DataFrame, SparkSession
 
 from terrace.scratch import scratch_path
-from terrace.session import splitting_hot_keys
+from terrace.session import bounding_tasks
 from terrace.sources.storage import Storage
 
 
@@ -26,7 +26,7 @@ class WritableSource(Source, Protocol):
 
 def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """The Parquet file or folder `<data_dir>/<name>.parquet`."""
-    return splitting_hot_keys(spark).read.parquet(f"{data_dir}/{name}.parquet")
+    return bounding_tasks(spark).read.parquet(f"{data_dir}/{name}.parquet")
 
 
 @dataclass(frozen=True)

@@ -6,7 +6,7 @@ import posixpath
 import re
 import uuid
 from collections.abc import Collection, Iterator, Sequence
-from contextlib import contextmanager
+from contextlib import contextmanager, nullcontext
 from typing import Self
 from urllib.parse import unquote, urlsplit
 
@@ -22,8 +22,8 @@ from terrace.functions.types import (
     with_inferred_types,
 )
 from terrace.scratch import scratch_path
-from terrace.session import literal_rows, map_concurrently, splitting_hot_keys
-from terrace.sources.storage import ADDED, Storage
+from terrace.session import bounding_tasks, literal_rows, map_concurrently
+from terrace.sources.storage import ADDED, VERSION, Storage
 
 log = logging.getLogger(__name__)
 
@@ -34,7 +34,6 @@ FILE_AREAS = ("landing", "exports")
 COPYING_SCHEMES = ("s3", "s3a", "gs", "wasb", "wasbs", "oss")
 # Holds a table's columns where its files don't tell them: it is partitioned, or has been widened.
 _LAYOUT_FILE = "_layout.json"
-_VERSION = "version-"
 _FINISHED = "_finished"
 _DELIVERY = "_delivery-"
 _NAME = re.compile(r"[a-z0-9][a-z0-9_]*")
@@ -55,7 +54,7 @@ class Lake:
     def __init__(
         self, spark: SparkSession, root: str, prefix: str = "", versioned: bool | None = None
     ):
-        self.spark = splitting_hot_keys(spark)
+        self.spark = bounding_tasks(spark)
         self.storage = Storage(spark.sparkContext, root)
         self.root = self.storage.root
         self.prefix = _checked(prefix) if prefix else ""
@@ -83,7 +82,7 @@ class Lake:
     def location(self, layer: str, table: str) -> str:
         """Where a table's current files lie: in its latest finished version, or else its folder."""
         folder = self.folder(layer, table)
-        versions = (f"{folder}/{name}" for name in self.storage.names(folder, f"{_VERSION}*")[::-1])
+        versions = (f"{folder}/{name}" for name in self.storage.names(folder, f"{VERSION}*")[::-1])
         return next((one for one in versions if self.storage.exists(f"{one}/{_FINISHED}")), folder)
 
     # Reading
@@ -132,16 +131,18 @@ class Lake:
         registered when a statement names it, and `DROP TABLE` takes the table's folder along.
         """
         statement = self.expand(statement)
-        dropped = self._dropped_by(statement)
-        if dropped and (self.is_registered(*dropped) or self.storage.exists(self.folder(*dropped))):
-            self.drop_table(*dropped)
-            return self.spark.range(0).select()
-        while True:
-            try:
-                return self.spark.sql(statement, args=parameters or None)
-            except AnalysisException as error:
-                if not self._register_missing(error):
-                    raise
+        command, place = (None, None) if parameters else self._command(statement)
+        if place and command == "DropTable":
+            if self.is_registered(*place) or self.storage.exists(self.folder(*place)):
+                self.drop_table(*place)
+                return self.spark.range(0).select()
+        with self.storage.making(self.folder(*place)) if place else nullcontext():
+            while True:
+                try:
+                    return self.spark.sql(statement, args=parameters or None)
+                except AnalysisException as error:
+                    if not self._register_missing(error):
+                        raise
 
     def run_sql(self, *statements: str) -> None:
         """Run statements in order, each to its end, and stop at the first that fails."""
@@ -325,7 +326,7 @@ class Lake:
             self.create_layer(layer)
             self._declare(layer, table, location, **layout)
             return True
-        if all(found.startswith(_VERSION) for found in self.storage.names(location, "[^._]*")):
+        if all(found.startswith(VERSION) for found in self.storage.names(location, "[^._]*")):
             return False
         self.create_layer(layer)
         self.spark.sql(
@@ -389,9 +390,9 @@ class Lake:
                 yield staged
             return
         folder = self.folder(layer, table)
-        names = self.storage.names(folder, f"{_VERSION}*")
-        latest = max((int(name.removeprefix(_VERSION)) for name in names), default=0)
-        version = f"{folder}/{_VERSION}{latest + 1:09}"
+        names = self.storage.names(folder, f"{VERSION}*")
+        latest = max((int(name.removeprefix(VERSION)) for name in names), default=0)
+        version = f"{folder}/{VERSION}{latest + 1:09}"
         with self.storage.making(folder):
             self.storage.claim(version)
         yield version
@@ -435,14 +436,14 @@ class Lake:
     def _points_at(self, layer: str, table: str) -> bool:
         return _same_place(self._details(layer, table)["Location"], self.location(layer, table))
 
-    def _dropped_by(self, statement: str) -> tuple[str, str] | None:
-        """The layer and table if Spark's parser takes the statement for dropping one of them."""
-        if "drop" not in statement.lower():
-            return None
+    def _command(self, statement: str) -> tuple[str, tuple[str, str] | None]:
+        """What Spark's parser calls a statement, and the lake's table that it creates or drops."""
         plan = self.spark._jsparkSession.sessionState().sqlParser().parsePlan(statement)
-        if plan.nodeName() != "DropTable" or plan.child().nodeName() != "UnresolvedIdentifier":
-            return None
-        return self._place_of(plan.child().nameParts().mkString(".").split("."))
+        if plan.nodeName() in ("DropTable", "CreateTableAsSelect"):
+            target = plan.children().head()
+            if target.nodeName() == "UnresolvedIdentifier":
+                return plan.nodeName(), self._place_of(target.nameParts().mkString(".").split("."))
+        return plan.nodeName(), None
 
     def _register_missing(self, error: AnalysisException) -> bool:
         """Register the table or layer that a statement failed for, if it lies in the lake."""

@@ -22,6 +22,8 @@ RUN_MARKER = f"{_RUN}{uuid.uuid4().hex}"
 HIDDEN_PREFIXES = (".", "_")
 # The part of a staged merge whose files join those already there instead of replacing them.
 ADDED = "added"
+# What the subfolders of a table that keeps versions are named after.
+VERSION = "version-"
 _PREVIOUS = ".previous."
 _PENDING = ".pending"
 
@@ -226,7 +228,8 @@ class Storage:
         if self.is_file(path):
             return self._identity(path, known_as) in _own_files
         marked = self.exists(f"{path}/{RUN_MARKER}") and len(self.names(path, f"{_RUN}*")) == 1
-        return marked and all(self._is_own(f"{path}/{name}") for name in self.partitions(path))
+        inner = self.names(path, f"{{[^.]*=*,{VERSION}*}}")
+        return marked and all(self._is_own(f"{path}/{name}") for name in inner)
 
     def _identity(self, file: str, known_as: str | None = None) -> tuple:
         return RUN_MARKER, known_as or file, self.modified(file), self.total_size(file)

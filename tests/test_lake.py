@@ -7,7 +7,12 @@ from pyspark.errors import AnalysisException, PySparkException
 from terrace import Lake
 from terrace.functions.types import SchemaMismatch
 from terrace.plans.upkeep import compact_table, restore_catalog
-from terrace.scratch import materialize, short_lived_scratch
+from terrace.scratch import (
+    SHUFFLE_CLEANUP_SETTING,
+    materialize,
+    materialize_outcome,
+    short_lived_scratch,
+)
 from terrace.sources.listing import list_layer, table_footprints
 from terrace.sources.storage import Storage
 from tests.support import after_restart, bag, data_files, local
@@ -181,6 +186,18 @@ def test_short_lived_results_are_given_back_and_others_stay(spark):
     assert materialize(kept).count() == 3
 
 
+def test_only_the_outcome_of_some_steps_stays(spark):
+    passing = []
+
+    def steps():
+        passing.append(materialize(spark.range(3)))
+        return passing[0].where("id > 0")
+
+    assert materialize_outcome(spark, steps).count() == 2
+    assert not any(local(file).exists() for file in passing[0].inputFiles())
+    assert spark.conf.get(SHUFFLE_CLEANUP_SETTING, None) is None
+
+
 def test_compacting_keeps_rows_and_partitions(spark, lake):
     rows = spark.range(40, numPartitions=8).selectExpr("id", "id % 2 AS half")
     lake.store(rows, "bronze", "t", partition_by="half")

@@ -11,7 +11,7 @@ from terrace.analytics import queries as reports
 from terrace.operators.skew import splittable
 from terrace.plans.medallion import sales_by_day
 from terrace.quality import queries as checks
-from terrace.session import HOT_KEY_SETTINGS, splitting_hot_keys
+from terrace.session import HOT_KEY_SETTINGS, bounding_tasks
 from terrace.shop import Shop
 from terrace.sources.decoding import decode_files
 from terrace.sources.extracts import read_input
@@ -99,6 +99,6 @@ def test_hot_key_settings_are_filled_in_but_never_overruled(spark):
     session.conf.set(chosen, "false")
     for name in others:
         session.conf.unset(name)
-    splitting_hot_keys(session)
+    bounding_tasks(session)
     assert session.conf.get(chosen) == "false"
     assert all(session.conf.get(name) == HOT_KEY_SETTINGS[name] for name in others)
