@@ -95,3 +95,5 @@ def chunks(batches: Iterable[pa.RecordBatch], size: int = 2**20) -> Iterator[pa.
         cuts = np.flatnonzero(changes(bounds[1:] // size)).tolist()
         for start, stop in pairwise([*cuts, len(batch)]):
             yield batch.slice(start, stop - start)
+        # Workers outlive their tasks, and would hold on to this while the JVM needs it.
+        pa.default_memory_pool().release_unused()

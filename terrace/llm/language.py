@@ -133,7 +133,9 @@ def _fit_models(counts: DataFrame, n: Column, order: int, max_ngrams: int) -> di
 
 def _most_frequent(counts: DataFrame, max_ngrams: int) -> DataFrame:
     """Cut each language at a count, found from the counts of counts instead of by sorting."""
-    languages = counts.select("lang").distinct().count()
+    languages, most = counts.groupBy("lang").count().agg(F.count("*"), F.max("count")).first()
+    if languages * (most or 0) <= max_ngrams:
+        return counts
     at_least = F.sum("count").over(Window.partitionBy("lang").orderBy(F.desc("n")))
     floors = (
         counts.groupBy("lang", "n")

@@ -35,7 +35,7 @@ from terrace.llm.arrays import (
 from terrace.llm.documents import boxed, document_rank, unboxed, whole_text
 from terrace.llm.words import Words
 from terrace.operators.skew import splittable
-from terrace.scratch import materialize
+from terrace.scratch import materialize, materialize_outcome
 
 # The text's hash tells apart rows that share an id or have none.
 _OWNER = ["rank", "text_hash"]
@@ -68,9 +68,12 @@ def remove_repeats(docs: DataFrame, min_words: int = 50, largest_run: int = 2_00
         F.xxhash64("text").alias("text_hash"),
         whole_text().alias("text"),
     )
-    spans = _repeated_spans(texts, min_words, largest_run)
-    cuts = spans.groupBy(*_OWNER).agg(F.collect_set(F.struct("first", "stop")).alias("spans"))
-    rows = rows.join(materialize(cuts), _OWNER, "left")
+
+    def spans_by_text() -> DataFrame:
+        spans = _repeated_spans(texts, min_words, largest_run)
+        return spans.groupBy(*_OWNER).agg(F.collect_set(F.struct("first", "stop")).alias("spans"))
+
+    rows = rows.join(materialize_outcome(docs.sparkSession, spans_by_text), _OWNER, "left")
     affected = F.when(F.col("spans").isNotNull(), F.make_valid_utf8("row.text")).otherwise("")
     rows = rows.withColumn("cut", _cut(affected, F.col("spans")))
     return unboxed(
@@ -120,7 +123,9 @@ def _sparse_suffixes(texts: DataFrame, min_words: int) -> DataFrame:
                 }
             )
 
-    return texts.mapInArrow(select, f"{_SUFFIX}, context bigint")
+    suffixes = texts.mapInArrow(select, f"{_SUFFIX}, context bigint")
+    # Lets the sort divide even the suffixes of one row that is repeated all over the table.
+    return suffixes.withColumn("origin", F.spark_partition_id())
 
 
 def _sliding_argmin(hashes: np.ndarray, width: int) -> np.ndarray:
@@ -147,10 +152,10 @@ def _compare_neighbours(suffixes: DataFrame) -> DataFrame:
             documents = np.bincount(run[~settled], new_head[~settled] | changes(rank[~settled]))
             # The outer runs may go on in another batch; extension finds out.
             shared = (documents[run] > 1) | (run == 0) | (run == run[-1])
-            compared = batch.drop_columns("context").append_column("settled", pa.array(settled))
-            yield compared.filter(settled | shared)
+            compared = batch.drop_columns(["context", "origin"])
+            yield compared.append_column("settled", pa.array(settled)).filter(settled | shared)
 
-    order = ["head", "context", *_OWNER, "position"]
+    order = ["head", "context", *_OWNER, "position", "origin"]
     in_order = suffixes.repartitionByRange(*order).sortWithinPartitions(*order)
     return in_order.mapInArrow(compare, f"{_SUFFIX}, settled boolean")
 

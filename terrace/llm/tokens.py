@@ -17,8 +17,8 @@ from tokenizers.pre_tokenizers import ByteLevel
 from terrace.llm.arrays import binary_column, bounds_of, chunks, owners, ranges, raw_bytes
 from terrace.llm.documents import whole_text
 
-_CHUNK_BYTES = 2**22
-_REMEMBERED_WORDS = 1_000_000
+_CHUNK_BYTES = 2**21
+_REMEMBERED_BYTES = 2**24
 _WORDS_PER_CALL = 256
 # First bytes of the white space characters beyond ASCII, in UTF-8.
 _WIDE_SPACE_LEADS = (0xC2, 0xE1, 0xE2, 0xE3)
@@ -105,22 +105,30 @@ class _WordEncoder:
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, and the texts' bounds."""
-        if len(self._words) > _REMEMBERED_WORDS or self._words.nbytes > 8 * _CHUNK_BYTES:
+        if self._words.nbytes > _REMEMBERED_BYTES:
             self._forget()
         content, text_bounds = raw_bytes(texts)
         is_cut = np.zeros(len(content) + 1, bool)
         is_cut[:-2] = (content[:-1] == 0x20) & self._opens_word.take(content[1:])
         is_cut[text_bounds] = True
         cuts = np.flatnonzero(is_cut)
-        known = len(self._words)
-        known_first = pa.concat_arrays([self._words, binary_column(content, cuts)])
-        encoded = pc.dictionary_encode(known_first)
-        self._words, word = encoded.dictionary, encoded.indices.to_numpy()[known:]
-        self._learn(self._words[known:])
-        sizes = np.diff(self._bounds)[word]
+        encoded = pc.dictionary_encode(binary_column(content, cuts))
+        word = self._look_up(encoded.dictionary).take(encoded.indices.to_numpy())
+        sizes = self._bounds[word + 1] - self._bounds[word]
         ids = self._ids.take(ranges(self._bounds[word], sizes))
         return ids, bounds_of(sizes)[np.searchsorted(cuts, text_bounds)]
 
+    def _look_up(self, words: pa.Array) -> np.ndarray:
+        """The places of distinct words among the remembered ones, after learning the new ones."""
+        # Asked this way round, the hash table is built on the smaller side.
+        found = pc.index_in(self._words, words).fill_null(-1).to_numpy()
+        places = np.full(len(words), -1)
+        places[found[found >= 0]] = np.flatnonzero(found >= 0)
+        is_new = places < 0
+        places[is_new] = len(self._words) + np.arange(is_new.sum())
+        self._learn(words.filter(is_new))
+        return places
+
     def _learn(self, words: pa.Array) -> None:
         content, bounds = raw_bytes(words)
         # What opened a text may lack the space that keeps it apart from the word before it.
@@ -132,7 +140,7 @@ class _WordEncoder:
         ids, _ = self._plain.encode(calls.cast(pa.string()))
         ends = np.searchsorted(self._token_bytes[ids].cumsum(), bounds[1:], "right")
         self._bounds = np.append(self._bounds, len(self._ids) + ends)
-        self._ids = np.append(self._ids, ids)
+        self._ids, self._words = np.append(self._ids, ids), pa.concat_arrays([self._words, words])
 
     def _forget(self) -> None:
         self._words = pa.array([], pa.binary())
@@ -140,6 +148,8 @@ class _WordEncoder:
 
 
 def _encoder(definition: str, id_type: np.dtype) -> _TextEncoder | _WordEncoder:
+    # A task has one core; handing each call to a thread pool would only cost time.
+    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
     tokenizer, settings = Tokenizer.from_str(definition), json.loads(definition)
     tokenizer.no_truncation()
     tokenizer.no_padding()

@@ -27,7 +27,7 @@ def plain_pieces(rows: list[tuple], name: str, capacity: int) -> Counter:
 @pytest.mark.parametrize("name", [BYTE_LEVEL, "word_bpe_49k.json"])
 def test_pieces_hold_the_ids_of_the_whole_text(documents, monkeypatch, name):
     monkeypatch.setattr("terrace.llm.tokens._CHUNK_BYTES", 5_000)
-    monkeypatch.setattr("terrace.llm.tokens._REMEMBERED_WORDS", 1_500)
+    monkeypatch.setattr("terrace.llm.tokens._REMEMBERED_BYTES", 20_000)
     rng = random.Random(4)
     parts = [*"    \n\t\xa0 　\x85\x1cs'7é.😀<", "the", "'ll", "\r\n", "<|endoftext|>"]
     texts = ["".join(rng.choices(parts, k=rng.randint(0, 40))) for _ in range(2_000)]
