@@ -3,8 +3,13 @@
 Each stage takes the session, the documents that the stage before it kept, and the folder of input
 tables. All but the last return documents: `doc_id`, `text`, `lang`, `source` and `n_chars`. Further
 columns are dropped, nulls are allowed in all five, and no documents give no rows.
+
+As a script: `spark-submit corpus_pipeline.py <folder with documents.parquet> <new output folder>`.
 """
 
+from argparse import ArgumentParser
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,8 +21,8 @@ from terrace.llm.packing import assemble, pack
 from terrace.llm.queries import TOKENIZER
 from terrace.llm.repeats import remove_repeats
 from terrace.llm.tokens import tokenize, tokenizer_file
-from terrace.scratch import materialize
-from terrace.session import splitting_hot_keys
+from terrace.scratch import materialize_outcome
+from terrace.session import bounding_tasks, build_session
 from terrace.sources.extracts import read_input
 
 DOCUMENT_COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
@@ -69,11 +74,23 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the table `documents`, storing each one's result for the next to read."""
     docs = read_input(spark, sf_dir, "documents")
     for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
+        docs = materialize_outcome(spark, partial(stage, spark, docs, sf_dir))
     return docs
 
 
+def main() -> None:
+    parser = ArgumentParser(description="Turn raw documents into packed training sequences.")
+    parser.add_argument("tables", help="the folder that holds documents.parquet")
+    parser.add_argument("output", help="a new folder for the sequences")
+    options = parser.parse_args()
+    run(build_session(), options.tables).write.parquet(options.output)
+
+
 def _documents(spark: SparkSession, docs: DataFrame) -> DataFrame:
-    """The five columns, in a session that splits hot keys even if a stage is run on its own."""
-    splitting_hot_keys(spark)
+    """The five columns, in a session that bounds its tasks even if a stage is run on its own."""
+    bounding_tasks(spark)
     return docs.select(*DOCUMENT_COLUMNS)
+
+
+if __name__ == "__main__":
+    main()
