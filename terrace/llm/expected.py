@@ -60,7 +60,6 @@ WITH RECURSIVE worded AS (
     SELECT doc_id, b FROM reach JOIN links ON a = other
 )
 SELECT doc_id, n AS n_shingles,
-       (SELECT min(other) FROM reach WHERE reach.doc_id = sizes.doc_id) AS component_id,
-       (SELECT count(*) FROM links WHERE a = doc_id) AS n_links
+       (SELECT min(other) FROM reach WHERE reach.doc_id = sizes.doc_id) AS component_id
 FROM sizes
 """

@@ -19,11 +19,11 @@ from pyspark.sql import functions as F
 
 from terrace.llm.arrays import bounds_of, chunks, list_column, ranges, row_sets
 from terrace.llm.documents import WORD, boxed, document_rank, unboxed, whole_text
-from terrace.llm.token_groups import GROUP_TOKENS, least_overlap, link_sets
+from terrace.llm.token_groups import GROUP_TOKENS, connect_sets, least_overlap, link_sets
 from terrace.llm.words import Words
 from terrace.operators.components import connected_components
 from terrace.operators.skew import splittable
-from terrace.scratch import materialize
+from terrace.scratch import materialize, materialize_outcome
 
 # A token's top bits hold its length, so that long shingles, which are rare, sort first.
 _LENGTH_BITS = 7
@@ -32,24 +32,30 @@ _SHINGLES_PER_WITNESS = 20
 
 
 def similarity_classes(
-    docs: DataFrame, width: int = 5, threshold: float = 0.8, group_tokens: int = GROUP_TOKENS
+    docs: DataFrame,
+    width: int = 5,
+    threshold: float = 0.8,
+    count_links: bool = True,
+    group_tokens: int = GROUP_TOKENS,
 ) -> DataFrame:
-    """For every row: `doc_id`, `n_shingles`, `component_id` and `n_links`.
+    """For every row: `doc_id`, `n_shingles`, `component_id` and, with `count_links`, `n_links`.
 
     `component_id` is the lowest id that links lead to, the row's own included, and `n_links` the
     number of other rows that it is linked to directly. A similarity of exactly `threshold` links.
+    Counting has all near copies of one text compared with each other; the classes alone don't.
 
     A null text or one without words is linked to nothing. Repeated rows are copies like any other.
     Rows without an id are linked too, but name no component, which is null if it has only such
     rows. Other columns are ignored. `group_tokens` bounds a task's memory and changes no result.
     """
-    rows, classes = _classify(docs, width, threshold, group_tokens)
-    return rows.join(classes, "digest", "left").select(
-        "doc_id",
-        "n_shingles",
-        F.coalesce("component_id", "doc_id").alias("component_id"),
-        F.coalesce("n_links", F.lit(0)).alias("n_links"),
-    )
+
+    def classed_rows() -> DataFrame:
+        rows, classes = _classify(docs, width, threshold, count_links, group_tokens)
+        classed = rows.join(classes, "digest", "left").fillna({"n_links": 0})
+        component = F.coalesce("component_id", "doc_id").alias("component_id")
+        return classed.select("doc_id", "n_shingles", component, *["n_links"] * count_links)
+
+    return materialize_outcome(docs.sparkSession, classed_rows)
 
 
 def drop_near_duplicates(
@@ -60,16 +66,20 @@ def drop_near_duplicates(
     The one with the lowest `doc_id` stays; null ids come last. Of rows that tie, any one stays.
     Rows without words are in no class and all stay.
     """
-    _, classes = _classify(docs, width, threshold, group_tokens)
+
+    def outranked_texts() -> DataFrame:
+        _, classes = _classify(docs, width, threshold, False, group_tokens)
+        return classes.where("NOT leads").select("digest")
+
+    outranked = materialize_outcome(docs.sparkSession, outranked_texts)
     has_words = F.coalesce(F.col("text").rlike(WORD), F.lit(False))
     rows = boxed(docs.where(has_words), digest=_digest(), rank=document_rank())
     firsts = rows.groupBy("digest").agg(F.min_by("row", "rank").alias("row"))
-    kept = firsts.join(classes.where(~F.col("leads")), "digest", "left_anti")
-    return unboxed(kept).union(docs.where(~has_words))
+    return unboxed(firsts.join(outranked, "digest", "left_anti")).union(docs.where(~has_words))
 
 
 def _classify(
-    docs: DataFrame, width: int, threshold: float, group_tokens: int
+    docs: DataFrame, width: int, threshold: float, count_links: bool, group_tokens: int
 ) -> tuple[DataFrame, DataFrame]:
     """All rows with their text's `digest`, and the class of each text that has a link or copy."""
     if width < 1 or not 0 < threshold <= 1:
@@ -81,8 +91,11 @@ def _classify(
     rows = materialize(_probes(texts, width, exact))
     distinct = materialize(_screened_texts(rows))
     sets = materialize(_shingle_sets(texts, distinct.where("may_link"), width))
-    links = materialize(link_sets(sets, exact, group_tokens))
-    return rows, materialize(_classes(distinct.where("may_link OR copies > 1"), links))
+    if count_links:
+        links = link_sets(sets, exact, group_tokens)
+    else:
+        links = connect_sets(sets, exact, group_tokens).withColumn("links", F.lit(0))
+    return rows, _classes(distinct.where("may_link OR copies > 1"), links)
 
 
 def _digest() -> Column:

@@ -7,6 +7,9 @@ union does, so a group is opened only for the queries whose overlap with the uni
 The matrix is sparse and never multiplied out: with tokens ordered from rare to common, two linked
 sets share one of their first few, so only groups that do so meet at all. Opening a group is one
 matrix product in a task, which returns a count and a spanning forest instead of pairs.
+
+A crowd of near copies fills many groups, which would all meet. If only components are wanted, its
+groups are first joined up along a tree, and those that end up connected need not meet again.
 """
 
 from collections.abc import Iterator
@@ -19,6 +22,7 @@ from pyspark.sql import functions as F
 
 from terrace.llm.arrays import owners, ragged
 from terrace.llm.rows import map_rows
+from terrace.operators.components import connected_components
 from terrace.operators.skew import splittable
 from terrace.scratch import materialize
 from terrace.session import shuffle_partitions
@@ -28,6 +32,8 @@ GROUP_TOKENS = 2**18
 # What a member weighs besides its tokens, which also bounds the number of members.
 _MEMBER_TOKENS = 128
 _TOKENS_AT_ONCE = 2048
+# From this many groups on, the sets of one label are a crowd.
+_CROWD_GROUPS = 8
 _MEMBERS = "array<struct<node: bigint, size: bigint, copies: bigint>>"
 
 
@@ -45,15 +51,48 @@ def link_sets(sets: DataFrame, threshold: Fraction, group_tokens: int = GROUP_TO
     Each row says that `node` is connected to `root` and is linked to sets with `links` copies in
     all. A node has a row for each group that it is linked to, and none if it has no link.
     """
-    groups = materialize(_build_groups(_describe_members(sets, threshold), group_tokens))
-    entries = groups.select("group", F.explode("entries").alias("token"))
-    meetings = (
-        entries.withColumnRenamed("group", "asking")
-        .join(entries, "token")
-        .where(F.col("asking") <= F.col("group"))
-        .select("asking", "group")
-        .distinct()
+    groups = _build_groups(_in_parts(_describe_members(sets, threshold), group_tokens))
+    return _open_groups(groups, _meetings(groups), threshold)
+
+
+def connect_sets(
+    sets: DataFrame, threshold: Fraction, group_tokens: int = GROUP_TOKENS
+) -> DataFrame:
+    """`node` and `root` with the same components as `link_sets`, at a cost linear in a crowd."""
+    members = _describe_members(sets, threshold)
+    groups = _build_groups(_in_parts(members, group_tokens))
+    crowds = groups.where(F.col("parts") >= _CROWD_GROUPS)
+    if crowds.isEmpty():
+        return _open_groups(groups, _meetings(groups), threshold).drop("links")
+    itself_and_parent = F.array("group", F.xxhash64("label", F.shiftright("part", 1)))
+    tree = crowds.select(F.explode(itself_and_parent).alias("asking"), "group").distinct()
+    forest = _open_groups(crowds, tree, threshold)
+    below_roots = connected_components(forest, "node", "root")
+    joined = below_roots.union(below_roots.select("component", "component").distinct())
+    relabelled = members.join(joined, F.col("member.node") == F.col("node"), "left").withColumns(
+        {"label": F.coalesce("component", "label"), "connected": F.isnotnull("component")}
+    )
+    groups = _build_groups(_in_parts(materialize(relabelled), group_tokens))
+    return _open_groups(groups, _meetings(groups), threshold).drop("links").union(below_roots)
+
+
+def _meetings(groups: DataFrame) -> DataFrame:
+    """Each two groups, `asking` and `group`, that share an entry and aren't connected yet."""
+    family = F.when(F.col("connected"), F.col("label")).otherwise(F.col("group")).alias("family")
+    entries = groups.select("group", family, F.explode("entries").alias("token"))
+    families = entries.select("token", "family").distinct()
+    others = (
+        entries.toDF("asking", "own_family", "token")
+        .join(families, "token")
+        .where("own_family < family")
+        .join(entries, ["token", "family"])
     )
+    themselves = groups.where("NOT connected").select("group", "group")
+    return others.select("asking", "group").distinct().union(themselves)
+
+
+def _open_groups(groups: DataFrame, meetings: DataFrame, threshold: Fraction) -> DataFrame:
+    """Bound each asking member's overlap with the group it meets; open those that qualify."""
     askers = groups.select(
         F.col("group").alias("asking"), F.struct("members", "tokens", "bitmaps").alias("askers")
     )
@@ -65,12 +104,13 @@ def link_sets(sets: DataFrame, threshold: Fraction, group_tokens: int = GROUP_TO
     )
     opened = qualifying.join(groups.select("group", "members", "bitmaps"), "group")
     # Bitmaps are few bytes but much work, so they are spread whatever their size.
-    spread = opened.repartition(shuffle_partitions(sets.sparkSession), "asking", "group")
-    return map_rows(
+    spread = opened.repartition(shuffle_partitions(groups.sparkSession), "asking", "group")
+    summaries = map_rows(
         spread.select("queries", "common", "asked", "members", "bitmaps"),
         lambda *row: _open_group(*row, threshold),
         "node array<bigint>, root array<bigint>, links array<bigint>",
-    ).select(F.inline(F.arrays_zip("node", "root", "links")))
+    )
+    return materialize(summaries.select(F.inline(F.arrays_zip("node", "root", "links"))))
 
 
 def _describe_members(sets: DataFrame, threshold: Fraction) -> DataFrame:
@@ -90,43 +130,49 @@ def _describe_members(sets: DataFrame, threshold: Fraction) -> DataFrame:
     typical = F.filter(
         "shared", lambda entry: entry["count"].between(F.col("usual") / 2, F.col("usual") * 2)
     )
-    return rarest_first.select(
+    members = rarest_first.select(
         F.struct("node", "size", "copies").alias("member"),
         F.col("shared.token").alias("tokens"),
         F.slice("shared.token", 1, (F.col("spare") + 1).cast("int")).alias("entries"),
         F.array_min(typical["token"]).alias("label"),
+        F.lit(False).alias("connected"),
     )
+    return materialize(members)
 
 
-def _build_groups(members: DataFrame, group_tokens: int) -> DataFrame:
-    """One row per group. The sets of a label that weigh too much are dealt over several."""
+def _in_parts(members: DataFrame, group_tokens: int) -> DataFrame:
+    """Deal the sets of each label over as many `parts` as their weight takes."""
     weight = F.sum(F.size("tokens") + _MEMBER_TOKENS)
-    members = materialize(members)
     parts = members.groupBy("label").agg(F.ceil(weight / group_tokens).alias("parts"))
-    group = F.xxhash64("label", F.pmod(F.xxhash64("member.node"), F.col("parts")))
-    gathered = (
-        members.join(splittable(parts, "label"), "label")
-        .groupBy(group.alias("group"))
-        .agg(F.collect_list(F.struct("member", "tokens", "entries")).alias("sets"))
+    dealt = members.join(splittable(parts, "label"), "label")
+    return dealt.withColumn("part", F.pmod(F.xxhash64("member.node"), F.col("parts")))
+
+
+def _build_groups(members: DataFrame) -> DataFrame:
+    """One row per part of a label: its `members`, their union of `tokens`, and the `bitmaps`."""
+    # Grouping by the label itself would let Spark keep all its parts in the task that joined them.
+    gathered = members.groupBy(F.xxhash64("label", "part").alias("group")).agg(
+        F.collect_list(F.struct("member", "tokens", "entries")).alias("sets"),
+        F.any_value(F.struct("label", "connected", "parts", "part")).alias("place"),
     )
-    entries = F.array_distinct(F.flatten("sets.entries"))
-    return map_rows(
-        gathered.select("group", "sets.member", "sets.tokens", entries.alias("entries")),
-        _pack_group,
-        f"group bigint, members {_MEMBERS}, tokens array<bigint>, bitmaps binary, "
-        "entries array<bigint>",
+    entries = F.array_distinct(F.flatten("sets.entries")).alias("entries")
+    gathered = gathered.select("sets.tokens", "sets.member", entries, "group", "place.*")
+    columns = (
+        f"tokens array<bigint>, bitmaps binary, members {_MEMBERS}, entries array<bigint>, "
+        "group bigint, label bigint, connected boolean, parts bigint, part bigint"
     )
+    return materialize(map_rows(gathered, _pack_group, columns))
 
 
 def _pack_group(
-    group: pa.Scalar, members: pa.Scalar, token_lists: pa.Scalar, entries: pa.Scalar
+    token_lists: pa.Scalar, members: pa.Scalar, entries: pa.Scalar, *place: pa.Scalar
 ) -> Iterator[tuple]:
     tokens, bounds = ragged(token_lists.values)
     union, token = np.unique(tokens, return_inverse=True)
     member = owners(bounds)
     bitmaps = np.zeros((len(union), (len(members) + 7) // 8), np.uint8)
     np.add.at(bitmaps, (token, member >> 3), np.uint8(0x80 >> (member & 7)))
-    yield group.as_py(), members.values, union, bitmaps.tobytes(), entries.values
+    yield union, bitmaps.tobytes(), members.values, entries.values, *(key.as_py() for key in place)
 
 
 def _qualifying_queries(

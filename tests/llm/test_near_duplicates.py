@@ -4,6 +4,7 @@ from fractions import Fraction
 
 import pytest
 
+from terrace.llm import token_groups
 from terrace.llm.near_duplicates import drop_near_duplicates, similarity_classes
 from tests.llm.prose import plain_words, prose, with_clutter, words
 from tests.support import bag
@@ -53,10 +54,29 @@ def families(rng: random.Random) -> list[str]:
 )
 def test_every_link_is_found(documents, width, threshold, group_tokens):
     rows = list(enumerate(families(random.Random(width))))
-    found = similarity_classes(documents(*rows), width, float(threshold), group_tokens)
+    found = similarity_classes(documents(*rows), width, float(threshold), True, group_tokens)
     assert bag(found) == plain_classes(rows, width, threshold)
 
 
+def test_crowds_that_are_joined_up_first_end_in_the_same_classes(documents):
+    rows = list(enumerate(families(random.Random(9))))
+    found = similarity_classes(documents(*rows), 3, 0.9, count_links=False, group_tokens=700)
+    assert set(bag(found)) == {row[:3] for row in plain_classes(rows, 3, "0.9")}
+
+
+def test_a_crowd_takes_far_fewer_meetings_than_it_has_pairs_of_groups(documents, monkeypatch):
+    base, meetings, open_groups = prose(random.Random(2), 72), [], token_groups._open_groups
+
+    def counting(groups, wanted, threshold):
+        meetings.append(wanted.count())
+        return open_groups(groups, wanted, threshold)
+
+    monkeypatch.setattr(token_groups, "_open_groups", counting)
+    docs = documents(*((number, f"{base} {number}") for number in range(3_000)))
+    assert drop_near_duplicates(docs, group_tokens=6_000).select("doc_id").collect() == [(0,)]
+    assert 100 < sum(meetings) < 200
+
+
 LONG = prose(random.Random(1), 40_000)
 ODD_ROWS = [
     (1, None),
