@@ -17,8 +17,8 @@ from tokenizers.pre_tokenizers import ByteLevel
 from terrace.llm.arrays import binary_column, bounds_of, chunks, owners, ranges, raw_bytes
 from terrace.llm.documents import whole_text
 
-_CHUNK_BYTES = 2**21
-_REMEMBERED_BYTES = 2**24
+_CHUNK_BYTES = 5 * 2**20
+_REMEMBERED_BYTES = 8 * 2**20
 _WORDS_PER_CALL = 256
 # First bytes of the white space characters beyond ASCII, in UTF-8.
 _WIDE_SPACE_LEADS = (0xC2, 0xE1, 0xE2, 0xE3)
@@ -45,12 +45,15 @@ def tokenize(
     definition = Path(tokenizer_path).read_text(encoding="utf-8")
     if max(end_id + 1, Tokenizer.from_str(definition).get_vocab_size()) > 256**id_bytes:
         raise ValueError(f"the ids of {tokenizer_path} don't fit in {id_bytes} bytes")
+    # A worker keeps a broadcast value between tasks, and with it the words that it has learned.
+    shared = docs.sparkSession.sparkContext.broadcast({"definition": definition})
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = None
+        kept = shared.value
+        if "encoder" not in kept:
+            kept["encoder"] = _encoder(kept["definition"], np.dtype(f"<u{id_bytes}"))
         for chunk in chunks(batches, _CHUNK_BYTES):
-            encoder = encoder or _encoder(definition, np.dtype(f"<u{id_bytes}"))
-            ids, bounds = encoder.encode(chunk["text"])
+            ids, bounds = kept["encoder"].encode(chunk["text"])
             ids, sizes = np.insert(ids, bounds[1:], end_id), np.diff(bounds) + 1
             counts = (sizes - 1) // capacity + 1
             row, piece = owners(bounds_of(counts)), ranges(0, counts)
@@ -88,9 +91,9 @@ class _TextEncoder:
 class _WordEncoder:
     """A byte-level tokenizer that is asked about each distinct word just once.
 
-    Such a tokenizer never joins anything across the space before a word, so a text's ids are those
-    of its words, one after the other. And its tokens spell out their bytes, so many new words can
-    be encoded in one call and told apart afterwards.
+    Such a tokenizer joins nothing across the space before a word, nor a word with the stop or comma
+    after it. So a text's ids are those of its words, one after the other. And its tokens spell out
+    their bytes, so many new words can be encoded in one call and told apart afterwards.
     """
 
     def __init__(self, plain: _TextEncoder, settings: dict):
@@ -101,23 +104,34 @@ class _WordEncoder:
         self._token_bytes[list(spellings)] = list(map(len, spellings.values()))
         self._opens_word = np.arange(256) > 0x20
         self._opens_word[[*_WIDE_SPACE_LEADS, *(token[0] for token in added.values())]] = False
-        self._forget()
+        self._words = pa.array([], pa.binary())
+        self._ids, self._bounds = plain.encode(self._words)
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, and the texts' bounds."""
-        if self._words.nbytes > _REMEMBERED_BYTES:
-            self._forget()
+        remembered = self._words, self._ids, self._bounds
         content, text_bounds = raw_bytes(texts)
-        is_cut = np.zeros(len(content) + 1, bool)
-        is_cut[:-2] = (content[:-1] == 0x20) & self._opens_word.take(content[1:])
+        is_cut = self._safe_cuts(content)
         is_cut[text_bounds] = True
         cuts = np.flatnonzero(is_cut)
         encoded = pc.dictionary_encode(binary_column(content, cuts))
         word = self._look_up(encoded.dictionary).take(encoded.indices.to_numpy())
         sizes = self._bounds[word + 1] - self._bounds[word]
         ids = self._ids.take(ranges(self._bounds[word], sizes))
+        if self._words.nbytes > _REMEMBERED_BYTES:
+            # The frequent words were among the first to come, so it is the latest that go.
+            self._words, self._ids, self._bounds = remembered
         return ids, bounds_of(sizes)[np.searchsorted(cuts, text_bounds)]
 
+    def _safe_cuts(self, content: np.ndarray) -> np.ndarray:
+        """For each place between bytes, both ends included, whether no token can span it."""
+        is_cut = np.zeros(len(content) + 1, bool)
+        is_cut[:-2] = (content[:-1] == 0x20) & self._opens_word.take(content[1:])
+        stops = np.flatnonzero((content[1:] == ord(".")) | (content[1:] == ord(",")))
+        lowered = content[stops] | 0x20
+        is_cut[stops + 1] = (lowered >= ord("a")) & (lowered <= ord("z"))
+        return is_cut
+
     def _look_up(self, words: pa.Array) -> np.ndarray:
         """The places of distinct words among the remembered ones, after learning the new ones."""
         # Asked this way round, the hash table is built on the smaller side.
@@ -131,10 +145,9 @@ class _WordEncoder:
 
     def _learn(self, words: pa.Array) -> None:
         content, bounds = raw_bytes(words)
-        # What opened a text may lack the space that keeps it apart from the word before it.
-        second = content.take(bounds[:-1] + 1, mode="clip")
-        stands_apart = (content[bounds[:-1]] == 0x20) & self._opens_word[second]
-        stands_apart[np.diff(bounds) == 1] = False
+        # Words share a call only where they meet at a safe cut again; a lone space never does.
+        is_lone_space = (np.diff(bounds) == 1) & (content[bounds[:-1]] == 0x20)
+        stands_apart = self._safe_cuts(content)[bounds[:-1]] & ~is_lone_space
         stands_apart[::_WORDS_PER_CALL] = False
         calls = binary_column(content, np.append(bounds[:-1][~stands_apart], bounds[-1]))
         ids, _ = self._plain.encode(calls.cast(pa.string()))
@@ -170,7 +183,7 @@ def _splits_at_spaces(settings: dict) -> bool:
         and not any(map(model.get, extras))
         and all(character in model["vocab"] for character in ByteLevel.alphabet())
         and not any(
-            token["lstrip"] or token["rstrip"] or " " in token["content"]
+            token["lstrip"] or token["rstrip"] or {*" .,"} & {*token["content"]}
             for token in settings["added_tokens"]
         )
     )

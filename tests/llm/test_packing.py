@@ -29,7 +29,7 @@ def test_pieces_hold_the_ids_of_the_whole_text(documents, monkeypatch, name):
     monkeypatch.setattr("terrace.llm.tokens._CHUNK_BYTES", 5_000)
     monkeypatch.setattr("terrace.llm.tokens._REMEMBERED_BYTES", 20_000)
     rng = random.Random(4)
-    parts = [*"    \n\t\xa0 　\x85\x1cs'7é.😀<", "the", "'ll", "\r\n", "<|endoftext|>"]
+    parts = [*"    \n\t\xa0 　\x85\x1cs'7é.,😀<", "the", "'ll", "\r\n", "<|endoftext|>"]
     texts = ["".join(rng.choices(parts, k=rng.randint(0, 40))) for _ in range(2_000)]
     rows = [*enumerate(texts), (None, None), (1, texts[1]), (-1, prose(rng, 20_000))]
     docs = with_clutter(documents(*rows), "ids", "length")
