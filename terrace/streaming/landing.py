@@ -2,25 +2,27 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from terrace.plans.capture import sort_stock_files
-from terrace.plans.stock import COUNTS, STOCK_COLUMNS
+from terrace.plans.stock import COUNTS
 from terrace.session import run_concurrently
 from terrace.sources.decoding import decode_as
 from terrace.sources.lake import Lake
 from terrace.streaming.batches import UNTIL_CAUGHT_UP, Trigger, checkpointed, for_each_batch
 
+STOCK_FILE_SCHEMA = "produto string, estoque_atual string"
 REJECTED = ("quarantine", "estoque")
 FILES_PER_BATCH = 10_000
 
-_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
+_LISTING = "path string, modificationTime timestamp, length bigint, content binary"
 
 
 def stock_file_stream(
     spark: SparkSession, folder: str, files_per_batch: int = FILES_PER_BATCH
 ) -> DataFrame:
     """The files that appear in a folder. A name starting with `_` or `.` is still on its way."""
-    reader = spark.readStream.schema(_FILE_SCHEMA).option("maxFilesPerTrigger", files_per_batch)
+    reader = spark.readStream.schema(_LISTING).option("maxFilesPerTrigger", files_per_batch)
     files = reader.load(folder, "binaryFile", recursiveFileLookup=True)
     return files.selectExpr("path AS file_name", "path", "length AS size_bytes")
 
@@ -28,20 +30,21 @@ def stock_file_stream(
 def append_stock_files(
     lake: Lake, files: DataFrame, trigger: Trigger = UNTIL_CAUGHT_UP
 ) -> StreamingQuery:
-    """Append each CSV file to `bronze.estoque` exactly once, under the declared `STOCK_COLUMNS`.
+    """Append each CSV file to `bronze.estoque` exactly once, under `STOCK_FILE_SCHEMA`.
 
     Each file is read by its own header. One that is damaged or lacks a column adds no row and holds
     nothing up: it is listed in `quarantine.estoque` with the reason.
     """
     if lake.find(*COUNTS) is not None and not lake.holds(*COUNTS, _delivery(0)):
         raise ValueError("bronze.estoque was published by a batch job; a stream would add to it")
+    declared = StructType.fromDDL(STOCK_FILE_SCHEMA).names
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        records, verdicts = sort_stock_files(decode_as(batch, "csv", STOCK_COLUMNS))
+        records, verdicts = sort_stock_files(decode_as(batch, "csv", declared))
         rejected = verdicts.where("NOT accepted").select("file_name", "reason")
         run_concurrently(
             lake.spark,
-            lambda: lake.append(records.select(*STOCK_COLUMNS), *COUNTS, _delivery(batch_id)),
+            lambda: lake.append(records.select(declared), *COUNTS, _delivery(batch_id)),
             lambda: lake.append(rejected, *REJECTED, _delivery(batch_id)),
         )
 
