@@ -147,18 +147,14 @@ class _WordEncoder:
         content, bounds = raw_bytes(words)
         # Words share a call only where they meet at a safe cut again; a lone space never does.
         is_lone_space = (np.diff(bounds) == 1) & (content[bounds[:-1]] == 0x20)
-        stands_apart = self._safe_cuts(content)[bounds[:-1]] & ~is_lone_space
-        stands_apart[::_WORDS_PER_CALL] = False
-        calls = binary_column(content, np.append(bounds[:-1][~stands_apart], bounds[-1]))
+        shares_call = self._safe_cuts(content)[bounds[:-1]] & ~is_lone_space
+        shares_call[::_WORDS_PER_CALL] = False
+        calls = binary_column(content, np.append(bounds[:-1][~shares_call], bounds[-1]))
         ids, _ = self._plain.encode(calls.cast(pa.string()))
         ends = np.searchsorted(self._token_bytes[ids].cumsum(), bounds[1:], "right")
         self._bounds = np.append(self._bounds, len(self._ids) + ends)
         self._ids, self._words = np.append(self._ids, ids), pa.concat_arrays([self._words, words])
 
-    def _forget(self) -> None:
-        self._words = pa.array([], pa.binary())
-        self._ids, self._bounds = self._plain.encode(self._words)
-
 
 def _encoder(definition: str, id_type: np.dtype) -> _TextEncoder | _WordEncoder:
     # A task has one core; handing each call to a thread pool would only cost time.
