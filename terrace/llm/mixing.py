@@ -121,7 +121,8 @@ def _schedule(draws: DataFrame, quotas: DataFrame, seed: int) -> DataFrame:
         blocks.join(quotas, "source")
         .withColumn("epoch", F.explode(epochs))
         .withColumn("room", F.col("quota") - spent + F.col("block_tokens"))
-        .where(F.col("room") > 0)
+        # A whole epoch also reads the blocks without tokens that come after its last token.
+        .where("room > 0 OR (epoch + 1) * size <= quota")
         .withColumn("position", 1 - F.col("room") / F.col("quota"))
     )
     reading = ["source", "block", "epoch", "position", "weight"]

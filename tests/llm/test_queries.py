@@ -82,6 +82,32 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, frame):
     assert max(row.n_tokens for row in packed) <= 2048
 
 
+@pytest.mark.parametrize(
+    ("stage", "kept"),
+    [
+        (corpus_pipeline.keep_known_languages, [3, 3, None, 4]),
+        (corpus_pipeline.keep_one_of_near_copies, [None, 1, 2, 3, 4]),
+        (corpus_pipeline.cut_repeated_passages, [None, 1, 2, 3, 3, 4]),
+        (corpus_pipeline.even_out_sources, [None, 1, 2, 3, 3, None, 4]),
+        (corpus_pipeline.pack_sequences, [None, 1, 2, 3, 3, None, 4]),
+    ],
+)
+def test_each_stage_takes_odd_rows_on_its_own(spark, frame, stage, kept):
+    rng = random.Random(9)
+    short, long = prose(rng, 60), prose(rng, 50_000)
+    texts = [(None, None), (1, ""), (2, " \n"), (3, short), (3, short), (None, short), (4, long)]
+    docs = frame(DOCUMENTS, *((*row, None, None, None) for row in texts))
+    result = stage(spark, with_clutter(docs, "digest", "spans", "ids", "score"), "unused")
+    if stage is corpus_pipeline.pack_sequences:
+        ids = Counter(doc_id for row in result.collect() for doc_id in row.doc_ids)
+        assert ids[4] > 50
+        ids[4] = 1
+    else:
+        assert result.dtypes == docs.dtypes
+        ids = Counter(row.doc_id for row in result.collect())
+    assert ids == Counter(kept)
+
+
 def test_the_pipeline_makes_nothing_of_no_documents(spark, frame, tmp_path):
     frame(DOCUMENTS).write.parquet(str(tmp_path / "documents.parquet"))
     assert corpus_pipeline.run(spark, str(tmp_path)).isEmpty()
