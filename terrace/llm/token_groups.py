@@ -8,6 +8,9 @@ The matrix is sparse and never multiplied out: with tokens ordered from rare to
 sets share one of their first few, so only groups that do so meet at all. Opening a group is one
 matrix product in a task, which returns a count and a spanning forest instead of pairs.
 
+The later two sets' first common token comes, the less they can share, which limits their sizes
+(Xiao et al., 2008). So pages that have a template in common, but too little else, never meet.
+
 A crowd of near copies fills many groups, which would all meet. If only components are wanted, its
 groups are first joined up along a tree, and those that end up connected need not meet again.
 """
@@ -20,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from terrace.llm.arrays import owners, ragged
+from terrace.llm.arrays import changes, owners, ragged, ranges
 from terrace.llm.rows import map_rows
 from terrace.operators.components import connected_components
 from terrace.operators.skew import splittable
@@ -35,6 +38,7 @@ _TOKENS_AT_ONCE = 2048
 # From this many groups on, the sets of one label are a crowd.
 _CROWD_GROUPS = 8
 _MEMBERS = "array<struct<node: bigint, size: bigint, copies: bigint>>"
+_ENTRIES = "array<struct<token: bigint, smallest: bigint, largest_partner: bigint>>"
 
 
 def least_overlap[T: (np.ndarray, Column)](sizes: T, threshold: Fraction) -> T:
@@ -51,7 +55,7 @@ def link_sets(sets: DataFrame, threshold: Fraction, group_tokens: int = GROUP_TO
     Each row says that `node` is connected to `root` and is linked to sets with `links` copies in
     all. A node has a row for each group that it is linked to, and none if it has no link.
     """
-    groups = _build_groups(_in_parts(_describe_members(sets, threshold), group_tokens))
+    groups = _build_groups(_describe_members(sets, threshold), threshold, group_tokens)
     return _open_groups(groups, _meetings(groups), threshold)
 
 
@@ -60,8 +64,8 @@ def connect_sets(
 ) -> DataFrame:
     """`node` and `root` with the same components as `link_sets`, at a cost linear in a crowd."""
     members = _describe_members(sets, threshold)
-    groups = _build_groups(_in_parts(members, group_tokens))
-    crowds = groups.where(F.col("parts") >= _CROWD_GROUPS)
+    groups = _build_groups(members, threshold, group_tokens)
+    crowds = groups.where((F.col("parts") >= _CROWD_GROUPS) & F.exists("entries", _is_anchor))
     if crowds.isEmpty():
         return _open_groups(groups, _meetings(groups), threshold).drop("links")
     itself_and_parent = F.array("group", F.xxhash64("label", F.shiftright("part", 1)))
@@ -72,23 +76,39 @@ def connect_sets(
     relabelled = members.join(joined, F.col("member.node") == F.col("node"), "left").withColumns(
         {"label": F.coalesce("component", "label"), "connected": F.isnotnull("component")}
     )
-    groups = _build_groups(_in_parts(materialize(relabelled), group_tokens))
+    groups = _build_groups(materialize(relabelled), threshold, group_tokens)
     return _open_groups(groups, _meetings(groups), threshold).drop("links").union(below_roots)
 
 
 def _meetings(groups: DataFrame) -> DataFrame:
-    """Each two groups, `asking` and `group`, that share an entry and aren't connected yet."""
+    """Each two groups, `asking` and `group`, with entries that fit and no connection yet."""
     family = F.when(F.col("connected"), F.col("label")).otherwise(F.col("group")).alias("family")
-    entries = groups.select("group", family, F.explode("entries").alias("token"))
-    families = entries.select("token", "family").distinct()
+    entry, own = F.col("entry"), F.col("own")
+    entries = groups.select("group", family, F.explode("entries").alias("entry"))
+    entries = entries.withColumn("token", entry["token"])
+    anchors = entries.where(_is_anchor(entry))
     others = (
-        entries.toDF("asking", "own_family", "token")
-        .join(families, "token")
-        .where("own_family < family")
-        .join(entries, ["token", "family"])
+        entries.toDF("asking", "own_family", "own", "token")
+        .join(anchors.select("token", "family").distinct(), "token")
+        .where("own_family != family")
+        # Two anchors would find each other from both sides.
+        .where(~_is_anchor(own) | (F.col("own_family") < F.col("family")))
+        .join(anchors, ["token", "family"])
+        .where(_admits(own, entry) & _admits(entry, own))
+        .select(F.least("asking", "group"), F.greatest("asking", "group"))
     )
-    themselves = groups.where("NOT connected").select("group", "group")
-    return others.select("asking", "group").distinct().union(themselves)
+    themselves = groups.where(~F.col("connected") & F.exists("entries", _is_anchor))
+    return others.toDF("asking", "group").distinct().union(themselves.select("group", "group"))
+
+
+def _admits(entry: Column, other: Column) -> Column:
+    """Whether a set behind the `other` entry is small enough for one behind this entry."""
+    return other["smallest"] <= entry["largest_partner"]
+
+
+def _is_anchor(entry: Column) -> Column:
+    """The smaller of two linked sets admits the larger, and so its own size too."""
+    return _admits(entry, entry)
 
 
 def _open_groups(groups: DataFrame, meetings: DataFrame, threshold: Fraction) -> DataFrame:
@@ -114,7 +134,7 @@ def _open_groups(groups: DataFrame, meetings: DataFrame, threshold: Fraction) ->
 
 
 def _describe_members(sets: DataFrame, threshold: Fraction) -> DataFrame:
-    """Each set that may have a link: the `tokens` that others have too, `entries` and `label`."""
+    """Each set that may have a link: its `label`, and its shared `tokens`, rarest first."""
     postings = sets.select("node", F.explode("tokens").alias("token"))
     shared = postings.groupBy("token").count().where("count > 1")
     rarest_first = (
@@ -122,8 +142,7 @@ def _describe_members(sets: DataFrame, threshold: Fraction) -> DataFrame:
         .groupBy("node")
         .agg(F.sort_array(F.collect_list(F.struct("count", "token"))).alias("shared"))
         .join(sets.select("node", F.size("tokens").cast("bigint").alias("size"), "copies"), "node")
-        .withColumn("spare", F.size("shared") - least_overlap(F.col("size"), threshold))
-        .where("spare >= 0")
+        .where(F.size("shared") >= least_overlap(F.col("size"), threshold))
         .withColumn("usual", F.expr("shared[int(size(shared) / 2)].count"))
     )
     # Near copies agree on their lowest token, once rare edits and common boilerplate are set aside.
@@ -133,7 +152,6 @@ def _describe_members(sets: DataFrame, threshold: Fraction) -> DataFrame:
     members = rarest_first.select(
         F.struct("node", "size", "copies").alias("member"),
         F.col("shared.token").alias("tokens"),
-        F.slice("shared.token", 1, (F.col("spare") + 1).cast("int")).alias("entries"),
         F.array_min(typical["token"]).alias("label"),
         F.lit(False).alias("connected"),
     )
@@ -148,31 +166,54 @@ def _in_parts(members: DataFrame, group_tokens: int) -> DataFrame:
     return dealt.withColumn("part", F.pmod(F.xxhash64("member.node"), F.col("parts")))
 
 
-def _build_groups(members: DataFrame) -> DataFrame:
-    """One row per part of a label: its `members`, their union of `tokens`, and the `bitmaps`."""
+def _build_groups(members: DataFrame, threshold: Fraction, group_tokens: int) -> DataFrame:
+    """One row per part of a label: `members`, their union of `tokens`, `bitmaps` and `entries`."""
     # Grouping by the label itself would let Spark keep all its parts in the task that joined them.
-    gathered = members.groupBy(F.xxhash64("label", "part").alias("group")).agg(
-        F.collect_list(F.struct("member", "tokens", "entries")).alias("sets"),
+    parts = _in_parts(members, group_tokens).groupBy(F.xxhash64("label", "part").alias("group"))
+    gathered = parts.agg(
+        F.collect_list(F.struct("member", "tokens")).alias("sets"),
         F.any_value(F.struct("label", "connected", "parts", "part")).alias("place"),
     )
-    entries = F.array_distinct(F.flatten("sets.entries")).alias("entries")
-    gathered = gathered.select("sets.tokens", "sets.member", entries, "group", "place.*")
-    columns = (
-        f"tokens array<bigint>, bitmaps binary, members {_MEMBERS}, entries array<bigint>, "
-        "group bigint, label bigint, connected boolean, parts bigint, part bigint"
+    packed = map_rows(
+        gathered.select("sets.tokens", "sets.member", "group", "place.*"),
+        lambda *row: _pack_group(threshold, *row),
+        f"tokens array<bigint>, bitmaps binary, members {_MEMBERS}, entries {_ENTRIES}, "
+        "group bigint, label bigint, connected boolean, parts bigint, part bigint",
     )
-    return materialize(map_rows(gathered, _pack_group, columns))
+    return materialize(packed)
 
 
 def _pack_group(
-    token_lists: pa.Scalar, members: pa.Scalar, entries: pa.Scalar, *place: pa.Scalar
+    threshold: Fraction, token_lists: pa.Scalar, members: pa.Scalar, *place: pa.Scalar
 ) -> Iterator[tuple]:
     tokens, bounds = ragged(token_lists.values)
     union, token = np.unique(tokens, return_inverse=True)
     member = owners(bounds)
     bitmaps = np.zeros((len(union), (len(members) + 7) // 8), np.uint8)
     np.add.at(bitmaps, (token, member >> 3), np.uint8(0x80 >> (member & 7)))
-    yield union, bitmaps.tobytes(), members.values, entries.values, *(key.as_py() for key in place)
+    entries = _entries(tokens, bounds, members.values.field("size").to_numpy(), threshold)
+    yield union, bitmaps.tobytes(), members.values, entries, *(key.as_py() for key in place)
+
+
+def _entries(
+    tokens: np.ndarray, bounds: np.ndarray, sizes: np.ndarray, threshold: Fraction
+) -> pa.Array:
+    """Each `token` that can be the rarest one that a member shares with a linked set.
+
+    `smallest` is the least size of such a member. Only its tokens from there on can be shared, and
+    they are too few for any set larger than `largest_partner`.
+    """
+    taken = np.diff(bounds) - least_overlap(sizes, threshold) + 1
+    places, size = ranges(bounds[:-1], taken), np.repeat(sizes, taken)
+    overlap = np.repeat(bounds[1:], taken) - places
+    partner = overlap * threshold.denominator // threshold.numerator + overlap - size
+    order = np.argsort(tokens[places])
+    token, size, partner = tokens[places[order]], size[order], partner[order]
+    firsts = np.flatnonzero(changes(token))
+    return pa.StructArray.from_arrays(
+        [token[firsts], np.minimum.reduceat(size, firsts), np.maximum.reduceat(partner, firsts)],
+        ["token", "smallest", "largest_partner"],
+    )
 
 
 def _qualifying_queries(

@@ -64,19 +64,47 @@ def test_crowds_that_are_joined_up_first_end_in_the_same_classes(documents):
     assert set(bag(found)) == {row[:3] for row in plain_classes(rows, 3, "0.9")}
 
 
-def test_a_crowd_takes_far_fewer_meetings_than_it_has_pairs_of_groups(documents, monkeypatch):
-    base, meetings, open_groups = prose(random.Random(2), 72), [], token_groups._open_groups
+@pytest.fixture
+def meetings(monkeypatch) -> list[int]:
+    """How many pairs of groups meet, in each pass of the join."""
+    counts, open_groups = [], token_groups._open_groups
 
     def counting(groups, wanted, threshold):
-        meetings.append(wanted.count())
+        counts.append(wanted.count())
         return open_groups(groups, wanted, threshold)
 
     monkeypatch.setattr(token_groups, "_open_groups", counting)
+    return counts
+
+
+def test_a_crowd_takes_far_fewer_meetings_than_it_has_pairs_of_groups(documents, meetings):
+    base = prose(random.Random(2), 72)
     docs = documents(*((number, f"{base} {number}") for number in range(3_000)))
     assert drop_near_duplicates(docs, group_tokens=6_000).select("doc_id").collect() == [(0,)]
     assert 100 < sum(meetings) < 200
 
 
+def templated(own_words: list[int]) -> list[tuple]:
+    """Pages of 80 common five-word shingles and so many own ones. Two link with up to 20 own."""
+    template = [f"menu{nth}" for nth in range(84)]
+    return [
+        (page, " ".join(template + [f"{page}x{nth}" for nth in range(own)]))
+        for page, own in enumerate(own_words)
+    ]
+
+
+def test_pages_that_share_only_a_template_never_meet(documents, meetings):
+    docs = documents(*templated([11 + page % 10 for page in range(1_000)]))
+    assert drop_near_duplicates(docs, group_tokens=6_000).count() == 1_000
+    assert meetings == [0]
+
+
+def test_a_page_with_little_but_the_template_finds_all_its_larger_partners(documents):
+    rows = templated([0, 3, 9, 10, 10, *(11 + page % 12 for page in range(60))])
+    found = similarity_classes(documents(*rows), group_tokens=400)
+    assert bag(found) == plain_classes(rows, 5, "0.8")
+
+
 LONG = prose(random.Random(1), 40_000)
 ODD_ROWS = [
     (1, None),
