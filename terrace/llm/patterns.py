@@ -16,6 +16,8 @@ type Layout = tuple[tuple[int, int], ...]
 _TRIPLES_PER_LENGTH = 12
 _QUADRUPLES_PER_LENGTH = 4
 _ITERATIONS = 600
+# A pattern that rounding cost this share of a repeat may get one more.
+_ROUND_UP_FROM = 0.2
 # Steps of a low-discrepancy sequence in two dimensions: powers of the inverse plastic number.
 _STRIDES = (0.7548776662466927, 0.5698402909980532)
 
@@ -23,11 +25,15 @@ _STRIDES = (0.7548776662466927, 0.5698402909980532)
 def plan_layouts(histogram: np.ndarray) -> Counter[Layout]:
     """Layouts and their repeats that hold exactly `histogram[n]` pieces of each length `n` from 1.
 
-    The capacity of a sequence is the histogram's last index.
+    The capacity of a sequence is the histogram's last index. The fit spreads a rare length over
+    many patterns, whose repeats would all round to 0. So the largest remainders are rounded up too,
+    as far as the pieces go, unless that plan takes more sequences.
     """
     patterns = enumerate_patterns(histogram)
-    layouts, remaining = _round(patterns, fit_repeats(patterns, histogram), histogram)
-    return layouts + best_fit(remaining)
+    repeats = fit_repeats(patterns, histogram)
+    nearest, remaining = _round(patterns, repeats, histogram)
+    further, rest = _round(patterns, repeats - np.rint(repeats) + 0.5 - _ROUND_UP_FROM, remaining)
+    return nearest + min(further + best_fit(rest), best_fit(remaining), key=Counter.total)
 
 
 def enumerate_patterns(histogram: np.ndarray) -> np.ndarray:

@@ -94,3 +94,9 @@ def test_patterns_find_what_best_fit_misses():
     patterns = enumerate_patterns(histogram)
     assert (patterns.sum(axis=1) == 100).all() and (fit_repeats(patterns, histogram) >= 0).all()
     assert (plan_layouts(histogram).total(), best_fit(histogram).total()) == (9_000, 11_000)
+
+
+def test_patterns_also_help_where_each_length_is_rare():
+    histogram = np.bincount(np.random.default_rng(0).integers(400, 900, 3_000), minlength=2049)
+    fewest = histogram @ np.arange(2049) / 2048
+    assert plan_layouts(histogram).total() < 1.045 * fewest < best_fit(histogram).total()
