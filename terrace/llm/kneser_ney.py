@@ -13,7 +13,7 @@ from terrace.llm.arrays import GOLDEN, mix
 # Below the shortest n-grams, every code point is equally likely.
 CODE_POINTS = 0x110000
 
-_DISCOUNT_RANGE = (0.3, 0.95)
+DISCOUNT_RANGE = (0.3, 0.95)
 
 
 def hash_columns(columns: np.ndarray | list[np.ndarray], size: int) -> np.ndarray:
@@ -32,10 +32,18 @@ class HashArray:
     hashes: np.ndarray
     values: np.ndarray
 
+    @classmethod
+    def of(cls, grams: np.ndarray, values: np.ndarray) -> Self:
+        """From distinct n-grams, with a number or a row of numbers for each."""
+        hashes, order = np.unique(_hash(grams), return_index=True)
+        return cls(hashes, values[order])
+
     def get(self, grams: np.ndarray, default: float) -> np.ndarray:
+        if not len(self.hashes):
+            return np.full((len(grams), *self.values.shape[1:]), default)
         wanted = _hash(grams)
         places = np.searchsorted(self.hashes, wanted).clip(max=len(self.hashes) - 1)
-        return np.where(self.hashes[places] == wanted, self.values[places], default)
+        return np.where(self.hashes[places] == wanted, self.values[places].T, default).T
 
 
 @dataclass(frozen=True)
@@ -50,7 +58,7 @@ class KneserNey:
         levels = []
         while grams.shape[1]:
             once, twice = np.sum(counts == 1), np.sum(counts == 2)
-            discount = np.clip(once / max(once + 2 * twice, 1), *_DISCOUNT_RANGE)
+            discount = np.clip(once / max(once + 2 * twice, 1), *DISCOUNT_RANGE)
             contexts, context = np.unique(_hash(grams[:, :-1]), return_inverse=True)
             totals = np.bincount(context, counts)
             shares = ((counts - discount) / totals[context]).astype(np.float32)

@@ -15,14 +15,15 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from terrace.llm.arrays import bounds_of, chunks, row_sums
+from terrace.llm.arrays import bounds_of, chunks, list_column, owners, ragged, row_sums
 from terrace.llm.documents import boxed, unboxed, whole_text
 from terrace.llm.kneser_ney import KneserNey, hash_columns
+from terrace.llm.ngram_tables import NgramTables
 from terrace.llm.words import translated_characters
-from terrace.scratch import materialize
+from terrace.scratch import materialize, materialize_outcome
 
 UNDETERMINED = "und"
 
@@ -33,13 +34,16 @@ _HELD_BACK_EVERY = 4
 # Below about this many characters, chance outweighs style in a text's bits per character.
 _SHORT_TEXT_CHARS = 200
 _STRANGENESS_STEPS = 200
+_FIT = "struct<lang string, bits double, score double, chars bigint>"
+
+type Models = Mapping[str, KneserNey] | NgramTables
 
 
 @dataclass(frozen=True)
 class LanguageModels:
     """The models, the bits per character that are usual in each language, and when to reject."""
 
-    models: Mapping[str, KneserNey]
+    models: Models
     usual_bits: Mapping[str, float]
     strangeness_limit: float
 
@@ -49,8 +53,9 @@ def fit_languages(
 ) -> LanguageModels:
     """Learn from the whole `text` of every row whose `lang` isn't null; repeated rows all count.
 
-    N-grams of `order` characters are counted over all those rows. The models travel to every task,
-    so together they keep at most `max_ngrams`: each language's most frequent, in equal parts.
+    N-grams of `order` characters are counted over all those rows, and the models keep them all.
+    At most `max_ngrams`, over all languages, travel to every task, and the others are looked up
+    by joins; it bounds a task's memory and changes no result.
     About the share `false_rejections` of texts like the labelled ones will be rejected.
     """
     labelled = docs.where(F.col("lang").isNotNull()).select(
@@ -63,7 +68,7 @@ def fit_languages(
     models = _fit_models(counts, F.col("n"), order, max_ngrams)
     trial_models = _fit_models(counts, F.col("n") - F.col("n_held_back"), order, max_ngrams)
     held_back = labelled.where(F.col("held_back") & _has_letter())
-    trials = materialize(held_back.select(_best_fit(trial_models).alias("fit")).select("fit.*"))
+    trials = materialize(_with_best_fit(held_back.select("text"), trial_models).select("fit.*"))
     trials = trials.where(F.col("lang").isNotNull())
     mean_bits = F.sum(F.col("bits") * F.col("chars")) / F.sum("chars")
     usual_bits = dict(trials.groupBy("lang").agg(mean_bits).collect())
@@ -72,15 +77,17 @@ def fit_languages(
 
 
 def identify_languages(docs: DataFrame, languages: LanguageModels) -> DataFrame:
-    """Every row with `lang_pred`, `score`, `bits_per_char` and `rejected`, without a shuffle.
+    """Every row with `lang_pred`, `score`, `bits_per_char` and `rejected`.
 
     Only the whole `text` is looked at. `lang_pred` is the closest language, also for a rejected
     text; a tie goes to the first in alphabetical order. `score`, from 0 to 1, is its share of the
     evidence. A null text or one without a letter is 'und', has the score 0 and is rejected. If no
     language was learned, all texts are 'und' and only those are rejected; nor is a text rejected
     whose language no held-back text had. Columns named like the results are replaced.
+
+    Nothing is shuffled if the models fit in a task.
     """
-    rows = boxed(docs, fit=_best_fit(languages.models), has_letter=_has_letter())
+    rows = _with_best_fit(docs, languages.models, has_letter=_has_letter())
     fit = F.when(F.col("has_letter"), F.col("fit"))
     too_strange = _strangeness(fit, languages.usual_bits) > languages.strangeness_limit
     return unboxed(
@@ -120,55 +127,40 @@ def _count_ngrams(labelled: DataFrame, order: int) -> DataFrame:
     )
 
 
-def _fit_models(counts: DataFrame, n: Column, order: int, max_ngrams: int) -> dict[str, KneserNey]:
+def _fit_models(counts: DataFrame, n: Column, order: int, max_ngrams: int) -> Models:
     seen = counts.select("lang", "gram", n.alias("n")).where("n > 0")
-    kept = _most_frequent(seen, max_ngrams).toArrow()
+    if seen.count() > max_ngrams:
+        return NgramTables.fit(seen, order, max_ngrams)
+    whole = seen.toArrow()
     models = {}
-    for lang in sorted(pc.unique(kept["lang"]).to_pylist()):
-        own = kept.filter(pc.equal(kept["lang"], lang))
+    for lang in sorted(pc.unique(whole["lang"]).to_pylist()):
+        own = whole.filter(pc.equal(whole["lang"], lang))
         codes, _ = translated_characters(own["gram"].combine_chunks(), ord)
         models[lang] = KneserNey.fit(codes.reshape(-1, order), own["n"].to_numpy())
     return models
 
 
-def _most_frequent(counts: DataFrame, max_ngrams: int) -> DataFrame:
-    """Cut each language at a count, found from the counts of counts instead of by sorting."""
-    languages, most = counts.groupBy("lang").count().agg(F.count("*"), F.max("count")).first()
-    if languages * (most or 0) <= max_ngrams:
-        return counts
-    at_least = F.sum("count").over(Window.partitionBy("lang").orderBy(F.desc("n")))
-    floors = (
-        counts.groupBy("lang", "n")
-        .count()
-        .withColumn("at_least", at_least)
-        .where(F.col("at_least") * languages <= max_ngrams)
-        .groupBy("lang")
-        .agg(F.min("n").alias("floor"))
-    )
-    return counts.join(floors, "lang").where("n >= floor").drop("floor")
+def _with_best_fit(docs: DataFrame, models: Models, **working: Column) -> DataFrame:
+    """The boxed rows with `fit`, as `_closest` gives it."""
+    if not isinstance(models, NgramTables):
+        return boxed(docs, fit=_best_fit(models), **working)
+    digest = F.unhex(F.sha2(whole_text(), 256))
+    texts = docs.select(digest.alias("digest"), whole_text().alias("text"))
+    fits = materialize_outcome(docs.sparkSession, lambda: _best_fits_by_join(texts, models))
+    return boxed(docs, digest=digest, **working).join(fits, "digest", "left")
 
 
 def _best_fit(models: Mapping[str, KneserNey]) -> Column:
-    """A text's closest `lang`, its `bits` per character and `score`, and the `chars` predicted."""
-    fields = "struct<lang string, bits double, score double, chars bigint>"
     if not models:
-        return F.lit(None).cast(fields)
+        return F.lit(None).cast(_FIT)
     names, order = list(models), len(next(iter(models.values())).levels)
 
     def compare(texts: pa.Array) -> pa.Array:
         grams, which, bounds = _ngrams(texts, order)
-        chars = np.maximum(np.diff(bounds), 1)
         totals = [row_sums(model.bits(grams).take(which), bounds) for model in models.values()]
-        bits = np.array(totals) / chars
-        fewest = bits.min(axis=0)
-        # Characters are far from independent, so evidence grows with the root of their number.
-        score = 1 / np.exp2((fewest - bits) * np.sqrt(chars)).sum(axis=0)
-        lang = pa.array(names).take(bits.argmin(axis=0))
-        return pa.StructArray.from_arrays(
-            [lang, fewest, score, chars], ["lang", "bits", "score", "chars"]
-        )
-
-    @F.arrow_udf(fields)
+        return _closest(names, np.array(totals), np.diff(bounds))
+
+    @F.arrow_udf(_FIT)
     def best_fit(texts: pa.Array) -> pa.Array:
         parts = chunks([pa.record_batch({"text": texts})], _CHUNK_BYTES)
         return pa.concat_arrays([compare(part["text"]) for part in parts])
@@ -177,6 +169,73 @@ def _best_fit(models: Mapping[str, KneserNey]) -> Column:
     return best_fit.asNondeterministic()(whole_text())
 
 
+def _best_fits_by_join(texts: DataFrame, tables: NgramTables) -> DataFrame:
+    """The `fit` of each distinct `digest`, from its n-grams in the head and all its others."""
+    names = tables.names
+
+    @F.arrow_udf(_FIT)
+    def closest(totals: pa.Array, chars: pa.Array) -> pa.Array:
+        return _closest(names, ragged(totals)[0].reshape(-1, len(names)).T, chars.to_numpy())
+
+    begun = _sum_head(texts, tables).dropDuplicates(["digest"])
+    begun = materialize(begun.withColumn("nth", F.monotonically_increasing_id()))
+    rest = begun.select("nth", F.inline("rest"))
+    sums = (F.sum(F.col("bits")[place] * F.col("n")) for place in range(len(names)))
+    added = rest.join(tables.bits(rest), "gram").groupBy("nth").agg(F.array(*sums).alias("added"))
+    totals = F.coalesce(F.zip_with("totals", "added", lambda head, more: head + more), "totals")
+    return begun.join(added, "nth", "left").select("digest", closest(totals, "chars").alias("fit"))
+
+
+def _sum_head(texts: DataFrame, tables: NgramTables) -> DataFrame:
+    """Each text's `chars`, the `totals` of the bits that the head knows, and the `rest` counted."""
+    head, order = tables.head, len(tables.levels)
+
+    def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for chunk in chunks(batches, _CHUNK_BYTES):
+            grams, which, bounds = _ngrams(chunk["text"], order)
+            bits = head.get(grams, np.nan)
+            missing = np.isnan(bits[:, 0]).take(which)
+            totals = np.column_stack(
+                [row_sums(np.nan_to_num(own).take(which), bounds) for own in bits.T]
+            )
+            pairs = owners(bounds)[missing] * len(grams) + which[missing]
+            pairs, n = np.unique(pairs, return_counts=True)
+            text, gram = np.divmod(pairs, len(grams))
+            spelled = pa.array(grams.view(f"<U{order}").ravel().astype(object), pa.string())
+            rest = pa.StructArray.from_arrays([spelled.take(gram), n], ["gram", "n"])
+            edges = np.arange(len(bounds))
+            yield pa.record_batch(
+                {
+                    "digest": chunk["digest"],
+                    "chars": np.diff(bounds),
+                    "totals": list_column(totals.ravel(), edges * totals.shape[1]),
+                    "rest": list_column(rest, np.searchsorted(text, edges)),
+                }
+            )
+
+    return texts.mapInArrow(
+        split,
+        "digest binary, chars bigint, totals array<double>, "
+        "rest array<struct<gram string, n bigint>>",
+    )
+
+
+def _closest(names: list[str], totals: np.ndarray, chars: np.ndarray) -> pa.Array:
+    """A text's closest `lang`, its `bits` per character and `score`, and the `chars` predicted.
+
+    `totals` holds all the bits of each text, in one row per language.
+    """
+    chars = np.maximum(chars, 1)
+    bits = totals / chars
+    fewest = bits.min(axis=0)
+    # Characters are far from independent, so evidence grows with the root of their number.
+    score = 1 / np.exp2((fewest - bits) * np.sqrt(chars)).sum(axis=0)
+    lang = pa.array(names).take(bits.argmin(axis=0))
+    return pa.StructArray.from_arrays(
+        [lang, fewest, score, chars], ["lang", "bits", "score", "chars"]
+    )
+
+
 def _strangeness(fit: Column, usual_bits: Mapping[str, float]) -> Column:
     """By what share a text needs more bits than usual, scaled down for short texts."""
     usual = F.map_from_arrays(

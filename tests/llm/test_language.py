@@ -57,14 +57,28 @@ def test_without_labels_only_letterless_texts_are_rejected(frame, documents, lan
     assert identify_languages(documents(), languages).isEmpty()
 
 
-def test_models_keep_to_their_size_and_ties_go_to_the_first_language(frame, documents):
+def test_the_head_keeps_to_its_size_and_ties_go_to_the_first_language(frame, documents):
     rows = [(text, lang) for text, _ in samples(4, 100) for lang in ("b", "a")]
     small = fit_languages(frame(LABELLED, *rows), max_ngrams=200)
-    assert all(50 < len(model.levels[-1][0].hashes) <= 100 for model in small.models.values())
+    assert all(50 < len(bits) <= 100 for bits in small.models.head.values.T)
     found = identify_languages(documents((1, "lami")), small).first()
     assert (found.lang_pred, found.score) == ("a", 0.5)
 
 
+@pytest.mark.parametrize("max_ngrams", [1, 300])
+def test_models_too_large_for_a_task_give_the_same_results(frame, documents, max_ngrams):
+    labelled = frame(LABELLED, *samples(5, 150), ("q𐐨x", "north"), ("ωψ", "rare"))
+    texts = [text for text, _ in samples(6, 30)] + ["q𐐨x", "q𐐨x", "ωψ", "κόσμε", "7", "", None]
+    docs = with_clutter(documents(*enumerate(texts)), "digest", "fit")
+    whole, spread = fit_languages(labelled), fit_languages(labelled, max_ngrams=max_ngrams)
+    assert spread.usual_bits == pytest.approx(whole.usual_bits, rel=1e-12)
+    assert spread.strangeness_limit == pytest.approx(whole.strangeness_limit, rel=1e-12)
+    wanted, found = (sorted(identify_languages(docs, one).collect()) for one in (whole, spread))
+    for row, other in zip(found, wanted, strict=True):
+        close = (pytest.approx(x, rel=1e-12) if isinstance(x, float) else x for x in other)
+        assert tuple(row) == tuple(close)
+
+
 def trigram_model(text: str) -> KneserNey:
     counts = Counter(zip(*(map(ord, text[skip:]) for skip in range(3))))
     return KneserNey.fit(np.array(list(counts), np.uint32), np.array(list(counts.values())))
