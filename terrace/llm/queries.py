@@ -68,11 +68,9 @@ def source_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
 def best_inner_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten best matches of every hundredth embedding among all others, in exact integers."""
     embeddings = read_input(spark, data_dir, "embeddings")
-    whole = F.transform("embedding", lambda x: F.floor(x.cast("double") * VECTOR_SCALE))
-    vectors = embeddings.where(search.is_finite(F.col("embedding"))).select(
-        "vec_id", whole.alias("embedding")
-    )
-    return search.top_k(vectors.where(F.col("vec_id") % 100 == 0), vectors, k=10)
+    scaled = F.transform("embedding", lambda x: x.cast("double") * VECTOR_SCALE)
+    vectors = embeddings.select("vec_id", scaled.alias("embedding"))
+    return search.top_k(vectors.where(F.col("vec_id") % 100 == 0), vectors, k=10, round_down=True)
 
 
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -22,9 +22,9 @@ from terrace.llm.arrays import ragged
 from terrace.llm.gram import gram_matrix
 from terrace.scratch import materialize
 
-# Integer products of vectors shorter than this fit in 64 bits.
-LONGEST_INTEGER_VECTOR = 2.0**31
-
+# Integer products surely fit in 64 bits where the two lengths multiply to less than this.
+_NARROW_REACH = 2.0**62
+_LONG = np.iinfo(np.int64)
 _QUERY = ["query_id", "variant"]
 # The share of the vectors' squared lengths that the partial sums cover.
 _HEAD_ENERGY = 0.85
@@ -42,28 +42,36 @@ def is_finite(vector: Column) -> Column:
 
 
 def top_k(
-    queries: DataFrame, vectors: DataFrame, k: int = 10, block_rows: int = 16_384
+    queries: DataFrame,
+    vectors: DataFrame,
+    k: int = 10,
+    block_rows: int = 16_384,
+    round_down: bool = False,
 ) -> DataFrame:
     """`query_id`, `rank` (from 1), `vec_id` and `score` of each query's `k` highest inner products.
 
     Both tables have `vec_id` and `embedding`; other columns are ignored. Ties go to the smaller
     `vec_id`. A query never finds a row with its own id, and gets fewer rows if there are no more.
-    Scores are exact integers if both sides hold integers, and doubles otherwise.
+    Scores are exact integers if both sides hold integers, or if `round_down` makes the components
+    whole, however large. The search fails if one to be returned doesn't fit in 64 bits. Otherwise
+    scores are doubles. It also fails on a vector whose squared length doesn't fit in a double.
 
-    Rows take no part if the id is null, the vector isn't finite, or an integer vector reaches
-    `LONGEST_INTEGER_VECTOR`. Missing dimensions are 0. Repeated vectors are each found. Repeated
-    queries count once; different queries under one id are ranked each on its own.
+    Rows take no part if the id is null or the vector isn't finite. Missing dimensions are 0.
+    Repeated vectors are each found. Repeated queries count once; different queries under one id
+    are ranked each on its own.
     """
-    integers = all(
+    longs = all(
         isinstance(side.schema["embedding"].dataType.elementType, IntegralType)
         for side in (queries, vectors)
     )
-    queries = _usable(queries, integers).withColumnRenamed("vec_id", "query_id").distinct()
+    integers = longs or round_down
+    queries, vectors = (_usable(side, longs, round_down) for side in (queries, vectors))
+    queries = queries.withColumnRenamed("vec_id", "query_id").distinct()
     queries = materialize(queries.withColumn("variant", F.xxhash64("embedding")))
-    vectors = _in_blocks_by_length(materialize(_usable(vectors, integers)), block_rows)
+    vectors = _in_blocks_by_length(materialize(vectors), block_rows)
     extent = vectors.agg(F.min("block"), F.max("block"), F.max(F.size("embedding"))).first()
     first, last, width = (figure or 0 for figure in extent)
-    scan = _plan_scan(vectors, max(width, 1), k)
+    scan = _plan_scan(vectors, max(width, 1), k, integers)
     batches = max(1, math.ceil(queries.count() / block_rows))
     queries = queries.withColumn("batch", F.pmod(F.hash("query_id"), F.lit(batches)))
 
@@ -73,7 +81,7 @@ def top_k(
         tiles = asked.groupBy("batch", "block").cogroup(among.groupBy("batch", "block"))
         return tiles.applyInArrow(
             lambda left, right: scan.search(left, right),
-            f"query_id bigint, variant bigint, vec_id bigint, score {score}",
+            f"query_id bigint, variant bigint, vec_id bigint, score {score}, overflow tinyint",
         )
 
     opening = queries.withColumns({"block": F.lit(first), "floor": F.lit(-math.inf)})
@@ -83,20 +91,28 @@ def top_k(
         others = vectors.where(F.col("block") > first)
         onward = _to_reachable_blocks(_with_floors(queries, found, k), others, last)
         found = found.unionByName(search(onward, others))
-    rank = F.row_number().over(Window.partitionBy(*_QUERY).orderBy(F.desc("score"), "vec_id"))
-    ranked = found.select("query_id", rank.alias("rank"), "vec_id", "score")
-    return ranked.where(F.col("rank") <= k)
+    best_first = Window.partitionBy(*_QUERY).orderBy(F.desc("overflow"), F.desc("score"), "vec_id")
+    best = found.withColumn("rank", F.row_number().over(best_first)).where(F.col("rank") <= k)
+    complaint = F.format_string(
+        "the score of query %d and vector %d doesn't fit in 64 bits", "query_id", "vec_id"
+    )
+    score = F.when(F.col("overflow") == 0, F.col("score")).otherwise(F.raise_error(complaint))
+    return best.select("query_id", "rank", "vec_id", score.alias("score"))
 
 
-def _usable(rows: DataFrame, integers: bool) -> DataFrame:
-    vector = F.col("embedding").cast("array<bigint>" if integers else "array<double>")
+def _usable(rows: DataFrame, longs: bool, round_down: bool) -> DataFrame:
+    vec_id = F.col("vec_id").cast("bigint")
+    vector = F.col("embedding").cast("array<bigint>" if longs else "array<double>")
+    if round_down and not longs:
+        # `floor` stops at the largest long, but doubles this large are whole already.
+        vector = F.transform(vector, lambda x: F.when(F.abs(x) < 2.0**52, F.floor(x)).otherwise(x))
     squares = F.aggregate(vector.cast("array<double>"), F.lit(0.0), lambda sum_, x: sum_ + x * x)
-    measured = rows.select(
-        F.col("vec_id").cast("bigint"), vector.alias("embedding"), F.sqrt(squares).alias("norm")
+    measured = rows.where(vec_id.isNotNull() & is_finite(F.col("embedding"))).select(
+        vec_id, vector.alias("embedding"), F.sqrt(squares).alias("norm")
     )
-    # A null, NaN or infinite component leaves no length below the limit.
-    limit = LONGEST_INTEGER_VECTOR if integers else math.inf
-    return measured.where(F.col("vec_id").isNotNull() & (F.col("norm") < limit))
+    complaint = F.format_string("the squared length of vector %d doesn't fit in a double", "vec_id")
+    norm = F.when(F.col("norm") < math.inf, F.col("norm")).otherwise(F.raise_error(complaint))
+    return measured.withColumn("norm", norm)
 
 
 def _in_blocks_by_length(vectors: DataFrame, block_rows: int) -> DataFrame:
@@ -137,10 +153,14 @@ def _matrix(vectors: pa.Array, width: int) -> np.ndarray:
 
 @dataclass(frozen=True)
 class _Block:
-    """Vectors as given, and rotated: their first dimensions and the length of the rest."""
+    """Vectors as given, and rotated: their first dimensions and the length of the rest.
+
+    `narrow` has them in the scores' type, with zeros for integer vectors that are too long for it.
+    """
 
     ids: np.ndarray
     vectors: np.ndarray
+    narrow: np.ndarray
     norms: np.ndarray
     heads: np.ndarray
     rests: np.ndarray
@@ -153,6 +173,7 @@ class _Scan:
     rotation: np.ndarray
     head_width: int
     k: int
+    integers: bool = True
 
     def search(self, query_rows: pa.Table, vector_rows: pa.Table) -> pa.Table:
         queries = self._block(query_rows, "query_id")
@@ -160,21 +181,26 @@ class _Scan:
         floors = query_rows["floor"].to_numpy().copy()
         parts = np.array_split(np.arange(len(floors)), len(floors) // _STEP_ROWS + 1)
         hits = zip(*(self._walk(queries, part, items, floors) for part in parts))
-        query, item, score = map(np.concatenate, hits)
+        query, item, score, overflow = map(np.concatenate, hits)
         asked = query_rows.select(_QUERY).take(query)
-        return asked.append_column("vec_id", [items.ids[item]]).append_column("score", [score])
+        found = asked.append_column("vec_id", [items.ids[item]]).append_column("score", [score])
+        return found.append_column("overflow", [overflow])
 
     def _block(self, rows: pa.Table, id_column: str) -> _Block:
         vectors = _matrix(rows["embedding"].combine_chunks(), len(self.rotation))
         heads, rests = np.hsplit(vectors @ self.rotation, [self.head_width])
         ids, norms = rows[id_column].to_numpy(), rows["norm"].to_numpy()
-        return _Block(ids, vectors, norms, heads, np.linalg.norm(rests, axis=1))
+        narrow = vectors
+        if self.integers:
+            narrow = np.where(norms[:, None] < _NARROW_REACH, vectors, 0).astype(np.int64)
+        return _Block(ids, vectors, narrow, norms, heads, np.linalg.norm(rests, axis=1))
 
     def _walk(
         self, queries: _Block, active: np.ndarray, items: _Block, floors: np.ndarray
-    ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Query, item and score of the best hits. Steps start small, so that floors rise early."""
-        query, item, score = np.empty(0, int), np.empty(0, int), np.empty(0, items.vectors.dtype)
+    ) -> tuple[np.ndarray, ...]:
+        """Query, item, score and overflow of the best hits. Small first steps raise the floors."""
+        query, item = np.empty(0, int), np.empty(0, int)
+        score, overflow = np.empty(0, np.int64 if self.integers else float), np.empty(0, np.int8)
         start = 0
         while start < len(items.ids) and len(active):
             reach = queries.norms[active] * items.norms[start]
@@ -187,14 +213,32 @@ class _Scan:
             rows, columns = np.nonzero(open_pairs & (queries.ids[active, None] != items.ids[step]))
             rows, columns = active[rows], columns + start
             query, item = np.append(query, rows), np.append(item, columns)
-            score = np.append(score, _products(queries.vectors, rows, items.vectors, columns))
+            scores, overflows = self._scores(queries, rows, items, columns)
+            score, overflow = np.append(score, scores), np.append(overflow, overflows)
 
-            order = np.lexsort((items.ids[item], -score, query))
+            # The lowest long has no negative, but it has a complement.
+            falling = ~score if self.integers else -score
+            order = np.lexsort((items.ids[item], falling, -overflow, query))
             rank = np.arange(len(order)) - np.searchsorted(query[order], query[order])
             last, best = order[rank == self.k - 1], order[rank < self.k]
             floors[query[last]] = np.maximum(floors[query[last]], score[last])
-            query, item, score, start = query[best], item[best], score[best], step.stop
-        return query, item, score
+            query, item, score, overflow = query[best], item[best], score[best], overflow[best]
+            start = step.stop
+        return query, item, score, overflow
+
+    def _scores(
+        self, queries: _Block, rows: np.ndarray, items: _Block, columns: np.ndarray
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """Each pair's score and 0, or the nearest long and the side on which the score lies."""
+        scores = _products(queries.narrow, rows, items.narrow, columns)
+        overflows = np.zeros(len(rows), np.int8)
+        if self.integers:
+            for pair in np.flatnonzero(queries.norms[rows] * items.norms[columns] >= _NARROW_REACH):
+                left, right = queries.vectors[rows[pair]], items.vectors[columns[pair]]
+                exact = math.sumprod(map(int, left.tolist()), map(int, right.tolist()))
+                scores[pair] = min(max(exact, _LONG.min), _LONG.max)
+                overflows[pair] = (exact > _LONG.max) - (exact < _LONG.min)
+        return scores, overflows
 
 
 def _products(left: np.ndarray, rows: np.ndarray, right: np.ndarray, columns: np.ndarray):
@@ -205,7 +249,7 @@ def _products(left: np.ndarray, rows: np.ndarray, right: np.ndarray, columns: np
     return scores
 
 
-def _plan_scan(vectors: DataFrame, width: int, k: int) -> _Scan:
+def _plan_scan(vectors: DataFrame, width: int, k: int, integers: bool) -> _Scan:
     """Rotate by the right singular vectors of all rows, which are those of their Gram matrix."""
     gram = gram_matrix(
         vectors.select("embedding"),
@@ -214,4 +258,4 @@ def _plan_scan(vectors: DataFrame, width: int, k: int) -> _Scan:
     )
     rotation, energies, _ = np.linalg.svd(gram, hermitian=True)
     head_width = np.searchsorted(energies.cumsum(), _HEAD_ENERGY * energies.sum()) + 1
-    return _Scan(rotation, int(head_width), k)
+    return _Scan(rotation, int(head_width), k, integers)

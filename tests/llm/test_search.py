@@ -3,8 +3,11 @@ from collections import Counter
 
 import numpy as np
 import pyarrow as pa
+import pytest
+from pyspark.errors import SparkRuntimeException
 
 from terrace.llm import search
+from terrace.llm.queries import best_inner_products
 from terrace.llm.search import top_k
 from tests.llm.prose import with_clutter
 from tests.support import bag
@@ -51,10 +54,26 @@ def test_odd_vectors(frame):
 
 def test_integer_scores_are_exact_beyond_doubles(frame):
     vectors = [(1, [2**30, 1]), (2, [2**30, 2]), (3, [2**30, 3])]
-    found = top_k(frame(INTEGERS, vectors[0]), frame(INTEGERS, *vectors, (4, [2**62, 0])), k=1)
+    found = top_k(frame(INTEGERS, vectors[0]), frame(INTEGERS, *vectors, (4, [-(2**62), 0])), k=1)
     assert found.collect() == [(1, 1, 3, 2**60 + 3)]
 
 
+def test_a_best_score_beyond_64_bits_is_an_error(frame):
+    vectors = frame(INTEGERS, (3, [0, 2**63 - 1]), (4, [2**62, 0]))
+    with pytest.raises(SparkRuntimeException, match="query 1 and vector 4 doesn't fit"):
+        top_k(frame(INTEGERS, (1, [2**30, 1])), vectors, k=1).collect()
+
+
+def test_very_long_embeddings_ask_and_are_found(spark, frame, tmp_path):
+    vectors = [(0, [1, 1, 1]), (100, [0, 0, 2**40]), (1, [2**100, -(2**100), 5]), (2, [3, 4, -1])]
+    vectors += [(3, [2**62, 1, 0]), (4, [-(2**63), 0, 0]), (200, [0, 0, 0])]
+    rows = [(vec_id, [(x + 0.5) / 1024 for x in vector]) for vec_id, vector in vectors]
+    embeddings = frame("vec_id bigint, embedding array<float>", *rows)
+    embeddings.write.parquet(str(tmp_path / "embeddings.parquet"))
+    asking = [row for row in vectors if row[0] % 100 == 0]
+    assert bag(best_inner_products(spark, str(tmp_path))) == plain_top_k(asking, vectors, 10)
+
+
 def test_empty_tables(frame):
     some, none = frame(INTEGERS, (1, [1])), frame(INTEGERS)
     assert top_k(some, none).isEmpty() and top_k(none, some).isEmpty()
