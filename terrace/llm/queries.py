@@ -55,9 +55,9 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document's class among those that share 90% of their three-word shingles."""
+    """Every document's class and number of links; sharing 90% of three-word shingles links two."""
     docs = read_input(spark, data_dir, "documents")
-    return near_duplicates.similarity_classes(docs, width=3, threshold=0.9, count_links=False)
+    return near_duplicates.similarity_classes(docs, width=3, threshold=0.9, count_links=True)
 
 
 def source_mixture(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -40,6 +40,14 @@ def test_models_are_right_on_held_out_documents(spark, small_dir, query, answer,
     assert np.mean([row[answer] == known[row.doc_id] for row in rows if row.doc_id in known]) > 0.9
 
 
+def test_near_duplicates_come_with_their_number_of_links(spark, documents, tmp_path):
+    text = prose(random.Random(7), 200)
+    docs = documents((1, text), (2, text), (3, f"{text} lami"), (4, "lami"), (5, None))
+    docs.write.parquet(str(tmp_path / "documents.parquet"))
+    found = queries.near_duplicate_classes(spark, str(tmp_path)).select("doc_id", "n_links")
+    assert dict(found.collect()) == {1: 2, 2: 2, 3: 2, 4: 0, 5: 0}
+
+
 def stage_by_stage(spark, docs) -> list[list]:
     results = []
     for _, stage in corpus_pipeline.STAGES:
