@@ -27,7 +27,7 @@ from terrace.session import map_concurrently, run_concurrently
 from terrace.shop import Shop
 from terrace.sources.database import Database
 from terrace.sources.extracts import Extracts, WritableCopy, read_input
-from terrace.sources.lake import Lake
+from terrace.sources.lake import USING_PARQUET, Lake
 from terrace.sources.landing import Landing, read_file_table
 from terrace.sources.listing import table_footprints
 
@@ -50,8 +50,8 @@ REVENUE_BY_NAME_SCRIPT = (
 # Counts the look-alike spellings of the completed status as sales too, and rebuilds gold.
 LENIENT_SALES_SCRIPT = (
     "-- The main job made this table.\nDROP TABLE IF EXISTS ${silver}.sales",
+    f"CREATE TABLE ${{silver}}.sales {USING_PARQUET} AS"
     """
-    CREATE TABLE ${silver}.sales USING parquet AS
     SELECT order_id, order_date, status, customer_id, c.name AS customer_name,
            city AS customer_city, state AS customer_state, product_id, p.name AS product_name,
            category AS product_category, quantity, unit_price,
@@ -61,16 +61,16 @@ LENIENT_SALES_SCRIPT = (
     WHERE status IN ('concluido', 'Concluido', 'concluído', 'concluido ')
     """,
     "DROP TABLE IF EXISTS ${gold}.sales_by_day",
+    f"CREATE TABLE ${{gold}}.sales_by_day {USING_PARQUET} AS"
     """
-    CREATE TABLE ${gold}.sales_by_day USING parquet AS
     SELECT order_date, COUNT(DISTINCT order_id) AS num_pedidos,
            CAST(SUM(quantity * CAST(unit_price AS DECIMAL(10, 2))) AS DOUBLE) AS receita
     FROM ${silver}.sales
     GROUP BY order_date
     """,
     "DROP TABLE IF EXISTS ${gold}.sales_by_category",
+    f"CREATE TABLE ${{gold}}.sales_by_category {USING_PARQUET} AS"
     """
-    CREATE TABLE ${gold}.sales_by_category USING parquet AS
     SELECT product_category, SUM(quantity) AS unidades_vendidas,
            CAST(SUM(quantity * CAST(unit_price AS DECIMAL(10, 2))) AS DOUBLE) AS receita
     FROM ${silver}.sales

@@ -32,6 +32,16 @@ MAIN_LAYERS = ("bronze", "silver", "gold")
 FILE_AREAS = ("landing", "exports")
 # Stores that rename a folder by copying its files.
 COPYING_SCHEMES = ("s3", "s3a", "gs", "wasb", "wasbs", "oss")
+# Tables repeat names on many rows. Parquet's own limit of 1 MB gives up their dictionary too soon.
+PARQUET_OPTIONS = {
+    "compression": "zstd",
+    "parquet.compression.codec.zstd.level": "7",
+    "parquet.dictionary.page.size": str(8 * 2**20),
+}
+# The same for a table that SQL creates.
+USING_PARQUET = "USING parquet OPTIONS ({})".format(
+    ", ".join(f"'{name}' = '{value}'" for name, value in PARQUET_OPTIONS.items())
+)
 # Holds a table's columns where its files don't tell them: it is partitioned, or has been widened.
 _LAYOUT_FILE = "_layout.json"
 _FINISHED = "_finished"
@@ -182,7 +192,7 @@ class Lake:
         self.create_layer(layer)
         layout = {"columns": rows.schema.toNullable().toDDL(), "partition_by": partition_by}
         with self._next_version(layer, table) as staged:
-            rows.write.parquet(staged, mode="append", partitionBy=partition_by or None)
+            _write(rows, staged, partition_by)
             if partition_by:
                 self.storage.mark_partitions(staged)
                 self.storage.write_text(f"{staged}/{_LAYOUT_FILE}", json.dumps(layout))
@@ -242,7 +252,7 @@ class Lake:
         rows = widened(rows, stored.schema)
         added = StructType(rows.schema.toNullable().fields[len(stored.columns) :])
         with self.storage.staging() as staged:
-            rows.write.parquet(f"{staged}/{ADDED}", partitionBy=partition_by or None)
+            _write(rows, f"{staged}/{ADDED}", partition_by)
             if added:
                 layout = {"columns": rows.schema.toNullable().toDDL(), "partition_by": partition_by}
                 self.storage.write_text(f"{staged}/{_LAYOUT_FILE}", json.dumps(layout))
@@ -269,7 +279,7 @@ class Lake:
         """Create a new table whose files the catalog owns: `DROP TABLE` deletes them too."""
         self.create_layer(layer)
         with self.storage.making(self.folder(layer, table)):
-            rows.write.saveAsTable(self.table_name(layer, table), format="parquet")
+            rows.write.saveAsTable(self.table_name(layer, table), "parquet", **PARQUET_OPTIONS)
         return self.table(layer, table)
 
     def replace_partitions(
@@ -287,7 +297,7 @@ class Lake:
             raise ValueError(f"{layer}.{table} is not partitioned by {partition_by}")
         name = self.table_name(layer, table)
         with self.storage.staging() as staged:
-            rows.to(stored.schema).write.parquet(staged, mode="append", partitionBy=partition_by)
+            _write(rows.to(stored.schema), staged, partition_by)
             written = self.storage.mark_partitions(staged)
             emptied = {f"{partition_by}={value}" for value in values}.difference(written)
             for partition in emptied:
@@ -515,6 +525,10 @@ class Lake:
             self.spark.sql(f"DROP TABLE {name}")
 
 
+def _write(rows: DataFrame, folder: str, partition_by: str | Sequence[str] | None) -> None:
+    rows.write.options(**PARQUET_OPTIONS).parquet(folder, "append", partition_by or None)
+
+
 def _checked(name: str) -> str:
     """Names end up in SQL text and in paths, and the catalog keeps them in lower case."""
     if not _NAME.fullmatch(name.lower()):

@@ -2,6 +2,7 @@
 
 from datetime import datetime
 
+import pyarrow.parquet as pq
 import pytest
 
 from terrace import Extracts, Lake, Landing, WritableCopy
@@ -174,3 +175,14 @@ def test_a_hand_written_row_gets_a_key_and_defaults_and_must_keep_the_rules(sour
         with pytest.raises(ValueError, match=complaint):
             insert_row(copy, "orders", order | change)
     assert insert_row(copy, "orders", order) == 5
+
+
+def test_built_and_redefined_tables_are_stored_densely(lake, source):
+    def codecs() -> set[str]:
+        footers = map(pq.read_metadata, data_files(lake.root))
+        return {one.row_group(0).column(0).compression for one in footers if one.num_rows}
+
+    medallion.build(lake, source)
+    assert codecs() == {"ZSTD"}
+    lake.run_sql(*queries.LENIENT_SALES_SCRIPT)
+    assert codecs() == {"ZSTD"}
