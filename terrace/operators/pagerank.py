@@ -3,11 +3,14 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from terrace.operators.baskets import sorted_items
 from terrace.operators.skew import splittable
 from terrace.scratch import materialize
 
-# Steps planned as one query share the shuffles of the memberships; then the lineage is cut.
-STEPS_PER_QUERY = 2
+# Steps planned as one query share one shuffle of the links; then the lineage is cut.
+STEPS_PER_QUERY = 10
+# Up to this size, linking a basket's items directly costs about as much as a hub, or less.
+LARGEST_DIRECT_BASKET = 6
 
 _HUB = ["hub", "is_own"]
 
@@ -15,29 +18,48 @@ _HUB = ["hub", "is_own"]
 def basket_pagerank(members: DataFrame, steps: int, damping: float) -> DataFrame:
     """`item` and `score` for every item that shares a basket, given distinct `basket` and `item`.
 
-    Two items are linked with the number of baskets they share as weight, but no pair is formed.
-    Each item pays its share into its baskets and draws each basket's total. What it paid in itself
-    comes off again through a hub of its own. So a step costs as much as there are memberships.
+    Two items are linked with the number of baskets they share as weight. Every item draws from a
+    hub of its own, which its neighbours in small baskets pay into. A larger basket forms no pairs:
+    it is a hub that its items pay into and draw from, and what an item paid in itself comes off
+    its own hub. So a step's cost is linear in the memberships, and it shuffles only sums per hub.
     """
-    others = members.groupBy("basket").agg((F.count("*") - 1).alias("others")).where("others > 0")
-    linked = materialize(members.join(splittable(others, "basket"), "basket"))
-    items = materialize(
-        linked.groupBy("item").agg(F.sum("others").alias("weight"), F.count("*").alias("baskets"))
-    )
-    shared = linked.join(items, "item").select(
-        "item", "weight", F.col("basket").alias("hub"), F.lit(False).alias("is_own"), F.lit(1)
-    )
-    own = items.select("item", "weight", "item", F.lit(True), -F.col("baskets"))
-    links = materialize(shared.union(own).toDF("item", "weight", *_HUB, "draws"))
+    payments = materialize(_payments(members))
+    items = materialize(payments.groupBy("item").agg(F.sum("reach").alias("weight")))
+    own = items.select("*", F.col("item").alias("hub"), F.lit(True).alias("is_own"))
+    shared = payments.where(~F.col("is_own")).select("item", *_HUB)
+    draws = materialize(own.unionByName(shared, allowMissingColumns=True))
 
     uniform = 1 / max(items.count(), 1)
-    score = (1 - damping) * uniform + damping * F.sum(F.col("draws") * F.col("total"))
-    scores = items.select("item", F.lit(uniform).alias("score"))
+    score = (1 - damping) * uniform + damping * F.sum("total")
+    scores = items.withColumn("score", F.lit(uniform))
     for step in range(1, steps + 1):
-        paid = links.join(splittable(scores, "item"), "item")
-        totals = paid.groupBy(*_HUB).agg(F.sum(F.col("score") / F.col("weight")).alias("total"))
-        drawn = links.join(splittable(totals, "hub"), _HUB)
-        scores = drawn.groupBy("item").agg(score.alias("score"))
+        shares = scores.select("item", (F.col("score") / F.col("weight")).alias("share"))
+        # Hashing the one share of each item spares sorting all its payments in every step.
+        paid = payments.join(splittable(shares, "item").hint("shuffle_hash"), "item")
+        totals = paid.groupBy(*_HUB).agg(F.sum(F.col("times") * F.col("share")).alias("total"))
+        drawn = draws.join(splittable(totals, "hub"), _HUB)
+        scores = drawn.groupBy("item").agg(F.max("weight").alias("weight"), score.alias("score"))
         if step % STEPS_PER_QUERY == 0:
             scores = materialize(scores)
-    return scores
+    return scores.drop("weight")
+
+
+def _payments(members: DataFrame) -> DataFrame:
+    """How many `times` each item pays its share into a hub, and how many shares `reach` items."""
+    sizes = members.groupBy("basket").agg(F.count("*").alias("size"))
+    large = materialize(sizes.where(F.col("size") > LARGEST_DIRECT_BASKET))
+    small = members.join(large, "basket", "left_anti").groupBy("basket").agg(sorted_items())
+    in_large = materialize(members.join(large, "basket"))
+    to_neighbours = (
+        small.select("items", F.explode("items").alias("item"))
+        .select("item", F.explode("items").alias("hub"), F.lit(1).alias("times"))
+        .where(F.col("item") != F.col("hub"))
+    )
+    to_items = to_neighbours.union(in_large.select("item", "item", F.lit(-1)))
+    return (
+        to_items.groupBy("item", "hub")
+        .agg(F.sum("times").alias("times"))
+        .select("item", "hub", F.lit(True), "times", "times")
+        .union(in_large.select("item", "basket", F.lit(False), F.lit(1), "size"))
+        .toDF("item", *_HUB, "times", "reach")
+    )

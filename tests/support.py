@@ -15,7 +15,7 @@ import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from terrace import Lake
 
@@ -85,6 +85,25 @@ def run_side_by_side(request, run: Callable[..., DataFrame]) -> dict[object, Fut
         }
 
 
+def stages_of(spark: SparkSession, job: Callable[[], object]) -> list:
+    """Run a job and return Spark's figures for each of its stages."""
+    context, group = spark.sparkContext, uuid.uuid4().hex
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        job()
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker, store = context.statusTracker(), context._jsc.sc().statusStore()
+    jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(group))
+    stages = {stage for one in jobs for stage in one.stageIds}
+    return [store.lastStageAttempt(stage) for stage in stages if tracker.getStageInfo(stage)]
+
+
+def rows_shuffled(spark: SparkSession, job: Callable[[], object]) -> int:
+    return sum(stage.shuffleWriteRecords() for stage in stages_of(spark, job))
+
+
 def bag(rows: DataFrame) -> Counter:
     """A DataFrame's rows as tuples, each with the number of times it occurs."""
     return Counter(map(tuple, rows.collect()))

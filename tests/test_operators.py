@@ -13,7 +13,7 @@ from terrace.operators.edit_distance import edit_distance_join
 from terrace.operators.itemsets import frequent_itemsets
 from terrace.operators.ordering import OrderedGroups, runs, with_running_totals
 from terrace.operators.pagerank import basket_pagerank
-from tests.support import bag, plain_edit_distance
+from tests.support import bag, plain_edit_distance, rows_shuffled
 
 
 @pytest.fixture
@@ -137,6 +137,13 @@ def test_pagerank_around_an_item_that_is_in_every_basket(spark):
     assert hub.score == pytest.approx((0.15 + 0.85 * 49_999) / 50_000)
 
 
+def test_pagerank_steps_do_not_shuffle_the_memberships_again(spark):
+    pairs = spark.range(10_000).selectExpr("id AS basket", "array(id % 7, 7 + id % 5) AS items")
+    members = pairs.selectExpr("basket", "explode(items) AS item")
+    shuffled = rows_shuffled(spark, lambda: basket_pagerank(members, 10, 0.85).collect())
+    assert 0 < shuffled < 3 * members.count()
+
+
 def test_a_long_list_is_expanded_by_many_tasks(spark):
     lists = spark.range(1).selectExpr("sequence(1, 2000) AS items")
     pairs = pairs_within(spread_by_leading_items(lists)).selectExpr("spark_partition_id() AS task")
