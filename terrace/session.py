@@ -36,6 +36,8 @@ STARTUP_SETTINGS = {
     # and isolation would give each streaming query a cache of its own.
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.artifact.isolation.enabled": "false",
+    # Joined rows are mostly text, which this packs far tighter in shuffles than the default.
+    "spark.io.compression.codec": "zstd",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
 }

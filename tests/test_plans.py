@@ -15,7 +15,7 @@ from terrace.session import HOT_KEY_SETTINGS, bounding_tasks
 from terrace.shop import Shop
 from terrace.sources.decoding import decode_files
 from terrace.sources.extracts import read_input
-from tests.support import data_dir
+from tests.support import data_dir, stages_of
 
 
 @pytest.fixture
@@ -102,3 +102,9 @@ def test_hot_key_settings_are_filled_in_but_never_overruled(spark):
     bounding_tasks(session)
     assert session.conf.get(chosen) == "false"
     assert all(session.conf.get(name) == HOT_KEY_SETTINGS[name] for name in others)
+
+
+def test_shuffled_text_takes_less_room_than_its_characters(spark):
+    digests = spark.range(20_000).select(F.sha2(F.col("id").cast("string"), 256).alias("text"))
+    stages = stages_of(spark, digests.repartition("text").collect)
+    assert 0 < sum(stage.shuffleWriteBytes() for stage in stages) < 20_000 * 48
