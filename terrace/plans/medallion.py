@@ -47,7 +47,14 @@ def extract(lake: Lake, source: Source, table: str, by_month: bool = False) -> D
 
 
 def publish_sales(lake: Lake, by_month: bool = False) -> DataFrame:
-    return _store(lake, Shop.from_bronze(lake).sales(), "silver", "sales", by_month)
+    """Each task of the join writes its own file of a month; `compact_table` can gather them.
+
+    Shuffling the finished rows by month would cost as much again as all the joins.
+    """
+    sales = Shop.from_bronze(lake).sales()
+    if by_month:
+        return lake.store(with_month(sales), "silver", "sales", partition_by=MONTH)
+    return lake.store(sales, "silver", "sales")
 
 
 def publish_sales_by_day(lake: Lake) -> DataFrame:
@@ -100,9 +107,13 @@ def control_totals(lake: Lake) -> DataFrame:
     return reduce(DataFrame.union, totals)
 
 
+def with_month(rows: DataFrame) -> DataFrame:
+    return rows.withColumn(MONTH, month_of("order_date"))
+
+
 def laid_out_by_month(rows: DataFrame) -> DataFrame:
     """Add the month, and gather each month into files of a good size; a busy one is split."""
-    return rows.withColumn(MONTH, month_of("order_date")).hint("rebalance", MONTH)
+    return with_month(rows).hint("rebalance", MONTH)
 
 
 def _store(lake: Lake, rows: DataFrame, layer: str, table: str, by_month: bool) -> DataFrame:

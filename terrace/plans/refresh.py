@@ -23,6 +23,7 @@ from terrace.plans.medallion import (
     publish_sales_by_category,
     sales_by_category,
     sales_by_day,
+    with_month,
 )
 from terrace.plans.messages import SENDING_ORDER, latest_per_order, valid_order_messages
 from terrace.scratch import materialize
@@ -187,11 +188,18 @@ def _replace_orders(
 ) -> DataFrame:
     """Put `rows` in place of those orders' stored rows. Both old and new rows fall on `days`."""
     stored = lake.require(layer, table)
-    kept = _in_months_of(stored, days).join(order_ids, "order_id", "left_anti")
-    merged = kept.union(rows.select(kept.columns))
+
+    def merged(earlier: DataFrame) -> DataFrame:
+        kept = earlier.join(order_ids, "order_id", "left_anti")
+        return kept.union(rows.select(kept.columns))
+
     if MONTH not in stored.columns:
-        return lake.store(merged, layer, table)
-    return lake.replace_partitions(laid_out_by_month(merged), layer, table, MONTH, _months(days))
+        return lake.store(merged(stored), layer, table)
+    # The other days of those months are copied as they lie, without a shuffle.
+    months, on_those_days = _in_months_of(stored, days), F.col("order_date").isin(days)
+    changed = laid_out_by_month(merged(months.where(on_those_days)))
+    whole = changed.unionByName(with_month(months.where(~on_those_days)))
+    return lake.replace_partitions(whole, layer, table, MONTH, _months(days))
 
 
 def _in_months_of(stored: DataFrame, days: Collection[date]) -> DataFrame:

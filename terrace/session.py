@@ -19,10 +19,14 @@ HOT_KEY_SETTINGS = {
 # By default a batch for Python may take 64 MB, which both sides then hold several times over.
 BATCH_SETTINGS = {"spark.sql.execution.arrow.maxBytesPerBatch": "4m"}
 
+# By default a task sorts all its rows before it writes them to partitions, however few these are.
+WRITE_SETTINGS = {"spark.sql.maxConcurrentOutputFileWriters": "32"}
+
 # No result depends on the following; they only make the jobs faster and steadier.
 RECOMMENDED_SETTINGS = {
     **HOT_KEY_SETTINGS,
     **BATCH_SETTINGS,
+    **WRITE_SETTINGS,
     # Hash instead of sort when every shuffled partition of one side is measured to be this small.
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     # Keep streaming state off the heap and upload only what a batch changed.
@@ -57,8 +61,8 @@ def build_session(
 
 
 def bounding_tasks(spark: SparkSession) -> SparkSession:
-    """The session, given those `HOT_KEY_SETTINGS` and `BATCH_SETTINGS` that it leaves unset."""
-    return _with_defaults(spark, HOT_KEY_SETTINGS | BATCH_SETTINGS)
+    """The session, given those settings for hot keys, batches and writes that it leaves unset."""
+    return _with_defaults(spark, HOT_KEY_SETTINGS | BATCH_SETTINGS | WRITE_SETTINGS)
 
 
 def shuffle_partitions(spark: SparkSession) -> int:

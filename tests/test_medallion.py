@@ -1,6 +1,7 @@
 """The main job and its refreshes: run twice, stopped halfway, and fed from a live database."""
 
-from datetime import datetime
+from datetime import date, datetime
+from functools import partial
 
 import pyarrow.parquet as pq
 import pytest
@@ -13,7 +14,15 @@ from terrace.sources.extracts import read_input
 from terrace.sources.listing import table_footprints
 from tests import corner_shop
 from tests.corner_shop import APRIL, MARCH
-from tests.support import after_restart, bag, data_files, dying_after_writing, local, out_of_reach
+from tests.support import (
+    after_restart,
+    bag,
+    data_files,
+    dying_after_writing,
+    local,
+    out_of_reach,
+    rows_shuffled,
+)
 
 
 @pytest.fixture
@@ -186,3 +195,20 @@ def test_built_and_redefined_tables_are_stored_densely(lake, source):
     assert codecs() == {"ZSTD"}
     lake.run_sql(*queries.LENIENT_SALES_SCRIPT)
     assert codecs() == {"ZSTD"}
+
+
+def test_laying_sales_out_by_month_takes_no_further_shuffle(spark, lake, source):
+    medallion.extract_all(lake, source)
+    plain = rows_shuffled(spark, lambda: medallion.publish_sales(lake))
+    assert rows_shuffled(spark, lambda: medallion.publish_sales(lake, by_month=True)) == plain
+
+
+def test_a_merge_does_not_shuffle_the_other_days_of_a_month(spark, lake, frame):
+    day = "DATE '2024-03-01' + int(id % 25) AS order_date"
+    orders = spark.range(5_000).selectExpr("id AS order_id", "1L AS customer_id", day, "'' status")
+    lake.store(medallion.laid_out_by_month(orders), "bronze", "orders", medallion.MONTH)
+    change, days = frame(orders.schema, (3, 1, APRIL, "pendente")), [date(2024, 3, 4), APRIL]
+    rewrite = partial(refresh._replace_orders, lake, "bronze", "orders", change, change, days)
+    assert 0 < rows_shuffled(spark, rewrite) < 500
+    statuses = lake.table("bronze", "orders").groupBy("status").count()
+    assert dict(statuses.collect()) == {"": 4_999, "pendente": 1}
