@@ -76,7 +76,9 @@ class Shop:
         )
         orders = self.completed_orders() if completed is None else completed
         lines = self.order_items.join(products, "product_id")
-        return lines.join(orders, "order_id").select(
+        # Every sale has the same status, so it needn't travel through the shuffles.
+        sold = lines.join(orders.drop("status"), "order_id").withColumn("status", F.lit(COMPLETED))
+        return sold.select(
             *orders.columns,
             *products.columns,
             "quantity",

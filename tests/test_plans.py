@@ -108,3 +108,11 @@ def test_shuffled_text_takes_less_room_than_its_characters(spark):
     digests = spark.range(20_000).select(F.sha2(F.col("id").cast("string"), 256).alias("text"))
     stages = stages_of(spark, digests.repartition("text").collect)
     assert 0 < sum(stage.shuffleWriteBytes() for stage in stages) < 20_000 * 48
+
+
+def test_the_status_of_sales_travels_through_no_shuffle(spark, corner_dir, setting, plan_of):
+    setting("spark.sql.autoBroadcastJoinThreshold", "-1")
+    sales = Shop.from_extracts(spark, corner_dir).sales()
+    shuffled = re.findall(r"\) Exchange\nInput.*", plan_of(sales, "formatted"))
+    assert shuffled and not any("status" in columns for columns in shuffled)
+    assert {row.status for row in sales.collect()} == {"concluido"}
