@@ -1,9 +1,7 @@
 """Working space in the cluster's shared checkpoint folder."""
 
 import tempfile
-import threading
 import uuid
-from collections import Counter
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
@@ -12,14 +10,13 @@ from functools import cache
 from pyspark import SparkContext
 from pyspark.sql import DataFrame, SparkSession
 
+from terrace.session import temporary_setting
 from terrace.sources.storage import Storage
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 _short_lived_folder: ContextVar[str | None] = ContextVar("short_lived_folder", default=None)
-_running_writes: Counter[SparkSession] = Counter()
-_running_writes_lock = threading.Lock()
 
 
 def scratch_path(spark: SparkSession, label: str) -> str:
@@ -59,30 +56,11 @@ def materialize_outcome(spark: SparkSession, steps: Callable[[], DataFrame]) ->
 
 def _stored(rows: DataFrame, path: str) -> DataFrame:
     spark = rows.sparkSession
-    with _freeing_shuffles(spark):
+    with temporary_setting(spark, SHUFFLE_CLEANUP_SETTING, "true"):
         rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 
-@contextmanager
-def _freeing_shuffles(spark: SparkSession) -> Iterator[None]:
-    """Turn Spark's clean-up on while any thread is in here, unless the session's owner chose."""
-    with _running_writes_lock:
-        ours = spark in _running_writes or spark.conf.get(SHUFFLE_CLEANUP_SETTING, None) is None
-        if ours:
-            _running_writes[spark] += 1
-            spark.conf.set(SHUFFLE_CLEANUP_SETTING, "true")
-    try:
-        yield
-    finally:
-        if ours:
-            with _running_writes_lock:
-                _running_writes[spark] -= 1
-                if not _running_writes[spark]:
-                    del _running_writes[spark]
-                    spark.conf.unset(SHUFFLE_CLEANUP_SETTING)
-
-
 def _shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     folder = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()

@@ -1,7 +1,10 @@
 """The Spark session that the jobs run best in, and small helpers around any session."""
 
-from collections.abc import Callable, Iterable, Mapping, Sequence
+import threading
+from collections import Counter
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 
 import pyarrow as pa
 from pyspark import inheritable_thread_target
@@ -48,6 +51,9 @@ STARTUP_SETTINGS = {
 
 CONCURRENT_JOBS = 8
 
+_setting_users: Counter[tuple[SparkSession, str]] = Counter()
+_setting_users_lock = threading.Lock()
+
 
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
@@ -65,6 +71,26 @@ def bounding_tasks(spark: SparkSession) -> SparkSession:
     return _with_defaults(spark, HOT_KEY_SETTINGS | BATCH_SETTINGS | WRITE_SETTINGS)
 
 
+@contextmanager
+def temporary_setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
+    """Apply a setting while any thread is in here, unless the session's owner chose a value."""
+    key = spark, name
+    with _setting_users_lock:
+        ours = key in _setting_users or spark.conf.get(name, None) is None
+        if ours:
+            _setting_users[key] += 1
+            spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        if ours:
+            with _setting_users_lock:
+                _setting_users[key] -= 1
+                if not _setting_users[key]:
+                    del _setting_users[key]
+                    spark.conf.unset(name)
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """Over how many tasks the session spreads a shuffle."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))

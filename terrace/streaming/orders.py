@@ -13,6 +13,7 @@ from terrace.functions.dates import hour_number
 from terrace.functions.money import line_total, revenue
 from terrace.operators.key_ranges import RangedTable
 from terrace.operators.skew import splittable
+from terrace.operators.task_size import small_tasks
 from terrace.plans.messages import latest_per_order, valid_order_messages
 from terrace.scratch import materialize
 from terrace.shop import Shop
@@ -47,7 +48,8 @@ def keep_sales_current(
     if stored is not None and BATCH not in stored.columns:
         raise ValueError("silver.sales was published by a batch job; a stream would replace it")
     completed = RangedTable(lake, STATE, "completed_orders", F.col("order_id"))
-    completed.load(shop.completed_orders(), _version(lake, shop.orders, shop.customers))
+    with small_tasks(shop.orders, shop.customers):
+        completed.load(shop.completed_orders(), _version(lake, shop.orders, shop.customers))
     counted = RangedTable(lake, STATE, "counted_orders", F.col("order_id"))
     sales = BatchLog(lake, "silver", "sales")
     daily = RunningSummary(lake, "sales_by_day", ["order_date"])
@@ -55,8 +57,12 @@ def keep_sales_current(
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         orders = completed.read(completed.ranges_of(batch), like=shop.completed_orders())
-        sold = sales.write(replace(shop, order_items=batch).sales(orders), batch_id)
-        sold = sold.where(F.col(BATCH) == batch_id)
+        with small_tasks(batch, orders, shop.products):
+            log = sales.write(replace(shop, order_items=batch).sales(orders), batch_id)
+        with small_tasks(sold := log.where(F.col(BATCH) == batch_id)):
+            count(sold, batch_id)
+
+    def count(sold: DataFrame, batch_id: int) -> None:
         ranges = counted.ranges_of(sold)
         known = counted.read(ranges, like=sold.select("order_id"))
         amounts = sold.groupBy("order_id", "order_date").agg(revenue().alias("amount"))
@@ -66,7 +72,8 @@ def keep_sales_current(
             .agg(F.count_if(F.isnull("is_known")), F.sum("amount"))
         )
         daily.update(batch_id, change.toDF("order_date", "num_pedidos", "receita"))
-        counted.replace(ranges, known.union(sold.select("order_id")).distinct())
+        new = sold.select("order_id").distinct().join(known, "order_id", "left_anti")
+        counted.replace(ranges, known.union(new))
 
     return for_each_batch(checkpointed(lake, lines, "sales", trigger), apply)
 

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from terrace.analytics import queries as reports
+from terrace.operators import task_size
 from terrace.operators.skew import splittable
 from terrace.plans.medallion import sales_by_day
 from terrace.quality import queries as checks
@@ -116,3 +117,13 @@ def test_the_status_of_sales_travels_through_no_shuffle(spark, corner_dir, setti
     shuffled = re.findall(r"\) Exchange\nInput.*", plan_of(sales, "formatted"))
     assert shuffled and not any("status" in columns for columns in shuffled)
     assert {row.status for row in sales.collect()} == {"concluido"}
+
+
+def test_larger_inputs_get_more_tasks_for_the_while(spark, lake, setting, monkeypatch):
+    setting("spark.sql.adaptive.coalescePartitions.minPartitionSize", "1")
+    monkeypatch.setattr(task_size, "TASK_BYTES", 2**14)
+    keys = lake.store(spark.range(40_000).select(F.xxhash64("id").alias("key")), "bronze", "keys")
+    settings = spark.conf.getAll
+    with task_size.small_tasks(keys):
+        assert keys.distinct().rdd.getNumPartitions() > 16
+    assert spark.conf.getAll == settings

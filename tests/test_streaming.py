@@ -1,5 +1,6 @@
 """The streaming jobs, fed late and repeated rows, and stopped and restarted along the way."""
 
+from dataclasses import replace
 from datetime import date, datetime, timedelta
 from decimal import Decimal
 
@@ -8,9 +9,11 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql.pandas.types import from_arrow_schema
 
+from terrace.operators import task_size
 from terrace.operators.key_ranges import KEY_RANGE, RANGE_SETTING
 from terrace.plans.stock import COUNTS, DATABASE_TABLE
 from terrace.plans.upkeep import compact_table
+from terrace.session import shuffle_partitions
 from terrace.shop import Shop
 from terrace.streaming import landing, orders, stock
 from terrace.streaming.batches import STATE, BatchLog
@@ -111,6 +114,19 @@ def test_streams_leave_the_tables_of_batch_jobs_alone(spark, lake, shop, feed, t
         orders.keep_sales_current(lake, shop, feed("shop_order_items").stream)
 
 
+def test_a_large_batch_is_spread_over_more_tasks(spark, lake, shop, feed, setting, monkeypatch):
+    setting("spark.sql.adaptive.coalescePartitions.minPartitionSize", "1")
+    setting("spark.sql.autoBroadcastJoinThreshold", "-1")
+    monkeypatch.setattr(task_size, "TASK_BYTES", 512)
+    many = shop.orders.where("order_id = 1").drop("order_id").crossJoin(spark.range(500))
+    shop = replace(shop, orders=many.withColumnRenamed("id", "order_id").coalesce(2))
+    lines = feed("shop_order_items")
+    lines.deliver(*((key, key, 1, 1, PRICE) for key in range(500)))
+    orders.keep_sales_current(lake, shop, lines.stream).awaitTermination()
+    assert lake.table("gold", "sales_by_day").collect() == [(MONDAY, 500, 50.0)]
+    assert len(data_files(lake.folder("silver", "sales"))) > shuffle_partitions(spark)
+
+
 def test_an_order_spread_over_batches_counts_once(lake, shop, feed, run):
     lines, daily = feed("shop_order_items"), ("gold", "sales_by_day")
 
