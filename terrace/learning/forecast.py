@@ -5,6 +5,7 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from terrace.operators.task_size import small_tasks
 from terrace.scratch import materialize
 
 HORIZON_DAYS = 28
@@ -26,11 +27,7 @@ def forecast_orders(
     Campaign days and closed days say nothing about the weeks ahead and are left out of the level.
     """
     first_day = last_day - timedelta(days=horizon - 1)
-    daily = materialize(
-        sales.groupBy("product_category", "order_date").agg(
-            F.count_distinct("order_id").alias("actual_orders")
-        )
-    )
+    daily = _daily_orders(sales, since=first_day - timedelta(days=rhythm_days))
     history = daily.where(F.col("order_date") < first_day)
     age, weekday = F.datediff(F.lit(first_day), "order_date"), F.weekday("order_date")
 
@@ -58,3 +55,16 @@ def forecast_orders(
             F.zeroifnull(F.col("share") * F.col("usual")).alias("forecast_orders"),
         )
     )
+
+
+def _daily_orders(sales: DataFrame, since: date) -> DataFrame:
+    """Distinct orders per category and day.
+
+    Of older sales it only matters that their category had one, so they become one row without
+    orders on the eve of `since`, and no task has to remember their order ids.
+    """
+    is_old = F.col("order_date") < since
+    day = F.when(is_old, F.lit(since - timedelta(days=1))).otherwise(F.col("order_date"))
+    orders = F.count_distinct(F.when(~is_old, F.col("order_id"))).alias("actual_orders")
+    with small_tasks(sales):
+        return materialize(sales.groupBy("product_category", day.alias("order_date")).agg(orders))

@@ -2,7 +2,7 @@
 
 from collections import defaultdict
 from dataclasses import replace
-from datetime import timedelta
+from datetime import date, timedelta
 from itertools import islice
 
 import numpy as np
@@ -16,7 +16,7 @@ from terrace.learning.categories import assign_categories
 from terrace.learning.forecast import forecast_orders
 from terrace.plans.expected import SALES
 from terrace.shop import CANCELLED, COMPLETED, Shop
-from tests.support import bag, data_dir, input_rows, run_duckdb
+from tests.support import bag, data_dir, input_rows, rows_shuffled, run_duckdb
 
 AGE = "(SELECT max(order_date) FROM shop_orders) - order_date"
 
@@ -168,3 +168,14 @@ def test_case_and_spaces_change_no_category_and_unknown_words_get_one_too(frame)
 )
 def test_nothing_to_learn_from(spark, empty_dir, query):
     assert query(spark, empty_dir).collect() == []
+
+
+def test_old_sales_name_their_category_without_their_orders_being_counted(spark):
+    day = "DATE '2020-01-01' + int(id % 700) AS order_date"
+    sales = spark.range(20_000).selectExpr("id AS order_id", "'A' AS product_category", day)
+    rows = []
+    shuffled = rows_shuffled(
+        spark, lambda: rows.extend(forecast_orders(sales, date(2024, 12, 31)).collect())
+    )
+    assert [(row[0], *row[2:]) for row in rows] == [("A", 0, 0.0)] * 28
+    assert shuffled < 1_000
