@@ -36,7 +36,8 @@ class RangedTable:
     """A table whose partition `key_range` is the lowest value that the 64-bit `key` may have there.
 
     It starts as one range, and a range that grows to twice its size is split. So what it costs to
-    read or replace the rows of some keys doesn't grow with the table.
+    read or replace the rows of some keys doesn't grow with the table. Ranges are measured in stored
+    bytes, so they aren't packed densely: each would hold more rows to rewrite.
     """
 
     lake: Lake
@@ -72,7 +73,7 @@ class RangedTable:
         """Replace the whole table, unless it holds the rows of this name already."""
         if not self.lake.holds(self.layer, self.table, version):
             whole = rows.withColumn(KEY_RANGE, F.lit(_LOWEST_KEY))
-            self.lake.store(whole, self.layer, self.table, KEY_RANGE, [version])
+            self.lake.store(whole, self.layer, self.table, KEY_RANGE, [version], dense=False)
         self._split(self._bounds())
 
     def clear(self) -> None:
@@ -86,7 +87,9 @@ class RangedTable:
     def _write(self, ranges: list[int], rows: DataFrame, bounds: list[int]) -> None:
         placed = rows.withColumn(KEY_RANGE, long_array(bounds)[last_not_above(bounds, self.key)])
         gathered = placed.hint("rebalance", KEY_RANGE)
-        self.lake.replace_partitions(gathered, self.layer, self.table, KEY_RANGE, ranges)
+        self.lake.replace_partitions(
+            gathered, self.layer, self.table, KEY_RANGE, ranges, dense=False
+        )
 
     def _split(self, ranges: list[int]) -> None:
         storage, location = self.lake.storage, self.lake.location(self.layer, self.table)

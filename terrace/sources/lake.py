@@ -182,17 +182,19 @@ class Lake:
         table: str,
         partition_by: str | Sequence[str] | None = None,
         deliveries: Collection[str] = (),
+        dense: bool = True,
     ) -> DataFrame:
         """Replace a table whole, data and schema, and return it as the catalog now gives it.
 
         The new version is finished aside before it takes the old one's place. So a failed write
         leaves the old version readable, and `rows` may come from the very table being replaced.
-        `deliveries` names where the rows come from, for `holds`.
+        `deliveries` names where the rows come from, for `holds`. Files that aren't `dense` get the
+        session's Parquet settings instead of `PARQUET_OPTIONS`.
         """
         self.create_layer(layer)
         layout = {"columns": rows.schema.toNullable().toDDL(), "partition_by": partition_by}
         with self._next_version(layer, table) as staged:
-            _write(rows, staged, partition_by)
+            _write(rows, staged, partition_by, dense)
             if partition_by:
                 self.storage.mark_partitions(staged)
                 self.storage.write_text(f"{staged}/{_LAYOUT_FILE}", json.dumps(layout))
@@ -283,7 +285,13 @@ class Lake:
         return self.table(layer, table)
 
     def replace_partitions(
-        self, rows: DataFrame, layer: str, table: str, partition_by: str, values: Collection
+        self,
+        rows: DataFrame,
+        layer: str,
+        table: str,
+        partition_by: str,
+        values: Collection,
+        dense: bool = True,
     ) -> DataFrame:
         """Make `rows` the whole content of the partitions `values`; no other file is touched.
 
@@ -292,12 +300,12 @@ class Lake:
         """
         stored = self.find(layer, table)
         if stored is None:
-            return self.store(rows, layer, table, partition_by)
+            return self.store(rows, layer, table, partition_by, dense=dense)
         if self.partition_columns(layer, table) != [partition_by]:
             raise ValueError(f"{layer}.{table} is not partitioned by {partition_by}")
         name = self.table_name(layer, table)
         with self.storage.staging() as staged:
-            _write(rows.to(stored.schema), staged, partition_by)
+            _write(rows.to(stored.schema), staged, partition_by, dense)
             written = self.storage.mark_partitions(staged)
             emptied = {f"{partition_by}={value}" for value in values}.difference(written)
             for partition in emptied:
@@ -525,8 +533,11 @@ class Lake:
             self.spark.sql(f"DROP TABLE {name}")
 
 
-def _write(rows: DataFrame, folder: str, partition_by: str | Sequence[str] | None) -> None:
-    rows.write.options(**PARQUET_OPTIONS).parquet(folder, "append", partition_by or None)
+def _write(
+    rows: DataFrame, folder: str, partition_by: str | Sequence[str] | None, dense: bool = True
+) -> None:
+    options = PARQUET_OPTIONS if dense else {}
+    rows.write.options(**options).parquet(folder, "append", partition_by or None)
 
 
 def _checked(name: str) -> str:
